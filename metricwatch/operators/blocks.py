@@ -5,131 +5,142 @@ third of a fleet's samples under one name. ``Blocks.plan`` finds such keys and c
 order into blocks of about equal size. Operators then work per key and block, and pass across the
 cuts only what they need: a few rows, a subtotal or a copy of a lookup row.
 
-Cuts decide where a row is processed, never what comes out. Without hot keys there are no cuts, and
-the operators reduce to a plain window or join.
+Cuts decide where a row is processed, never what comes out. A key that is not hot is one block.
 """
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from metricwatch.operators.columns import computed_once, key_hash
+from metricwatch.session import shuffle_partitions
+
 BLOCK = "_block"
 
 # Keys with fewer rows than this stay whole: one task handles them faster than the cutting would.
 MIN_BLOCK_ROWS_SETTING = "spark.metricwatch.minBlockRows"
 _MIN_BLOCK_ROWS = 50_000
 
-# Blocks are a fraction of a shuffle partition, so a partition that draws several is not far behind.
+# Blocks are hashed to shuffle partitions. They are a fraction of one, so that a partition which draws
+# several is not far behind.
 _BLOCKS_PER_PARTITION = 4
 _PROBES_PER_BLOCK = 32
 
+# Cuts return into the plan as JSON, which Spark folds into a constant of whatever types the order has.
+_CUT_JSON = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+class Cut(NamedTuple):
+    """Where a block starts: the hash of its key, and that hash with the order values as JSON."""
+
+    key_hash: int
+    place: str
+
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Blocks:
     """Where the hot keys of a table are cut.
 
     Operators plan their own blocks by default. Operators that are handed the same ``Blocks`` leave
-    the block column in their result and share one shuffle; their keys must include ``keys``.
+    the block column in their result and share one shuffle. Their keys must include ``keys``, and they
+    must sort by ``order`` or its reverse.
 
     Attributes:
         keys: the columns that form a key. With none, the whole table is one key.
-        number: a row's block, which rises with the order within a hot key and is -1 for other keys.
-        numbers: the array of all blocks that a row's key has.
-        is_hot: whether a row's key is cut.
-        any_cut: whether any key is cut.
+        order: the columns along which a key is cut. They are unique within a key.
+        cuts: the cuts, sorted by key hash and order.
     """
 
     keys: tuple[str, ...]
-    number: Column
-    numbers: Column
-    is_hot: Column
-    any_cut: bool
+    order: tuple[str, ...]
+    cuts: tuple[Cut, ...] = ()
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Blocks":
-        """Measure ``rows`` and cut their hot keys along ``order``, which must be unique within a key."""
-        key_id = key_hash(keys)
-        place = F.struct(key_id.alias("_key_id"), *order)
-        cuts = _find_cuts(rows, keys, order, place)
-        if cuts is None:
-            return cls(tuple(keys), F.lit(-1), F.array(F.lit(-1)), F.lit(False), any_cut=False)
-        places, key_ids = cuts
-        is_hot = key_id.isin(sorted(set(key_ids)))
-        number = _count_leading(places, len(key_ids), lambda cut: cut <= place)
-        first = _count_leading(places, len(key_ids), lambda cut: cut["_key_id"] < key_id)
-        last = _count_leading(places, len(key_ids), lambda cut: cut["_key_id"] <= key_id)
-        return cls(
-            tuple(keys),
-            number=F.when(is_hot, number).otherwise(-1),
-            numbers=F.when(is_hot, F.sequence(first, last)).otherwise(F.array(F.lit(-1))),
-            is_hot=is_hot,
-            any_cut=True,
-        )
+    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None) -> "Blocks":
+        """Find the hot keys of ``rows`` and cut them. A known ``total`` saves counting the rows."""
+        spark = rows.sparkSession
+        total = rows.count() if total is None else total
+        block_rows = total // shuffle_partitions(spark) + 1
+        if keys:
+            min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
+            block_rows = max(block_rows // _BLOCKS_PER_PARTITION, min_rows, 1)
+        return cls(tuple(keys), tuple(order), _find_cuts(rows, keys, order, block_rows) if total > block_rows else ())
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row's key is cut."""
+        return key_hash(self.keys).isin(sorted({cut.key_hash for cut in self.cuts}))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the block column, unless nothing is cut or an earlier operator has added it."""
-        return rows.withColumn(BLOCK, self.number) if self.any_cut and BLOCK not in rows.columns else rows
-
-    def grouping(self, keys: Sequence[str] = ()) -> list[str]:
-        """The columns to partition by: the planned keys, the block, then any finer ``keys``."""
-        if keys and not set(self.keys) <= set(keys):
+        """Add the block column, unless an earlier operator has. Within a key, blocks rise with the order."""
+        if BLOCK in rows.columns:
+            return rows
+        if not self.cuts:
+            return rows.withColumn(BLOCK, self._only_block)
+
+        # A hot row's block is the number of cuts before it. The binary search for it takes one
+        # projection per bit, which Spark compiles; a loop in a lambda would be interpreted.
+        rows = rows.withColumns({BLOCK: F.when(self.is_hot, 0), "_place": _place(self.keys, self.order)})
+        place_array = ArrayType(rows.schema["_place"].dataType)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            places = ",".join(cut.place for cut in self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            pivots = F.from_json(F.lit(f"[{places}]"), place_array, _CUT_JSON)
+            is_past_pivot = F.get(pivots, BLOCK) <= F.col("_place")
+            rows = rows.withColumn(BLOCK, F.col(BLOCK) * 2 + F.when(is_past_pivot, 1).otherwise(0))
+        return computed_once(rows, BLOCK, F.coalesce(BLOCK, self._only_block)).drop("_place")
+
+    def copy_to_blocks(self, table: DataFrame) -> DataFrame:
+        """Add the block column to a table of keys, repeating the row of a hot key for each of its blocks."""
+        if not self.cuts:
+            return table.withColumn(BLOCK, self._only_block)
+        cuts_per_key = Counter(cut.key_hash for cut in self.cuts)
+        index = F.array_position(F.lit(list(cuts_per_key)), key_hash(self.keys)).cast("int")
+        bounds = F.lit([0, *accumulate(cuts_per_key.values())])
+        hot_blocks = F.sequence(F.get(bounds, index - 1), F.get(bounds, index))
+        return table.withColumn(BLOCK, F.explode(F.when(self.is_hot, hot_blocks).otherwise(F.array(self._only_block))))
+
+    def grouping(self, keys: Sequence[str]) -> list[str]:
+        """The columns to partition a window or a join by: the block, the planned keys, then any finer ones."""
+        if not set(self.keys) <= set(keys):
             raise ValueError(f"blocks planned for {list(self.keys)} cannot serve the keys {list(keys)}")
-        return [*self.keys, *([BLOCK] if self.any_cut else []), *(key for key in keys if key not in self.keys)]
+        return [BLOCK, *self.keys, *(key for key in keys if key not in self.keys)]
 
     def shuffle(self, rows: DataFrame) -> DataFrame:
-        """Bring the rows of each key and block together. Without keys the blocks also stay in order."""
-        if self.keys:
-            return rows.repartition(*self.grouping())
-        return rows.repartitionByRange(BLOCK) if self.any_cut else rows
+        """Bring the rows of each key and block together. Without keys, partition ``n`` is block ``n``."""
+        return rows.repartition(BLOCK, *self.keys) if self.keys else rows.repartitionById(len(self.cuts) + 1, BLOCK)
 
+    @property
+    def _only_block(self) -> Column:
+        """The block of a key that is not cut.
 
-def key_hash(keys: Sequence[str]) -> Column:
-    """A 64-bit hash of a key. The null flags keep (null, x) and (x, null) apart."""
-    parts = [part for key in keys for part in (F.col(key), F.col(key).isNull())]
-    return F.xxhash64(*parts) if parts else F.lit(0).cast("long")
+        It is a negative short hash instead of a constant, because Spark sorts by a prefix of the first
+        column, and the names in a fleet tend to start alike.
+        """
+        return F.bitwise_not(key_hash(self.keys).bitwiseAND(0xFFFF)).cast("int")
 
 
-def _find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], place: Column
-) -> tuple[Column, list[int]] | None:
-    """The places to cut at, as a sorted constant array, and the key of each; None without hot keys.
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> tuple[Cut, ...]:
+    """Probe rows at a rate that yields a fixed number per block, and cut a key after each such number.
 
-    Rows are probed at a rate that yields a fixed number of probes per block, and a key is cut after
-    each such number. The cuts that are collected therefore grow with the number of shuffle
-    partitions, not with the data.
+    The probes, and the cuts that are collected, grow with the number of blocks and not with the data.
     """
-    settings = rows.sparkSession.conf
-    total = rows.count()
-    min_rows = int(settings.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS))) if keys else 1
-    block_count = int(settings.get("spark.sql.shuffle.partitions")) * _BLOCKS_PER_PARTITION
-    block_rows = max(min_rows, total // block_count, 1)
-    if total <= block_rows:
-        return None
-
     probes_per_block = min(_PROBES_PER_BLOCK, block_rows)
     lot = F.xxhash64(*order) / 2.0**64 + 0.5
-    probes = rows.where(lot <= probes_per_block / block_rows).select(place.alias("place"))
-    cuts = (
-        probes.withColumn("probe_no", F.row_number().over(Window.partitionBy("place._key_id").orderBy("place")))
+    probes = rows.where(lot <= probes_per_block / block_rows).select(_place(keys, order).alias("place"))
+    found = (
+        probes.withColumn("probe_no", F.row_number().over(Window.partitionBy("place._key_hash").orderBy("place")))
         .where(F.col("probe_no") % probes_per_block == 0)
-        .select(F.to_json("place").alias("place"), "place._key_id")
+        .select("place._key_hash", "probe_no", F.to_json("place", _CUT_JSON))
         .collect()
     )
-    if not cuts:
-        return None
-    listed = F.lit("[" + ",".join(cut["place"] for cut in cuts) + "]")
-    places = F.sort_array(F.from_json(listed, ArrayType(probes.schema["place"].dataType)))
-    return places, [cut["_key_id"] for cut in cuts]
-
-
-def _count_leading(items: Column, length: int, holds: Callable[[Column], Column]) -> Column:
-    """Binary search: the number of leading items of a sorted array for which a condition holds."""
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda count, step: F.when(holds(F.get(items, count + step - 1)), count + step).otherwise(count),
-    )
+    return tuple(Cut(key, place) for key, _, place in sorted(found))
+
+
+def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(key_hash(keys).alias("_key_hash"), *order)

@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     is a partial aggregation and a ``lookup``, so no task gathers the neighbours of a hub.
     """
     one, other = edges.columns
-    edges = edges.where(F.col(one) != F.col(other))
-    edges = materialize(edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")).distinct())
+    downward = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    edges = materialize(downward.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
@@ -34,7 +34,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return lookup(edges, least, ["node"], spread_by=["root"]).select(node.alias("node"), F.col("least").alias("root")).distinct()
+    return (
+        lookup(edges, least, ["node"], spread_by=["root"])
+        .select(node.alias("node"), F.col("least").alias("root"))
+        .distinct()
+    )
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -24,10 +24,10 @@ def count_window(
     if size < 1:
         raise ValueError(f"a frame holds at least one row, not {size}")
     if blocks is None:
-        return count_window(rows, keys, order, members, size, Blocks.plan(rows, keys, order)).drop(BLOCK)
+        return count_window(rows.drop(BLOCK), keys, order, members, size, Blocks.plan(rows, keys, order)).drop(BLOCK)
 
     rows = blocks.assign(rows).withColumn("_borrowed", F.lit(False))
-    if blocks.any_cut and size > 1:
+    if blocks.cuts and size > 1:
         borrowed = _rows_before_blocks(rows.where(blocks.is_hot), keys, order, size - 1)
         rows = rows.unionByName(borrowed.withColumn("_borrowed", F.lit(True)))
 
@@ -57,7 +57,9 @@ def member(back: int) -> Column:
     return F.try_element_at("frame", F.lit(-1 - back))
 
 
-def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, index: str | None = None) -> DataFrame:
+def last_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, index: str | None = None
+) -> DataFrame:
     """The last ``count`` rows of each key, optionally with an ``index`` column in which the last is -1.
 
     Spark applies this rank filter before the shuffle as well as after it, so a task sends on at most

@@ -1,9 +1,8 @@
 """Left lookups in a table that has one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from metricwatch.operators.blocks import BLOCK, Blocks
 
@@ -14,20 +13,21 @@ def lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     blocks: Blocks | None = None,
+    count: Callable[[], int] | None = None,
 ) -> DataFrame:
     """Add the columns of ``table`` to ``rows``. Null keys and keys that it lacks get nulls.
 
     A table under the session's broadcast limit is broadcast by Spark, and ``rows`` stay where they
     are. A larger one is joined by a shuffle in which each hot key is spread over blocks of
-    ``spread_by``, with a copy of its table row for every block.
+    ``spread_by``, with a copy of its table row for every block. Planning those blocks needs the number
+    of rows, and ``count`` may offer a cheaper way to it.
     """
     if fits_broadcast(table):
         return rows.join(table, list(keys), "left")
     if blocks is None:
-        return lookup(rows, table, keys, spread_by, Blocks.plan(rows, keys, spread_by)).drop(BLOCK)
-    if blocks.any_cut:
-        table = table.withColumn(BLOCK, F.explode(blocks.numbers))
-    return blocks.assign(rows).join(table, blocks.grouping(keys), "left")
+        own_blocks = Blocks.plan(rows, keys, spread_by, total=(count or rows.count)())
+        return lookup(rows.drop(BLOCK), table, keys, spread_by, own_blocks).drop(BLOCK)
+    return blocks.assign(rows).join(blocks.copy_to_blocks(table), blocks.grouping(keys), "left")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

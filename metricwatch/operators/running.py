@@ -22,10 +22,10 @@ def running(
     Each block of a hot key opens with one extra row that holds the total of the blocks before it.
     """
     if blocks is None:
-        return running(rows, keys, order, column, combine, Blocks.plan(rows, keys, order)).drop(BLOCK)
+        return running(rows.drop(BLOCK), keys, order, column, combine, Blocks.plan(rows, keys, order)).drop(BLOCK)
 
     rows = blocks.assign(rows)
-    if blocks.any_cut:
+    if blocks.cuts:
         earlier_blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         openings = (
             rows.where(blocks.is_hot)
@@ -38,7 +38,7 @@ def running(
 
     so_far = Window.partitionBy(*blocks.grouping(keys)).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = blocks.shuffle(rows).withColumn(column, combine(column).over(so_far))
-    return totals.where("_own").drop("_own") if blocks.any_cut else totals
+    return totals.where("_own").drop("_own") if blocks.cuts else totals
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str = "position") -> DataFrame:

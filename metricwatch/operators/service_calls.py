@@ -54,7 +54,9 @@ ORDERED = CallPolicy(capacity=20, ordered=True)
 UNORDERED = CallPolicy(capacity=100, ordered=False)
 
 
-def call_service(rows: DataFrame, service: Service, arguments: Sequence[str], policy: CallPolicy = UNORDERED) -> DataFrame:
+def call_service(
+    rows: DataFrame, service: Service, arguments: Sequence[str], policy: CallPolicy = UNORDERED
+) -> DataFrame:
     """Add the service's ``answer`` to every row of a table or a stream, and whether it ``timed_out``.
 
     Each task opens one client and always closes it. A call that raises an error fails the job. An

@@ -1,8 +1,9 @@
 """Letting through at most one event per key and waiting time."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,64 +12,67 @@ from pyspark.sql import functions as F
 from metricwatch.operators.blocks import BLOCK, Blocks
 from metricwatch.sources.scratch import materialize
 
-Transform = Callable[[DataFrame], DataFrame]
+Store = Callable[[DataFrame], DataFrame]
 
 
-def throttle(
-    events: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    clock: str,
-    wait: timedelta,
-    blocks: Blocks | None = None,
-    store: Transform = materialize,
-) -> DataFrame:
+def throttle(events: DataFrame, blocks: Blocks, clock: str, wait: timedelta, store: Store = materialize) -> DataFrame:
     """Keep each key's first event, and then each one whose ``clock`` is at least ``wait`` after the last kept.
 
-    Whether an event is kept depends on the last one kept, so a key's events are folded in order. Keys
-    that fit into one block are all folded at once. Hot keys are folded a block at a time, and blocks
-    that lie wholly inside a wait are skipped. A micro-batch that spans less than the wait therefore
-    folds no more than two blocks of a hot key. ``store`` saves the tables between these steps.
+    The keys and their order are those of ``blocks``. Whether an event is kept depends on the last one
+    kept, so a key's events are folded in order. Keys that fit into one block are all folded at once.
+    Hot keys are folded a block at a time, and blocks that lie wholly inside a wait are skipped, so a
+    micro-batch that spans less than the wait takes two steps at most. ``store`` saves the tables
+    between the steps.
     """
-    blocks = blocks or Blocks.plan(events, keys, order)
-    if set(blocks.keys) != set(keys):
-        raise ValueError(f"the blocks must be planned for exactly the keys {list(keys)}")
-    fold = partial(_fold, keys=keys, order=order, clock=clock, wait=wait)
-    if not blocks.any_cut:
-        return fold(events)
+    if wait <= timedelta(0):
+        raise ValueError(f"the wait must be positive, not {wait}")
+    gate = _Gate(blocks, clock, wait)
+    if not blocks.cuts:
+        return gate.fold(events)
+    hot = store(blocks.assign(events.where(blocks.is_hot)))
+    return reduce(DataFrame.unionByName, gate.fold_block_by_block(hot, store), gate.fold(events.where(~blocks.is_hot)))
 
-    def fold_block_by_block(hot: DataFrame) -> Iterator[DataFrame]:
-        pending = hot.groupBy(*keys, BLOCK).agg(F.max(clock).alias("_latest"), F.min(clock).alias("_due"))
-        is_next = F.col(BLOCK) == F.min(BLOCK).over(Window.partitionBy(*keys))
-        while not (pending := store(pending.withColumn("_is_next", is_next))).isEmpty():
-            next_blocks = _join_block_summary(hot, pending.where("_is_next"), [*keys, BLOCK])
-            kept = store(fold(next_blocks.where(F.col(clock) >= F.col("_due")).select(*hot.drop(BLOCK).columns)))
-            yield kept
-            waits = kept.groupBy(*keys).agg((F.max(clock) + F.lit(wait)).alias("_due"))
-            later_blocks = pending.where(~F.col("_is_next")).select(*keys, BLOCK, "_latest")
-            pending = _join_block_summary(later_blocks, waits, keys).where(F.col("_latest") >= F.col("_due"))
-
-    hot_parts = fold_block_by_block(store(blocks.assign(events.where(blocks.is_hot))))
-    return reduce(DataFrame.unionByName, hot_parts, fold(events.where(~blocks.is_hot).drop(BLOCK)))
 
+@dataclass(frozen=True)
+class _Gate:
+    blocks: Blocks
+    clock: str
+    wait: timedelta
 
-def _fold(events: DataFrame, keys: Sequence[str], order: Sequence[str], clock: str, wait: timedelta) -> DataFrame:
-    """Throttle events of which no key has more than one block."""
-    event = F.struct(*order, *[name for name in events.columns if name not in (*keys, *order)])
+    def fold(self, events: DataFrame) -> DataFrame:
+        """Throttle events of which no key has more than one block, which bounds the list of each."""
+        keys, order, columns = self.blocks.keys, self.blocks.order, events.drop(BLOCK).columns
+        event = F.struct(*order, *[name for name in columns if name not in (*keys, *order)])
+        return (
+            events.groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(event)).alias("_events"))
+            .select(*keys, F.inline(F.aggregate("_events", F.slice("_events", 1, 0), self._keep_if_due)))
+            .select(*columns)
+        )
 
-    def keep_if_due(kept: Column, candidate: Column) -> Column:
-        too_soon = candidate[clock] < F.try_element_at(kept, F.lit(-1))[clock] + F.lit(wait)
-        return F.when(too_soon, kept).otherwise(F.array_append(kept, candidate))
+    def fold_block_by_block(self, hot: DataFrame, store: Store) -> Iterator[DataFrame]:
+        """In each step, fold every hot key's next block that holds an event which is due."""
+        keys, clock = self.blocks.keys, F.col(self.clock)
+        is_next = F.col(BLOCK) == F.min(BLOCK).over(Window.partitionBy(*keys))
+        pending = hot.groupBy(*keys, BLOCK).agg(F.max(clock).alias("_latest"), F.min(clock).alias("_due"))
+        while True:
+            pending = store(pending.withColumn("_is_next", is_next))
+            next_blocks = [block for (block,) in pending.where("_is_next").select(BLOCK).collect()]
+            if not next_blocks:
+                return
+            events = _join_summary(hot.where(F.col(BLOCK).isin(next_blocks)), pending.where("_is_next"), *keys, BLOCK)
+            kept = store(self.fold(events.where(clock >= F.col("_due")).select(*hot.columns)))
+            yield kept
+            due_times = kept.groupBy(*keys).agg((F.max(clock) + F.lit(self.wait)).alias("_due"))
+            later_blocks = pending.where(~F.col("_is_next")).select(*keys, BLOCK, "_latest")
+            pending = _join_summary(later_blocks, due_times, *keys).where(F.col("_latest") >= F.col("_due"))
 
-    return (
-        events.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(event)).alias("_events"))
-        .select(*keys, F.inline(F.aggregate("_events", F.slice("_events", 1, 0), keep_if_due)))
-        .select(*events.columns)
-    )
+    def _keep_if_due(self, kept: Column, event: Column) -> Column:
+        too_soon = event[self.clock] < F.try_element_at(kept, F.lit(-1))[self.clock] + F.lit(self.wait)
+        return F.when(too_soon, kept).otherwise(F.array_append(kept, event))
 
 
-def _join_block_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_summary(rows: DataFrame, summary: DataFrame, *keys: str) -> DataFrame:
     """Join, with nulls equal, a table of at most one row per hot block, whose number ``Blocks`` bounds."""
     other = {key: f"_other_{key}" for key in keys}
     same_key = reduce(and_, [F.col(key).eqNullSafe(F.col(name)) for key, name in other.items()])

@@ -23,7 +23,7 @@ def enrich_messages(
     messages: DataFrame, thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE, sentinel: Sample = SENTINEL
 ) -> DataFrame:
     """One sample with its host's threshold for every stored message."""
-    enriched = attach_thresholds(replace_malformed(messages, sentinel), thresholds, rule)
+    enriched = attach_thresholds(replace_malformed(messages, sentinel), thresholds, rule, count=messages.count)
     return enriched.select("seq", "proc_ts", *SAMPLE_FIELDS, "threshold")
 
 
@@ -43,7 +43,8 @@ def replay_alerts(
     decoded = replace_malformed(messages, sentinel).select("seq", "proc_ts", *SERIES, "metric_value", "metric_tm")
     # Looking for hot hosts reads the samples again, and decoding is the dearest step.
     with cached(decoded) as samples:
-        alerts = encode_alerts(breach_alerts(judge_samples(samples, thresholds, rule), rule)).select("seq", "alert_json")
+        judged = judge_samples(samples, thresholds, rule)
+        alerts = encode_alerts(breach_alerts(judged, rule)).select("seq", "alert_json")
         write_lines(write_table(alerts, records) if records else alerts, "alert_json", output)
 
 
@@ -66,7 +67,8 @@ def alert_on_new_samples(
 
     rows = earlier.unionByName(samples.where(is_new))
     alerts = judge_samples(rows, thresholds, rule).where(F.col("alerting") & is_new)
-    write_table(alerts.select("seq", F.to_date("proc_ts").alias("proc_date"), *SERIES, "reading"), batch_folder(output, run))
+    dated = alerts.select("seq", F.to_date("proc_ts").alias("proc_date"), *SERIES, "reading")
+    write_table(dated, batch_folder(output, run))
     saved.write(last_rows(rows, SERIES, ["seq"], max(rule.window_size - 1, 1)), run)
 
 

@@ -19,9 +19,10 @@ def alert_episodes(samples: DataFrame, thresholds: DataFrame, rule: AlertRule =
     blocks = host_blocks(samples)
     judged = judge_samples(samples, thresholds, rule, blocks=blocks)
     # The alerts of one run share the number of quiet samples before them.
-    runs = running(judged.withColumn("quiet", (~F.col("alerting")).cast("long")), SERIES, ["seq"], "quiet", blocks=blocks)
+    marked = judged.withColumn("quiet", (~F.col("alerting")).cast("long"))
     episodes = (
-        runs.where("alerting")
+        running(marked, SERIES, ["seq"], "quiet", blocks=blocks)
+        .where("alerting")
         .groupBy(*SERIES, "quiet")
         .agg(
             F.min("seq").alias("first_seq"),
@@ -110,11 +111,16 @@ def daily_alert_report(samples: DataFrame, thresholds: DataFrame, rule: AlertRul
     )
 
 
-def noisiest_hosts(samples: DataFrame, thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE, top: int = 10) -> DataFrame:
+def noisiest_hosts(
+    samples: DataFrame, thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE, top: int = 10
+) -> DataFrame:
     """Each day's ``top`` hosts by alerts, ties by name, with their share of that day's alerts."""
-    alerts = _judge_named_hosts(samples, thresholds, rule).where("alerting").withColumn("proc_date", F.to_date("proc_ts"))
-    counts = alerts.groupingSets([["proc_date", "hostname"], ["proc_date"]], "proc_date", "hostname").agg(
-        F.count("*").alias("alerts")
+    counts = (
+        _judge_named_hosts(samples, thresholds, rule)
+        .where("alerting")
+        .withColumn("proc_date", F.to_date("proc_ts"))
+        .groupingSets([["proc_date", "hostname"], ["proc_date"]], "proc_date", "hostname")
+        .agg(F.count("*").alias("alerts"))
     )
     # The day's total has no hostname and ranks first, so it survives the cut that each task makes.
     ranking = Window.partitionBy("proc_date").orderBy(F.desc("alerts"), F.asc_nulls_first("hostname"))
@@ -130,8 +136,11 @@ def noisiest_hosts(samples: DataFrame, thresholds: DataFrame, rule: AlertRule =
 
 def host_hours(samples: DataFrame, thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """The clock hours in which each named host reported, and whether it was ``alerting`` in them."""
-    judged = _judge_named_hosts(samples, thresholds, rule)
-    return judged.groupBy("hostname", hour_start(F.col("proc_ts")).alias("hour_start")).agg(F.max("alerting").alias("alerting"))
+    return (
+        _judge_named_hosts(samples, thresholds, rule)
+        .groupBy("hostname", hour_start(F.col("proc_ts")).alias("hour_start"))
+        .agg(F.max("alerting").alias("alerting"))
+    )
 
 
 def alert_storms(
@@ -152,7 +161,8 @@ def alert_storms(
         )
     )
     alerting = F.col("alerting_hosts")
-    return hours.withColumn("is_storm", (alerting >= min_hosts) & (alerting * 100 >= F.col("reporting_hosts") * min_percent))
+    is_large_share = alerting * 100 >= F.col("reporting_hosts") * min_percent
+    return hours.withColumn("is_storm", (alerting >= min_hosts) & is_large_share)
 
 
 def _judge_named_hosts(samples: DataFrame, thresholds: DataFrame, rule: AlertRule) -> DataFrame:

@@ -77,7 +77,8 @@ def judge_samples(
         blocks: ``host_blocks`` that the caller wants to use for further steps.
     """
     plan = blocks or host_blocks(samples, order)
-    framed = count_window(normalize_readings(samples, rule), series, order, ["reading", *members], rule.window_size, plan)
+    readings = normalize_readings(samples, rule)
+    framed = count_window(readings, series, order, ["reading", *members], rule.window_size, plan)
     judged = with_verdict(attach_thresholds(framed, thresholds, rule, blocks=plan), rule, clock)
     return judged if blocks else judged.drop(BLOCK)
 
@@ -154,7 +155,8 @@ def event_time_alerts(samples: DataFrame, thresholds: DataFrame, rule: AlertRule
         .groupBy(*SERIES, "metric_type", "sample_ts")
         .agg(F.max("seq").alias("seq"), F.max_by("metric_value", "seq").alias("metric_value"))
     )
-    measured = judge_samples(last_versions, thresholds, rule, clock="sample_ts", order=order, blocks=host_blocks(dated, order))
+    blocks = host_blocks(dated, order)
+    measured = judge_samples(last_versions, thresholds, rule, clock="sample_ts", order=order, blocks=blocks)
     live = judge_samples(samples, thresholds, rule).where("alerting").select("seq", F.lit(True).alias("raised_live"))
     return (
         measured.where("alerting")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.functions.clock import agent_time
 from metricwatch.plans.decode import well_formed_samples
-from metricwatch.schemas import SERIES
+from metricwatch.schemas import SAMPLE_SCHEMA, SERIES
 from metricwatch.sources.scratch import cached
 from metricwatch.sources.tables import distinct_days
 from metricwatch.sources.versioned import VersionedTable
@@ -21,10 +21,7 @@ class SampleArchive:
     messages speak of. A merge that stops midway changes nothing.
     """
 
-    _SCHEMA = (
-        "oracle_sid STRING, hostname STRING, metric_type STRING, metric_tm STRING, metric_value STRING, "
-        "proc_ts TIMESTAMP_NTZ, first_merge INT, last_merge INT, sample_day STRING"
-    )
+    _SCHEMA = f"{SAMPLE_SCHEMA}, proc_ts TIMESTAMP_NTZ, first_merge INT, last_merge INT, sample_day STRING"
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path, self._SCHEMA, partition_by="sample_day")
@@ -44,7 +41,11 @@ class SampleArchive:
     def read(self) -> DataFrame:
         """The samples, each with the ``outcome`` of the latest merge: kept, inserted or updated."""
         latest = self._table.next_version() - 1
-        outcome = F.when(F.col("last_merge") < latest, "kept").when(F.col("first_merge") == latest, "inserted").otherwise("updated")
+        outcome = (
+            F.when(F.col("last_merge") < latest, "kept")
+            .when(F.col("first_merge") == latest, "inserted")
+            .otherwise("updated")
+        )
         return self._table.read().select(*IDENTITY, "metric_value", "proc_ts", outcome.alias("outcome"))
 
 

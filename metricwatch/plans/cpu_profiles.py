@@ -9,26 +9,22 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from metricwatch.functions.clock import midnight, quarter_of_day
+from metricwatch.functions.histograms import least_where, reaches_percentile
 from metricwatch.operators.lookup import lookup
 from metricwatch.plans.alerts import is_night
 from metricwatch.plans.samples import cpu_samples
 from metricwatch.rule import DEFAULT_RULE, AlertRule
+from metricwatch.session import shuffle_partitions
 from metricwatch.sources.scratch import materialize
 
 PROFILE = ("mean_00", "mean_06", "mean_12", "mean_18")
 _KMEANS_SEEDS = range(10)
 
 
-def reaches_percentile(group: Sequence[str], value: str, percent: int, weight: str = "count") -> Column:
-    """In a histogram, whether at least ``percent`` of a group's weight lies at or below a row's value."""
-    whole = Window.partitionBy(*group)
-    return F.sum(weight).over(whole.orderBy(value)) * 100 >= F.sum(weight).over(whole) * percent
-
-
 def cpu_percentiles(samples: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Each host's number of CPU samples and its readings at the given percentiles, as ``p50`` and so on."""
     histogram = cpu_samples(samples).groupBy("hostname", "reading").count()
@@ -36,7 +32,7 @@ def cpu_percentiles(samples: DataFrame, percents: Sequence[int] = (50, 95, 99))
     return (
         histogram.withColumns(reached)
         .groupBy("hostname")
-        .agg(F.sum("count").alias("samples"), *[_least("reading", where=name).alias(name) for name in reached])
+        .agg(F.sum("count").alias("samples"), *[least_where("reading", name).alias(name) for name in reached])
     )
 
 
@@ -56,7 +52,7 @@ def learned_thresholds(
         .agg(F.count_if(trains).alias("train"), F.count_if(~trains).alias("test"))
     )
     whole = Window.partitionBy(*group)
-    learned = F.when(F.sum("train").over(whole) >= min_samples, _least("reading", where="reached").over(whole) + 1)
+    learned = F.when(F.sum("train").over(whole) >= min_samples, least_where("reading", "reached").over(whole) + 1)
     return (
         histogram.withColumn("reached", reaches_percentile(group, "reading", percent, weight="train"))
         .withColumn("threshold", learned.otherwise(rule.default_threshold))
@@ -86,11 +82,14 @@ def reading_anomalies(
         .groupBy(*group, "reading")
         .count()
         .withColumn("reached", reaches_percentile(group, "reading", 50))
-        .withColumn("usual", _least("reading", where="reached").over(Window.partitionBy(*group)))
+        .withColumn("usual", least_where("reading", "reached").over(Window.partitionBy(*group)))
         .withColumn("distance", F.abs(F.col("reading") - F.col("usual")))
         .withColumn("reached", reaches_percentile(group, "distance", 50))
         .groupBy(*group, "usual")
-        .agg(F.greatest(_least("distance", where="reached"), F.lit(min_spread)).alias("spread"), F.sum("count").alias("trained"))
+        .agg(
+            F.greatest(least_where("distance", "reached"), F.lit(min_spread)).alias("spread"),
+            F.sum("count").alias("trained"),
+        )
         .where(F.col("trained") >= min_samples)
     )
     return (
@@ -109,33 +108,32 @@ def host_load_clusters(samples: DataFrame, clusters: int = 4) -> DataFrame:
     quarter = quarter_of_day(F.col("proc_ts"))
     means = [F.avg(F.when(quarter == index, F.col("reading"))).alias(name) for index, name in enumerate(PROFILE)]
     profiles = materialize(cpu_samples(samples).groupBy("hostname").agg(*means).dropna())
-    wanted = profiles.select(*PROFILE).distinct().limit(clusters).count()
-
-    # K-means can leave a cluster empty, in which case another start is tried.
-    for seed in _KMEANS_SEEDS:
-        assigned = _kmeans(profiles, wanted, seed)
-        summary = assigned.groupBy("cluster").agg(F.min("hostname").alias("first_host"), F.array(*map(F.avg, PROFILE)).alias("centre"))
-        centres = sorted(summary.collect(), key=lambda row: row.first_host)
-        if len(centres) == wanted:
-            break
-    else:
-        raise RuntimeError(f"k-means found no split into {wanted} non-empty clusters")
-
-    cluster_no = F.array_position(F.lit([row.cluster for row in centres]).cast("array<int>"), F.col("cluster")).cast("int")
-    centre = F.element_at(F.lit([row.centre for row in centres]).cast("array<array<double>>"), cluster_no)
+    assigned, centres = _non_empty_clusters(profiles, profiles.select(*PROFILE).distinct().limit(clusters).count())
+    in_order = F.lit([row.cluster for row in centres]).cast("array<int>")
+    cluster_no = F.array_position(in_order, F.col("cluster")).cast("int")
+    centre = F.get(F.lit([row.centre for row in centres]).cast("array<array<double>>"), cluster_no - 1)
     distance = F.sqrt(sum((F.col(name) - centre[index]) ** 2 for index, name in enumerate(PROFILE)))
     return assigned.select("hostname", *PROFILE, cluster_no.alias("cluster_no"), distance.alias("distance"))
 
 
+def _non_empty_clusters(profiles: DataFrame, clusters: int) -> tuple[DataFrame, list[Row]]:
+    """The profiles with their ``cluster``, and one row per cluster with its ``centre``, by least hostname.
+
+    K-means can leave a cluster empty, in which case another start is tried.
+    """
+    summary = [F.min("hostname").alias("first_host"), F.array(*map(F.avg, PROFILE)).alias("centre")]
+    for seed in _KMEANS_SEEDS:
+        assigned = _kmeans(profiles, clusters, seed)
+        centres = assigned.groupBy("cluster").agg(*summary).collect()
+        if len(centres) == clusters:
+            return assigned, sorted(centres, key=lambda row: row.first_host)
+    raise RuntimeError(f"k-means found no split into {clusters} non-empty clusters")
+
+
 def _kmeans(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*PROFILE)))
     # The seeded start depends on how the points are laid out, so the layout is fixed too.
-    partitions = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = points.repartition(partitions, "hostname").sortWithinPartitions("hostname")
+    laid_out = points.repartition(shuffle_partitions(points.sparkSession), "hostname").sortWithinPartitions("hostname")
     return KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster").fit(laid_out).transform(points)
-
-
-def _least(value: str, where: str) -> Column:
-    return F.min(F.when(F.col(where), F.col(value)))

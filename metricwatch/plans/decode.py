@@ -6,11 +6,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.functions.json_values import is_blank, is_one_json_value, json_kind, opens_object
+from metricwatch.functions.json_values import is_blank, is_one_json_value, opens_object
+from metricwatch.operators.columns import computed_once
 from metricwatch.schemas import SAMPLE_FIELDS, SENTINEL, Sample
 
 _TEXT_FIELDS = ", ".join(f"{name} STRING" for name in (*SAMPLE_FIELDS, "_corrupt"))
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt",
+}
 
 
 def decode_samples(messages: DataFrame) -> DataFrame:
@@ -25,16 +30,16 @@ def decode_samples(messages: DataFrame) -> DataFrame:
     parsed a second time, as a variant.
     """
     payload = F.col("payload")
-    parsed = _computed_once(messages, "_text", F.from_json(payload, _TEXT_FIELDS, _STRICT_JSON))
     in_doubt = reduce(or_, map(_is_ambiguous, SAMPLE_FIELDS), F.col("_text._corrupt").isNotNull())
-    parsed = _computed_once(parsed, "_in_doubt", in_doubt)
-    values = F.try_parse_json(payload).try_cast("map<string, variant>")
-    parsed = _computed_once(parsed, "_values", F.when(F.col("_in_doubt"), values))
-    return (
-        parsed.withColumn("defect", F.when(F.col("_in_doubt"), _defect(payload, F.col("_values"))))
-        .withColumns({name: F.when(F.col("defect").isNull(), _field_text(name)) for name in SAMPLE_FIELDS})
-        .drop("_text", "_in_doubt", "_values")
+    parsed = (
+        messages.withColumn("_text", F.from_json(payload, _TEXT_FIELDS, _STRICT_JSON))
+        .withColumn("_in_doubt", in_doubt)
+        .withColumn("_variant", F.when(F.col("_in_doubt"), F.try_parse_json(payload)))
+        .withColumn("defect", F.when(F.col("_in_doubt"), _defect(payload, F.col("_variant"))))
     )
+    fields = F.when(F.col("defect").isNull(), F.struct(*[_field_text(name).alias(name) for name in SAMPLE_FIELDS]))
+    decoded = computed_once(parsed, "_decoded", F.struct(fields.alias("fields"), "defect"))
+    return decoded.select(*messages.columns, "_decoded.fields.*", "_decoded.defect")
 
 
 def well_formed_samples(messages: DataFrame) -> DataFrame:
@@ -52,30 +57,28 @@ def replace_malformed(messages: DataFrame, sentinel: Sample = SENTINEL) -> DataF
     return decode_samples(messages).withColumns(fields).drop("payload", "defect")
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, which keeps Spark from copying its expression into filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def _is_ambiguous(name: str) -> Column:
     """Whether a field's text could come from a missing field, an object, an array, a boolean or a fraction."""
-    text = F.col("_text")[name]
-    is_fraction = text.contains(".") & text.rlike(r"\A-?[0-9]+\.[0-9E-]+\z")
-    return text.isNull() | text.startswith("{") | text.startswith("[") | text.isin("true", "false") | is_fraction
+    text = F.col(f"_text.{name}")
+    return text.isNull() | text.startswith("{") | text.startswith("[") | text.isin("true", "false") | _is_fraction(text)
+
+
+def _is_fraction(text: Column) -> Column:
+    """Whether text has a point and might start with a digit or a minus, which sort before the colon."""
+    return (text < ":") & text.contains(".")
 
 
-def _defect(payload: Column, values: Column) -> Column:
-    kinds = F.array(*[json_kind(values[name]) for name in SAMPLE_FIELDS])
+def _defect(payload: Column, variant: Column) -> Column:
+    types = F.concat(*[F.schema_of_variant(F.variant_get(variant, f"$.{name}", "variant")) for name in SAMPLE_FIELDS])
     return (
         F.when(is_blank(payload), "empty")
-        .when(~opens_object(payload) & is_one_json_value(payload), "not_object")
-        .when(values.isNull(), "not_json")
-        .when(reduce(or_, [values[name].isNull() for name in SAMPLE_FIELDS]), "missing_field")
-        .when(F.arrays_overlap(kinds, F.lit(["object", "array", "boolean"])), "bad_field_type")
+        .when(~opens_object(payload), F.when(is_one_json_value(payload), "not_object").otherwise("not_json"))
+        .when(variant.isNull(), "not_json")
+        .when(types.isNull(), "missing_field")
+        .when(types.rlike("OBJECT|ARRAY|BOOLEAN"), "bad_field_type")
     )
 
 
 def _field_text(name: str) -> Column:
-    value = F.col("_values")[name]
-    is_decimal = value.isNotNull() & F.schema_of_variant(value).startswith("DECIMAL")
-    return F.when(is_decimal, value.cast("string")).otherwise(F.col("_text")[name])
+    text = F.col(f"_text.{name}")
+    return F.when(_is_fraction(text), F.variant_get("_variant", f"$.{name}", "string")).otherwise(text)

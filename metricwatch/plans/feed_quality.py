@@ -13,6 +13,8 @@ from metricwatch.schemas import SERIES
 from metricwatch.sources.scratch import cached
 from metricwatch.sources.tables import write_table
 
+_SKETCH_SHARDS = 256
+
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Decode messages and add ``reading``, ``sample_ts`` and the ``reason`` to reject them, if any.
@@ -37,8 +39,8 @@ def quarantine_messages(messages: DataFrame, accepted_path: str, quarantine_path
     """
     rejected = F.col("reason").isNotNull()
     sample_columns = ["seq", "proc_ts", "sender", *SERIES, "metric_type", "reading", "sample_ts"]
-    verdicts = validate_messages(messages).select(*sample_columns, F.when(rejected, F.col("payload")).alias("payload"), "reason")
-    with cached(verdicts):
+    payload_if_rejected = F.when(rejected, F.col("payload")).alias("payload")
+    with cached(validate_messages(messages).select(*sample_columns, payload_if_rejected, "reason")) as verdicts:
         return (
             write_table(verdicts.where(~rejected).select(*sample_columns), accepted_path),
             write_table(verdicts.where(rejected).select("seq", "sender", "payload", "reason"), quarantine_path),
@@ -62,7 +64,8 @@ def agent_feed_quality(messages: DataFrame, late_after: timedelta = timedelta(mi
         .agg(*[F.count_if(condition).alias(name) for name, condition in tallies.items()])
     )
     resent = F.when(F.col("digest").isNotNull(), F.col("messages") - 1).otherwise(0)
-    return per_payload.groupBy("sender").agg(*[F.sum(name).alias(name) for name in tallies], F.sum(resent).alias("resent"))
+    totals = [F.sum(name).alias(name) for name in tallies]
+    return per_payload.groupBy("sender").agg(*totals, F.sum(resent).alias("resent"))
 
 
 def message_schema_drift(messages: DataFrame) -> DataFrame:
@@ -88,16 +91,26 @@ def chatty_senders(messages: DataFrame, one_in: int = 1000) -> DataFrame:
     with less than half the share is reported.
     """
     # A sketch of n counters is off by at most 3.5 / n of all messages.
-    counters = 14 * one_in
+    counters = F.lit(14 * one_in)
+    # Sketches are merged in two steps, so that no task receives one from every task of the scan.
+    shard = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_SHARDS))
     days = (
         messages.where(F.col("sender").isNotNull())
-        .groupBy(F.to_date("proc_ts").alias("proc_date"))
+        .select(F.to_date("proc_ts").alias("proc_date"), shard.alias("shard"), "sender")
+        .groupBy("proc_date", "shard")
         .agg(
             F.count("*").alias("day_messages"),
-            F.call_function("approx_top_k", F.col("sender"), F.lit(2 * one_in), F.lit(counters)).alias("top"),
+            F.call_function("approx_top_k_accumulate", F.col("sender"), counters).alias("sketch"),
+        )
+        .groupBy("proc_date")
+        .agg(
+            F.sum("day_messages").alias("day_messages"),
+            F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         )
     )
-    senders = days.select("proc_date", "day_messages", F.inline("top").alias("sender", "messages"))
-    return senders.where(F.col("messages") * one_in >= F.col("day_messages")).select(
-        "proc_date", "sender", "day_messages", "messages"
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
+    return (
+        days.select("proc_date", "day_messages", F.inline(top).alias("sender", "messages"))
+        .where(F.col("messages") * one_in >= F.col("day_messages"))
+        .select("proc_date", "sender", "day_messages", "messages")
     )

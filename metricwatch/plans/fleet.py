@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricwatch.operators.blocks import key_hash
+from metricwatch.operators.columns import key_hash
 from metricwatch.operators.components import connected_components
 from metricwatch.operators.lookup import lookup
 from metricwatch.plans.alert_reports import host_hours
@@ -68,8 +68,12 @@ def co_alerting_host_groups(
         F.array("occasion", *[F.lead("occasion", step).over(in_order) for step in steps])
         for steps in combinations(range(1, shared + strays), shared - 1)
     ]
-    traits = occasions.select("hostname", F.array(*runs).alias("runs")).select("hostname", F.explode("runs").alias("trait"))
-    return _group_hosts(occasions, traits.where(F.element_at("trait", shared).isNotNull()))
+    complete_runs = (
+        occasions.withColumn("runs", F.array(*runs))
+        .select("hostname", F.explode("runs").alias("trait"))
+        .where(F.element_at("trait", shared).isNotNull())
+    )
+    return _group_hosts(occasions, complete_runs)
 
 
 def alert_occasions(samples: DataFrame, thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:

@@ -1,28 +1,26 @@
-"""Looking ahead: CPU trends, hourly forecasts and the risk of an alert."""
+"""Forecasts of each host's CPU use: its long-term trend and its hourly shape."""
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.functions.clock import epoch_micros, hour_start, micros, midnight
-from metricwatch.operators.frames import count_window, member
-from metricwatch.plans.alerts import host_blocks, with_verdict
-from metricwatch.plans.cpu_profiles import reaches_percentile
-from metricwatch.plans.samples import cpu_samples, normalize_readings
-from metricwatch.plans.thresholds import attach_thresholds, resolve_thresholds
+from metricwatch.functions.histograms import least_where, reaches_percentile
+from metricwatch.plans.samples import cpu_samples
+from metricwatch.plans.thresholds import resolve_thresholds
 from metricwatch.rule import DEFAULT_RULE, AlertRule
-from metricwatch.schemas import SERIES
-from metricwatch.sources.scratch import materialize
 
 _DAY = micros(timedelta(days=1))
-_LOOK_BACK = 6
+_HOURS = range(24)
 
 
 def cpu_trend_forecast(
-    samples: DataFrame, thresholds: DataFrame, days_ahead: int = 30, min_samples: int = 20, rule: AlertRule = DEFAULT_RULE
+    samples: DataFrame,
+    thresholds: DataFrame,
+    rule: AlertRule = DEFAULT_RULE,
+    days_ahead: int = 30,
+    min_samples: int = 20,
 ) -> DataFrame:
     """Each host's least-squares CPU line, carried ``days_ahead`` past its last sample and held against its threshold.
 
@@ -48,38 +46,16 @@ def cpu_trend_forecast(
 
 
 def hourly_cpu_model(samples: DataFrame, min_samples: int = 24) -> DataFrame:
-    """For each host with enough samples, a ``forecast`` and a plain ``baseline`` for all 24 hours of the day.
+    """For each host with enough samples, arrays of ``forecasts`` and plain ``baselines`` for the hours 0 to 23.
 
     The baseline is the host's mean at that hour. The forecast is a weighted median of all its readings,
     whose weight halves with every hour that they lie away on the clock. Neighbouring hours thus steady
     an hour with few samples, and a past overload does not drag the forecast up.
     """
-    cells = cpu_samples(samples).groupBy("hostname", F.hour("proc_ts").alias("seen_at"), "reading").count()
-    apart = F.abs(F.col("hour") - F.col("seen_at"))
-    weight = F.col("count") * F.pow(2, 12 - F.least(apart, 24 - apart)).cast("long")
+    counts = cpu_samples(samples).groupBy("hostname", F.hour("proc_ts").alias("hour"), "reading").count()
     # A host has at most 24 * 101 cells, and once they are together no further shuffle is needed.
-    histograms = (
-        cells.repartition("hostname")
-        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .groupBy("hostname", "hour", "reading")
-        .agg(
-            F.sum(weight).alias("weight"),
-            F.sum("count").alias("all_hours"),
-            F.sum(F.when(apart == 0, F.col("count"))).alias("own_hour"),
-        )
-    )
-    own_mean, overall_mean = (F.sum(F.col("reading") * F.col(name)) / F.sum(name) for name in ("own_hour", "all_hours"))
-    return (
-        histograms.withColumn("reached", reaches_percentile(["hostname", "hour"], "reading", 50, weight="weight"))
-        .groupBy("hostname", "hour")
-        .agg(
-            F.sum("all_hours").alias("samples"),
-            F.coalesce(own_mean, overall_mean).alias("baseline"),
-            F.min(F.when(F.col("reached"), F.col("reading"))).cast("double").alias("forecast"),
-        )
-        .where(F.col("samples") >= min_samples)
-        .drop("samples")
-    )
+    cells = counts.repartition("hostname")
+    return _hourly_means(cells, min_samples).join(_weighted_medians(cells), "hostname")
 
 
 def cpu_hourly_forecast(samples: DataFrame, test_from: date, min_samples: int = 24) -> DataFrame:
@@ -89,64 +65,40 @@ def cpu_hourly_forecast(samples: DataFrame, test_from: date, min_samples: int =
         cpu_samples(samples.where(~trains))
         .groupBy("hostname", hour_start(F.col("proc_ts")).alias("hour_start"))
         .agg(F.avg("reading").alias("actual"))
-        .withColumn("hour", F.hour("hour_start"))
     )
-    forecasts = actuals.join(hourly_cpu_model(samples.where(trains), min_samples), ["hostname", "hour"])
-    return forecasts.select("hostname", "hour_start", "actual", "baseline", "forecast")
+    hour = F.hour("hour_start")
+    return (
+        actuals.join(hourly_cpu_model(samples.where(trains), min_samples), "hostname")
+        .withColumns({"baseline": F.col("baselines")[hour], "forecast": F.col("forecasts")[hour]})
+        .select("hostname", "hour_start", "actual", "baseline", "forecast")
+    )
 
 
-def warning_candidates(samples: DataFrame, thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE, horizon: int = 3) -> DataFrame:
-    """The samples that do not alert, with ``features`` from their past and ``will_alert`` from their future.
+def _hourly_means(cells: DataFrame, min_samples: int) -> DataFrame:
+    baselines = F.array(*[F.coalesce(F.col("hourly")[hour], "overall") for hour in _HOURS])
+    return (
+        cells.groupBy("hostname", "hour")
+        .agg(F.sum("count").alias("samples"), F.sum(F.col("count") * F.col("reading")).alias("total"))
+        .groupBy("hostname")
+        .agg(
+            F.sum("samples").alias("samples"),
+            (F.sum("total") / F.sum("samples")).alias("overall"),
+            F.map_from_entries(F.collect_list(F.struct("hour", F.col("total") / F.col("samples")))).alias("hourly"),
+        )
+        .where(F.col("samples") >= min_samples)
+        .select("hostname", baselines.alias("baselines"))
+    )
 
-    ``will_alert`` tells whether one of the next ``horizon`` samples alerts, and is null until all of
-    them are there.
-    """
-    blocks = host_blocks(samples)
-    size = max(_LOOK_BACK, rule.window_size)
-    framed = count_window(normalize_readings(samples, rule), SERIES, ["seq"], ["reading"], size, blocks)
-    judged = with_verdict(attach_thresholds(framed, thresholds, rule, blocks=blocks), rule)
-    described = judged.withColumns({"features": _warning_features(), "countdown": F.bitwise_not("seq")}).drop("frame")
-    # In reverse order, a sample's frame holds its successors.
-    ahead = count_window(described, SERIES, ["countdown"], ["alerting"], horizon + 1, blocks)
-    will_alert = F.when(F.size("frame") > horizon, F.array_contains("frame.alerting", True))
-    return ahead.where(~F.col("alerting")).select("seq", "proc_ts", "features", will_alert.alias("will_alert"))
-
-
-def train_early_warning(candidates: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression to the candidates whose outcome is known, and save it."""
-    known = candidates.where(F.col("will_alert").isNotNull())
-    examples = known.select(array_to_vector("features").alias("features"), F.col("will_alert").cast("double").alias("label"))
-    LogisticRegression(family="binomial", regParam=1e-3, maxIter=25).fit(examples).write().overwrite().save(model_path)
-
-
-def score_early_warning(candidates: DataFrame, model_path: str) -> DataFrame:
-    """Add ``risk``, the probability of an alert under the saved model."""
-    scored = LogisticRegressionModel.load(model_path).transform(candidates.withColumn("features", array_to_vector("features")))
-    # The last digits of a fit depend on the order in which tasks finish.
-    risk = F.round(vector_to_array("probability")[1], 6)
-    return scored.select(*candidates.drop("features").columns, risk.alias("risk"))
-
-
-def alert_early_warning(
-    samples: DataFrame, thresholds: DataFrame, test_from: date, model_path: str, rule: AlertRule = DEFAULT_RULE
-) -> DataFrame:
-    """Train on the candidates before ``test_from`` and score the later ones, beside what really happened.
 
-    With nothing to learn from, every risk is one half.
-    """
-    candidates = materialize(warning_candidates(samples, thresholds, rule).where(F.col("will_alert").isNotNull()))
-    trains = F.col("proc_ts") < midnight(test_from)
-    if candidates.where(trains).isEmpty():
-        return candidates.select("seq", "will_alert", F.lit(0.5).alias("risk"))
-    train_early_warning(candidates.where(trains), model_path)
-    return score_early_warning(candidates.where(~trains), model_path).select("seq", "will_alert", "risk")
-
-
-def _warning_features() -> Column:
-    """How near the recent readings came to the limit, which of them reached it, and whether the last is real."""
-    readings = [F.coalesce(member(back)["reading"], "reading") for back in range(_LOOK_BACK)]
-    margins = [reading - F.col("alert_limit") for reading in readings]
-    nearness = [F.tanh(margin / 25) for margin in margins]
-    breaches = [margin >= 0 for margin in margins[:3]]
-    features = [*nearness, *breaches, breaches[0] & breaches[1], F.col("parsed")]
-    return F.array(*[feature.cast("double") for feature in features])
+def _weighted_medians(cells: DataFrame) -> DataFrame:
+    """One histogram per host, with a column of weights for each hour to forecast."""
+    weight_by_offset = F.lit([2 ** abs(12 - offset) for offset in _HOURS])
+    weights = {f"weight_{hour}": weight_by_offset[(F.col("hour") + (24 - hour)) % 24] for hour in _HOURS}
+    reached = {f"reached_{hour}": reaches_percentile(["hostname"], "reading", 50, f"weight_{hour}") for hour in _HOURS}
+    return (
+        cells.groupBy("hostname", "reading")
+        .agg(*[F.sum(F.col("count") * weight).alias(name) for name, weight in weights.items()])
+        .withColumns(reached)
+        .groupBy("hostname")
+        .agg(F.array(*[least_where("reading", name) for name in reached]).cast("array<double>").alias("forecasts"))
+    )

@@ -1,7 +1,7 @@
 """The threshold table: resolving it, looking hosts up in it, editing it and auditing it."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ def winning_threshold(order_by: str | None, rule: AlertRule = DEFAULT_RULE) -> C
 
 def resolve_thresholds(thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """One row per named host with its ``threshold``. If the table has a ``version``, the newest row wins."""
-    winner = winning_threshold("version" if "version" in thresholds.columns else None, rule)
+    has_version = "version" in map(str.lower, thresholds.columns)
+    winner = winning_threshold("version" if has_version else None, rule)
     return _named(thresholds).groupBy("hostname").agg(winner.alias("threshold"))
 
 
@@ -33,13 +34,15 @@ def attach_thresholds(
     *,
     spread_by: Sequence[str] = ("seq",),
     blocks: Blocks | None = None,
+    count: Callable[[], int] | None = None,
 ) -> DataFrame:
     """Add the ``threshold`` of each row's host and whether the table ``matched`` it.
 
-    No row is dropped or multiplied: a host that the table does not list gets the rule's default.
+    No row is dropped or multiplied: a host that the table does not list gets the rule's default. The
+    keyword arguments are those of ``lookup``.
     """
     listed = resolve_thresholds(thresholds, rule).withColumn("matched", F.lit(True))
-    joined = lookup(rows.drop("threshold", "matched"), listed, ["hostname"], spread_by, blocks)
+    joined = lookup(rows.drop("threshold", "matched"), listed, ["hostname"], spread_by, blocks, count)
     return joined.fillna({"threshold": rule.default_threshold, "matched": False})
 
 
@@ -101,10 +104,13 @@ def threshold_history(thresholds: DataFrame, edits: DataFrame, rule: AlertRule =
     logged one counts, and an edit that keeps the value starts no period.
     """
     edited = _edits_as_changes(edits, rule)
+    # A change without time or value gives the hosts that only the log names their first period.
     unlisted_start = edited.select("hostname")
-    changes = _table_as_changes(thresholds, rule).unionByName(edited).unionByName(unlisted_start, allowMissingColumns=True)
     values = (
-        changes.groupBy("hostname", "edited_at")
+        _table_as_changes(thresholds, rule)
+        .unionByName(edited)
+        .unionByName(unlisted_start, allowMissingColumns=True)
+        .groupBy("hostname", "edited_at")
         .agg(F.max(F.struct("edit_id", "threshold"))["threshold"].alias("threshold"))
         .fillna({"threshold": rule.default_threshold})
     )
@@ -181,7 +187,10 @@ def _edits_as_changes(edits: DataFrame, rule: AlertRule) -> DataFrame:
 def _table_as_changes(thresholds: DataFrame, rule: AlertRule) -> DataFrame:
     """The unedited table as changes without a time, which sort before every edit."""
     return resolve_thresholds(thresholds, rule).select(
-        "hostname", F.lit(None).cast("timestamp_ntz").alias("edited_at"), F.lit(None).cast("long").alias("edit_id"), "threshold"
+        "hostname",
+        F.lit(None).cast("timestamp_ntz").alias("edited_at"),
+        F.lit(None).cast("long").alias("edit_id"),
+        "threshold",
     )
 
 
@@ -191,4 +200,5 @@ def _last_changes(changes: DataFrame) -> DataFrame:
 
 
 def _surviving(last_changes: DataFrame) -> DataFrame:
-    return last_changes.where(F.col("threshold").isNotNull()).select("hostname", "threshold", F.col("edit_id").alias("last_edit_id"))
+    not_deleted = last_changes.where(F.col("threshold").isNotNull())
+    return not_deleted.select("hostname", "threshold", F.col("edit_id").alias("last_edit_id"))

@@ -26,11 +26,14 @@ def threshold_what_if(
     """The alerts, and the series with any, that each fleet-wide threshold and window size would give."""
     settings = {f"setting_{no}": setting for no, setting in enumerate(product(thresholds, window_sizes))}
     highest = {f"highest_{size}": highest_alerting_threshold(replace(rule, window_size=size)) for size in window_sizes}
+    alert_counts = [
+        F.count_if(F.col(f"highest_{size}") >= threshold).alias(name) for name, (threshold, size) in settings.items()
+    ]
     per_series = (
         _frames(samples, replace(rule, window_size=max(window_sizes)), host_blocks(samples))
         .withColumns(highest)
         .groupBy(*SERIES)
-        .agg(*[F.count_if(F.col(f"highest_{size}") >= threshold).alias(name) for name, (threshold, size) in settings.items()])
+        .agg(*alert_counts)
     )
     outcomes = [
         F.struct(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metricwatch.plans import alert_jobs, alert_reports, alerts
 from metricwatch.queries import sql_parts as sql
 from metricwatch.schemas import SERIES
-from metricwatch.sources.replay import delivery_number
+from metricwatch.sources.replay import delivery_ranges
 from metricwatch.sources.scratch import scratch_folder, scratch_paths
 from metricwatch.sources.tables import load_table, load_tables, read_batches, write_table
 
@@ -30,9 +30,8 @@ def cpu_alerts_incremental(spark: SparkSession, data_dir: str, deliveries: int =
     """Hand the samples to scheduled runs in consecutive deliveries, and return the alert table they build."""
     output, state = scratch_paths(spark, "alerts", "state")
     samples, thresholds = load_tables(spark, data_dir, *_RULE_INPUTS)
-    delivery = delivery_number(samples, "seq", deliveries)
-    for number in range(deliveries):
-        alert_jobs.alert_on_new_samples(samples.where(delivery == number), thresholds, output, state)
+    for delivery in delivery_ranges(samples, "seq", deliveries):
+        alert_jobs.alert_on_new_samples(samples.where(delivery), thresholds, output, state)
     return read_batches(spark, output)
 
 
@@ -113,10 +112,13 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALERT_EPISODES_SQL = f"""
 WITH {sql.JUDGED},
-placed AS (SELECT *, row_number() OVER series AS place, lead(seq) OVER series IS NULL AS is_last FROM judged {sql.SERIES_WINDOW}),
+placed AS (
+    SELECT *, row_number() OVER series AS place, lead(seq) OVER series IS NULL AS is_last
+    FROM judged {sql.SERIES_WINDOW}),
 runs AS (SELECT *, place - row_number() OVER series AS run FROM placed WHERE alerting {sql.SERIES_WINDOW})
 SELECT min(seq) AS first_seq, max(seq) AS last_seq, oracle_sid, hostname, min_by(proc_ts, seq) AS started_at,
-       max_by(proc_ts, seq) AS ended_at, count(*) AS alerts, max(reading) AS peak_reading, bool_or(is_last) AS still_open
+       max_by(proc_ts, seq) AS ended_at, count(*) AS alerts, max(reading) AS peak_reading,
+       bool_or(is_last) AS still_open
 FROM runs GROUP BY oracle_sid, hostname, run"""
 
 
@@ -160,7 +162,8 @@ def daily_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_ALERT_REPORT_SQL = f"""
 WITH {sql.JUDGED}
 SELECT proc_ts::DATE AS proc_date, hostname, count(*) AS samples, count(*) FILTER (reading >= alert_limit) AS breaches,
-       count(*) FILTER (alerting) AS alerts, alerts / samples AS alert_share, min(proc_ts) FILTER (alerting) AS first_alert_at
+       count(*) FILTER (alerting) AS alerts, alerts / samples AS alert_share,
+       min(proc_ts) FILTER (alerting) AS first_alert_at
 FROM judged GROUP BY proc_date, hostname"""
 
 
@@ -192,5 +195,6 @@ hours AS (
 SELECT h.hour_start, count(*) AS reporting_hosts, count(*) FILTER (h.alerting) AS alerting_hosts,
        count(*) FILTER (h.alerting AND earlier.alerting IS NOT TRUE) AS new_hosts,
        alerting_hosts >= 2 AND alerting_hosts * 5 >= reporting_hosts AS is_storm
-FROM hours h LEFT JOIN hours earlier ON earlier.hostname = h.hostname AND earlier.hour_start = h.hour_start - INTERVAL 1 HOUR
+FROM hours h LEFT JOIN hours earlier
+    ON earlier.hostname = h.hostname AND earlier.hour_start = h.hour_start - INTERVAL 1 HOUR
 GROUP BY h.hour_start"""

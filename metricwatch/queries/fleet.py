@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricwatch.plans import cpu_profiles, fleet, forecasts
+from metricwatch.plans import cpu_profiles, early_warning, fleet, forecasts
 from metricwatch.queries import sql_parts as sql
 from metricwatch.sources.scratch import scratch_folder
 from metricwatch.sources.tables import load_table, load_tables, write_table
@@ -116,4 +116,4 @@ def cpu_hourly_forecast(spark: SparkSession, data_dir: str, test_from: date = TE
 def alert_early_warning(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """The risk that a quiet series alerts within its next three samples, from a model that is saved and loaded."""
     samples, thresholds = load_tables(spark, data_dir, "metric_samples", "host_threshold")
-    return forecasts.alert_early_warning(samples, thresholds, test_from, f"{scratch_folder(spark).path}/model")
+    return early_warning.alert_early_warning(samples, thresholds, test_from, f"{scratch_folder(spark).path}/model")

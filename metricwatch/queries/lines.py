@@ -39,7 +39,8 @@ def line_sink(spark: SparkSession, data_dir: str, prefix: str = ANSWER_PREFIX) -
 
 
 LINE_SINK_SQL = r"""
-SELECT unnest(regexp_split_to_array('out put: ' || line_text || chr(10), '\r\n|\r|\n')[:-2]) AS printed FROM text_lines"""
+SELECT unnest(regexp_split_to_array('out put: ' || line_text || chr(10), '\r\n|\r|\n')[:-2]) AS printed
+FROM text_lines"""
 
 
 def enrich_ordered(spark: SparkSession, data_dir: str) -> DataFrame:

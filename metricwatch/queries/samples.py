@@ -36,7 +36,8 @@ FROM numbers WHERE digits <> ''"""
 
 def count_window(spark: SparkSession, data_dir: str, size: int = DEFAULT_RULE.window_size) -> DataFrame:
     """Every sample's value beside those of its predecessors in the series."""
-    framed = frames.count_window(load_table(spark, data_dir, "metric_samples"), SERIES, ["seq"], ["seq", "metric_value"], size)
+    stored = load_table(spark, data_dir, "metric_samples")
+    framed = frames.count_window(stored, SERIES, ["seq"], ["seq", "metric_value"], size)
     return alerts.frame_values(framed, size)
 
 

@@ -64,7 +64,8 @@ def alert_json(value: str) -> str:
 
 def with_thresholds(samples: str) -> str:
     """A subquery of samples with their host's threshold. It needs ``THRESHOLDS``."""
-    return f"(SELECT s.*, coalesce(t.threshold, 85) AS threshold FROM {samples} s LEFT JOIN thresholds t USING (hostname))"
+    return f"""(
+    SELECT s.*, coalesce(t.threshold, 85) AS threshold FROM {samples} s LEFT JOIN thresholds t USING (hostname))"""
 
 
 def judged(samples: str, window: str = SERIES_WINDOW, clock: str = "proc_ts") -> str:

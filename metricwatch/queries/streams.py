@@ -59,7 +59,11 @@ QUALIFY alerting AND archived = 0"""
 def stream_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding frames on the sample stream. They equal the frames of the stored table."""
     output, state = scratch_paths(spark, "frames", "state")
-    replay(load_table(spark, data_dir, "metric_samples"), "seq", lambda samples: alerts.frame_stream(samples, output, state))
+    replay(
+        load_table(spark, data_dir, "metric_samples"),
+        "seq",
+        lambda samples: alerts.frame_stream(samples, output, state),
+    )
     return read_batches(spark, output)
 
 
@@ -95,14 +99,18 @@ def kafka_text_source(spark: SparkSession, data_dir: str, topic: str = "dbmetric
     return spark.read.parquet(output)
 
 
-def constant_key_lookup(spark: SparkSession, data_dir: str, topic: str = "dbmetric", name: str = "quorvane") -> DataFrame:
+def constant_key_lookup(
+    spark: SparkSession, data_dir: str, topic: str = "dbmetric", name: str = "quorvane"
+) -> DataFrame:
     """The directory job's answer to every message of a topic."""
     lines, records, state = scratch_paths(spark, "lines", "records", "state")
     persons = partial(load_table, spark, data_dir, "person")
     replay(
         load_table(spark, data_dir, "broker_records"),
         "log_offset",
-        lambda stream: enrichment.directory_stream(topic_messages(stream, topic), persons, name, lines, state, records=records),
+        lambda stream: enrichment.directory_stream(
+            topic_messages(stream, topic), persons, name, lines, state, records=records
+        ),
     )
     return read_batches(spark, records)
 
@@ -183,15 +191,20 @@ def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_LATEST_STATUS_SQL = f"""
 WITH {sql.JUDGED}
-SELECT oracle_sid, hostname, max(seq) AS last_seq, max_by(proc_ts, seq) AS last_seen, max_by(reading, seq) AS last_reading,
-       max_by(j.alerting, seq) AS alerting, count(*) AS samples, count(*) FILTER (j.alerting) AS alerts
+SELECT oracle_sid, hostname, max(seq) AS last_seq, max_by(proc_ts, seq) AS last_seen,
+       max_by(reading, seq) AS last_reading, max_by(j.alerting, seq) AS alerting,
+       count(*) AS samples, count(*) FILTER (j.alerting) AS alerts
 FROM judged j GROUP BY oracle_sid, hostname"""
 
 
 def stream_silent_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that a series went without a sample for more than three hours."""
     output, state = scratch_paths(spark, "silences", "state")
-    replay(load_table(spark, data_dir, "metric_samples"), "seq", lambda samples: monitoring.silence_stream(samples, output, state))
+    replay(
+        load_table(spark, data_dir, "metric_samples"),
+        "seq",
+        lambda samples: monitoring.silence_stream(samples, output, state),
+    )
     return monitoring.read_silences(spark, output)
 
 
@@ -204,7 +217,11 @@ QUALIFY coalesce(resumed_at, max(proc_ts) OVER ()) > proc_ts + INTERVAL 180 MINU
 def stream_dedup_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that are left when those sent again on the same day are dropped."""
     output, state = scratch_paths(spark, "samples", "state")
-    replay(load_table(spark, data_dir, "os_messages"), "seq", lambda messages: monitoring.dedup_stream(messages, output, state))
+    replay(
+        load_table(spark, data_dir, "os_messages"),
+        "seq",
+        lambda messages: monitoring.dedup_stream(messages, output, state),
+    )
     return monitoring.read_kept_samples(spark, output).select("seq", *SAMPLE_FIELDS)
 
 

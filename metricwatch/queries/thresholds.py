@@ -40,8 +40,11 @@ def last_match_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         thresholds.winning_threshold(None).alias("by_value"),
     )
     default = DEFAULT_RULE.default_threshold
-    matches = lookup(samples, winners, ["hostname"], spread_by=["seq"]).select("seq", "candidates", "by_version", "by_value")
-    return matches.fillna({"candidates": 0, "by_version": default, "by_value": default})
+    return (
+        lookup(samples, winners, ["hostname"], spread_by=["seq"])
+        .select("seq", "candidates", "by_version", "by_value")
+        .fillna({"candidates": 0, "by_version": default, "by_value": default})
+    )
 
 
 LAST_MATCH_LOOKUP_SQL = f"""
@@ -124,7 +127,8 @@ def threshold_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 THRESHOLD_WHAT_IF_SQL = f"""
-WITH settings AS (SELECT *, unnest([2, 3, 5]) AS window_size FROM (SELECT unnest([70, 75, 80, 85, 90, 95]) AS threshold)),
+WITH settings AS (
+    SELECT *, unnest([2, 3, 5]) AS window_size FROM (SELECT unnest([70, 75, 80, 85, 90, 95]) AS threshold)),
 frames AS (
     SELECT oracle_sid, hostname, proc_ts, window_size, count(*) OVER frame AS members,
            min(coalesce({sql.PARSED_VALUE}, 120)) OVER frame AS least_reading
@@ -133,13 +137,15 @@ frames AS (
 SELECT s.threshold, s.window_size, count(members) AS alerts,
        count(DISTINCT [oracle_sid, hostname]) FILTER (members IS NOT NULL) AS alerting_series
 FROM settings s LEFT JOIN frames f
-    ON f.window_size = s.window_size AND members = s.window_size AND least_reading::BIGINT - {sql.night()}::INT >= s.threshold
+    ON f.window_size = s.window_size AND members = s.window_size
+    AND least_reading::BIGINT - {sql.night()}::INT >= s.threshold
 GROUP BY ALL"""
 
 
 def threshold_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edited host's alerts under its old and its new threshold."""
-    return tuning.threshold_edit_impact(*load_tables(spark, data_dir, "metric_samples", "host_threshold", "threshold_edits"))
+    tables = load_tables(spark, data_dir, "metric_samples", "host_threshold", "threshold_edits")
+    return tuning.threshold_edit_impact(*tables)
 
 
 THRESHOLD_EDIT_IMPACT_SQL = f"""
@@ -159,7 +165,8 @@ def threshold_for_alert_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 THRESHOLD_FOR_ALERT_BUDGET_SQL = f"""
 WITH frames AS (
-    SELECT hostname, proc_ts, count(*) OVER frame AS members, min(coalesce({sql.PARSED_VALUE}, 120)) OVER frame AS least_reading
+    SELECT hostname, proc_ts, count(*) OVER frame AS members,
+           min(coalesce({sql.PARSED_VALUE}, 120)) OVER frame AS least_reading
     FROM metric_samples WHERE hostname IS NOT NULL
     WINDOW frame AS (PARTITION BY oracle_sid, hostname ORDER BY seq ROWS 2 PRECEDING)),
 trials AS (

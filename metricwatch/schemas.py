@@ -14,9 +14,11 @@ class Sample(NamedTuple):
 
 
 SAMPLE_FIELDS = Sample._fields
+SAMPLE_SCHEMA = ", ".join(f"{name} STRING" for name in SAMPLE_FIELDS)
 
 # A series is the samples of one database instance on one host.
 SERIES = ("oracle_sid", "hostname")
+SERIES_SCHEMA = ", ".join(f"{name} STRING" for name in SERIES)
 
 CPU_METRIC = "cpu_usage"
 
@@ -25,10 +27,7 @@ SENTINEL = Sample("fallback", "xxxx-mon", CPU_METRIC, "10", "201701010000")
 
 TABLE_SCHEMAS = {
     "os_messages": "seq BIGINT, proc_ts TIMESTAMP_NTZ, sender STRING, payload STRING",
-    "metric_samples": (
-        "seq BIGINT, proc_ts TIMESTAMP_NTZ, oracle_sid STRING, hostname STRING, "
-        "metric_type STRING, metric_value STRING, metric_tm STRING"
-    ),
+    "metric_samples": f"seq BIGINT, proc_ts TIMESTAMP_NTZ, {SAMPLE_SCHEMA}",
     "host_threshold": "hostname STRING, threshold INT, version INT",
     "threshold_edits": (
         "edit_id BIGINT, edited_at TIMESTAMP_NTZ, hostname STRING, threshold INT, is_delete BOOLEAN"

@@ -1,4 +1,4 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark session, and the settings of it that the jobs adapt to."""
 
 from collections.abc import Mapping
 
@@ -7,4 +7,11 @@ from pyspark.sql import SparkSession
 
 def build_session(name: str = "metricwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master, memory and time zone are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -35,8 +35,10 @@ class KafkaTopic:
         return options
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The topic's messages, with the columns of ``topic_messages``."""
-        return topic_messages(kafka_records(spark.readStream.load(format="kafka", **self.options())), self.topic)
+        """The topic's messages, with the columns of ``topic_messages``. Tasks share a busy partition."""
+        tasks = spark.sparkContext.defaultParallelism
+        delivered = spark.readStream.load(format="kafka", minPartitions=tasks, **self.options())
+        return topic_messages(kafka_records(delivered), self.topic)
 
 
 def kafka_records(delivered: DataFrame) -> DataFrame:
@@ -53,5 +55,5 @@ def kafka_records(delivered: DataFrame) -> DataFrame:
 
 def topic_messages(records: DataFrame, topic: str) -> DataFrame:
     """One topic's records as a UTF-8 ``message`` with its place and time. Invalid bytes become U+FFFD."""
-    message = F.make_valid_utf8(F.col("record_value").cast("string"))
-    return records.where(F.col("topic") == topic).select("partition_no", "log_offset", "record_ts", message.alias("message"))
+    message = F.make_valid_utf8(F.col("record_value").cast("string")).alias("message")
+    return records.where(F.col("topic") == topic).select("partition_no", "log_offset", "record_ts", message)

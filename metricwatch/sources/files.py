@@ -14,13 +14,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values of the ``column=value`` folders directly inside a folder, which need not exist."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside a folder, which need not exist."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    names = [entry.getPath().getName() for entry in file_system.listStatus(location)]
-    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of the ``column=value`` folders directly inside a folder."""
+    return [name.removeprefix(f"{column}=") for name in names_in(spark, folder) if name.startswith(f"{column}=")]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -39,9 +43,10 @@ def replacing(writer: DataFrameWriter) -> DataFrameWriter:
     )
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a ``replacing`` write to the folder ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
+def complete_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """In ascending order, the numbers of the ``column=number`` folders whose ``replacing`` write ran to its end."""
+    numbers = sorted(map(int, partition_values(spark, folder, column)))
+    return [number for number in numbers if exists(spark, f"{folder}/{column}={number}/_SUCCESS")]
 
 
 class OwnFolder:

@@ -18,6 +18,17 @@ def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | No
     return reader.text(folder).withColumnRenamed("value", "line_text")
 
 
+def stream_feeds(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """Like ``stream_lines``, for a folder with one subfolder per ``feed``.
+
+    ``origin`` names the piece of a file that a line stands in, and sorts in the order of arrival.
+    """
+    origin = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
+    feed = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    lines = stream_lines(spark, folder, max_files_per_batch)
+    return lines.select(origin.alias("origin"), feed.alias("feed"), "line_text")
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All lines in a folder and its subfolders, as ``line_text``."""
     return spark.read.text(folder, recursiveFileLookup=True).withColumnRenamed("value", "line_text")
@@ -30,7 +41,8 @@ def write_lines(rows: DataFrame, column: str, folder: str, prefix: str = "") ->
 
 def append_lines(stream: DataFrame, column: str, folder: str, state_dir: str, prefix: str = "") -> DataStreamWriter:
     """Append one line per row of a stream to a folder, exactly once: the prefix, then the column."""
-    return _printed(stream, column, prefix).writeStream.format("text").options(path=folder, checkpointLocation=state_dir)
+    writer = _printed(stream, column, prefix).writeStream
+    return writer.format("text").options(path=folder, checkpointLocation=state_dir)
 
 
 def _printed(rows: DataFrame, column: str, prefix: str) -> DataFrame:

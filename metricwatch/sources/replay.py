@@ -10,16 +10,20 @@ from metricwatch.sources.files import OwnFolder, move, partition_values
 from metricwatch.sources.scratch import scratch_folder
 from metricwatch.sources.tables import stream_table
 
+_MIN_FILE_ROWS = 20_000
 
-def delivery_number(table: DataFrame, order: str, deliveries: int) -> Column:
-    """Which of several consecutive, about equally large ranges of ``order`` a row lies in, from 0."""
+
+def delivery_ranges(table: DataFrame, order: str, deliveries: int) -> list[Column]:
+    """Conditions that cut a table into consecutive, about equally large ranges of the numeric column ``order``."""
     shares = [index / deliveries for index in range(1, deliveries)]
-    cuts = table.approxQuantile(order, shares, 0.01) if shares else []
-    return sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
+    cuts = (table.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None) or []
+    starts = [F.lit(True), *(F.col(order) > cut for cut in cuts)]
+    ends = [*(F.col(order) <= cut for cut in cuts), F.lit(True)]
+    return [start & end for start, end in zip(starts, ends)]
 
 
 def replay(table: DataFrame, order: str, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3) -> None:
-    """Run a streaming job over a whole table, in ascending ranges of the numeric column ``order``.
+    """Run a streaming job over a whole table, in the ascending ranges of ``delivery_ranges``.
 
     Each delivery is one micro-batch of many files. The job stops after it and resumes from its own
     state for the next, as a scheduled job would. An empty table is delivered as one empty batch.
@@ -27,12 +31,21 @@ def replay(table: DataFrame, order: str, job: Callable[[DataFrame], DataStreamWr
     spark = table.sparkSession
     scratch = scratch_folder(spark)
     waiting, arrived = f"{scratch.path}/waiting", OwnFolder(spark, f"{scratch.path}/arrived").path
-    table.withColumn("delivery", delivery_number(table, order, deliveries)).write.parquet(waiting, partitionBy="delivery")
-    if not partition_values(spark, waiting, "delivery"):
-        table.write.parquet(f"{waiting}/delivery=0")
-
+    _write_deliveries(table, delivery_ranges(table, order, deliveries), waiting)
     writer = job(stream_table(spark, arrived, table.schema)).trigger(availableNow=True)
     for delivery in sorted(partition_values(spark, waiting, "delivery"), key=int):
         move(spark, f"{waiting}/delivery={delivery}", f"{arrived}/{delivery}")
         writer.start().awaitTermination()
     scratch.remove()
+
+
+def _write_deliveries(table: DataFrame, ranges: list[Column], folder: str) -> None:
+    total = table.count()
+    if total == 0:
+        table.write.parquet(f"{folder}/delivery=0")
+        return
+    delivery = F.coalesce(*[F.when(within, number) for number, within in enumerate(ranges)])
+    # A table that is stored in order would otherwise give each delivery too few files to keep all cores busy.
+    file_rows = max(total // (len(ranges) * table.sparkSession.sparkContext.defaultParallelism), _MIN_FILE_ROWS)
+    writer = table.withColumn("delivery", delivery).write.option("maxRecordsPerFile", file_rows)
+    writer.parquet(folder, partitionBy="delivery")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from metricwatch.schemas import TABLE_SCHEMAS
-from metricwatch.sources.files import is_complete, partition_values, replacing
+from metricwatch.sources.files import complete_numbers, replacing
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -47,11 +47,10 @@ def batch_folder(folder: str, batch: int) -> str:
 
 def read_batches(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
     """The rows of the complete batches of a growing table, optionally only those ``before`` one."""
-    batches = [batch for batch in map(int, partition_values(spark, folder, "batch")) if before is None or batch < before]
-    paths = [path for path in (batch_folder(folder, batch) for batch in batches) if is_complete(spark, path)]
-    if not paths:
+    batches = [batch for batch in complete_numbers(spark, folder, "batch") if before is None or batch < before]
+    if not batches:
         raise FileNotFoundError(f"no complete batch in {folder}")
-    return spark.read.parquet(*paths)
+    return spark.read.parquet(*[batch_folder(folder, batch) for batch in batches])
 
 
 def distinct_days(rows: DataFrame, column: str) -> set[str]:

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from metricwatch.sources.files import OwnFolder, exists, is_complete, partition_values, replacing
+from metricwatch.sources.files import OwnFolder, complete_numbers, exists, partition_values, replacing
 from metricwatch.sources.tables import empty_table
 
 
@@ -29,8 +29,7 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
-        found = map(int, partition_values(self._spark, self.path, "version"))
-        return sorted(version for version in found if is_complete(self._spark, self._folder(version)))
+        return complete_numbers(self._spark, self.path, "version")
 
     def next_version(self) -> int:
         """The number that the next update gets."""

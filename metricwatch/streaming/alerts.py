@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from metricwatch.operators.frames import count_window, last_rows
-from metricwatch.plans.alerts import breach_alerts, encode_alerts, frame_values, judge_samples, judge_samples_under_edits
+from metricwatch.plans.alerts import (
+    breach_alerts,
+    encode_alerts,
+    frame_values,
+    judge_samples,
+    judge_samples_under_edits,
+)
 from metricwatch.plans.decode import replace_malformed
 from metricwatch.rule import DEFAULT_RULE, AlertRule
 from metricwatch.schemas import SENTINEL, SERIES, Sample
@@ -80,4 +86,6 @@ def frame_stream(samples: DataFrame, output: str, state_dir: str, size: int = 3)
         write_table(frame_values(framed, size), batch_folder(output, number))
 
     values = samples.select("seq", *SERIES, "metric_value")
-    return each_batch_with_history(values, output, state_dir, write_frames, keys=SERIES, order=["seq"], remembered=size - 1)
+    return each_batch_with_history(
+        values, output, state_dir, write_frames, keys=SERIES, order=["seq"], remembered=size - 1
+    )

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from metricwatch.functions.formats import ANSWER_PREFIX, sample_line
-from metricwatch.operators.service_calls import ORDERED, UNORDERED, CallPolicy, Service, call_in_key_order, call_service, deal_out
+from metricwatch.operators.service_calls import (
+    ORDERED,
+    UNORDERED,
+    CallPolicy,
+    Service,
+    call_in_key_order,
+    call_service,
+    deal_out,
+)
 from metricwatch.plans.decode import replace_malformed
 from metricwatch.plans.thresholds import attach_thresholds
 from metricwatch.rule import DEFAULT_RULE, AlertRule
@@ -31,8 +39,10 @@ def enriched_sample_stream(
     """Print every message to ``output`` as a sample with its host's current threshold."""
 
     def print_samples(batch: DataFrame, number: int) -> None:
-        enriched = attach_thresholds(replace_malformed(batch, sentinel), thresholds(), rule, spread_by=order)
-        print_batch(enriched.select(*order, "threshold", sample_line().alias("printed")), "printed", number, output, records)
+        samples = replace_malformed(batch, sentinel)
+        enriched = attach_thresholds(samples, thresholds(), rule, spread_by=order, count=batch.count)
+        printed = enriched.select(*order, "threshold", sample_line().alias("printed"))
+        print_batch(printed, "printed", number, output, records)
 
     return each_batch(messages.select(*order, "payload"), output, state_dir, print_samples)
 
@@ -77,17 +87,18 @@ def line_answer_stream(
     state_dir: str,
     *,
     records: str | None = None,
+    order: Sequence[str] = ("line_id",),
     prefix: str = ANSWER_PREFIX,
     policy: CallPolicy = UNORDERED,
 ) -> DataStreamWriter:
     """Send each ``line_text`` with its number in its ``feed`` to a service, and print the answers."""
 
     def print_answers(numbered: DataFrame, number: int) -> None:
-        answered = call_service(deal_out(numbered, "line_id"), service, ["line_text", "position"], policy)
+        answered = call_service(deal_out(numbered, "feed", "position"), service, ["line_text", "position"], policy)
         printed = F.concat(F.lit(prefix), F.coalesce("answer", F.lit("null")))
-        print_batch(answered.select("line_id", "feed", printed.alias("printed")), "printed", number, output, records)
+        print_batch(answered.select(*order, "feed", printed.alias("printed")), "printed", number, output, records)
 
-    return each_numbered_batch(lines, output, state_dir, print_answers, keys=["feed"], order=["line_id"])
+    return each_numbered_batch(lines, output, state_dir, print_answers, keys=["feed"], order=order)
 
 
 def ordered_answer_stream(

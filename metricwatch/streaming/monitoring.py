@@ -7,28 +7,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from metricwatch.functions.clock import agent_time, hour_start
+from metricwatch.operators.columns import key_hash
 from metricwatch.operators.frames import count_window, member
+from metricwatch.operators.lookup import fits_broadcast
 from metricwatch.plans.decode import well_formed_samples
 from metricwatch.plans.samples import cpu_samples
-from metricwatch.schemas import SAMPLE_FIELDS, SERIES
+from metricwatch.schemas import SAMPLE_FIELDS, SAMPLE_SCHEMA, SERIES, SERIES_SCHEMA
 from metricwatch.sources.files import partition_values
 from metricwatch.sources.scratch import cached
 from metricwatch.sources.tables import batch_folder, distinct_days, empty_table, read_batches, write_table
 from metricwatch.sources.versioned import VersionedTable
 from metricwatch.streaming.batches import TURN, after, each_batch, state_before
 
-_SILENCE_SCHEMA = "last_seq BIGINT, oracle_sid STRING, hostname STRING, silent_from TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ"
-_KEPT_SCHEMA = ", ".join(["seq BIGINT", *(f"{name} STRING" for name in SAMPLE_FIELDS), "proc_date DATE", "batch BIGINT"])
+_LAST_SEEN_SCHEMA = f"{SERIES_SCHEMA}, seq BIGINT, proc_ts TIMESTAMP_NTZ, latest_ts TIMESTAMP_NTZ"
+_SILENCE_SCHEMA = f"last_seq BIGINT, {SERIES_SCHEMA}, silent_from TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ"
+_KEPT_SCHEMA = f"seq BIGINT, {SAMPLE_SCHEMA}, proc_date DATE, batch BIGINT"
+_HOURLY_SCHEMA = (
+    "hostname STRING, hour_start TIMESTAMP_NTZ, samples BIGINT, reading_sum BIGINT, "
+    "max_reading INT, high_samples BIGINT, sample_date DATE"
+)
 
 
-def silence_stream(samples: DataFrame, output: str, state_dir: str, longer_than: timedelta = timedelta(hours=3)) -> DataStreamWriter:
+def silence_stream(
+    samples: DataFrame, output: str, state_dir: str, longer_than: timedelta = timedelta(hours=3)
+) -> DataStreamWriter:
     """Record in ``output`` when a series goes without a sample for ``longer_than``; see ``read_silences``.
 
     Time is the greatest ``proc_ts`` seen, not the wall clock, so a replay finds the same silences.
     """
     spark = samples.sparkSession
-    last_seen_schema = "oracle_sid STRING, hostname STRING, seq BIGINT, proc_ts TIMESTAMP_NTZ, latest_ts TIMESTAMP_NTZ"
-    last_seen = VersionedTable(spark, f"{state_dir}/last_seen", last_seen_schema)
+    last_seen = VersionedTable(spark, f"{state_dir}/last_seen", _LAST_SEEN_SCHEMA)
     lasting = VersionedTable(spark, f"{output}/lasting", _SILENCE_SCHEMA)
 
     def record_silences(batch: DataFrame, number: int) -> None:
@@ -47,8 +55,12 @@ def silence_stream(samples: DataFrame, output: str, state_dir: str, longer_than:
 
         series = last_seen.read(before=number + 1)
         now = series.agg(F.max("latest_ts")).scalar()
-        silent = series.where(now - F.col("proc_ts") > F.lit(longer_than)).withColumn("resumed_at", F.lit(None).cast("timestamp_ntz"))
-        lasting.write(silent.withColumnsRenamed({"seq": "last_seq", "proc_ts": "silent_from"}), number)
+        silent = (
+            series.where(now - F.col("proc_ts") > F.lit(longer_than))
+            .withColumnsRenamed({"seq": "last_seq", "proc_ts": "silent_from"})
+            .withColumn("resumed_at", F.lit(None).cast("timestamp_ntz"))
+        )
+        lasting.write(silent, number)
 
     return each_batch(samples.select("seq", "proc_ts", *SERIES), lasting.path, state_dir, record_silences)
 
@@ -69,9 +81,14 @@ def dedup_stream(messages: DataFrame, output: str, state_dir: str) -> DataStream
 
     def keep_first_arrivals(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            kept = read_kept_samples(batch.sparkSession, output, distinct_days(batch, "proc_date")).where(F.col("batch") < number)
+            stored = read_kept_samples(batch.sparkSession, output, distinct_days(batch, "proc_date"))
+            # With a batch that is small enough, only the stored samples that it may repeat are shuffled.
+            hashes = batch.select(key_hash(SAMPLE_FIELDS).alias("sample_hash"))
+            if fits_broadcast(hashes):
+                stored = stored.join(hashes, key_hash(SAMPLE_FIELDS) == F.col("sample_hash"), "left_semi")
             first_arrivals = (
-                kept.unionByName(batch.withColumn("batch", F.lit(number)))
+                stored.where(F.col("batch") < number)
+                .unionByName(batch.withColumn("batch", F.lit(number)))
                 .groupBy("proc_date", *SAMPLE_FIELDS)
                 .agg(F.min("seq").alias("seq"), F.min("batch").alias("batch"))
                 .where(F.col("batch") == number)
@@ -139,8 +156,4 @@ def read_cpu_rollup(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _hourly_table(spark: SparkSession, path: str) -> VersionedTable:
-    schema = (
-        "hostname STRING, hour_start TIMESTAMP_NTZ, samples BIGINT, reading_sum BIGINT, "
-        "max_reading INT, high_samples BIGINT, sample_date DATE"
-    )
-    return VersionedTable(spark, path, schema, partition_by="sample_date")
+    return VersionedTable(spark, path, _HOURLY_SCHEMA, partition_by="sample_date")

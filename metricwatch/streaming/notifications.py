@@ -12,13 +12,31 @@ from metricwatch.operators.running import running
 from metricwatch.operators.throttle import throttle
 from metricwatch.plans.alerts import judge_samples
 from metricwatch.rule import DEFAULT_RULE, AlertRule
-from metricwatch.schemas import SERIES
+from metricwatch.schemas import SERIES, SERIES_SCHEMA
 from metricwatch.sources.scratch import cached, temporary_tables
 from metricwatch.sources.tables import batch_folder, write_table
 from metricwatch.sources.versioned import VersionedTable
-from metricwatch.streaming.batches import TURN, BatchStep, TableLoader, after, each_batch_with_history, is_new, state_before
+from metricwatch.streaming.batches import (
+    TURN,
+    BatchStep,
+    TableLoader,
+    after,
+    each_batch_with_history,
+    is_new,
+    state_before,
+)
 
-_SERIES_SCHEMA = "oracle_sid STRING, hostname STRING"
+_RAISED_SCHEMA = f"{SERIES_SCHEMA}, seq BIGINT, alerting BOOLEAN"
+
+# A series' last sent alert, its number among the series' alerts, and the number of the newest of them.
+_WAIT_SCHEMA = f"{SERIES_SCHEMA}, seq BIGINT, proc_ts TIMESTAMP_NTZ, sent_no BIGINT, alert_no BIGINT"
+
+_STATUS_SCHEMA = (
+    f"{SERIES_SCHEMA}, last_seq BIGINT, last_seen TIMESTAMP_NTZ, last_reading INT, alerting BOOLEAN, "
+    "samples BIGINT, alerts BIGINT"
+)
+
+_ORDER = (TURN, "seq")
 
 
 def transition_stream(
@@ -28,16 +46,20 @@ def transition_stream(
 
     The job remembers which series are raised, so the two alternate even when thresholds are edited.
     """
-    raised = VersionedTable(samples.sparkSession, f"{state_dir}/raised", f"{_SERIES_SCHEMA}, seq BIGINT, alerting BOOLEAN")
+    raised = VersionedTable(samples.sparkSession, f"{state_dir}/raised", _RAISED_SCHEMA)
 
     def write_transitions(judged: DataFrame, number: int) -> None:
         with cached(judged):
             rows = after(state_before(raised, number), judged)
             was_alerting = F.coalesce(member(1)["alerting"], F.lit(False))
-            changes = count_window(rows, SERIES, [TURN, "seq"], ["alerting"], 2).where(is_new() & (F.col("alerting") != was_alerting))
             transition = F.when(F.col("alerting"), "raised").otherwise("cleared")
-            write_table(changes.select("seq", *SERIES, "reading", transition.alias("transition")), batch_folder(output, number))
-            raised.write(last_rows(rows, SERIES, [TURN, "seq"], 1).where("alerting"), number)
+            changes = (
+                count_window(rows, SERIES, _ORDER, ["alerting"], 2)
+                .where(is_new() & (F.col("alerting") != was_alerting))
+                .select("seq", *SERIES, "reading", transition.alias("transition"))
+            )
+            write_table(changes, batch_folder(output, number))
+            raised.write(last_rows(rows, SERIES, _ORDER, 1).where("alerting"), number)
 
     return _each_judged_batch(samples, thresholds, output, state_dir, write_transitions, rule)
 
@@ -54,23 +76,25 @@ def cooldown_stream(
 
     ``suppressed_before`` counts the alerts held back in between. They do not prolong the wait.
     """
-    # Per series: the last alert sent, with its number among the series' alerts, and how many there were.
-    schema = f"{_SERIES_SCHEMA}, seq BIGINT, proc_ts TIMESTAMP_NTZ, sent_no BIGINT, alert_no BIGINT"
-    waits = VersionedTable(samples.sparkSession, f"{state_dir}/waits", schema)
-    order = [TURN, "seq"]
+    waits = VersionedTable(samples.sparkSession, f"{state_dir}/waits", _WAIT_SCHEMA)
 
     def send_alerts(judged: DataFrame, number: int) -> None:
-        with cached(judged.where("alerting").drop("alerting")) as alerts, temporary_tables(judged.sparkSession) as store:
-            rows = after(state_before(waits, number), alerts.withColumn("alert_no", F.lit(1).cast("long")))
-            blocks = Blocks.plan(rows, SERIES, order)
-            numbered = running(rows, SERIES, order, "alert_no", blocks=blocks)
+        alerts = judged.where("alerting").drop("alerting").withColumn("alert_no", F.lit(1).cast("long"))
+        with cached(alerts), temporary_tables(judged.sparkSession) as store:
+            rows = after(state_before(waits, number), alerts)
+            blocks = Blocks.plan(rows, SERIES, _ORDER)
+            numbered = running(rows, SERIES, _ORDER, "alert_no", blocks=blocks)
             candidates = numbered.withColumn("sent_no", F.coalesce("sent_no", "alert_no")).drop("alert_no")
-            sent = store(throttle(candidates, SERIES, order, "proc_ts", wait, blocks, store))
+            sent = store(throttle(candidates, blocks, "proc_ts", wait, store))
 
             # A series sends once per wait at most, so its sent alerts are few enough for a plain window.
-            held_back = F.col("sent_no") - F.lag("sent_no", default=0).over(Window.partitionBy(*SERIES).orderBy(*order)) - 1
-            notifications = sent.withColumn("suppressed_before", held_back).where(is_new())
-            write_table(notifications.select("seq", *SERIES, "reading", "suppressed_before"), batch_folder(output, number))
+            previous_no = F.lag("sent_no", default=0).over(Window.partitionBy(*SERIES).orderBy(*_ORDER))
+            notifications = (
+                sent.withColumn("suppressed_before", F.col("sent_no") - previous_no - 1)
+                .where(is_new())
+                .select("seq", *SERIES, "reading", "suppressed_before")
+            )
+            write_table(notifications, batch_folder(output, number))
 
             last_sent = [F.max_by(name, "sent_no").alias(name) for name in ("seq", "proc_ts", "sent_no")]
             totals = sent.unionByName(rows.select(*SERIES, "alert_no"), allowMissingColumns=True)
@@ -88,7 +112,10 @@ def status_stream(
     def upsert_status(judged: DataFrame, number: int) -> None:
         changes = judged.withColumnsRenamed({"seq": "last_seq", "proc_ts": "last_seen", "reading": "last_reading"})
         changes = changes.withColumns({"samples": F.lit(1), "alerts": F.col("alerting").cast("int")})
-        latest = [F.max_by(name, F.struct(TURN, "last_seq")).alias(name) for name in ("last_seq", "last_seen", "last_reading", "alerting")]
+        latest = [
+            F.max_by(name, F.struct(TURN, "last_seq")).alias(name)
+            for name in ("last_seq", "last_seen", "last_reading", "alerting")
+        ]
         totals = [F.sum(name).alias(name) for name in ("samples", "alerts")]
         status.write(after(state_before(status, number), changes).groupBy(*SERIES).agg(*latest, *totals), number)
 
@@ -97,8 +124,7 @@ def status_stream(
 
 def status_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table of ``status_stream``, with one row per series."""
-    columns = "last_seq BIGINT, last_seen TIMESTAMP_NTZ, last_reading INT, alerting BOOLEAN, samples BIGINT, alerts BIGINT"
-    return VersionedTable(spark, path, f"{_SERIES_SCHEMA}, {columns}")
+    return VersionedTable(spark, path, _STATUS_SCHEMA)
 
 
 def _each_judged_batch(
@@ -107,8 +133,10 @@ def _each_judged_batch(
     """Call ``step`` with the samples of every micro-batch, each with its ``reading`` and ``alerting``."""
 
     def judge(rows: DataFrame, number: int) -> None:
-        judged = judge_samples(rows, thresholds(), rule, order=(TURN, "seq")).where(is_new())
+        judged = judge_samples(rows, thresholds(), rule, order=_ORDER).where(is_new())
         step(judged.select("seq", "proc_ts", *SERIES, "reading", "alerting"), number)
 
     needed = samples.select("seq", "proc_ts", *SERIES, "metric_value")
-    return each_batch_with_history(needed, output, state_dir, judge, keys=SERIES, order=["seq"], remembered=rule.window_size - 1)
+    return each_batch_with_history(
+        needed, output, state_dir, judge, keys=SERIES, order=["seq"], remembered=rule.window_size - 1
+    )
