@@ -14,22 +14,27 @@ from metricwatch.functions.formats import ANSWER_PREFIX
 from metricwatch.operators.service_calls import UNORDERED
 from metricwatch.schemas import TABLE_SCHEMAS
 from metricwatch.sources.broker import KEYED_ORDER, UNKEYED_ORDER, KafkaTopic, topic_messages
-from metricwatch.sources.lines import stream_feeds
+from metricwatch.sources.lines import FEED_ORDER, stream_feeds
 from metricwatch.sources.tables import read_table, stream_table
 from metricwatch.streaming import alerts, enrichment, monitoring, notifications
 
+_TEXT_SOURCE = "the source holds text files with one record per line, in one subfolder per feed"
+
 
 def register(commands) -> None:
     """Add the streaming commands to a parser's subcommands."""
     parser = _add_stream(commands, "alert-stream", _alert_stream, topic="osmonitor")
     add_threshold_options(parser)
+    parser.add_argument("--text", action="store_true", help=_TEXT_SOURCE)
     parser.add_argument("--unkeyed", action="store_true", help="the topic's records are not keyed by host")
     parser.add_argument("--clock", metavar="COLUMN", help="the arrival time; default: the wall clock")
     parser.add_argument("--edits", metavar="PATH", help="a log of threshold edits to apply as of each arrival")
     parser.add_argument("--archive", metavar="PATH", help="stored samples to fill the frames from at the first start")
     parser.add_argument("--records", metavar="PATH", help="a table that keeps the alerts as typed rows too")
 
-    add_threshold_options(_add_stream(commands, "enrich-stream", _enrich_stream, topic="osmonitor"))
+    parser = _add_stream(commands, "enrich-stream", _enrich_stream, topic="osmonitor")
+    add_threshold_options(parser)
+    parser.add_argument("--text", action="store_true", help=_TEXT_SOURCE)
 
     parser = _add_stream(commands, "directory-stream", _directory_stream, topic="dbmetric")
     parser.add_argument("--persons", required=True, metavar="PATH_OR_URL", help="a Parquet table or a JDBC URL")
@@ -37,7 +42,7 @@ def register(commands) -> None:
     parser.add_argument("--name", required=True, help="the name to look for")
 
     parser = _add_stream(commands, "line-stream", _line_stream)
-    parser.add_argument("--text", action="store_true", help="the source holds text files, in one subfolder per feed")
+    parser.add_argument("--text", action="store_true", help=_TEXT_SOURCE)
     parser.add_argument("--service", required=True, type=pkgutil.resolve_name, metavar="MODULE:NAME")
     parser.add_argument("--prefix", default=ANSWER_PREFIX)
     parser.add_argument("--timeout", type=float, default=UNORDERED.timeout, metavar="SECONDS")
@@ -101,7 +106,7 @@ def _line_stream(spark: SparkSession, args: Namespace) -> None:
         args.service,
         args.output,
         args.state,
-        order=["origin" if args.text else "line_id"],
+        order=FEED_ORDER if args.text else ["line_id"],
         prefix=args.prefix,
         policy=replace(UNORDERED, timeout=args.timeout),
     )
@@ -171,6 +176,8 @@ def _messages(spark: SparkSession, args: Namespace) -> tuple[DataFrame, tuple[st
     """The stream of metric messages and the columns that order it."""
     if args.brokers:
         return _topic(args).stream(spark).withColumnRenamed("message", "payload"), KEYED_ORDER
+    if args.text:
+        return stream_feeds(spark, args.source).withColumnRenamed("line_text", "payload"), FEED_ORDER
     return _files(spark, args, "os_messages"), ("seq",)
 
 

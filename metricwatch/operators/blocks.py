@@ -9,14 +9,15 @@ Cuts decide where a row is processed, never what comes out. A key that is not ho
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType
 
 from metricwatch.operators.columns import computed_once, key_hash
 from metricwatch.session import shuffle_partitions
@@ -24,15 +25,16 @@ from metricwatch.session import shuffle_partitions
 BLOCK = "_block"
 
 # Keys with fewer rows than this stay whole: one task handles them faster than the cutting would.
-MIN_BLOCK_ROWS_SETTING = "spark.metricwatch.minBlockRows"
-_MIN_BLOCK_ROWS = 50_000
+HOT_KEY_ROWS_SETTING = "spark.metricwatch.hotKeyRows"
+_HOT_KEY_ROWS = 50_000
 
 # Blocks are hashed to shuffle partitions. They are a fraction of one, so that a partition which draws
 # several is not far behind.
 _BLOCKS_PER_PARTITION = 4
+_BLOCKS_PER_SMALLEST_HOT_KEY = 8
 _PROBES_PER_BLOCK = 32
 
-# Cuts return into the plan as JSON, which Spark folds into a constant of whatever types the order has.
+# Cuts travel as JSON, which works for whatever types the order has.
 _CUT_JSON = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -64,15 +66,21 @@ class Blocks:
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None) -> "Blocks":
         """Find the hot keys of ``rows`` and cut them. A known ``total`` saves counting the rows."""
-        spark = rows.sparkSession
+        keys, order, spark = tuple(keys), tuple(order), rows.sparkSession
         total = rows.count() if total is None else total
-        block_rows = total // shuffle_partitions(spark) + 1
-        if keys:
-            min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
-            block_rows = max(block_rows // _BLOCKS_PER_PARTITION, min_rows, 1)
-        return cls(tuple(keys), tuple(order), _find_cuts(rows, keys, order, block_rows) if total > block_rows else ())
-
-    @property
+        partition_rows = total // shuffle_partitions(spark) + 1
+        if not keys:
+            return cls(keys, order, _find_cuts(rows, keys, order, partition_rows))
+
+        hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+        if total < hot_rows:
+            return cls(keys, order)
+        block_rows = max(partition_rows // _BLOCKS_PER_PARTITION, hot_rows // _BLOCKS_PER_SMALLEST_HOT_KEY, 1)
+        cuts = _find_cuts(rows, keys, order, block_rows)
+        cuts_per_key = Counter(cut.key_hash for cut in cuts)
+        return cls(keys, order, tuple(cut for cut in cuts if cuts_per_key[cut.key_hash] * block_rows >= hot_rows))
+
+    @cached_property
     def is_hot(self) -> Column:
         """Whether a row's key is cut."""
         return key_hash(self.keys).isin(sorted({cut.key_hash for cut in self.cuts}))
@@ -87,10 +95,9 @@ class Blocks:
         # A hot row's block is the number of cuts before it. The binary search for it takes one
         # projection per bit, which Spark compiles; a loop in a lambda would be interpreted.
         rows = rows.withColumns({BLOCK: F.when(self.is_hot, 0), "_place": _place(self.keys, self.order)})
-        place_array = ArrayType(rows.schema["_place"].dataType)
+        places, place_type = [cut.place for cut in self.cuts], rows.schema["_place"].dataType
         for bit in reversed(range(len(self.cuts).bit_length())):
-            places = ",".join(cut.place for cut in self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            pivots = F.from_json(F.lit(f"[{places}]"), place_array, _CUT_JSON)
+            pivots = _constant_array(places[2**bit - 1 :: 2 ** (bit + 1)], place_type)
             is_past_pivot = F.get(pivots, BLOCK) <= F.col("_place")
             rows = rows.withColumn(BLOCK, F.col(BLOCK) * 2 + F.when(is_past_pivot, 1).otherwise(0))
         return computed_once(rows, BLOCK, F.coalesce(BLOCK, self._only_block)).drop("_place")
@@ -100,8 +107,8 @@ class Blocks:
         if not self.cuts:
             return table.withColumn(BLOCK, self._only_block)
         cuts_per_key = Counter(cut.key_hash for cut in self.cuts)
-        index = F.array_position(F.lit(list(cuts_per_key)), key_hash(self.keys)).cast("int")
-        bounds = F.lit([0, *accumulate(cuts_per_key.values())])
+        index = F.array_position(_constant_array(cuts_per_key, LongType()), key_hash(self.keys)).cast("int")
+        bounds = _constant_array(accumulate(cuts_per_key.values(), initial=0), IntegerType())
         hot_blocks = F.sequence(F.get(bounds, index - 1), F.get(bounds, index))
         return table.withColumn(BLOCK, F.explode(F.when(self.is_hot, hot_blocks).otherwise(F.array(self._only_block))))
 
@@ -142,5 +149,10 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block
     return tuple(Cut(key, place) for key, _, place in sorted(found))
 
 
+def _constant_array(items: Iterable[int | str], item_type: DataType) -> Column:
+    """Numbers or JSON texts as one array, which Spark folds into a constant however long it is."""
+    return F.from_json(F.lit(f"[{','.join(map(str, items))}]"), ArrayType(item_type), _CUT_JSON)
+
+
 def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(key_hash(keys).alias("_key_hash"), *order)

@@ -1,14 +1,17 @@
 """Reports that condense raw alerts into something a person can act on."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch.functions.clock import epoch_micros, hour_start, micros
+from metricwatch.operators.frames import count_window, member
 from metricwatch.operators.lookup import lookup
 from metricwatch.operators.running import running
 from metricwatch.plans.alerts import host_blocks, judge_samples
+from metricwatch.plans.samples import cpu_samples
 from metricwatch.rule import DEFAULT_RULE, AlertRule
 from metricwatch.schemas import CPU_METRIC, SERIES
 from metricwatch.sources.scratch import materialize
@@ -41,6 +44,54 @@ def alert_episodes(samples: DataFrame, thresholds: DataFrame, rule: AlertRule =
     )
 
 
+def hysteresis_transitions(
+    samples: DataFrame, thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE, margin: int = 10
+) -> DataFrame:
+    """When each series is ``raised`` and ``cleared``, if it takes a reading ``margin`` under the limit to clear it.
+
+    A host that hovers around its limit then notifies once, instead of with every dip.
+    """
+    if margin < 1:
+        raise ValueError(f"the margin must be at least 1, not {margin}")
+    blocks = host_blocks(samples)
+    judged = judge_samples(samples, thresholds, rule, blocks=blocks)
+    # Samples that neither raise nor clear leave the state as it is, so only the others are compared.
+    decisive = judged.where(F.col("alerting") | (F.col("reading") <= F.col("alert_limit") - margin))
+    transition = F.when(F.col("alerting"), "raised").otherwise("cleared")
+    return (
+        count_window(decisive, SERIES, ["seq"], ["alerting"], 2, blocks)
+        .where(F.col("alerting") != F.coalesce(member(1)["alerting"], F.lit(False)))
+        .select("seq", *SERIES, "reading", transition.alias("transition"))
+    )
+
+
+def time_over_limit(
+    samples: DataFrame, thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE, max_gap: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """Per day and series, the minutes that its CPU was observed and those that it spent at or above its limit.
+
+    Agents report at different rates, so counts of samples do not compare across hosts. Here a CPU
+    sample stands for the time since the one before it, but for no more than ``max_gap``, and time that
+    crosses midnight is shared between the days.
+    """
+    pairs = replace(rule, window_size=2)
+    judged = judge_samples(cpu_samples(samples), thresholds, pairs, members=["proc_ts"], blocks=host_blocks(samples))
+    spans = judged.where(member(1)["proc_ts"] < F.col("proc_ts")).withColumn(
+        "since", F.greatest(member(1)["proc_ts"], F.col("proc_ts") - F.lit(max_gap))
+    )
+    day_start, day_end = (F.date_add("proc_date", days).cast("timestamp_ntz") for days in (0, 1))
+    in_day = epoch_micros(F.least("proc_ts", day_end)) - epoch_micros(F.greatest("since", day_start))
+    over_limit = F.when(F.col("reading") >= F.col("alert_limit"), F.col("in_day")).otherwise(0)
+    minute = micros(timedelta(minutes=1))
+    return (
+        spans.withColumn("proc_date", F.explode(F.sequence(F.to_date("since"), F.to_date("proc_ts"))))
+        .withColumn("in_day", in_day)
+        .groupBy("proc_date", *SERIES)
+        .agg((F.sum("in_day") / minute).alias("observed_minutes"), (F.sum(over_limit) / minute).alias("minutes_over"))
+        .where(F.col("observed_minutes") > 0)
+    )
+
+
 def host_incidents(
     samples: DataFrame, thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE, gap: timedelta = timedelta(minutes=90)
 ) -> DataFrame:

@@ -36,6 +36,7 @@ def decode_samples(messages: DataFrame) -> DataFrame:
         .withColumn("_in_doubt", in_doubt)
         .withColumn("_variant", F.when(F.col("_in_doubt"), F.try_parse_json(payload)))
         .withColumn("defect", F.when(F.col("_in_doubt"), _defect(payload, F.col("_variant"))))
+        .withColumns({f"_exact_{name}": F.variant_get("_variant", f"$.{name}", "string") for name in SAMPLE_FIELDS})
     )
     fields = F.when(F.col("defect").isNull(), F.struct(*[_field_text(name).alias(name) for name in SAMPLE_FIELDS]))
     decoded = computed_once(parsed, "_decoded", F.struct(fields.alias("fields"), "defect"))
@@ -60,12 +61,9 @@ def replace_malformed(messages: DataFrame, sentinel: Sample = SENTINEL) -> DataF
 def _is_ambiguous(name: str) -> Column:
     """Whether a field's text could come from a missing field, an object, an array, a boolean or a fraction."""
     text = F.col(f"_text.{name}")
-    return text.isNull() | text.startswith("{") | text.startswith("[") | text.isin("true", "false") | _is_fraction(text)
-
-
-def _is_fraction(text: Column) -> Column:
-    """Whether text has a point and might start with a digit or a minus, which sort before the colon."""
-    return (text < ":") & text.contains(".")
+    # Digits and the minus sort before the colon, and letters after it.
+    is_fraction = (text < ":") & text.contains(".")
+    return text.isNull() | text.startswith("{") | text.startswith("[") | text.isin("true", "false") | is_fraction
 
 
 def _defect(payload: Column, variant: Column) -> Column:
@@ -80,5 +78,6 @@ def _defect(payload: Column, variant: Column) -> Column:
 
 
 def _field_text(name: str) -> Column:
-    text = F.col(f"_text.{name}")
-    return F.when(_is_fraction(text), F.variant_get("_variant", f"$.{name}", "string")).otherwise(text)
+    """Fractions come from the variant, which keeps all digits, unless it has turned 85.0 into an integer."""
+    text, exact = F.col(f"_text.{name}"), F.col(f"_exact_{name}")
+    return F.when(exact.contains(".") & text.contains("."), exact).otherwise(text)

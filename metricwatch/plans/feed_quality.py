@@ -1,4 +1,4 @@
-"""Checks on what the agents send: quarantine, quality per agent, schema drift and floods."""
+"""Checks on what the agents send: quarantine, quality per agent, schema drift, stuck probes and floods."""
 
 from datetime import timedelta
 
@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from metricwatch.functions.clock import agent_time
 from metricwatch.functions.json_values import json_kind
 from metricwatch.functions.readings import parse_integer
+from metricwatch.operators.blocks import Blocks
+from metricwatch.operators.frames import count_window, member
+from metricwatch.operators.running import running
 from metricwatch.plans.decode import decode_samples
+from metricwatch.plans.samples import cpu_samples
 from metricwatch.schemas import SERIES
 from metricwatch.sources.scratch import cached
 from metricwatch.sources.tables import write_table
@@ -83,6 +87,31 @@ def message_schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
+def stuck_readings(samples: DataFrame, min_samples: int = 4) -> DataFrame:
+    """The runs of at least ``min_samples`` equal CPU readings in a series.
+
+    A frozen probe repeats its last value and a saturated host sits at 100. The alert rule misses the
+    first, and cannot tell the second from any other overload.
+    """
+    blocks = Blocks.plan(samples, SERIES, ["seq"])
+    framed = count_window(cpu_samples(samples), SERIES, ["seq"], ["seq", "proc_ts", "reading"], 2, blocks)
+    repeats = member(1)["reading"].eqNullSafe(F.col("reading"))
+    # The samples of one run share the number of changes up to them. Its first is the first repeat's predecessor.
+    return (
+        running(framed.withColumn("changes", (~repeats).cast("long")), SERIES, ["seq"], "changes", blocks=blocks)
+        .where(repeats)
+        .groupBy(*SERIES, "changes", "reading")
+        .agg(
+            F.min(member(1)["seq"]).alias("first_seq"),
+            (F.count("*") + 1).alias("samples"),
+            F.min_by(member(1)["proc_ts"], "seq").alias("started_at"),
+            F.max_by("proc_ts", "seq").alias("ended_at"),
+        )
+        .where(F.col("samples") >= min_samples)
+        .select("first_seq", *SERIES, "reading", "samples", "started_at", "ended_at")
+    )
+
+
 def chatty_senders(messages: DataFrame, one_in: int = 1000) -> DataFrame:
     """The senders of at least one in ``one_in`` of a day's messages.
 

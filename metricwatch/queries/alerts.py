@@ -122,6 +122,39 @@ SELECT min(seq) AS first_seq, max(seq) AS last_seq, oracle_sid, hostname, min_by
 FROM runs GROUP BY oracle_sid, hostname, run"""
 
 
+def hysteresis_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each series is raised, and when a reading ten under the limit clears it again."""
+    return alert_reports.hysteresis_transitions(*load_tables(spark, data_dir, *_RULE_INPUTS))
+
+
+HYSTERESIS_TRANSITIONS_SQL = f"""
+WITH {sql.JUDGED},
+states AS (
+    SELECT *, coalesce(last_value(CASE WHEN alerting THEN 'raised' WHEN reading <= alert_limit - 10 THEN 'cleared' END
+                                  IGNORE NULLS) OVER series, 'cleared') AS transition
+    FROM judged {sql.SERIES_WINDOW})
+SELECT seq, oracle_sid, hostname, reading, transition FROM states {sql.SERIES_WINDOW}
+QUALIFY transition <> lag(transition, 1, 'cleared') OVER series"""
+
+
+def time_over_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many minutes of each day every series was observed, and spent at or above its limit."""
+    return alert_reports.time_over_limit(*load_tables(spark, data_dir, *_RULE_INPUTS))
+
+
+TIME_OVER_LIMIT_SQL = f"""
+WITH {sql.CPU}, {sql.THRESHOLDS},
+spans AS (
+    SELECT *, greatest(lag(proc_ts) OVER series, proc_ts - INTERVAL 1 HOUR) AS since,
+           reading >= threshold::BIGINT + {sql.night()}::INT AS is_over, proc_ts::DATE::TIMESTAMP AS midnight
+    FROM {sql.with_thresholds("cpu")} {sql.SERIES_WINDOW} QUALIFY lag(proc_ts) OVER series < proc_ts),
+parts AS (
+    SELECT *, proc_ts::DATE AS proc_date, epoch(proc_ts - greatest(since, midnight)) / 60 AS length FROM spans
+    UNION ALL SELECT *, since::DATE, epoch(midnight - since) / 60 FROM spans)
+SELECT proc_date, oracle_sid, hostname, sum(length) AS observed_minutes, sum(length * is_over::INT) AS minutes_over
+FROM parts WHERE length > 0 GROUP BY ALL"""
+
+
 def host_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's alerts, grouped into incidents that lie more than 90 minutes apart."""
     return alert_reports.host_incidents(*load_tables(spark, data_dir, *_RULE_INPUTS))

@@ -23,7 +23,7 @@ def approx_cpu_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cpu_profiles.cpu_percentiles(load_table(spark, data_dir, "metric_samples"))
 
 
-CPU_PERCENTILES_SQL = f"""
+APPROX_CPU_PERCENTILES_SQL = f"""
 WITH {sql.CPU},
 hosts AS (SELECT hostname, count(*) AS samples, list(reading ORDER BY reading) AS readings FROM cpu GROUP BY hostname)
 SELECT hostname, samples, readings[(samples * 50 + 99) // 100] AS p50, readings[(samples * 95 + 99) // 100] AS p95,

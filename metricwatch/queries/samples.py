@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.operators import frames
-from metricwatch.plans import alerts, samples
+from metricwatch.plans import alerts, feed_quality, samples
 from metricwatch.queries import sql_parts as sql
 from metricwatch.rule import DEFAULT_RULE
 from metricwatch.schemas import SERIES
@@ -75,3 +75,18 @@ SELECT f.seq, (m.place - greatest(f.place - 3, 0))::INT AS frame_slot, m.seq AS
 FROM slots f JOIN numbered m ON m.place = f.member_place
     AND m.oracle_sid IS NOT DISTINCT FROM f.oracle_sid AND m.hostname IS NOT DISTINCT FROM f.hostname
 WHERE m.reading >= 85 QUALIFY count(*) OVER (PARTITION BY f.seq) >= 2"""
+
+
+def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of four or more equal CPU readings in a series."""
+    return feed_quality.stuck_readings(load_table(spark, data_dir, "metric_samples"))
+
+
+STUCK_READINGS_SQL = f"""
+WITH {sql.CPU},
+runs AS (
+    SELECT *, row_number() OVER series - row_number() OVER (PARTITION BY oracle_sid, hostname, reading ORDER BY seq) run
+    FROM cpu {sql.SERIES_WINDOW})
+SELECT min(seq) AS first_seq, oracle_sid, hostname, reading, count(*) AS samples,
+       min_by(proc_ts, seq) AS started_at, max_by(proc_ts, seq) AS ended_at
+FROM runs GROUP BY oracle_sid, hostname, reading, run HAVING count(*) >= 4"""

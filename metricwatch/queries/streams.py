@@ -7,10 +7,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricwatch.example_services import label_service
+from metricwatch.example_services import label_service, reverse_service
+from metricwatch.functions.formats import ANSWER_PREFIX
 from metricwatch.queries import sql_parts as sql
+from metricwatch.queries.alerts import CPU_ALERTS_SQL
+from metricwatch.queries.lines import ENRICH_ORDERED_SQL, LINE_SINK_SQL
+from metricwatch.queries.samples import COUNT_WINDOW_SQL
 from metricwatch.schemas import SAMPLE_FIELDS, SERIES
 from metricwatch.sources.broker import topic_messages
+from metricwatch.sources.lines import append_lines, read_lines
 from metricwatch.sources.replay import replay
 from metricwatch.sources.scratch import scratch_paths
 from metricwatch.sources.tables import append_rows, load_table, read_batches
@@ -23,6 +28,9 @@ def cpu_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_alert_stream(spark, data_dir).select("seq", "alert_json")
 
 
+CPU_ALERTS_STREAM_SQL = CPU_ALERTS_SQL
+
+
 def cpu_alerts_live_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live alert job, judging each message by the threshold that the edit log had put in force."""
     raised = _replay_alert_stream(spark, data_dir, edits=partial(load_table, spark, data_dir, "threshold_edits"))
@@ -67,6 +75,9 @@ def stream_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, output)
 
 
+STREAM_COUNT_WINDOW_SQL = COUNT_WINDOW_SQL
+
+
 def enriched_samples_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that the enrichment job prints for every message."""
     lines, records, state = scratch_paths(spark, "lines", "records", "state")
@@ -136,6 +147,36 @@ SELECT line_id, feed, 'out put: result_' || row_number() OVER (PARTITION BY feed
 FROM text_lines"""
 
 
+def enrich_ordered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Have a service reverse every line of a stream. Each feed's answers keep their order across batches."""
+    output, state = scratch_paths(spark, "answers", "state")
+    replay(
+        load_table(spark, data_dir, "text_lines"),
+        "line_id",
+        lambda lines: enrichment.ordered_answer_stream(
+            lines, reverse_service, output, state, arguments=["line_text"], keys=["feed"], order=["line_id"]
+        ),
+    )
+    return read_batches(spark, output).select("line_id", "feed", "answer", "emit_no")
+
+
+ENRICH_ORDERED_STREAM_SQL = ENRICH_ORDERED_SQL
+
+
+def line_sink_stream(spark: SparkSession, data_dir: str, prefix: str = ANSWER_PREFIX) -> DataFrame:
+    """Append every line of a stream to text files behind a prefix, and return what the files hold."""
+    output, state = scratch_paths(spark, "lines", "state")
+    replay(
+        load_table(spark, data_dir, "text_lines"),
+        "line_id",
+        lambda lines: append_lines(lines, "line_text", output, state, prefix),
+    )
+    return read_lines(spark, output).toDF("printed")
+
+
+LINE_SINK_STREAM_SQL = LINE_SINK_SQL
+
+
 def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples with which a series starts or stops alerting."""
     output, state = scratch_paths(spark, "transitions", "state")

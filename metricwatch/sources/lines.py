@@ -6,6 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from metricwatch.sources.files import replacing
 
+# Lines arrive in the order of their piece of a file, and within it as they are read. A stream cannot
+# count its rows, so ``read_no`` stays null until ``each_batch`` fills it in.
+READ_NO = "read_no"
+FEED_ORDER = ("origin", READ_NO)
+
 
 def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Read a growing folder as a stream of ``line_text``. Each file is read once, also across restarts.
@@ -19,14 +24,13 @@ def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | No
 
 
 def stream_feeds(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Like ``stream_lines``, for a folder with one subfolder per ``feed``.
-
-    ``origin`` names the piece of a file that a line stands in, and sorts in the order of arrival.
-    """
+    """Like ``stream_lines``, for a folder with one subfolder per ``feed``, and with the ``FEED_ORDER`` columns."""
     origin = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
     feed = F.element_at(F.split("_metadata.file_path", "/"), -2)
     lines = stream_lines(spark, folder, max_files_per_batch)
-    return lines.select(origin.alias("origin"), feed.alias("feed"), "line_text")
+    return lines.select(
+        origin.alias("origin"), F.lit(None).cast("long").alias(READ_NO), feed.alias("feed"), "line_text"
+    )
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

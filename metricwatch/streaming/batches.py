@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from metricwatch.operators.frames import last_rows
 from metricwatch.operators.running import running
 from metricwatch.sources.files import exists, names_in
-from metricwatch.sources.lines import write_lines
+from metricwatch.sources.lines import READ_NO, write_lines
 from metricwatch.sources.scratch import cached
 from metricwatch.sources.tables import batch_folder, write_table
 from metricwatch.sources.versioned import VersionedTable
@@ -58,7 +58,11 @@ def each_batch(stream: DataFrame, output: str, state_dir: str, step: BatchStep)
     spark, position = stream.sparkSession, f"{state_dir}/position"
     if not exists(spark, position) and any("=" in name for name in names_in(spark, output)):
         raise FileExistsError(f"{output} was written by a job whose state is not in {state_dir}")
-    return stream.writeStream.option("checkpointLocation", position).foreachBatch(step)
+
+    def process(batch: DataFrame, number: int) -> None:
+        step(batch.withColumn(READ_NO, F.monotonically_increasing_id()) if READ_NO in batch.columns else batch, number)
+
+    return stream.writeStream.option("checkpointLocation", position).foreachBatch(process)
 
 
 def each_batch_with_history(
@@ -93,18 +97,14 @@ def each_batch_with_history(
 def each_numbered_batch(
     stream: DataFrame, output: str, state_dir: str, step: BatchStep, *, keys: Sequence[str], order: Sequence[str]
 ) -> DataStreamWriter:
-    """Like ``each_batch``, but rows have a ``position`` in their key that runs on across batches.
-
-    Rows that are equal in ``order``, such as the lines of one file, are numbered as they were read.
-    """
+    """Like ``each_batch``, but rows have a ``position`` in their key that runs on across batches."""
     weighted = stream.withColumn("position", F.lit(1).cast("long"))
     counts = VersionedTable(stream.sparkSession, f"{state_dir}/counts", weighted.select(*keys, "position").schema)
 
     def numbered_step(batch: DataFrame, number: int) -> None:
-        with cached(batch.withColumn("_read_no", F.monotonically_increasing_id())) as read:
-            rows = after(state_before(counts, number), read)
-            numbered = running(rows, keys, [TURN, *order, "_read_no"], "position")
-            step(numbered.where(is_new()).select(*batch.columns), number)
+        with cached(batch):
+            rows = after(state_before(counts, number), batch)
+            step(running(rows, keys, [TURN, *order], "position").where(is_new()).drop(TURN), number)
             counts.write(rows.groupBy(*keys).agg(F.sum("position").alias("position")), number)
 
     return each_batch(weighted, output, state_dir, numbered_step)

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from metricwatch.operators.blocks import MIN_BLOCK_ROWS_SETTING
+from metricwatch.operators.blocks import HOT_KEY_ROWS_SETTING
 from metricwatch.session import build_session
 from metricwatch.sources.versioned import VersionedTable
 from tests.odd_tables import write_odd_tables
@@ -50,7 +50,7 @@ def odd_dir(spark, tmp_path_factory):
 @pytest.fixture
 def as_if_huge(spark):
     """Make small tables take the paths of large ones: keys are cut, and nothing is broadcast unasked."""
-    with settings(spark, {MIN_BLOCK_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

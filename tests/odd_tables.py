@@ -100,7 +100,7 @@ def _samples(rng, start, count):
             rng.choice(ODD_VALUES) if rng.random() < 0.12 else value,
             rng.choice(ODD_TIMES) if rng.random() < 0.08 else measured,
         )
-        resent = rows and rng.random() < 0.08
+        resent = rows and (rng.random() < 0.06 or number % 150 > 145)
         rows.append(((number - 100) * 2**50 + rng.randrange(9), arrival, *(rows[-1][2:] if resent else fields)))
     return rows
 

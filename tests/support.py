@@ -109,6 +109,7 @@ def assert_matches_sql(frame, data_dir, statement):
 
     actual = sorted(frame.toArrow().to_pylist(), key=exact_part)
     expected = sorted(run_sql(data_dir, statement), key=exact_part)
+    assert expected, "an empty result proves nothing"
     assert list(map(exact_part, actual)) == list(map(exact_part, expected))
     for found, wanted in zip(actual, expected):
         assert found.keys() == wanted.keys()

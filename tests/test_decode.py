@@ -18,7 +18,7 @@ def decode(spark, payloads, column):
 
 
 def test_values_become_their_exact_text(spark):
-    numbers = ["92", "-7", "85.5", "0.0000001", "12345678.5", "0.12345678901234567890123", "9" * 45]
+    numbers = ["92", "-7", "85.5", "85.0", "0.0000001", "12345678.5", "0.12345678901234567890123", "9" * 45]
     strings = {'" 92 "': " 92 ", '"a\\u00e9\\n"': "aé\n", '"true"': "true", '"[1]"': "[1]", '"1.50"': "1.50"}
     expected = {with_value(text): value for text, value in [*zip(numbers, numbers), *strings.items(), ("null", None)]}
     assert decode(spark, expected, "metric_value") == expected

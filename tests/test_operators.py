@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from metricwatch.operators.blocks import BLOCK, MIN_BLOCK_ROWS_SETTING, Blocks
+from metricwatch.operators.blocks import BLOCK, HOT_KEY_ROWS_SETTING, Blocks
 from metricwatch.operators.components import connected_components
 from metricwatch.operators.frames import count_window, last_rows, window_apply
 from metricwatch.operators.lookup import lookup
@@ -34,7 +34,7 @@ def events():
 @pytest.fixture(params=["whole keys", "blocks", "blocks shorter than a frame"])
 def rows(request, spark, events):
     min_rows, partitions = {"whole keys": (10**6, 4), "blocks": (1, 4)}.get(request.param, (1, 100))
-    with settings(spark, {MIN_BLOCK_ROWS_SETTING: str(min_rows), "spark.sql.shuffle.partitions": str(partitions)}):
+    with settings(spark, {HOT_KEY_ROWS_SETTING: str(min_rows), "spark.sql.shuffle.partitions": str(partitions)}):
         yield table(spark, SCHEMA, random.Random(2).sample(events, len(events)))
 
 
@@ -130,7 +130,7 @@ def test_last_rows_are_picked_before_the_shuffle(spark, events):
 @pytest.mark.parametrize(("limit", "join"), [("10m", "BroadcastHashJoin"), ("-1", f"SortMergeJoin [{BLOCK}")])
 def test_lookup_broadcasts_only_within_the_limit_and_spreads_hot_keys_beyond(spark, events, limit, join):
     names = {"a": "first", "unused": "second", None: "never"}
-    with settings(spark, {MIN_BLOCK_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": limit}):
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": limit}):
         found = lookup(
             table(spark, SCHEMA, events), table(spark, "sid STRING, name STRING", names.items()), ["sid"], ["seq"]
         )

@@ -12,7 +12,7 @@ import pytest
 from metricwatch import AlertRule
 from metricwatch.example_services import label_service, reverse_service
 from metricwatch.sources.broker import KEYED_ORDER, topic_messages
-from metricwatch.sources.lines import stream_feeds
+from metricwatch.sources.lines import FEED_ORDER, stream_feeds
 from metricwatch.sources.tables import read_batches
 from metricwatch.streaming import enrichment, monitoring, notifications
 from metricwatch.streaming.alerts import alert_stream, frame_stream
@@ -28,6 +28,7 @@ from tests.support import (
     rows_of,
     run_once,
     sample,
+    settings,
     table,
     values_of,
 )
@@ -99,6 +100,17 @@ def test_the_wall_clock_decides_the_night_by_default(spark, job, hours_until_nig
     assert alert_values(job.output) == values
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_messages_in_a_text_file_keep_their_order_when_tasks_share_the_file(spark, job, tmp_path):
+    values = [100 + place if place % 4 else 0 for place in range(200)]
+    (tmp_path / "feeds/agent").mkdir(parents=True)
+    (tmp_path / "feeds/agent/messages").write_text("\n".join(map(payload, values)))
+    messages = stream_feeds(spark, f"{tmp_path}/feeds").withColumnRenamed("line_text", "payload")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        run_once(alert_stream(messages, job.no_thresholds, job.output, job.state, order=FEED_ORDER))
+    assert alert_values(job.output) == [str(value) for value in values[3::4]]
+
+
 def test_a_running_job_takes_in_a_growing_edit_log(spark, job):
     inbox, log = job.inbox("os_messages"), []
     edits = partial(table, spark, "threshold_edits", log)
@@ -176,7 +188,7 @@ def test_lines_of_text_files_are_numbered_per_feed_across_restarts(spark, job, t
         (tmp_path / "feeds" / feed / str(number)).write_text(text)
         lines = stream_feeds(spark, f"{tmp_path}/feeds")
         run_once(
-            enrichment.line_answer_stream(lines, label_service, job.output, job.state, order=["origin"], prefix="> ")
+            enrichment.line_answer_stream(lines, label_service, job.output, job.state, order=FEED_ORDER, prefix="> ")
         )
     assert lines_in(job.output) == ["> result_1", "> result_1", "> result_2", "> result_3"]
 
