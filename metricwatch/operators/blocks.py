@@ -15,18 +15,16 @@ from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType
 
-from metricwatch.operators.columns import computed_once, key_hash
+from metricwatch.operators.columns import computed_once, key_hash, sort_prefix
 from metricwatch.session import shuffle_partitions
 
 BLOCK = "_block"
 
-# Keys with fewer rows than this stay whole: one task handles them faster than the cutting would.
 HOT_KEY_ROWS_SETTING = "spark.metricwatch.hotKeyRows"
-_HOT_KEY_ROWS = 50_000
 
 # Blocks are hashed to shuffle partitions. They are a fraction of one, so that a partition which draws
 # several is not far behind.
@@ -38,6 +36,11 @@ _PROBES_PER_BLOCK = 32
 _CUT_JSON = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """Keys with fewer rows than this stay whole: one task handles them faster than the cutting would."""
+    return max(int(spark.conf.get(HOT_KEY_ROWS_SETTING, "50000")), 1)
+
+
 class Cut(NamedTuple):
     """Where a block starts: the hash of its key, and that hash with the order values as JSON."""
 
@@ -72,7 +75,7 @@ class Blocks:
         if not keys:
             return cls(keys, order, _find_cuts(rows, keys, order, partition_rows))
 
-        hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+        hot_rows = hot_key_rows(spark)
         if total < hot_rows:
             return cls(keys, order)
         block_rows = max(partition_rows // _BLOCKS_PER_PARTITION, hot_rows // _BLOCKS_PER_SMALLEST_HOT_KEY, 1)
@@ -124,12 +127,8 @@ class Blocks:
 
     @property
     def _only_block(self) -> Column:
-        """The block of a key that is not cut.
-
-        It is a negative short hash instead of a constant, because Spark sorts by a prefix of the first
-        column, and the names in a fleet tend to start alike.
-        """
-        return F.bitwise_not(key_hash(self.keys).bitwiseAND(0xFFFF)).cast("int")
+        """The block of a key that is not cut. Any negative number would do, so it is one that speeds up sorting."""
+        return F.bitwise_not(sort_prefix(self.keys))
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> tuple[Cut, ...]:

@@ -12,6 +12,14 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*parts) if parts else F.lit(0).cast("long")
 
 
+def sort_prefix(keys: Sequence[str]) -> Column:
+    """A short hash to put before a key in a window or a sorted aggregation.
+
+    Spark sorts fast by the first eight bytes of the first column, and the names in a fleet start alike.
+    """
+    return key_hash(keys).bitwiseAND(0xFFFF).cast("int")
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Set a column through a generator, which keeps Spark from copying a costly expression into filters."""
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch.operators.blocks import BLOCK, Blocks
+from metricwatch.operators.columns import sort_prefix
 
 
 def count_window(
@@ -65,7 +66,7 @@ def last_rows(
     Spark applies this rank filter before the shuffle as well as after it, so a task sends on at most
     ``count`` rows of a key, however hot the key is.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(name) for name in order])
+    newest_first = Window.partitionBy(sort_prefix(keys), *keys).orderBy(*[F.desc(name) for name in order])
     last = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= count)
     return (last.withColumn(index, -F.col("_age")) if index else last).drop("_age")
 

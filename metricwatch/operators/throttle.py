@@ -1,36 +1,44 @@
 """Letting through at most one event per key and waiting time."""
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict, deque
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from metricwatch.operators.blocks import BLOCK, Blocks
-from metricwatch.sources.scratch import materialize
+from metricwatch.operators.blocks import BLOCK, Blocks, hot_key_rows
 
-Store = Callable[[DataFrame], DataFrame]
 
-
-def throttle(events: DataFrame, blocks: Blocks, clock: str, wait: timedelta, store: Store = materialize) -> DataFrame:
+def throttle(events: DataFrame, blocks: Blocks, clock: str, wait: timedelta) -> DataFrame:
     """Keep each key's first event, and then each one whose ``clock`` is at least ``wait`` after the last kept.
 
-    The keys and their order are those of ``blocks``. Whether an event is kept depends on the last one
-    kept, so a key's events are folded in order. Keys that fit into one block are all folded at once.
-    Hot keys are folded a block at a time, and blocks that lie wholly inside a wait are skipped, so a
-    micro-batch that spans less than the wait takes two steps at most. ``store`` saves the tables
-    between the steps.
+    The keys and their order are those of ``blocks``, and ``clock`` is a zone-less timestamp. Whether an
+    event is kept depends on the last one kept, so events are folded in order, in legs of bounded size.
+    A key that is not hot is one leg. For hot keys, a walk first finds the time at which each leg may
+    keep its first event. It skips the blocks that lie inside a wait, so events that span less than
+    the wait take two steps at most. The walk reads ``events`` several times, so store them first.
     """
     if wait <= timedelta(0):
         raise ValueError(f"the wait must be positive, not {wait}")
-    gate = _Gate(blocks, clock, wait)
+    gate = _Gate(blocks, clock, wait, events.drop(BLOCK).columns)
     if not blocks.cuts:
         return gate.fold(events)
-    hot = store(blocks.assign(events.where(blocks.is_hot)))
-    return reduce(DataFrame.unionByName, gate.fold_block_by_block(hot, store), gate.fold(events.where(~blocks.is_hot)))
+    hot = blocks.assign(events.where(blocks.is_hot))
+    return gate.fold(events.where(~blocks.is_hot)).unionByName(gate.fold_legs(hot, gate.walk(hot)))
+
+
+class _LegBlock(NamedTuple):
+    """A block of a hot key, and the time from which its leg may keep an event."""
+
+    key: tuple
+    block: int
+    due: datetime
 
 
 @dataclass(frozen=True)
@@ -38,42 +46,58 @@ class _Gate:
     blocks: Blocks
     clock: str
     wait: timedelta
+    columns: list[str]
 
-    def fold(self, events: DataFrame) -> DataFrame:
-        """Throttle events of which no key has more than one block, which bounds the list of each."""
-        keys, order, columns = self.blocks.keys, self.blocks.order, events.drop(BLOCK).columns
-        event = F.struct(*order, *[name for name in columns if name not in (*keys, *order)])
+    def walk(self, hot: DataFrame) -> list[_LegBlock]:
+        """Follow all hot keys leg by leg. Only a row per block is collected, and ``Blocks`` bounds their number."""
+        keys, leg_rows = F.struct(*self.blocks.keys).alias("key"), hot_key_rows(hot.sparkSession)
+        summary = hot.groupBy(keys, BLOCK).agg(
+            F.min(self.clock).alias("earliest"), F.max(self.clock).alias("latest"), F.count("*").alias("rows")
+        )
+        ahead: dict[tuple, deque[Row]] = defaultdict(deque)
+        for block in sorted(summary.collect(), key=lambda row: row[BLOCK]):
+            ahead[block.key].append(block)
+
+        due = {key: queue[0].earliest for key, queue in ahead.items()}
+        walked: list[_LegBlock] = []
+        while legs := [block for key in ahead for block in _next_leg(key, ahead[key], due[key], leg_rows)]:
+            walked += legs
+            last_kept = self.fold_legs(hot, legs).groupBy(keys).agg(F.max(self.clock))
+            due.update((key, time + self.wait) for key, time in last_kept.collect())
+        return walked
+
+    def fold_legs(self, hot: DataFrame, legs: list[_LegBlock]) -> DataFrame:
+        """Throttle the given legs, each from its own due time."""
+        names = {name: f"_leg_{name}" for name in (*self.blocks.keys, BLOCK)}
+        schema = hot.select(*names, self.clock).toDF(*names.values(), "_due").schema
+        rows = [dict(zip(schema.names, (*key, block, due))) for key, block, due in legs]
+        listed = hot.sparkSession.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+        same_block = reduce(and_, [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()])
+        events = hot.where(F.col(BLOCK).isin([leg.block for leg in legs])).join(F.broadcast(listed), same_block)
+        return self.fold(events.where(F.col(self.clock) >= F.col("_due")), "_due")
+
+    def fold(self, events: DataFrame, *leg: str) -> DataFrame:
+        """Throttle the events of each key, or of each of its legs, as one list."""
+        keys, order = self.blocks.keys, self.blocks.order
+        event = F.struct(*order, *[name for name in self.columns if name not in (*keys, *order)])
         return (
-            events.groupBy(*keys)
+            events.groupBy(*keys, *leg)
             .agg(F.sort_array(F.collect_list(event)).alias("_events"))
             .select(*keys, F.inline(F.aggregate("_events", F.slice("_events", 1, 0), self._keep_if_due)))
-            .select(*columns)
+            .select(*self.columns)
         )
 
-    def fold_block_by_block(self, hot: DataFrame, store: Store) -> Iterator[DataFrame]:
-        """In each step, fold every hot key's next block that holds an event which is due."""
-        keys, clock = self.blocks.keys, F.col(self.clock)
-        is_next = F.col(BLOCK) == F.min(BLOCK).over(Window.partitionBy(*keys))
-        pending = hot.groupBy(*keys, BLOCK).agg(F.max(clock).alias("_latest"), F.min(clock).alias("_due"))
-        while True:
-            pending = store(pending.withColumn("_is_next", is_next))
-            next_blocks = [block for (block,) in pending.where("_is_next").select(BLOCK).collect()]
-            if not next_blocks:
-                return
-            events = _join_summary(hot.where(F.col(BLOCK).isin(next_blocks)), pending.where("_is_next"), *keys, BLOCK)
-            kept = store(self.fold(events.where(clock >= F.col("_due")).select(*hot.columns)))
-            yield kept
-            due_times = kept.groupBy(*keys).agg((F.max(clock) + F.lit(self.wait)).alias("_due"))
-            later_blocks = pending.where(~F.col("_is_next")).select(*keys, BLOCK, "_latest")
-            pending = _join_summary(later_blocks, due_times, *keys).where(F.col("_latest") >= F.col("_due"))
-
     def _keep_if_due(self, kept: Column, event: Column) -> Column:
         too_soon = event[self.clock] < F.try_element_at(kept, F.lit(-1))[self.clock] + F.lit(self.wait)
         return F.when(too_soon, kept).otherwise(F.array_append(kept, event))
 
 
-def _join_summary(rows: DataFrame, summary: DataFrame, *keys: str) -> DataFrame:
-    """Join, with nulls equal, a table of at most one row per hot block, whose number ``Blocks`` bounds."""
-    other = {key: f"_other_{key}" for key in keys}
-    same_key = reduce(and_, [F.col(key).eqNullSafe(F.col(name)) for key, name in other.items()])
-    return rows.join(F.broadcast(summary.withColumnsRenamed(other)), same_key).drop(*other.values())
+def _next_leg(key: tuple, ahead: deque[Row], due: datetime, leg_rows: int) -> list[_LegBlock]:
+    """Take a key's next blocks that hold an event which is due, until they have ``leg_rows`` rows."""
+    leg, rows = [], 0
+    while ahead and rows < leg_rows:
+        block = ahead.popleft()
+        if block.latest >= due:
+            leg.append(_LegBlock(key, block[BLOCK], due))
+            rows += block.rows
+    return leg

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metricwatch.functions.clock import agent_time, within_hours
 from metricwatch.functions.formats import alert_json
 from metricwatch.operators.blocks import BLOCK, Blocks
+from metricwatch.operators.columns import sort_prefix
 from metricwatch.operators.frames import count_window, member
 from metricwatch.plans.samples import normalize_readings
 from metricwatch.plans.thresholds import attach_thresholds, attach_thresholds_in_force
@@ -148,11 +149,11 @@ def event_time_alerts(samples: DataFrame, thresholds: DataFrame, rule: AlertRule
 
     ``missed_live`` marks the alerts that the rule did not raise in arrival order.
     """
-    order = ("sample_ts", "seq")
+    identity, order = (*SERIES, "metric_type", "sample_ts"), ("sample_ts", "seq")
     dated = samples.withColumn("sample_ts", agent_time(F.col("metric_tm")))
     last_versions = (
         dated.where(F.col("sample_ts").isNotNull())
-        .groupBy(*SERIES, "metric_type", "sample_ts")
+        .groupBy(sort_prefix(identity), *identity)
         .agg(F.max("seq").alias("seq"), F.max_by("metric_value", "seq").alias("metric_value"))
     )
     blocks = host_blocks(dated, order)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.functions.clock import agent_time
+from metricwatch.operators.columns import sort_prefix
 from metricwatch.plans.decode import well_formed_samples
 from metricwatch.schemas import SAMPLE_SCHEMA, SERIES
 from metricwatch.sources.scratch import cached
@@ -59,7 +60,7 @@ def _offered(samples: DataFrame, merge: int) -> DataFrame:
 def _last_versions(versions: DataFrame) -> DataFrame:
     last = F.max(F.struct("last_merge", "seq", "metric_value", "proc_ts"))
     return (
-        versions.groupBy("sample_day", *IDENTITY)
+        versions.groupBy(sort_prefix(IDENTITY), "sample_day", *IDENTITY)
         .agg(F.min("first_merge").alias("first_merge"), last.alias("last"))
         .select("sample_day", *IDENTITY, "first_merge", "last.*")
     )

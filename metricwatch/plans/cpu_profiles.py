@@ -18,11 +18,12 @@ from metricwatch.operators.lookup import lookup
 from metricwatch.plans.alerts import is_night
 from metricwatch.plans.samples import cpu_samples
 from metricwatch.rule import DEFAULT_RULE, AlertRule
-from metricwatch.session import shuffle_partitions
 from metricwatch.sources.scratch import materialize
 
 PROFILE = ("mean_00", "mean_06", "mean_12", "mean_18")
 _KMEANS_SEEDS = range(10)
+_POINTS_PER_PARTITION = 250_000
+_MIN_PARTITIONS = 8
 
 
 def cpu_percentiles(samples: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
@@ -134,6 +135,7 @@ def _kmeans(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*PROFILE)))
-    # The seeded start depends on how the points are laid out, so the layout is fixed too.
-    laid_out = points.repartition(shuffle_partitions(points.sparkSession), "hostname").sortWithinPartitions("hostname")
+    # The seeded start depends on how the points are laid out, so the layout follows from the data alone.
+    partitions = max(profiles.count() // _POINTS_PER_PARTITION, _MIN_PARTITIONS)
+    laid_out = points.repartition(partitions, "hostname").sortWithinPartitions("hostname")
     return KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster").fit(laid_out).transform(points)

@@ -80,12 +80,12 @@ def cooldown_stream(
 
     def send_alerts(judged: DataFrame, number: int) -> None:
         alerts = judged.where("alerting").drop("alerting").withColumn("alert_no", F.lit(1).cast("long"))
-        with cached(alerts), temporary_tables(judged.sparkSession) as store:
-            rows = after(state_before(waits, number), alerts)
+        with temporary_tables(judged.sparkSession) as store:
+            rows = after(state_before(waits, number), store(alerts))
             blocks = Blocks.plan(rows, SERIES, _ORDER)
             numbered = running(rows, SERIES, _ORDER, "alert_no", blocks=blocks)
-            candidates = numbered.withColumn("sent_no", F.coalesce("sent_no", "alert_no")).drop("alert_no")
-            sent = store(throttle(candidates, blocks, "proc_ts", wait, store))
+            candidates = store(numbered.withColumn("sent_no", F.coalesce("sent_no", "alert_no")).drop("alert_no"))
+            sent = store(throttle(candidates, blocks, "proc_ts", wait))
 
             # A series sends once per wait at most, so its sent alerts are few enough for a plain window.
             previous_no = F.lag("sent_no", default=0).over(Window.partitionBy(*SERIES).orderBy(*_ORDER))
