@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.operators.lookup import lookup
-from metricwatch.sources.scratch import materialize
+from metricwatch.sources.scratch import materialize, temporary_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,16 +18,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     downward = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = materialize(downward.where(F.col("node") != F.col("root")).distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges
+    with temporary_tables(edges.sparkSession) as store:
+        edges = store(downward.where(F.col("node") != F.col("root")).distinct())
+        while not _only_stars(edges):
+            edges = store(_small_star(store(_large_star(edges))))
+        return materialize(edges)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge on to the least neighbour of its smaller end, where that end has a smaller one."""
     least = edges.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")
-    return lookup(edges, least, ["root"], spread_by=["node"]).select("node", F.coalesce("least", "root").alias("root"))
+    return (
+        lookup(edges, least, ["root"], spread_by=["node"])
+        .select("node", F.coalesce("least", "root").alias("root"))
+        .distinct()
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

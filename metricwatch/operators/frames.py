@@ -75,7 +75,8 @@ def _rows_before_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     """Copies of the ``reach`` rows before each block, assigned to that block.
 
     Only the last rows of a block can be needed later. Among those, a row is needed by the blocks of
-    the next ``reach`` rows, which also covers blocks that are shorter than a frame.
+    the next ``reach`` rows, which also covers blocks that are shorter than a frame. The window over
+    a whole key thus sees only ``reach`` rows per block.
     """
     window = Window.partitionBy(*keys).orderBy(*order)
     next_blocks = F.array(*[F.lead(BLOCK, ahead).over(window) for ahead in range(1, reach + 1)])

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from metricwatch.operators.blocks import BLOCK, Blocks
+from metricwatch.operators.sizes import fits_broadcast
 
 
 def lookup(
@@ -28,13 +29,3 @@ def lookup(
         own_blocks = Blocks.plan(rows, keys, spread_by, total=(count or rows.count)())
         return lookup(rows.drop(BLOCK), table, keys, spread_by, own_blocks).drop(BLOCK)
     return blocks.assign(rows).join(blocks.copy_to_blocks(table), blocks.grouping(keys), "left")
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size that Spark knows for a table is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    A table of unknown size, such as one in a database, does not fit.
-    """
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit

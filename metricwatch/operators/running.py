@@ -26,6 +26,7 @@ def running(
 
     rows = blocks.assign(rows)
     if blocks.cuts:
+        # This window sees one subtotal per block.
         earlier_blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         openings = (
             rows.where(blocks.is_hot)

@@ -198,6 +198,7 @@ def alert_storms(
     samples: DataFrame, thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE, min_hosts: int = 2, min_percent: int = 20
 ) -> DataFrame:
     """Hosts that report, alert and start to alert in each hour, and whether that amounts to a storm."""
+    # A host has one row per hour here, however many samples it sent.
     in_order = Window.partitionBy("hostname").orderBy("hour_start")
     previous_alert_hour = F.lag(F.when(F.col("alerting"), F.col("hour_start"))).over(in_order)
     carried_on = previous_alert_hour.eqNullSafe(F.col("hour_start") - F.lit(timedelta(hours=1)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.functions.json_values import is_blank, is_one_json_value, opens_object
 from metricwatch.operators.columns import computed_once
+from metricwatch.operators.sizes import spread_if_small
 from metricwatch.schemas import SAMPLE_FIELDS, SENTINEL, Sample
 
 _TEXT_FIELDS = ", ".join(f"{name} STRING" for name in (*SAMPLE_FIELDS, "_corrupt"))
@@ -32,7 +33,8 @@ def decode_samples(messages: DataFrame) -> DataFrame:
     payload = F.col("payload")
     in_doubt = reduce(or_, map(_is_ambiguous, SAMPLE_FIELDS), F.col("_text._corrupt").isNotNull())
     parsed = (
-        messages.withColumn("_text", F.from_json(payload, _TEXT_FIELDS, _STRICT_JSON))
+        spread_if_small(messages)
+        .withColumn("_text", F.from_json(payload, _TEXT_FIELDS, _STRICT_JSON))
         .withColumn("_in_doubt", in_doubt)
         .withColumn("_variant", F.when(F.col("_in_doubt"), F.try_parse_json(payload)))
         .withColumn("defect", F.when(F.col("_in_doubt"), _defect(payload, F.col("_variant"))))

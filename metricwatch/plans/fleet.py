@@ -78,6 +78,7 @@ def co_alerting_host_groups(
 
 def alert_occasions(samples: DataFrame, thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """One row per host and spell of alerting hours, with the earliest of its hours that had most hosts alerting."""
+    # A host has one row per hour here, however many samples it sent.
     spell = F.count_if(~F.col("alerting")).over(Window.partitionBy("hostname").orderBy("hour_start"))
     alert_hours = materialize(host_hours(samples, thresholds, rule).withColumn("spell", spell).where("alerting"))
     crowds = alert_hours.groupBy("hour_start").agg(F.count("*").alias("crowd"))

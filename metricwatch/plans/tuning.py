@@ -78,6 +78,7 @@ def threshold_for_alert_budget(
     # A sample alerts under every threshold up to its level, and never if that is below ``lowest``.
     level = F.least(F.greatest(highest_alerting_threshold(rule), F.lit(lowest - 1)), F.lit(highest)).cast("int")
     frames = _frames(samples, rule, host_blocks(samples)).where(F.col("hostname").isNotNull())
+    # A host has one row per level here, however many samples it sent.
     of_host = Window.partitionBy("hostname")
     levels = (
         frames.groupBy("hostname", level.alias("level"))

@@ -1,6 +1,11 @@
 """The few file operations that the jobs need, on whichever file system a path names."""
 
-from pyspark.sql import DataFrameWriter, SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# The names of data files and their checksums, commit markers, staging folders and partitions.
+_SPARK_OUTPUT = re.compile(r"\.?(part-|_)|\.spark-staging|\w+=")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -34,10 +39,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def replacing(writer: DataFrameWriter) -> DataFrameWriter:
-    """Make a write replace its whole folder and mark it as complete, whatever the session's defaults."""
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output in ``folder`` and marks the new one as complete.
+
+    A folder that holds anything but Spark output is refused, so a mistyped path wipes nothing else.
+    """
+    foreign = [name for name in names_in(rows.sparkSession, folder) if not _SPARK_OUTPUT.match(name)]
+    if foreign:
+        raise FileExistsError(f"will not replace {folder}, which holds {foreign[0]}")
     return (
-        writer.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )

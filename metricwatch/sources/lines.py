@@ -40,7 +40,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_lines(rows: DataFrame, column: str, folder: str, prefix: str = "") -> None:
     """Replace a folder's contents by one line per row of a table: the prefix, then the column."""
-    replacing(_printed(rows, column, prefix).write).text(folder)
+    replacing(_printed(rows, column, prefix), folder).text(folder)
 
 
 def append_lines(stream: DataFrame, column: str, folder: str, state_dir: str, prefix: str = "") -> DataStreamWriter:

@@ -10,7 +10,7 @@ from metricwatch.sources.files import OwnFolder, move, partition_values
 from metricwatch.sources.scratch import scratch_folder
 from metricwatch.sources.tables import stream_table
 
-_MIN_FILE_ROWS = 20_000
+_MIN_FILE_ROWS = 10_000
 
 
 def delivery_ranges(table: DataFrame, order: str, deliveries: int) -> list[Column]:

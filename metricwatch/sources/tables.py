@@ -31,7 +31,7 @@ def stream_table(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` by ``rows`` and return what is stored."""
-    replacing(rows.write).parquet(path, partitionBy=partition_by)
+    replacing(rows, path).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

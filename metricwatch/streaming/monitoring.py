@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from metricwatch.functions.clock import agent_time, hour_start
 from metricwatch.operators.columns import key_hash
 from metricwatch.operators.frames import count_window, member
-from metricwatch.operators.lookup import fits_broadcast
+from metricwatch.operators.sizes import fits_broadcast
 from metricwatch.plans.decode import well_formed_samples
 from metricwatch.plans.samples import cpu_samples
 from metricwatch.schemas import SAMPLE_FIELDS, SAMPLE_SCHEMA, SERIES, SERIES_SCHEMA

@@ -132,11 +132,11 @@ def _each_judged_batch(
 ) -> DataStreamWriter:
     """Call ``step`` with the samples of every micro-batch, each with its ``reading`` and ``alerting``."""
 
-    def judge(rows: DataFrame, number: int) -> None:
+    def apply_rule(rows: DataFrame, number: int) -> None:
         judged = judge_samples(rows, thresholds(), rule, order=_ORDER).where(is_new())
         step(judged.select("seq", "proc_ts", *SERIES, "reading", "alerting"), number)
 
     needed = samples.select("seq", "proc_ts", *SERIES, "metric_value")
     return each_batch_with_history(
-        needed, output, state_dir, judge, keys=SERIES, order=["seq"], remembered=rule.window_size - 1
+        needed, output, state_dir, apply_rule, keys=SERIES, order=["seq"], remembered=rule.window_size - 1
     )

@@ -13,6 +13,7 @@ from metricwatch.operators.components import connected_components
 from metricwatch.operators.frames import count_window, last_rows, window_apply
 from metricwatch.operators.lookup import lookup
 from metricwatch.operators.running import as_of_lookup, number_rows, running
+from metricwatch.operators.sizes import spread_if_small
 from metricwatch.operators.throttle import throttle
 from tests.support import minutes, plan_of, rows_of, settings, table, values_of
 
@@ -140,6 +141,12 @@ def test_lookup_broadcasts_only_within_the_limit_and_spreads_hot_keys_beyond(spa
         )
 
 
+@pytest.mark.parametrize(("megabytes", "shuffled"), [(0.1, False), (3, True), (10**6, False)])
+def test_only_tables_that_leave_cores_idle_are_spread(spark, megabytes, shuffled):
+    rows = spark.range(int(megabytes * 2**20 / 8), numPartitions=1)
+    assert ("Exchange" in plan_of(spread_if_small(rows))) == shuffled
+
+
 def test_a_window_rule_sees_the_key_and_the_ordered_frame(spark):
     def steps(key, frame):
         return F.transform(

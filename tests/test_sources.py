@@ -12,7 +12,7 @@ from metricwatch.queries.streams import kafka_text_source
 from metricwatch.sources.broker import KafkaTopic, kafka_records, topic_messages
 from metricwatch.sources.database import DatabaseTable, find_persons
 from metricwatch.sources.files import OwnFolder
-from metricwatch.sources.lines import append_lines, stream_lines
+from metricwatch.sources.lines import append_lines, stream_lines, write_lines
 from metricwatch.sources.replay import replay
 from metricwatch.sources.scratch import scratch_folder, temporary_tables
 from metricwatch.sources.versioned import VersionedTable
@@ -143,6 +143,13 @@ def test_an_existing_folder_cannot_be_taken_for_ones_own(spark, tmp_path):
         OwnFolder(spark, str(tmp_path))
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_lines(spark.range(1), "id", str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_temporary_tables_lie_in_the_checkpoint_folder_and_go_away(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     with temporary_tables(spark) as store:
