@@ -7,7 +7,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricwatch.cli.options import add_command, add_threshold_options, rule_of, table_loader, thresholds_of
+from metricwatch.cli.options import (
+    add_command,
+    add_person_options,
+    add_threshold_options,
+    persons_of,
+    rule_of,
+    thresholds_of,
+)
 from metricwatch.plans import alert_jobs
 from metricwatch.plans.archive import SampleArchive
 from metricwatch.plans.feed_quality import quarantine_messages
@@ -44,10 +51,7 @@ def register(commands) -> None:
     parser = add_command(commands, "threshold-merge", _threshold_merge, edits="the edit log", table="the merged table")
     parser.add_argument("--create-from", metavar="PATH", help="the thresholds to start a new table with")
 
-    parser = add_command(commands, "find-person", _find_person, output="the table to write")
-    parser.add_argument("--persons", required=True, metavar="PATH_OR_URL", help="a Parquet table or a JDBC URL")
-    parser.add_argument("--person-table", default="person", help="the table's name in the database")
-    parser.add_argument("--name", required=True, help="the name to look for")
+    add_person_options(add_command(commands, "find-person", _find_person, output="the table to write"))
 
     parser = add_command(commands, "query", _query, data="the folder of stored tables")
     parser.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
@@ -113,7 +117,7 @@ def _threshold_merge(spark: SparkSession, args: Namespace) -> None:
 
 def _find_person(spark: SparkSession, args: Namespace) -> None:
     """Store the name and age of every person with a given name."""
-    write_table(find_persons(table_loader(spark, args.persons, "person", args.person_table)(), args.name), args.output)
+    write_table(find_persons(persons_of(spark, args)(), args.name), args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from metricwatch.plans.thresholds import ThresholdTable
 from metricwatch.rule import AlertRule
 from metricwatch.sources.database import DatabaseTable
-from metricwatch.sources.files import partition_values
+from metricwatch.sources.files import complete_numbers
 from metricwatch.sources.tables import read_table
 from metricwatch.streaming.batches import TableLoader
 
@@ -32,6 +32,8 @@ def add_threshold_options(parser: ArgumentParser) -> None:
     """The threshold table, and one option for each setting of the alert rule."""
     parser.add_argument("--thresholds", required=True, metavar="PATH_OR_URL", help="a Parquet table or a JDBC URL")
     parser.add_argument("--threshold-table", default="host_threshold", help="the table's name in the database")
+    parser.add_argument("--readers", type=int, default=1, metavar="N", help="connections that share the database table")
+    parser.add_argument("--split-by", metavar="COLUMN", help="the integer column by which several readers share it")
     group = parser.add_argument_group("alert rule")
     for setting in fields(AlertRule):
         option = f"--{setting.name.replace('_', '-')}"
@@ -44,19 +46,33 @@ def rule_of(args: Namespace) -> AlertRule:
 
 
 def thresholds_of(spark: SparkSession, args: Namespace) -> TableLoader:
-    """A loader for the threshold table, which may also be one that ``threshold-merge`` maintains."""
-    if not _is_database(args.thresholds) and partition_values(spark, args.thresholds, "version"):
+    """A loader for the threshold table: in a database, as ``threshold-merge`` maintains it, or plain Parquet."""
+    if _is_database(args.thresholds):
+        table = _database_table(args.thresholds, args.threshold_table)
+        return partial(table.scan, spark, ["*"], args.split_by, args.readers)
+    if complete_numbers(spark, args.thresholds, "version"):
         return ThresholdTable(spark, args.thresholds).read
-    return table_loader(spark, args.thresholds, "host_threshold", args.threshold_table)
+    return partial(read_table, spark, args.thresholds, "host_threshold")
 
 
-def table_loader(spark: SparkSession, location: str, layout: str, database_table: str) -> TableLoader:
-    """A loader for a table in a database, if ``location`` is a JDBC URL, or else for Parquet files."""
-    if not _is_database(location):
-        return partial(read_table, spark, location, layout)
-    credentials = {option: os.environ[name] for option, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    return partial(DatabaseTable(location, database_table, credentials).read, spark)
+def add_person_options(parser: ArgumentParser) -> None:
+    """The person table and the name to look for in it."""
+    parser.add_argument("--persons", required=True, metavar="PATH_OR_URL", help="a Parquet table or a JDBC URL")
+    parser.add_argument("--person-table", default="person", help="the table's name in the database")
+    parser.add_argument("--name", required=True, help="the name to look for")
+
+
+def persons_of(spark: SparkSession, args: Namespace) -> TableLoader:
+    """A loader for the person table."""
+    if _is_database(args.persons):
+        return partial(_database_table(args.persons, args.person_table).read, spark)
+    return partial(read_table, spark, args.persons, "person")
 
 
 def _is_database(location: str) -> bool:
     return location.startswith("jdbc:")
+
+
+def _database_table(url: str, table: str) -> DatabaseTable:
+    credentials = {option: os.environ[name] for option, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+    return DatabaseTable(url, table, credentials)

@@ -9,7 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from metricwatch.cli.options import add_command, add_threshold_options, rule_of, table_loader, thresholds_of
+from metricwatch.cli.options import (
+    add_command,
+    add_person_options,
+    add_threshold_options,
+    persons_of,
+    rule_of,
+    thresholds_of,
+)
 from metricwatch.functions.formats import ANSWER_PREFIX
 from metricwatch.operators.service_calls import UNORDERED
 from metricwatch.schemas import TABLE_SCHEMAS
@@ -36,10 +43,7 @@ def register(commands) -> None:
     add_threshold_options(parser)
     parser.add_argument("--text", action="store_true", help=_TEXT_SOURCE)
 
-    parser = _add_stream(commands, "directory-stream", _directory_stream, topic="dbmetric")
-    parser.add_argument("--persons", required=True, metavar="PATH_OR_URL", help="a Parquet table or a JDBC URL")
-    parser.add_argument("--person-table", default="person", help="the table's name in the database")
-    parser.add_argument("--name", required=True, help="the name to look for")
+    add_person_options(_add_stream(commands, "directory-stream", _directory_stream, topic="dbmetric"))
 
     parser = _add_stream(commands, "line-stream", _line_stream)
     parser.add_argument("--text", action="store_true", help=_TEXT_SOURCE)
@@ -94,13 +98,12 @@ def _directory_stream(spark: SparkSession, args: Namespace) -> None:
         messages = _topic(args).stream(spark)
     else:
         messages = topic_messages(_files(spark, args, "broker_records"), args.topic)
-    persons = table_loader(spark, args.persons, "person", args.person_table)
-    _run(enrichment.directory_stream(messages, persons, args.name, args.output, args.state), args)
+    _run(enrichment.directory_stream(messages, persons_of(spark, args), args.name, args.output, args.state), args)
 
 
 def _line_stream(spark: SparkSession, args: Namespace) -> None:
     """Send every line of the text feeds to a service and print its answers."""
-    lines = stream_feeds(spark, args.source) if args.text else _files(spark, args, "text_lines")
+    lines = stream_feeds(spark, args.source, args.max_files) if args.text else _files(spark, args, "text_lines")
     writer = enrichment.line_answer_stream(
         lines,
         args.service,
@@ -159,6 +162,7 @@ def _add_stream(commands, name: str, run, topic: str | None = None) -> ArgumentP
         parser.add_argument("--topic", default=topic, help="default: %(default)s")
         parser.add_argument("--start", default="latest", help="where a new job begins: latest, earliest or offsets")
         parser.add_argument("--max-records", type=int, metavar="N", help="the most records of a topic in one batch")
+    parser.add_argument("--max-files", type=int, metavar="N", help="the most files in one batch, oldest first")
     parser.add_argument("--every", default="1 minute", metavar="INTERVAL", help="how often a batch starts")
     parser.add_argument("--once", action="store_true", help="process what has arrived and stop")
     return parser
@@ -169,7 +173,7 @@ def _topic(args: Namespace) -> KafkaTopic:
 
 
 def _files(spark: SparkSession, args: Namespace, layout: str) -> DataFrame:
-    return stream_table(spark, args.source, TABLE_SCHEMAS[layout])
+    return stream_table(spark, args.source, TABLE_SCHEMAS[layout], args.max_files)
 
 
 def _messages(spark: SparkSession, args: Namespace) -> tuple[DataFrame, tuple[str, ...]]:
@@ -177,7 +181,7 @@ def _messages(spark: SparkSession, args: Namespace) -> tuple[DataFrame, tuple[st
     if args.brokers:
         return _topic(args).stream(spark).withColumnRenamed("message", "payload"), KEYED_ORDER
     if args.text:
-        return stream_feeds(spark, args.source).withColumnRenamed("line_text", "payload"), FEED_ORDER
+        return stream_feeds(spark, args.source, args.max_files).withColumnRenamed("line_text", "payload"), FEED_ORDER
     return _files(spark, args, "os_messages"), ("seq",)
 
 

@@ -29,8 +29,9 @@ def count_window(
 
     rows = blocks.assign(rows).withColumn("_borrowed", F.lit(False))
     if blocks.cuts and size > 1:
-        borrowed = _rows_before_blocks(rows.where(blocks.is_hot), keys, order, size - 1)
-        rows = rows.unionByName(borrowed.withColumn("_borrowed", F.lit(True)))
+        hot = rows.where(blocks.is_hot).select(*dict.fromkeys([BLOCK, *keys, *order, *members]))
+        borrowed = _rows_before_blocks(hot, keys, order, size - 1)
+        rows = rows.unionByName(borrowed.withColumn("_borrowed", F.lit(True)), allowMissingColumns=True)
 
     window = Window.partitionBy(*blocks.grouping(keys)).orderBy(*order)
     slots = [

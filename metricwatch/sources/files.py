@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # The names of data files and their checksums, commit markers, staging folders and partitions.
 _SPARK_OUTPUT = re.compile(r"\.?(part-|_)|\.spark-staging|\w+=")
@@ -39,6 +40,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def folder_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    """A reader for the files that arrive in a folder or its subfolders. With a bound, the oldest come first."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    return reader if max_files_per_batch is None else reader.option("maxFilesPerTrigger", max_files_per_batch)
+
+
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier output in ``folder`` and marks the new one as complete.
 

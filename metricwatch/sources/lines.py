@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from metricwatch.sources.files import replacing
+from metricwatch.sources.files import folder_stream, replacing
 
 # Lines arrive in the order of their piece of a file, and within it as they are read. A stream cannot
 # count its rows, so ``read_no`` stays null until ``each_batch`` fills it in.
@@ -15,12 +15,10 @@ FEED_ORDER = ("origin", READ_NO)
 def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Read a growing folder as a stream of ``line_text``. Each file is read once, also across restarts.
 
-    Files must appear whole, for example by being moved into the folder.
+    Files must appear whole, for example by being moved into the folder. A byte order mark at the start
+    of a file is not part of its first line.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.text(folder).withColumnRenamed("value", "line_text")
+    return folder_stream(spark, max_files_per_batch).text(folder).withColumnRenamed("value", "line_text")
 
 
 def stream_feeds(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from metricwatch.schemas import TABLE_SCHEMAS
-from metricwatch.sources.files import complete_numbers, replacing
+from metricwatch.sources.files import complete_numbers, folder_stream, replacing
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -24,9 +24,11 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, schema: StructType | str, max_files_per_batch: int | None = None
+) -> DataFrame:
     """Read a growing folder of Parquet files, subfolders included, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    return folder_stream(spark, max_files_per_batch).schema(schema).parquet(folder)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

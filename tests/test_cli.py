@@ -1,11 +1,13 @@
 """Every command runs its job from the arguments alone."""
 
+import os
 import shlex
+import time
 
 import pytest
 
 from metricwatch.cli import main
-from tests.support import NOON, Database, Inbox, lines_in, message, minutes, sample
+from tests.support import NOON, Database, Inbox, lines_in, message, minutes, payload, sample
 
 TABLES = {
     "os_messages": [message(seq, 70 + seq) for seq in (1, 2, 3)],
@@ -87,11 +89,21 @@ def test_thresholds_may_come_from_a_merged_table_or_a_database(run, spark, tmp_p
     run("threshold-merge --edits {threshold_edits} --create-from {host_threshold} --table {other}")
     run(replay + "{other}")
     assert len(lines_in(tmp_path / "out")) == 2
-    limits = Database(spark).create("limits", "hostname VARCHAR(9), threshold INT", [("h1", 73)])
-    run(replay + f"{limits.url} --threshold-table limits")
+    limits = Database(spark).create("limits", "hostname VARCHAR(9), threshold INT", [("h0", 1), ("h1", 73)])
+    run(replay + f"{limits.url} --threshold-table limits --readers 2 --split-by threshold")
     assert len(lines_in(tmp_path / "out")) == 1
 
 
+def test_a_backlog_of_text_files_is_taken_oldest_first_in_bounded_batches(run, tmp_path):
+    (tmp_path / "other").mkdir()
+    for age, value in enumerate([93, 92, 91]):
+        file = tmp_path / "other" / str(age)
+        file.write_text(payload(value))
+        os.utime(file, (time.time() - 60 * age,) * 2)
+    run("alert-stream --source {other} --text --max-files 1 --thresholds {host_threshold} " + STREAM)
+    assert ['"93"' in line for line in lines_in(tmp_path / "out/batch=2")] == [True]
+
+
 def test_a_named_query_is_shown(run, odd_dir, capsys):
     run(f"query count_matching --data {odd_dir}")
     assert "matching" in capsys.readouterr().out
