@@ -20,6 +20,7 @@ from metricwatch.plans.archive import SampleArchive
 from metricwatch.plans.feed_quality import quarantine_messages
 from metricwatch.plans.thresholds import ThresholdTable
 from metricwatch.queries import alerts, fleet, lines, messages, samples, streams, thresholds
+from metricwatch.rule import DEFAULT_RULE, AlertRule
 from metricwatch.sources.database import find_persons
 from metricwatch.sources.tables import read_table, write_table
 
@@ -50,12 +51,14 @@ def register(commands) -> None:
 
     parser = add_command(commands, "threshold-merge", _threshold_merge, edits="the edit log", table="the merged table")
     parser.add_argument("--create-from", metavar="PATH", help="the thresholds to start a new table with")
+    parser.add_argument("--null-threshold", type=int, default=DEFAULT_RULE.null_threshold, help="stored for a null")
 
     add_person_options(add_command(commands, "find-person", _find_person, output="the table to write"))
 
     parser = add_command(commands, "query", _query, data="the folder of stored tables")
     parser.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     parser.add_argument("--output", metavar="PATH", help="the table to write; without it the first rows are shown")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -109,7 +112,7 @@ def _archive_merge(spark: SparkSession, args: Namespace) -> None:
 
 def _threshold_merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a log of edits into a stored threshold table."""
-    table = ThresholdTable(spark, args.table)
+    table = ThresholdTable(spark, args.table, AlertRule(null_threshold=args.null_threshold))
     if args.create_from:
         table.create(read_table(spark, args.create_from, "host_threshold"))
     table.merge(read_table(spark, args.edits, "threshold_edits"))
@@ -122,8 +125,19 @@ def _find_person(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
-    result = named_queries()[args.name](spark, args.data)
+    query = named_queries()[args.name]
+    result = query(spark, args.data, **dict(_parameter(query, setting) for setting in args.set))
     if args.output:
         write_table(result, args.output)
     else:
         result.show(truncate=False)
+
+
+def _parameter(query: Callable[..., DataFrame], setting: str) -> tuple[str, object]:
+    """Read ``name=value`` with the type that the query declares for that parameter."""
+    name, _, value = setting.partition("=")
+    parameters = dict(list(inspect.signature(query).parameters.items())[2:])
+    if name not in parameters:
+        raise ValueError(f"{query.__name__} takes {list(parameters)}, not {name}")
+    kind = parameters[name].annotation
+    return name, date.fromisoformat(value) if kind is date else kind(value)

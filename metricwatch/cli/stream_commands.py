@@ -36,7 +36,7 @@ def register(commands) -> None:
     parser.add_argument("--unkeyed", action="store_true", help="the topic's records are not keyed by host")
     parser.add_argument("--clock", metavar="COLUMN", help="the arrival time; default: the wall clock")
     parser.add_argument("--edits", metavar="PATH", help="a log of threshold edits to apply as of each arrival")
-    parser.add_argument("--archive", metavar="PATH", help="stored samples to fill the frames from at the first start")
+    parser.add_argument("--warm-start", metavar="PATH", help="a sample table to fill the first frames from")
     parser.add_argument("--records", metavar="PATH", help="a table that keeps the alerts as typed rows too")
 
     parser = _add_stream(commands, "enrich-stream", _enrich_stream, topic="osmonitor")
@@ -69,6 +69,8 @@ def register(commands) -> None:
 
 def _alert_stream(spark: SparkSession, args: Namespace) -> None:
     """Raise JSON alerts from a stream of metric messages."""
+    if args.warm_start and "seq" not in spark.read.parquet(args.warm_start).columns:
+        raise ValueError(f"{args.warm_start} does not keep the arrival order, so it cannot fill frames")
     messages, order = _messages(spark, args)
     writer = alerts.alert_stream(
         messages,
@@ -79,7 +81,7 @@ def _alert_stream(spark: SparkSession, args: Namespace) -> None:
         clock=args.clock,
         order=UNKEYED_ORDER if args.brokers and args.unkeyed else order,
         edits=partial(read_table, spark, args.edits, "threshold_edits") if args.edits else None,
-        archive=read_table(spark, args.archive, "metric_samples") if args.archive else None,
+        archive=read_table(spark, args.warm_start, "metric_samples") if args.warm_start else None,
         rule=rule_of(args),
     )
     _run(writer, args)

@@ -12,7 +12,7 @@ from metricwatch.plans.decode import replace_malformed
 from metricwatch.plans.thresholds import attach_thresholds
 from metricwatch.rule import DEFAULT_RULE, AlertRule
 from metricwatch.schemas import SAMPLE_FIELDS, SENTINEL, SERIES, Sample
-from metricwatch.sources.files import partition_values
+from metricwatch.sources.files import partition_values, require_unused
 from metricwatch.sources.lines import write_lines
 from metricwatch.sources.scratch import cached
 from metricwatch.sources.tables import batch_folder, distinct_days, write_table
@@ -60,9 +60,14 @@ def alert_on_new_samples(
     samples = samples.select("seq", "proc_ts", *SERIES, "metric_value")
     saved = VersionedTable(samples.sparkSession, state_dir, samples.schema)
     run, earlier = saved.next_version(), saved.read()
+    if run == 0:
+        # Before its first output the job saves an empty state, so output without any state is another job's.
+        require_unused(samples.sparkSession, output)
+        saved.write(earlier)
+        run = 1
     last_seen = earlier.agg(F.max("seq")).first()[0]
     is_new = F.lit(True) if last_seen is None else F.col("seq") > last_seen
-    if run > 0 and samples.where(is_new).isEmpty():
+    if run > 1 and samples.where(is_new).isEmpty():
         return
 
     rows = earlier.unionByName(samples.where(is_new))

@@ -25,6 +25,7 @@ def decode_samples(messages: DataFrame) -> DataFrame:
     A payload is well formed if it is a strict JSON object in which every sample field is a string, a
     number or null. Then ``defect`` is null. Otherwise the fields are null and ``defect`` is the first
     of ``empty``, ``not_json``, ``not_object``, ``missing_field`` and ``bad_field_type`` that applies.
+    Text after the end of the object is not read.
 
     ``from_json`` settles nearly every message. It cannot tell a missing field from a null or an
     object from its text, and it respells fractions, so only the messages where that might matter are

@@ -74,7 +74,8 @@ class ThresholdTable:
     """A stored threshold table with one row per host, into which edit logs are merged.
 
     It remembers when each host was last changed, deleted hosts included. A log can therefore be
-    merged in any number of pieces, in any order and more than once, with the same outcome.
+    merged in any number of pieces, in any order and more than once, with the same outcome. A null
+    threshold is stored as the value that ``rule`` gives it.
     """
 
     _SCHEMA = "hostname STRING, edited_at TIMESTAMP_NTZ, edit_id BIGINT, threshold INT"
@@ -180,7 +181,7 @@ def _stored_value(rule: AlertRule) -> Column:
 
 def _edits_as_changes(edits: DataFrame, rule: AlertRule) -> DataFrame:
     """Edits as changes, in which a null threshold means that the host was deleted."""
-    value = F.when(~F.col("is_delete"), _stored_value(rule))
+    value = F.when(~F.col("is_delete").eqNullSafe(True), _stored_value(rule))
     return _named(edits).select("hostname", "edited_at", "edit_id", value.alias("threshold"))
 
 

@@ -1,12 +1,10 @@
 """The few file operations that the jobs need, on whichever file system a path names."""
 
-import re
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-# The names of data files and their checksums, commit markers, staging folders and partitions.
-_SPARK_OUTPUT = re.compile(r"\.?(part-|_)|\.spark-staging|\w+=")
+# How the names of data files, commit markers, staging folders and their checksums start.
+_OUTPUT_NAMES = ("part-", ".part-", "_", "._", ".spark-staging")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -33,6 +31,12 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.removeprefix(f"{column}=") for name in names_in(spark, folder) if name.startswith(f"{column}=")]
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many folders lead from the root of its file system to a path, itself included."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new path."""
     file_system, location = _resolve(spark, source)
@@ -46,21 +50,31 @@ def folder_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataS
     return reader if max_files_per_batch is None else reader.option("maxFilesPerTrigger", max_files_per_batch)
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+def replacing(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrameWriter:
     """A writer that replaces an earlier output in ``folder`` and marks the new one as complete.
 
-    A folder that holds anything but Spark output is refused, so a mistyped path wipes nothing else.
+    A folder with anything that such a write would not have left is refused. A mistyped path therefore
+    cannot wipe other files, the batches of a stream or the versions of a table.
     """
-    foreign = [name for name in names_in(rows.sparkSession, folder) if not _SPARK_OUTPUT.match(name)]
+    partitions = [partition_by] if partition_by else []
+    expected = (*_OUTPUT_NAMES, *(f"{column}=" for column in partitions))
+    foreign = [name for name in names_in(rows.sparkSession, folder) if not name.startswith(expected)]
     if foreign:
         raise FileExistsError(f"will not replace {folder}, which holds {foreign[0]}")
     return (
         rows.write.mode("overwrite")
+        .partitionBy(*partitions)
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )
 
 
+def require_unused(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that is not empty. A job that counts its batches from 0 would overwrite those in it."""
+    if names_in(spark, folder):
+        raise FileExistsError(f"{folder} is not empty, but the job has no saved position to resume from")
+
+
 def complete_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:
     """In ascending order, the numbers of the ``column=number`` folders whose ``replacing`` write ran to its end."""
     numbers = sorted(map(int, partition_values(spark, folder, column)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from metricwatch.sources.files import folder_stream, replacing
+from metricwatch.sources.files import depth, folder_stream, replacing
 
 # Lines arrive in the order of their piece of a file, and within it as they are read. A stream cannot
 # count its rows, so ``read_no`` stays null until ``each_batch`` fills it in.
@@ -22,9 +22,13 @@ def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | No
 
 
 def stream_feeds(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Like ``stream_lines``, for a folder with one subfolder per ``feed``, and with the ``FEED_ORDER`` columns."""
+    """Like ``stream_lines``, for a folder with one subfolder per ``feed``, and with the ``FEED_ORDER`` columns.
+
+    A feed may have subfolders of its own. Files directly in ``folder`` belong to the feed with the empty name.
+    """
     origin = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
-    feed = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    path, level = F.split(F.parse_url("_metadata.file_path", F.lit("PATH")), "/"), depth(spark, folder) + 1
+    feed = F.when(F.size(path) > level + 1, F.get(path, level)).otherwise("")
     lines = stream_lines(spark, folder, max_files_per_batch)
     return lines.select(
         origin.alias("origin"), F.lit(None).cast("long").alias(READ_NO), feed.alias("feed"), "line_text"

@@ -33,7 +33,7 @@ def stream_table(
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` by ``rows`` and return what is stored."""
-    replacing(rows, path).parquet(path, partitionBy=partition_by)
+    replacing(rows, path, partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -54,7 +54,7 @@ class VersionedTable:
         folder = self._folder(version)
         if not exists(self._spark, folder):
             self._own_versions[version] = OwnFolder(self._spark, folder)
-        replacing(rows.select(*self._schema.names), folder).parquet(folder, partitionBy=self._partition_by)
+        replacing(rows.select(*self._schema.names), folder, self._partition_by).parquet(folder)
         self._remove_replaced_versions()
 
     def _folder(self, version: int, partition: str | None = None) -> str:

@@ -57,10 +57,10 @@ def alert_stream(
     samples = replace_malformed(messages, sentinel).select(
         *order, *SERIES, "metric_value", "metric_tm", arrival.alias("arrived_at"), F.lit(False).alias("archived")
     )
-    seed = None
+    remembered, seed = rule.window_size - 1, None
     if archive is not None:
         archived = archive.select("seq", *SERIES, "metric_value", F.lit(True).alias("archived"))
-        seed = last_rows(archived, SERIES, ["seq"], rule.window_size - 1, index=TURN)
+        seed = last_rows(archived, SERIES, ["seq"], remembered, index=TURN)
 
     def raise_alerts(rows: DataFrame, number: int) -> None:
         framing = {"clock": "arrived_at", "order": (TURN, *order), "members": ["archived"]}
@@ -74,7 +74,7 @@ def alert_stream(
         print_batch(alerts, "alert_json", number, output, records)
 
     return each_batch_with_history(
-        samples, output, state_dir, raise_alerts, keys=SERIES, order=order, remembered=rule.window_size - 1, seed=seed
+        samples, [output, records], state_dir, raise_alerts, keys=SERIES, order=order, remembered=remembered, seed=seed
     )
 
 
@@ -87,5 +87,5 @@ def frame_stream(samples: DataFrame, output: str, state_dir: str, size: int = 3)
 
     values = samples.select("seq", *SERIES, "metric_value")
     return each_batch_with_history(
-        values, output, state_dir, write_frames, keys=SERIES, order=["seq"], remembered=size - 1
+        values, [output], state_dir, write_frames, keys=SERIES, order=["seq"], remembered=size - 1
     )

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from metricwatch.operators.frames import last_rows
 from metricwatch.operators.running import running
-from metricwatch.sources.files import exists, names_in
+from metricwatch.sources.files import exists, require_unused
 from metricwatch.sources.lines import READ_NO, write_lines
 from metricwatch.sources.scratch import cached
 from metricwatch.sources.tables import batch_folder, write_table
@@ -26,6 +26,9 @@ TableLoader = Callable[[], DataFrame]
 
 BatchStep = Callable[[DataFrame, int], None]
 
+# The folders that a job writes its batches to. None stands for an optional one that is not wanted.
+Outputs = Sequence[str | None]
+
 # 0 for the rows of the current batch, and -1, -2 and so on for those remembered from before. Ordering
 # by it first makes a row that comes late simply the newest.
 TURN = "turn"
@@ -49,15 +52,15 @@ def state_before(table: VersionedTable, number: int, partitions: Collection[str]
     return table.read(before=number, partitions=partitions)
 
 
-def each_batch(stream: DataFrame, output: str, state_dir: str, step: BatchStep) -> DataStreamWriter:
+def each_batch(stream: DataFrame, outputs: Outputs, state_dir: str, step: BatchStep) -> DataStreamWriter:
     """Call ``step`` with every micro-batch and its number, keeping the stream's position in ``state_dir``.
 
-    A job without a position counts its batches from 0 and would overwrite those of an earlier job, so
-    it refuses an ``output`` that already has some.
+    A job without a position counts its batches from 0, so its state and ``outputs`` must be unused.
     """
     spark, position = stream.sparkSession, f"{state_dir}/position"
-    if not exists(spark, position) and any("=" in name for name in names_in(spark, output)):
-        raise FileExistsError(f"{output} was written by a job whose state is not in {state_dir}")
+    if not exists(spark, position):
+        for folder in filter(None, (state_dir, *outputs)):
+            require_unused(spark, folder)
 
     def process(batch: DataFrame, number: int) -> None:
         step(batch.withColumn(READ_NO, F.monotonically_increasing_id()) if READ_NO in batch.columns else batch, number)
@@ -67,7 +70,7 @@ def each_batch(stream: DataFrame, output: str, state_dir: str, step: BatchStep)
 
 def each_batch_with_history(
     stream: DataFrame,
-    output: str,
+    outputs: Outputs,
     state_dir: str,
     step: BatchStep,
     *,
@@ -91,11 +94,11 @@ def each_batch_with_history(
             step(rows, number)
             history.write(last_rows(rows, keys, [TURN, *order], remembered, index=TURN), number)
 
-    return each_batch(stream, output, state_dir, step_with_history)
+    return each_batch(stream, outputs, state_dir, step_with_history)
 
 
 def each_numbered_batch(
-    stream: DataFrame, output: str, state_dir: str, step: BatchStep, *, keys: Sequence[str], order: Sequence[str]
+    stream: DataFrame, outputs: Outputs, state_dir: str, step: BatchStep, *, keys: Sequence[str], order: Sequence[str]
 ) -> DataStreamWriter:
     """Like ``each_batch``, but rows have a ``position`` in their key that runs on across batches."""
     weighted = stream.withColumn("position", F.lit(1).cast("long"))
@@ -107,7 +110,7 @@ def each_numbered_batch(
             step(running(rows, keys, [TURN, *order], "position").where(is_new()).drop(TURN), number)
             counts.write(rows.groupBy(*keys).agg(F.sum("position").alias("position")), number)
 
-    return each_batch(weighted, output, state_dir, numbered_step)
+    return each_batch(weighted, outputs, state_dir, numbered_step)
 
 
 def print_batch(rows: DataFrame, column: str, number: int, output: str, records: str | None) -> None:

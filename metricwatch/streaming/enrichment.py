@@ -44,7 +44,7 @@ def enriched_sample_stream(
         printed = enriched.select(*order, "threshold", sample_line().alias("printed"))
         print_batch(printed, "printed", number, output, records)
 
-    return each_batch(messages.select(*order, "payload"), output, state_dir, print_samples)
+    return each_batch(messages.select(*order, "payload"), [output, records], state_dir, print_samples)
 
 
 def threshold_stream(
@@ -55,7 +55,7 @@ def threshold_stream(
     def append_samples(batch: DataFrame, number: int) -> None:
         write_table(attach_thresholds(batch, thresholds(), rule), batch_folder(output, number))
 
-    return each_batch(samples, output, state_dir, append_samples)
+    return each_batch(samples, [output], state_dir, append_samples)
 
 
 def directory_stream(
@@ -77,7 +77,7 @@ def directory_stream(
         answer = default if where_exactly(persons(), "name", name).isEmpty() else name
         print_batch(batch.withColumn("answer", F.lit(answer)), "answer", number, output, records)
 
-    return each_batch(messages.select("partition_no", "log_offset"), output, state_dir, print_answers)
+    return each_batch(messages.select("partition_no", "log_offset"), [output, records], state_dir, print_answers)
 
 
 def line_answer_stream(
@@ -98,7 +98,7 @@ def line_answer_stream(
         printed = F.concat(F.lit(prefix), F.coalesce("answer", F.lit("null")))
         print_batch(answered.select(*order, "feed", printed.alias("printed")), "printed", number, output, records)
 
-    return each_numbered_batch(lines, output, state_dir, print_answers, keys=["feed"], order=order)
+    return each_numbered_batch(lines, [output, records], state_dir, print_answers, keys=["feed"], order=order)
 
 
 def ordered_answer_stream(
@@ -117,4 +117,4 @@ def ordered_answer_stream(
     def append_answers(numbered: DataFrame, number: int) -> None:
         write_table(call_in_key_order(numbered, service, arguments, keys, policy), batch_folder(output, number))
 
-    return each_numbered_batch(rows, output, state_dir, append_answers, keys=keys, order=order)
+    return each_numbered_batch(rows, [output], state_dir, append_answers, keys=keys, order=order)

@@ -62,7 +62,7 @@ def silence_stream(
         )
         lasting.write(silent, number)
 
-    return each_batch(samples.select("seq", "proc_ts", *SERIES), lasting.path, state_dir, record_silences)
+    return each_batch(samples.select("seq", "proc_ts", *SERIES), [output], state_dir, record_silences)
 
 
 def read_silences(spark: SparkSession, output: str) -> DataFrame:
@@ -97,7 +97,7 @@ def dedup_stream(messages: DataFrame, output: str, state_dir: str) -> DataStream
             writer.parquet(output, partitionBy=["proc_date", "batch"])
 
     samples = well_formed_samples(messages).select("seq", *SAMPLE_FIELDS, F.to_date("proc_ts").alias("proc_date"))
-    return each_batch(samples, output, state_dir, keep_first_arrivals)
+    return each_batch(samples, [output], state_dir, keep_first_arrivals)
 
 
 def read_kept_samples(spark: SparkSession, output: str, days: set[str] | None = None) -> DataFrame:
@@ -145,7 +145,8 @@ def cpu_rollup_stream(
 
     dated = cpu_samples(samples).withColumn("sample_ts", agent_time(F.col("metric_tm")))
     timely = (F.col("proc_ts") - F.col("sample_ts")).between(F.lit(-max_lead), F.lit(max_delay))
-    return each_batch(dated.withColumn("counts", F.coalesce(timely, F.lit(False))), output, state_dir, add_to_hours)
+    marked = dated.withColumn("counts", F.coalesce(timely, F.lit(False)))
+    return each_batch(marked, [output, set_aside], state_dir, add_to_hours)
 
 
 def read_cpu_rollup(spark: SparkSession, output: str) -> DataFrame:

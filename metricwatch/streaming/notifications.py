@@ -138,5 +138,5 @@ def _each_judged_batch(
 
     needed = samples.select("seq", "proc_ts", *SERIES, "metric_value")
     return each_batch_with_history(
-        needed, output, state_dir, apply_rule, keys=SERIES, order=["seq"], remembered=rule.window_size - 1
+        needed, [output], state_dir, apply_rule, keys=SERIES, order=["seq"], remembered=rule.window_size - 1
     )

@@ -44,12 +44,16 @@ def test_scheduled_runs_carry_frames_and_survive_stops_and_repeats(spark, tmp_pa
 
     first = [sample(1, 90, "skips"), sample(2, 90, "skips"), sample(3, 90, None)]
     second = [sample(4, 90, None), sample(5, 90, None)]
+    with state_writes_fail():
+        run(*first)
     assert run(*first) == []
     with state_writes_fail():
         run(*second)
     assert run(*second) == [5]
     assert run(*first) == run(*second) == run() == [5]
     assert run(*first, *second, sample(6, 90, "skips")) == [5, 6]
+    with pytest.raises(FileExistsError):
+        alert_on_new_samples(table(spark, "metric_samples"), no_thresholds, f"{tmp_path}/out", f"{tmp_path}/other")
 
 
 def test_a_backfill_replaces_and_empties_only_its_own_days(spark, tmp_path, no_thresholds):

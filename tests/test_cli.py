@@ -7,7 +7,7 @@ import time
 import pytest
 
 from metricwatch.cli import main
-from tests.support import NOON, Database, Inbox, lines_in, message, minutes, payload, sample
+from tests.support import NOON, Database, Inbox, lines_in, message, minutes, payload, sample, values_of
 
 TABLES = {
     "os_messages": [message(seq, 70 + seq) for seq in (1, 2, 3)],
@@ -35,7 +35,7 @@ def run(spark, tmp_path):
     [
         ("alert-stream --source {os_messages} --thresholds {host_threshold} --clock proc_ts " + STREAM, 1, '"73"'),
         (
-            "alert-stream --source {os_messages} --thresholds {host_threshold} --archive {metric_samples} " + STREAM,
+            "alert-stream --source {os_messages} --thresholds {host_threshold} --warm-start {metric_samples} " + STREAM,
             3,
             "Os_Cpu",
         ),
@@ -104,6 +104,16 @@ def test_a_backlog_of_text_files_is_taken_oldest_first_in_bounded_batches(run, t
     assert ['"93"' in line for line in lines_in(tmp_path / "out/batch=2")] == [True]
 
 
-def test_a_named_query_is_shown(run, odd_dir, capsys):
-    run(f"query count_matching --data {odd_dir}")
-    assert "matching" in capsys.readouterr().out
+def test_a_warm_start_refuses_samples_without_their_arrival_order(run):
+    run("archive-merge --messages {os_messages} --archive {other}")
+    with pytest.raises(ValueError, match="arrival order"):
+        run("alert-stream --source {os_messages} --thresholds {host_threshold} --warm-start {other} " + STREAM)
+
+
+def test_a_named_query_takes_parameters_and_is_shown_or_stored(run, spark, odd_dir, tmp_path, capsys):
+    run(f"query count_matching --data {odd_dir} --set suffix=")
+    assert "|200 " in capsys.readouterr().out
+    run(f"query learned_thresholds --data {odd_dir} --set test_from=2030-01-01 --output {tmp_path}/out")
+    assert set(values_of(spark.read.parquet(f"{tmp_path}/out"), "test_samples")) == {0}
+    with pytest.raises(ValueError, match="suffix"):
+        run(f"query count_matching --data {odd_dir} --set prefix=a")

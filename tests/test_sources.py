@@ -106,7 +106,7 @@ def test_a_replay_delivers_ascending_ranges_as_separate_batches(spark, tmp_path)
 
     def job(stream):
         return each_batch(
-            stream, f"{tmp_path}/out", f"{tmp_path}/state", lambda batch, _: batches.append(values_of(batch, "id"))
+            stream, [], f"{tmp_path}/state", lambda batch, _: batches.append(values_of(batch, "id"))
         )
 
     replay(spark.range(100).repartition(3), "id", job, deliveries=4)
@@ -143,11 +143,12 @@ def test_an_existing_folder_cannot_be_taken_for_ones_own(spark, tmp_path):
         OwnFolder(spark, str(tmp_path))
 
 
-def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+@pytest.mark.parametrize("name", ["notes", "batch=0", "version=0"])
+def test_a_folder_with_other_contents_is_not_replaced(spark, tmp_path, name):
+    (tmp_path / name).mkdir()
+    with pytest.raises(FileExistsError, match=name):
         write_lines(spark.range(1), "id", str(tmp_path))
-    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+    assert [file.name for file in tmp_path.iterdir()] == [name]
 
 
 def test_temporary_tables_lie_in_the_checkpoint_folder_and_go_away(spark):

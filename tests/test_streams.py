@@ -151,6 +151,10 @@ def test_a_job_refuses_anothers_output_and_does_not_go_on_without_its_state(job,
     run_once(frame_stream(inbox.stream, job.output, job.state))
     with pytest.raises(FileExistsError):
         frame_stream(inbox.stream, job.output, f"{tmp_path}/fresh_state")
+    with pytest.raises(FileExistsError):
+        monitoring.cpu_rollup_stream(inbox.stream, f"{tmp_path}/fresh_output", job.output, f"{tmp_path}/fresh_state")
+    with pytest.raises(FileExistsError):
+        frame_stream(inbox.stream, f"{tmp_path}/fresh_output", f"{job.state}/history")
     (tmp_path / "state/history/version=0/_SUCCESS").unlink()
     inbox.deliver(sample(2, 1))
     with pytest.raises(Exception, match="lacks the state of batch 0"):
@@ -183,7 +187,7 @@ def test_the_directory_job_sees_a_person_added_while_it_runs(spark, job):
 
 
 def test_lines_of_text_files_are_numbered_per_feed_across_restarts(spark, job, tmp_path):
-    for number, (feed, text) in enumerate([("a", "x\n\n"), ("b", "y\n"), ("a", "z\n")]):
+    for number, (feed, text) in enumerate([("a", "x\n\n"), ("b/monday", "y\n"), ("a/monday", "z\n")]):
         (tmp_path / "feeds" / feed).mkdir(parents=True, exist_ok=True)
         (tmp_path / "feeds" / feed / str(number)).write_text(text)
         lines = stream_feeds(spark, f"{tmp_path}/feeds")
