@@ -33,6 +33,11 @@ def opens_object(text: Column) -> Column:
     return text.rlike(r"\A[ \t\r\n]*+\{")
 
 
+def has_trailing_text(text: Column) -> Column:
+    """Whether anything follows a JSON value. Unlike ``is_one_json_value``, this builds no values and is cheap."""
+    return ~F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
+
+
 def is_one_json_value(text: Column) -> Column:
     """Whether all of the text is one strict JSON value.
 

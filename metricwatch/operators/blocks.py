@@ -67,8 +67,19 @@ class Blocks:
     cuts: tuple[Cut, ...] = ()
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None) -> "Blocks":
-        """Find the hot keys of ``rows`` and cut them. A known ``total`` saves counting the rows."""
+    def plan(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        total: int | None = None,
+        max_rows: int | None = None,
+    ) -> "Blocks":
+        """Find the hot keys of ``rows`` and cut them.
+
+        A known ``total`` saves counting the rows. Operators that hold a block of a key in memory, where
+        it cannot spill, bound its size with ``max_rows``.
+        """
         keys, order, spark = tuple(keys), tuple(order), rows.sparkSession
         total = rows.count() if total is None else total
         partition_rows = total // shuffle_partitions(spark) + 1
@@ -79,6 +90,7 @@ class Blocks:
         if total < hot_rows:
             return cls(keys, order)
         block_rows = max(partition_rows // _BLOCKS_PER_PARTITION, hot_rows // _BLOCKS_PER_SMALLEST_HOT_KEY, 1)
+        block_rows = min(block_rows, max_rows or block_rows)
         cuts = _find_cuts(rows, keys, order, block_rows)
         cuts_per_key = Counter(cut.key_hash for cut in cuts)
         return cls(keys, order, tuple(cut for cut in cuts if cuts_per_key[cut.key_hash] * block_rows >= hot_rows))

@@ -9,7 +9,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, closing
 from dataclasses import dataclass
-from itertools import islice, takewhile
+from itertools import chain, islice, takewhile
 from queue import Empty, SimpleQueue
 
 import pyarrow as pa
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from metricwatch.operators.sizes import estimated_bytes
+from metricwatch.session import shuffle_partitions
+
 # Executors run this module's code without needing the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -28,6 +31,8 @@ Service = Callable[[], AbstractContextManager[Callable[..., str | None]]]
 
 TIMEOUT_ANSWER = "timeout"
 
+_BYTES_PER_TASK = 4 << 20
+
 
 @dataclass(frozen=True)
 class CallPolicy:
@@ -59,24 +64,32 @@ def call_service(
 ) -> DataFrame:
     """Add the service's ``answer`` to every row of a table or a stream, and whether it ``timed_out``.
 
-    Each task opens one client and always closes it. A call that raises an error fails the job. An
-    ordered policy keeps the order within each partition.
+    Each task opens one client and always closes it. It opens another only when half the capacity is
+    lost to calls that hang. A call that raises an error fails the job. An ordered policy keeps the
+    order within each partition.
     """
     schema = StructType([*rows.schema, StructField("answer", StringType()), StructField("timed_out", BooleanType())])
     arrow_schema = to_arrow_schema(schema)
 
     def enrich(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = (row for batch in batches for row in batch.to_pylist())
-        with service() as client, closing(_CallsInFlight(client, arguments, policy)) as calls:
-            while calls.refill(waiting):
-                yield pa.RecordBatch.from_pylist(calls.take_answered(), arrow_schema)
+        for first_row in waiting:
+            rows_left = chain([first_row], waiting)
+            with service() as client, closing(_CallsInFlight(client, arguments, policy)) as calls:
+                while calls.refill(rows_left):
+                    yield pa.RecordBatch.from_pylist(calls.take_answered(), arrow_schema)
 
     return rows.mapInArrow(enrich, schema)
 
 
 def deal_out(rows: DataFrame, *by: str | Column) -> DataFrame:
-    """Spread rows over one client per core. Calls are so slow that even a small table is worth the shuffle."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    """Spread rows over at least one task per core. Calls are so slow that even a small table is worth the shuffle.
+
+    A larger table gets up to the session's shuffle partitions, so that a lost task repeats few calls.
+    """
+    spark = rows.sparkSession
+    tasks_for_size = min(estimated_bytes(rows) // _BYTES_PER_TASK, shuffle_partitions(spark))
+    return rows.repartition(max(tasks_for_size, spark.sparkContext.defaultParallelism), *by)
 
 
 def call_in_key_order(
@@ -85,14 +98,15 @@ def call_in_key_order(
     arguments: Sequence[str],
     keys: Sequence[str],
     policy: CallPolicy = ORDERED,
-    stretch_rows: int = 10_000,
+    stretch_rows: int | None = 10_000,
 ) -> DataFrame:
     """Call a service for each key's rows in the order of their ``position``, and add ``emit_no``.
 
     ``emit_no`` is the place at which the answer came out within its key. A key with more than
-    ``stretch_rows`` rows is shared by several clients, each of which takes consecutive positions.
+    ``stretch_rows`` rows is shared by several clients, each of which takes consecutive positions. For
+    a service that must see a whole key in order, pass None and accept that one task does the key.
     """
-    stretch = F.floor((F.col("position") - 1) / stretch_rows)
+    stretch = F.floor((F.col("position") - 1) / stretch_rows) if stretch_rows else F.lit(0)
     queued = deal_out(numbered, *keys, stretch).sortWithinPartitions(*keys, "position")
     answered = call_service(queued.withColumn("_sent_no", F.monotonically_increasing_id()), service, arguments, policy)
     places_lost = F.monotonically_increasing_id() - F.col("_sent_no")
@@ -111,9 +125,9 @@ class _Call:
 class _CallsInFlight:
     """The open calls of one client.
 
-    A thread cannot be interrupted, so a call that overruns is given up: its slot is freed and another
-    thread takes its place. That is why this is not a ``ThreadPoolExecutor``, whose fixed threads a few
-    hanging calls would use up.
+    A thread cannot be interrupted, so a call that overruns is given up: its row moves on, but it counts
+    against the capacity until it returns. The threads are daemons, unlike a ``ThreadPoolExecutor``'s, so
+    that a call which never returns cannot keep a worker from ending.
     """
 
     def __init__(self, client: Callable[..., str | None], arguments: Sequence[str], policy: CallPolicy):
@@ -129,8 +143,10 @@ class _CallsInFlight:
         self._open: dict[_Call, None] = {}
 
     def refill(self, rows: Iterator[dict]) -> bool:
-        """Start a call for each free slot, and tell whether any slot is taken."""
-        for row in islice(rows, self._policy.capacity - len(self._slots)):
+        """Start a call for each free slot, unless the client is worn out, and tell whether any row is waiting."""
+        capacity, hanging = self._policy.capacity, self._busy_threads - len(self._open)
+        free = capacity - hanging - len(self._slots) if hanging * 2 < capacity else 0
+        for row in islice(rows, max(free, 0)):
             call = _Call(row)
             self._slots[call] = self._open[call] = None
             self._busy_threads += 1

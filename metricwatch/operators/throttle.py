@@ -1,6 +1,7 @@
 """Letting through at most one event per key and waiting time."""
 
 from collections import defaultdict, deque
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -14,12 +15,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from metricwatch.operators.blocks import BLOCK, Blocks, hot_key_rows
 
+_MAX_LEG_ROWS = 500_000
+
+
+def throttle_blocks(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
+    """Blocks that are small enough to be folded in memory, however many events there are."""
+    return Blocks.plan(events, keys, order, max_rows=_MAX_LEG_ROWS)
+
 
 def throttle(events: DataFrame, blocks: Blocks, clock: str, wait: timedelta) -> DataFrame:
     """Keep each key's first event, and then each one whose ``clock`` is at least ``wait`` after the last kept.
 
-    The keys and their order are those of ``blocks``, and ``clock`` is a zone-less timestamp. Whether an
-    event is kept depends on the last one kept, so events are folded in order, in legs of bounded size.
+    The keys and their order are those of ``throttle_blocks``, and ``clock`` is a zone-less timestamp.
+
+    Whether an event is kept depends on the last one kept, so events are folded in order, in legs of bounded size.
     A key that is not hot is one leg. For hot keys, a walk first finds the time at which each leg may
     keep its first event. It skips the blocks that lie inside a wait, so events that span less than
     the wait take two steps at most. The walk reads ``events`` several times, so store them first.

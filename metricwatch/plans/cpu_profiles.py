@@ -138,4 +138,6 @@ def _kmeans(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     # The seeded start depends on how the points are laid out, so the layout follows from the data alone.
     partitions = max(profiles.count() // _POINTS_PER_PARTITION, _MIN_PARTITIONS)
     laid_out = points.repartition(partitions, "hostname").sortWithinPartitions("hostname")
-    return KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster").fit(laid_out).transform(points)
+    # Where distances differ widely, a step of the start finds only one new centre.
+    kmeans = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=200, tol=1e-3, predictionCol="cluster")
+    return kmeans.fit(laid_out).transform(points)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.functions.clock import agent_time
-from metricwatch.functions.json_values import json_kind
+from metricwatch.functions.json_values import has_trailing_text, json_kind, opens_object
 from metricwatch.functions.readings import parse_integer
 from metricwatch.operators.blocks import Blocks
 from metricwatch.operators.frames import count_window, member
@@ -23,7 +23,8 @@ _SKETCH_SHARDS = 256
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Decode messages and add ``reading``, ``sample_ts`` and the ``reason`` to reject them, if any.
 
-    The reason is the payload's defect, or else ``no_host``, ``bad_reading`` or ``bad_time``.
+    The reason is the payload's defect, or else ``no_host``, ``bad_reading`` or ``bad_time``. Text after
+    the object counts as ``not_json`` here, because a second sample glued to the first would be lost.
     """
     typed = decode_samples(messages).withColumns(
         {"reading": parse_integer(F.col("metric_value")), "sample_ts": agent_time(F.col("metric_tm"))}
@@ -33,7 +34,8 @@ def validate_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("reading").isNull(), "bad_reading")
         .when(F.col("sample_ts").isNull(), "bad_time")
     )
-    return typed.withColumn("reason", F.coalesce("defect", unusable))
+    runs_on = F.when(opens_object(F.col("payload")) & has_trailing_text(F.col("payload")), "not_json")
+    return typed.withColumn("reason", F.coalesce(runs_on, "defect", unusable))
 
 
 def quarantine_messages(messages: DataFrame, accepted_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:

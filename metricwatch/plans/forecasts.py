@@ -29,7 +29,8 @@ def cpu_trend_forecast(
     # Days are counted from the newest sample, which keeps them small and the fit precise.
     origin = samples.agg(epoch_micros(F.max("proc_ts"))).scalar()
     days = cpu_samples(samples).withColumn("day", (epoch_micros(F.col("proc_ts")) - origin) / _DAY)
-    slope = F.regr_slope("reading", "day")
+    # A host that sits at its threshold must not slip under it by a floating-point error.
+    slope = F.when(F.min("reading") == F.max("reading"), 0.0).otherwise(F.regr_slope("reading", "day"))
     lines = days.groupBy("hostname").agg(
         F.count("*").alias("samples"),
         slope.alias("slope_per_day"),

@@ -11,6 +11,7 @@ from metricwatch.operators.frames import count_window, member
 from metricwatch.operators.lookup import lookup
 from metricwatch.operators.running import as_of_lookup, running
 from metricwatch.rule import DEFAULT_RULE, AlertRule
+from metricwatch.sources.scratch import materialize
 from metricwatch.sources.versioned import VersionedTable
 
 
@@ -151,7 +152,7 @@ def audit_thresholds(samples: DataFrame, thresholds: DataFrame, rule: AlertRule
         .groupBy("hostname")
         .agg(F.count("*").alias("config_rows"), highest.alias("threshold"), (highest != lowest).alias("disagrees"))
     )
-    reporting = _named(samples).groupBy("hostname").agg(F.count("*").alias("samples"))
+    reporting = materialize(_named(samples).groupBy("hostname").agg(F.count("*").alias("samples")))
     hosts = configured.join(reporting, "hostname", "full").fillna(
         {"config_rows": 0, "samples": 0, "threshold": rule.default_threshold}
     )

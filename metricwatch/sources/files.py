@@ -46,7 +46,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def folder_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
     """A reader for the files that arrive in a folder or its subfolders. With a bound, the oldest come first."""
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    # By default Spark would silently skip a file that is moved in with a time stamp over a week old.
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
     return reader if max_files_per_batch is None else reader.option("maxFilesPerTrigger", max_files_per_batch)
 
 

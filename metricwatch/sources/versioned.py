@@ -27,9 +27,14 @@ class VersionedTable:
         self._partition_by = partition_by
         self._own_versions: dict[int, OwnFolder] = {}
 
-    def versions(self) -> list[int]:
-        """The complete versions, oldest first."""
-        return complete_numbers(self._spark, self.path, "version")
+    def versions(self, before: int | None = None) -> list[int]:
+        """The complete versions, or those ``before`` one, oldest first."""
+        complete = complete_numbers(self._spark, self.path, "version")
+        return [version for version in complete if before is None or version < before]
+
+    def latest(self, before: int | None = None) -> int | None:
+        """The last of ``versions``, if there is any."""
+        return max(self.versions(before), default=None)
 
     def next_version(self) -> int:
         """The number that the next update gets."""
@@ -37,10 +42,9 @@ class VersionedTable:
 
     def read(self, before: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now or was ``before`` a version, optionally only some ``partitions``."""
-        versions = [version for version in self.versions() if before is None or version < before]
         folders = [
             self._folder(version, value)
-            for value, version in self._newest_holders(versions).items()
+            for value, version in self._newest_holders(self.versions(before)).items()
             if partitions is None or value in partitions
         ]
         if not folders:

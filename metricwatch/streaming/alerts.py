@@ -18,7 +18,7 @@ from metricwatch.plans.decode import replace_malformed
 from metricwatch.rule import DEFAULT_RULE, AlertRule
 from metricwatch.schemas import SENTINEL, SERIES, Sample
 from metricwatch.sources.tables import batch_folder, write_table
-from metricwatch.streaming.batches import TURN, TableLoader, each_batch_with_history, is_new, print_batch
+from metricwatch.streaming.batches import TURN, TableLoader, each_batch_with_history, is_new, print_batch, snapshot
 
 
 def alert_stream(
@@ -61,13 +61,17 @@ def alert_stream(
     if archive is not None:
         archived = archive.select("seq", *SERIES, "metric_value", F.lit(True).alias("archived"))
         seed = last_rows(archived, SERIES, ["seq"], remembered, index=TURN)
+    framing = {"clock": "arrived_at", "order": (TURN, *order), "members": ["archived"]}
 
     def raise_alerts(rows: DataFrame, number: int) -> None:
-        framing = {"clock": "arrived_at", "order": (TURN, *order), "members": ["archived"]}
-        if edits is None:
-            judged = judge_samples(rows, thresholds(), rule, **framing)
-        else:
-            judged = judge_samples_under_edits(rows, thresholds(), edits(), rule, **framing)
+        with snapshot(thresholds) as current:
+            if edits is None:
+                print_alerts(judge_samples(rows, current, rule, **framing), number)
+            else:
+                with snapshot(edits) as log:
+                    print_alerts(judge_samples_under_edits(rows, current, log, rule, **framing), number)
+
+    def print_alerts(judged: DataFrame, number: int) -> None:
         from_history = F.size(F.array_remove("frame.archived", False)).alias("from_history")
         alerts = encode_alerts(breach_alerts(judged.where(is_new()), rule))
         alerts = alerts.select(*order, *SERIES, "reading", "threshold", from_history, "alert_json")

@@ -2,12 +2,12 @@
 
 Spark allows no row windows on a stream, and its keyed state functions hand all of a key's rows to one
 Python task. These jobs instead run the batch operators on each micro-batch, which stay in the JVM and
-split hot keys, and keep their memory as one table version per batch. Batch ``n`` reads the versions
-before ``n`` and replaces its own version and output, so doing it again after a stop loses and doubles
-nothing.
+split hot keys, and keep their memory in a ``KeyedState``. Each batch replaces its own state and output,
+so doing it again after a stop loses and doubles nothing.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from metricwatch.operators.frames import last_rows
 from metricwatch.operators.running import running
+from metricwatch.operators.sizes import fits_broadcast
 from metricwatch.sources.files import exists, require_unused
 from metricwatch.sources.lines import READ_NO, write_lines
 from metricwatch.sources.scratch import cached
 from metricwatch.sources.tables import batch_folder, write_table
-from metricwatch.sources.versioned import VersionedTable
+from metricwatch.streaming.state import KeyedState
 
 # Called for every micro-batch, so that a running job sees edits to the table.
 TableLoader = Callable[[], DataFrame]
@@ -45,11 +46,16 @@ def after(remembered: DataFrame, batch: DataFrame) -> DataFrame:
     return batch.withColumn(TURN, F.lit(0)).unionByName(earlier, allowMissingColumns=True)
 
 
-def state_before(table: VersionedTable, number: int, partitions: Collection[str] | None = None) -> DataFrame:
-    """What the batches before ``number`` left in a table. Lost state is an error, not a fresh start."""
-    if number > 0 and number - 1 not in table.versions():
-        raise FileNotFoundError(f"{table.path} lacks the state of batch {number - 1}")
-    return table.read(before=number, partitions=partitions)
+@contextmanager
+def snapshot(load: TableLoader) -> Iterator[DataFrame]:
+    """A lookup table for one batch. One that is large or of unknown size is fetched once and measured."""
+    table = load()
+    if fits_broadcast(table):
+        yield table
+    else:
+        with cached(table):
+            table.count()
+            yield table
 
 
 def each_batch(stream: DataFrame, outputs: Outputs, state_dir: str, step: BatchStep) -> DataStreamWriter:
@@ -84,15 +90,15 @@ def each_batch_with_history(
     The first batch takes its earlier rows from ``seed``, a table with a ``TURN`` column. Once saved,
     the seed is never read again.
     """
-    history = VersionedTable(stream.sparkSession, f"{state_dir}/history", stream.withColumn(TURN, F.lit(0)).schema)
+    history = KeyedState(stream.sparkSession, f"{state_dir}/history", stream.withColumn(TURN, F.lit(0)).schema, keys)
 
     def step_with_history(batch: DataFrame, number: int) -> None:
-        if number == 0 and seed is not None and not history.versions():
-            history.write(after(seed, batch.limit(0)), version=-1)
+        if number == 0 and seed is not None:
+            history.seed(after(seed, batch.limit(0)))
         with cached(batch):
-            rows = after(state_before(history, number), batch)
+            rows = after(history.recall(batch, number), batch)
             step(rows, number)
-            history.write(last_rows(rows, keys, [TURN, *order], remembered, index=TURN), number)
+            history.save(last_rows(rows, keys, [TURN, *order], remembered, index=TURN), number)
 
     return each_batch(stream, outputs, state_dir, step_with_history)
 
@@ -102,13 +108,13 @@ def each_numbered_batch(
 ) -> DataStreamWriter:
     """Like ``each_batch``, but rows have a ``position`` in their key that runs on across batches."""
     weighted = stream.withColumn("position", F.lit(1).cast("long"))
-    counts = VersionedTable(stream.sparkSession, f"{state_dir}/counts", weighted.select(*keys, "position").schema)
+    counts = KeyedState(stream.sparkSession, f"{state_dir}/counts", weighted.select(*keys, "position").schema, keys)
 
     def numbered_step(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            rows = after(state_before(counts, number), batch)
+            rows = after(counts.recall(batch, number), batch)
             step(running(rows, keys, [TURN, *order], "position").where(is_new()).drop(TURN), number)
-            counts.write(rows.groupBy(*keys).agg(F.sum("position").alias("position")), number)
+            counts.save(rows.groupBy(*keys).agg(F.sum("position").alias("position")), number)
 
     return each_batch(weighted, outputs, state_dir, numbered_step)
 

@@ -22,7 +22,7 @@ from metricwatch.rule import DEFAULT_RULE, AlertRule
 from metricwatch.schemas import SENTINEL, Sample
 from metricwatch.sources.database import where_exactly
 from metricwatch.sources.tables import batch_folder, write_table
-from metricwatch.streaming.batches import TableLoader, each_batch, each_numbered_batch, print_batch
+from metricwatch.streaming.batches import TableLoader, each_batch, each_numbered_batch, print_batch, snapshot
 
 
 def enriched_sample_stream(
@@ -40,9 +40,10 @@ def enriched_sample_stream(
 
     def print_samples(batch: DataFrame, number: int) -> None:
         samples = replace_malformed(batch, sentinel)
-        enriched = attach_thresholds(samples, thresholds(), rule, spread_by=order, count=batch.count)
-        printed = enriched.select(*order, "threshold", sample_line().alias("printed"))
-        print_batch(printed, "printed", number, output, records)
+        with snapshot(thresholds) as current:
+            enriched = attach_thresholds(samples, current, rule, spread_by=order, count=batch.count)
+            printed = enriched.select(*order, "threshold", sample_line().alias("printed"))
+            print_batch(printed, "printed", number, output, records)
 
     return each_batch(messages.select(*order, "payload"), [output, records], state_dir, print_samples)
 
@@ -53,7 +54,8 @@ def threshold_stream(
     """Append decoded samples to a table, each with the threshold that its host has at that moment."""
 
     def append_samples(batch: DataFrame, number: int) -> None:
-        write_table(attach_thresholds(batch, thresholds(), rule), batch_folder(output, number))
+        with snapshot(thresholds) as current:
+            write_table(attach_thresholds(batch, current, rule), batch_folder(output, number))
 
     return each_batch(samples, [output], state_dir, append_samples)
 

@@ -17,7 +17,8 @@ from metricwatch.sources.files import partition_values
 from metricwatch.sources.scratch import cached
 from metricwatch.sources.tables import batch_folder, distinct_days, empty_table, read_batches, write_table
 from metricwatch.sources.versioned import VersionedTable
-from metricwatch.streaming.batches import TURN, after, each_batch, state_before
+from metricwatch.streaming.batches import TURN, after, each_batch
+from metricwatch.streaming.state import KeyedState, require_state
 
 _LAST_SEEN_SCHEMA = f"{SERIES_SCHEMA}, seq BIGINT, proc_ts TIMESTAMP_NTZ, latest_ts TIMESTAMP_NTZ"
 _SILENCE_SCHEMA = f"last_seq BIGINT, {SERIES_SCHEMA}, silent_from TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ"
@@ -36,12 +37,12 @@ def silence_stream(
     Time is the greatest ``proc_ts`` seen, not the wall clock, so a replay finds the same silences.
     """
     spark = samples.sparkSession
-    last_seen = VersionedTable(spark, f"{state_dir}/last_seen", _LAST_SEEN_SCHEMA)
+    last_seen = KeyedState(spark, f"{state_dir}/last_seen", _LAST_SEEN_SCHEMA, SERIES)
     lasting = VersionedTable(spark, f"{output}/lasting", _SILENCE_SCHEMA)
 
     def record_silences(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            rows = after(state_before(last_seen, number), batch.withColumn("latest_ts", F.col("proc_ts")))
+            rows = after(last_seen.recall(batch, number), batch.withColumn("latest_ts", F.col("proc_ts")))
             gaps = count_window(rows, SERIES, [TURN, "seq"], ["seq", "proc_ts"], 2).select(
                 member(1)["seq"].alias("last_seq"),
                 *SERIES,
@@ -51,7 +52,7 @@ def silence_stream(
             ended = gaps.where(F.col("resumed_at") - F.col("silent_from") > F.lit(longer_than))
             write_table(ended, batch_folder(f"{output}/ended", number))
             newest = [F.max_by(name, F.struct(TURN, "seq")).alias(name) for name in ("seq", "proc_ts")]
-            last_seen.write(rows.groupBy(*SERIES).agg(*newest, F.max("latest_ts").alias("latest_ts")), number)
+            last_seen.save(rows.groupBy(*SERIES).agg(*newest, F.max("latest_ts").alias("latest_ts")), number)
 
         series = last_seen.read(before=number + 1)
         now = series.agg(F.max("latest_ts")).scalar()
@@ -127,6 +128,7 @@ def cpu_rollup_stream(
     hours = _hourly_table(samples.sparkSession, output)
 
     def add_to_hours(batch: DataFrame, number: int) -> None:
+        require_state(number, hours)
         with cached(batch):
             write_table(batch.where(~F.col("counts")).drop("counts"), batch_folder(set_aside, number))
             additions = batch.where("counts").select(
@@ -138,7 +140,7 @@ def cpu_rollup_stream(
                 F.col("reading").alias("max_reading"),
                 (F.col("reading") >= high_reading).cast("int").alias("high_samples"),
             )
-            stored = state_before(hours, number, distinct_days(additions, "sample_date"))
+            stored = hours.read(before=number, partitions=distinct_days(additions, "sample_date"))
             totals = [F.sum(name).alias(name) for name in ("samples", "reading_sum", "high_samples")]
             merged = stored.unionByName(additions).groupBy("sample_date", "hostname", "hour_start")
             hours.write(merged.agg(*totals, F.max("max_reading").alias("max_reading")), number)

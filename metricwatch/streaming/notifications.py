@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from metricwatch.operators.blocks import Blocks
 from metricwatch.operators.frames import count_window, last_rows, member
 from metricwatch.operators.running import running
-from metricwatch.operators.throttle import throttle
+from metricwatch.operators.throttle import throttle, throttle_blocks
 from metricwatch.plans.alerts import judge_samples
 from metricwatch.rule import DEFAULT_RULE, AlertRule
 from metricwatch.schemas import SERIES, SERIES_SCHEMA
 from metricwatch.sources.scratch import cached, temporary_tables
 from metricwatch.sources.tables import batch_folder, write_table
-from metricwatch.sources.versioned import VersionedTable
 from metricwatch.streaming.batches import (
     TURN,
     BatchStep,
@@ -23,8 +21,9 @@ from metricwatch.streaming.batches import (
     after,
     each_batch_with_history,
     is_new,
-    state_before,
+    snapshot,
 )
+from metricwatch.streaming.state import KeyedState
 
 _RAISED_SCHEMA = f"{SERIES_SCHEMA}, seq BIGINT, alerting BOOLEAN"
 
@@ -46,11 +45,11 @@ def transition_stream(
 
     The job remembers which series are raised, so the two alternate even when thresholds are edited.
     """
-    raised = VersionedTable(samples.sparkSession, f"{state_dir}/raised", _RAISED_SCHEMA)
+    raised = KeyedState(samples.sparkSession, f"{state_dir}/raised", _RAISED_SCHEMA, SERIES)
 
     def write_transitions(judged: DataFrame, number: int) -> None:
         with cached(judged):
-            rows = after(state_before(raised, number), judged)
+            rows = after(raised.recall(judged, number), judged)
             was_alerting = F.coalesce(member(1)["alerting"], F.lit(False))
             transition = F.when(F.col("alerting"), "raised").otherwise("cleared")
             changes = (
@@ -59,7 +58,7 @@ def transition_stream(
                 .select("seq", *SERIES, "reading", transition.alias("transition"))
             )
             write_table(changes, batch_folder(output, number))
-            raised.write(last_rows(rows, SERIES, _ORDER, 1).where("alerting"), number)
+            raised.save(last_rows(rows, SERIES, _ORDER, 1), number)
 
     return _each_judged_batch(samples, thresholds, output, state_dir, write_transitions, rule)
 
@@ -76,13 +75,13 @@ def cooldown_stream(
 
     ``suppressed_before`` counts the alerts held back in between. They do not prolong the wait.
     """
-    waits = VersionedTable(samples.sparkSession, f"{state_dir}/waits", _WAIT_SCHEMA)
+    waits = KeyedState(samples.sparkSession, f"{state_dir}/waits", _WAIT_SCHEMA, SERIES)
 
     def send_alerts(judged: DataFrame, number: int) -> None:
-        alerts = judged.where("alerting").drop("alerting").withColumn("alert_no", F.lit(1).cast("long"))
         with temporary_tables(judged.sparkSession) as store:
-            rows = after(state_before(waits, number), store(alerts))
-            blocks = Blocks.plan(rows, SERIES, _ORDER)
+            alerts = store(judged.where("alerting").drop("alerting").withColumn("alert_no", F.lit(1).cast("long")))
+            rows = after(waits.recall(alerts, number), alerts)
+            blocks = throttle_blocks(rows, SERIES, _ORDER)
             numbered = running(rows, SERIES, _ORDER, "alert_no", blocks=blocks)
             candidates = store(numbered.withColumn("sent_no", F.coalesce("sent_no", "alert_no")).drop("alert_no"))
             sent = store(throttle(candidates, blocks, "proc_ts", wait))
@@ -98,7 +97,7 @@ def cooldown_stream(
 
             last_sent = [F.max_by(name, "sent_no").alias(name) for name in ("seq", "proc_ts", "sent_no")]
             totals = sent.unionByName(rows.select(*SERIES, "alert_no"), allowMissingColumns=True)
-            waits.write(totals.groupBy(*SERIES).agg(*last_sent, F.sum("alert_no").alias("alert_no")), number)
+            waits.save(totals.groupBy(*SERIES).agg(*last_sent, F.sum("alert_no").alias("alert_no")), number)
 
     return _each_judged_batch(samples, thresholds, output, state_dir, send_alerts, rule)
 
@@ -110,21 +109,23 @@ def status_stream(
     status = status_table(samples.sparkSession, output)
 
     def upsert_status(judged: DataFrame, number: int) -> None:
-        changes = judged.withColumnsRenamed({"seq": "last_seq", "proc_ts": "last_seen", "reading": "last_reading"})
-        changes = changes.withColumns({"samples": F.lit(1), "alerts": F.col("alerting").cast("int")})
-        latest = [
-            F.max_by(name, F.struct(TURN, "last_seq")).alias(name)
-            for name in ("last_seq", "last_seen", "last_reading", "alerting")
-        ]
-        totals = [F.sum(name).alias(name) for name in ("samples", "alerts")]
-        status.write(after(state_before(status, number), changes).groupBy(*SERIES).agg(*latest, *totals), number)
+        renamed = judged.withColumnsRenamed({"seq": "last_seq", "proc_ts": "last_seen", "reading": "last_reading"})
+        per_sample = renamed.withColumns({"samples": F.lit(1), "alerts": F.col("alerting").cast("int")})
+        with cached(_merge_statuses(per_sample, "last_seq")) as changes:
+            status.save(_merge_statuses(after(status.recall(changes, number), changes), TURN), number)
 
     return _each_judged_batch(samples, thresholds, output, state_dir, upsert_status, rule)
 
 
-def status_table(spark: SparkSession, path: str) -> VersionedTable:
+def status_table(spark: SparkSession, path: str) -> KeyedState:
     """The table of ``status_stream``, with one row per series."""
-    return VersionedTable(spark, path, _STATUS_SCHEMA)
+    return KeyedState(spark, path, _STATUS_SCHEMA, SERIES)
+
+
+def _merge_statuses(statuses: DataFrame, order: str) -> DataFrame:
+    """One status per series, with the totals of all and the other columns of the last."""
+    latest = [F.max_by(name, order).alias(name) for name in ("last_seq", "last_seen", "last_reading", "alerting")]
+    return statuses.groupBy(*SERIES).agg(*latest, F.sum("samples").alias("samples"), F.sum("alerts").alias("alerts"))
 
 
 def _each_judged_batch(
@@ -133,8 +134,9 @@ def _each_judged_batch(
     """Call ``step`` with the samples of every micro-batch, each with its ``reading`` and ``alerting``."""
 
     def apply_rule(rows: DataFrame, number: int) -> None:
-        judged = judge_samples(rows, thresholds(), rule, order=_ORDER).where(is_new())
-        step(judged.select("seq", "proc_ts", *SERIES, "reading", "alerting"), number)
+        with snapshot(thresholds) as current:
+            judged = judge_samples(rows, current, rule, order=_ORDER).where(is_new())
+            step(judged.select("seq", "proc_ts", *SERIES, "reading", "alerting"), number)
 
     needed = samples.select("seq", "proc_ts", *SERIES, "metric_value")
     return each_batch_with_history(

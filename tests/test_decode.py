@@ -2,7 +2,7 @@
 
 from metricwatch import SENTINEL, Sample
 from metricwatch.plans.decode import decode_samples, replace_malformed, well_formed_samples
-from metricwatch.plans.feed_quality import quarantine_messages
+from metricwatch.plans.feed_quality import quarantine_messages, validate_messages
 from metricwatch.schemas import SAMPLE_FIELDS
 from metricwatch.sources.tables import load_table
 from tests.support import NOON, message, payload, plan_of, rows_of, table, values_of
@@ -72,6 +72,12 @@ def test_filtering_on_decoded_fields_does_not_parse_again(spark, odd_dir):
     assert "GreaterThan(seq,5)" in plan
 
 
+def test_validation_rejects_text_after_the_object(spark):
+    reasons = {"": None, " \n": None} | dict.fromkeys([" x", "}", "]", payload(2), f",{payload(2)}"], "not_json")
+    messages = table(spark, "payload STRING, rest STRING", [(payload(1) + rest, rest) for rest in reasons])
+    assert set(rows_of(validate_messages(messages), "rest", "reason")) == set(reasons.items())
+
+
 def test_accepted_and_rejected_messages_add_up_to_the_input(spark, odd_dir, tmp_path):
     messages = load_table(spark, odd_dir, "os_messages")
     accepted, rejected = quarantine_messages(messages, f"{tmp_path}/accepted", f"{tmp_path}/rejected")

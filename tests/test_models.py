@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from metricwatch.plans.cpu_profiles import PROFILE, host_load_clusters
 from metricwatch.plans.early_warning import alert_early_warning, score_early_warning, warning_candidates
-from metricwatch.plans.forecasts import cpu_hourly_forecast
+from metricwatch.plans.forecasts import cpu_hourly_forecast, cpu_trend_forecast
 from metricwatch.queries import fleet, sql_parts
 from metricwatch.queries.fleet import TEST_FROM
 from metricwatch.sources.tables import load_table, load_tables
-from tests.support import NOON, rows_of, run_sql, sample, table, values_of
+from tests.support import NOON, minutes, rows_of, run_sql, sample, table, values_of
 
 SPLIT = datetime(TEST_FROM.year, TEST_FROM.month, TEST_FROM.day)
 
@@ -44,9 +44,9 @@ def test_every_host_lies_nearest_to_the_mean_of_its_own_cluster(spark, data_root
     assert rows_of(reshuffled, "hostname", "cluster_no") == rows_of(clustered, "hostname", "cluster_no")
 
 
-@pytest.mark.parametrize("levels", [[], [5, 5], [5, 90, 5], [0] * 50 + [1, 2, 100]])
+@pytest.mark.parametrize("levels", [[], [5, 5], [5, 90, 5], [0] * 1000 + [1, 20, 100], [0] * 50 + [1, 2, 100]])
 def test_there_are_as_many_clusters_as_distinct_profiles_allow(spark, levels):
-    shapes = {f"h{host:02}": [level] * 4 for host, level in enumerate(levels)} | {
+    shapes = {f"h{host:04}": [level] * 4 for host, level in enumerate(levels)} | {
         "three quarters": [1, 1, 1],
         None: [7] * 4,
     }
@@ -80,6 +80,12 @@ def test_hourly_forecasts_beat_the_hourly_mean_on_held_out_days(spark, data_root
     assert (hours.forecast - hours.actual).abs().mean() < 0.9 * (hours.baseline - hours.actual).abs().mean()
 
 
+def test_a_host_that_sits_at_its_threshold_is_at_risk(spark):
+    samples = table(spark, "metric_samples", [sample(seq, 100, at=minutes(77 * seq)) for seq in range(22)])
+    trends = cpu_trend_forecast(samples.repartition(2), table(spark, "host_threshold", [("h1", 100, 1)]))
+    assert set(rows_of(trends, "slope_per_day", "forecast", "at_risk")) == {(0, 100, True)}
+
+
 def candidates_by_walking(data_dir):
     series = defaultdict(list)
     for row in run_sql(data_dir, f"WITH {sql_parts.JUDGED} SELECT * FROM judged ORDER BY seq"):

@@ -14,7 +14,7 @@ from metricwatch.operators.frames import count_window, last_rows, window_apply
 from metricwatch.operators.lookup import lookup
 from metricwatch.operators.running import as_of_lookup, number_rows, running
 from metricwatch.operators.sizes import spread_if_small
-from metricwatch.operators.throttle import throttle
+from metricwatch.operators.throttle import throttle, throttle_blocks
 from tests.support import minutes, plan_of, rows_of, settings, table, values_of
 
 SCHEMA = "host STRING, sid STRING, seq BIGINT, at TIMESTAMP_NTZ, value INT"
@@ -99,7 +99,7 @@ def test_throttling_equals_walking_through_each_key(rows, events):
             if last_kept is None or event[3] >= last_kept + wait:
                 expected.append(event)
                 last_kept = event[3]
-    assert rows_of(throttle(rows, Blocks.plan(rows, KEYS, ["seq"]), "at", wait)) == Counter(expected)
+    assert rows_of(throttle(rows, throttle_blocks(rows, KEYS, ["seq"]), "at", wait)) == Counter(expected)
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -112,6 +112,8 @@ def test_no_block_holds_much_more_than_its_share(spark):
     assert len({cut.key_hash for cut in blocks.cuts}) == 1
     assert max(values_of(sizes, "count")) < 2 * 48_000 / 16
     assert sizes.where("key IS NOT NULL").count() == 500
+    bounded = Blocks.plan(rows, ["key"], ["seq"], max_rows=400)
+    assert max(values_of(bounded.assign(rows).groupBy("key", BLOCK).count(), "count")) < 2 * 400
 
 
 def test_blocks_refuse_keys_that_they_do_not_cover(spark, events):

@@ -79,6 +79,27 @@ def test_hanging_calls_get_the_fallback_and_do_not_starve_the_rest(spark):
     assert [(row.answer, row.timed_out) for row in answered] == [("timeout", True)] * 5 + [("2", False)] * 20
 
 
+def test_a_client_full_of_hanging_calls_is_replaced_so_that_threads_do_not_pile_up(spark):
+    @contextmanager
+    def service():
+        closed, in_flight = threading.Event(), []
+
+        def answer(number):
+            in_flight.append(number)
+            seen = len(in_flight)
+            closed.wait(None if number % 3 == 0 else 0)
+            in_flight.pop()
+            return str(seen)
+
+        yield answer
+        closed.set()
+
+    policy = CallPolicy(capacity=10, ordered=False, timeout=0.5, fallback="timeout")
+    answered = call_service(numbers(spark, 120), service, ["id"], policy).collect()
+    assert sorted((row.id, row.timed_out) for row in answered) == [(number, number % 3 == 0) for number in range(120)]
+    assert max(int(row.answer) for row in answered if not row.timed_out) <= policy.capacity
+
+
 def test_a_late_answer_is_discarded_and_waiting_for_a_slot_does_not_count(spark, tmp_path):
     service = logged_service(tmp_path / "log", lambda number: time.sleep(1.3 if number == 0 else 0.15) or "answer")
     policy = CallPolicy(capacity=1, ordered=False, timeout=1, fallback="timeout")

@@ -1,5 +1,7 @@
 """Brokers, databases, text folders, versioned tables and scratch space."""
 
+import os
+import time
 from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
@@ -60,11 +62,11 @@ def test_parallel_readers_fetch_every_row_once(spark, versions):
 
 def test_the_database_matches_a_name_as_a_value_and_spark_matches_it_exactly(spark):
     # The hostile names are made up for the test.
-    names = ["ada", "ada", "ada ", "Ada", "adá", None, "o'neil", "a%", "x' OR '1'='1"]
+    names = ["ada", "ada", "ada ", "Ada", "adá", None, "a\\n", "o'neil", "a%", "x' OR '1'='1"]
     persons = Database(spark).create(
         "person", "name VARCHAR(50), age VARCHAR(9), secret INT", [(name, None, 1) for name in names]
     )
-    for wanted in ["ada", "ada ", "o'neil", "a%", "x' OR '1'='1", "nobody"]:
+    for wanted in ["ada", "ada ", "a\\n", "o'neil", "a%", "x' OR '1'='1", "nobody"]:
         assert rows_of(find_persons(persons.read(spark), wanted)) == Counter(
             (name, None) for name in names if name == wanted
         )
@@ -95,6 +97,7 @@ def test_lines_pass_unchanged_and_once_while_files_arrive_and_the_job_restarts(s
     query.stop()
     assert "> added while running" in lines_in(tmp_path / "out")
     add_file("3", "no line end")
+    os.utime(tmp_path / "inbox/3", (0, time.time() - 30 * 24 * 3600))
     run_once(writer)
     assert lines_in(tmp_path / "out") == sorted(
         ["> a", "> ", '>  "é" ', "> a", "> added while running", "> no line end"]

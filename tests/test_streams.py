@@ -142,7 +142,7 @@ def test_a_late_sample_is_the_newest_and_less_than_a_frame_is_remembered(spark,
         run_once(frame_stream(inbox.stream, job.output, job.state))
     frames = rows_of(read_batches(spark, job.output), "back2_value", "back1_value", "own_value")
     assert {("6", "7", "1"), ("7", "1", "8")} < set(frames)
-    assert values_of(spark.read.parquet(f"{job.state}/history/version=2"), "seq") == [1, 8]
+    assert values_of(spark.read.parquet(f"{job.state}/history/base/version=2"), "seq") == [1, 8]
 
 
 def test_a_job_refuses_anothers_output_and_does_not_go_on_without_its_state(job, tmp_path):
@@ -155,7 +155,7 @@ def test_a_job_refuses_anothers_output_and_does_not_go_on_without_its_state(job,
         monitoring.cpu_rollup_stream(inbox.stream, f"{tmp_path}/fresh_output", job.output, f"{tmp_path}/fresh_state")
     with pytest.raises(FileExistsError):
         frame_stream(inbox.stream, f"{tmp_path}/fresh_output", f"{job.state}/history")
-    (tmp_path / "state/history/version=0/_SUCCESS").unlink()
+    (tmp_path / "state/history/base/version=0/_SUCCESS").unlink()
     inbox.deliver(sample(2, 1))
     with pytest.raises(Exception, match="lacks the state of batch 0"):
         run_once(frame_stream(inbox.stream, job.output, job.state))
