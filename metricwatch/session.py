@@ -4,11 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Streams build their plans anew for every batch. Do not record call sites, and keep the compiled code.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Let a small cached batch have few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def build_session(name: str = "metricwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master, memory and time zone are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

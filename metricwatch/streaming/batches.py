@@ -95,10 +95,10 @@ def each_batch_with_history(
     def step_with_history(batch: DataFrame, number: int) -> None:
         if number == 0 and seed is not None:
             history.seed(after(seed, batch.limit(0)))
-        with cached(batch):
-            rows = after(history.recall(batch, number), batch)
+        with history.recall(batch, number) as (earlier, save):
+            rows = after(earlier, batch)
             step(rows, number)
-            history.save(last_rows(rows, keys, [TURN, *order], remembered, index=TURN), number)
+            save(last_rows(rows, keys, [TURN, *order], remembered, index=TURN))
 
     return each_batch(stream, outputs, state_dir, step_with_history)
 
@@ -111,10 +111,10 @@ def each_numbered_batch(
     counts = KeyedState(stream.sparkSession, f"{state_dir}/counts", weighted.select(*keys, "position").schema, keys)
 
     def numbered_step(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            rows = after(counts.recall(batch, number), batch)
+        with counts.recall(batch, number) as (earlier, save):
+            rows = after(earlier, batch)
             step(running(rows, keys, [TURN, *order], "position").where(is_new()).drop(TURN), number)
-            counts.save(rows.groupBy(*keys).agg(F.sum("position").alias("position")), number)
+            save(rows.groupBy(*keys).agg(F.sum("position").alias("position")))
 
     return each_batch(weighted, outputs, state_dir, numbered_step)
 

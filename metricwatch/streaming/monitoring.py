@@ -41,8 +41,8 @@ def silence_stream(
     lasting = VersionedTable(spark, f"{output}/lasting", _SILENCE_SCHEMA)
 
     def record_silences(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            rows = after(last_seen.recall(batch, number), batch.withColumn("latest_ts", F.col("proc_ts")))
+        with last_seen.recall(batch, number) as (earlier, save):
+            rows = after(earlier, batch.withColumn("latest_ts", F.col("proc_ts")))
             gaps = count_window(rows, SERIES, [TURN, "seq"], ["seq", "proc_ts"], 2).select(
                 member(1)["seq"].alias("last_seq"),
                 *SERIES,
@@ -52,7 +52,7 @@ def silence_stream(
             ended = gaps.where(F.col("resumed_at") - F.col("silent_from") > F.lit(longer_than))
             write_table(ended, batch_folder(f"{output}/ended", number))
             newest = [F.max_by(name, F.struct(TURN, "seq")).alias(name) for name in ("seq", "proc_ts")]
-            last_seen.save(rows.groupBy(*SERIES).agg(*newest, F.max("latest_ts").alias("latest_ts")), number)
+            save(rows.groupBy(*SERIES).agg(*newest, F.max("latest_ts").alias("latest_ts")))
 
         series = last_seen.read(before=number + 1)
         now = series.agg(F.max("latest_ts")).scalar()

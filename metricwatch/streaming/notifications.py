@@ -12,7 +12,7 @@ from metricwatch.operators.throttle import throttle, throttle_blocks
 from metricwatch.plans.alerts import judge_samples
 from metricwatch.rule import DEFAULT_RULE, AlertRule
 from metricwatch.schemas import SERIES, SERIES_SCHEMA
-from metricwatch.sources.scratch import cached, temporary_tables
+from metricwatch.sources.scratch import temporary_tables
 from metricwatch.sources.tables import batch_folder, write_table
 from metricwatch.streaming.batches import (
     TURN,
@@ -48,8 +48,8 @@ def transition_stream(
     raised = KeyedState(samples.sparkSession, f"{state_dir}/raised", _RAISED_SCHEMA, SERIES)
 
     def write_transitions(judged: DataFrame, number: int) -> None:
-        with cached(judged):
-            rows = after(raised.recall(judged, number), judged)
+        with raised.recall(judged, number) as (earlier, save):
+            rows = after(earlier, judged)
             was_alerting = F.coalesce(member(1)["alerting"], F.lit(False))
             transition = F.when(F.col("alerting"), "raised").otherwise("cleared")
             changes = (
@@ -58,7 +58,7 @@ def transition_stream(
                 .select("seq", *SERIES, "reading", transition.alias("transition"))
             )
             write_table(changes, batch_folder(output, number))
-            raised.save(last_rows(rows, SERIES, _ORDER, 1), number)
+            save(last_rows(rows, SERIES, _ORDER, 1))
 
     return _each_judged_batch(samples, thresholds, output, state_dir, write_transitions, rule)
 
@@ -78,9 +78,9 @@ def cooldown_stream(
     waits = KeyedState(samples.sparkSession, f"{state_dir}/waits", _WAIT_SCHEMA, SERIES)
 
     def send_alerts(judged: DataFrame, number: int) -> None:
-        with temporary_tables(judged.sparkSession) as store:
-            alerts = store(judged.where("alerting").drop("alerting").withColumn("alert_no", F.lit(1).cast("long")))
-            rows = after(waits.recall(alerts, number), alerts)
+        alerts = judged.where("alerting").drop("alerting").withColumn("alert_no", F.lit(1).cast("long"))
+        with waits.recall(alerts, number) as (earlier, save), temporary_tables(judged.sparkSession) as store:
+            rows = after(earlier, alerts)
             blocks = throttle_blocks(rows, SERIES, _ORDER)
             numbered = running(rows, SERIES, _ORDER, "alert_no", blocks=blocks)
             candidates = store(numbered.withColumn("sent_no", F.coalesce("sent_no", "alert_no")).drop("alert_no"))
@@ -97,7 +97,7 @@ def cooldown_stream(
 
             last_sent = [F.max_by(name, "sent_no").alias(name) for name in ("seq", "proc_ts", "sent_no")]
             totals = sent.unionByName(rows.select(*SERIES, "alert_no"), allowMissingColumns=True)
-            waits.save(totals.groupBy(*SERIES).agg(*last_sent, F.sum("alert_no").alias("alert_no")), number)
+            save(totals.groupBy(*SERIES).agg(*last_sent, F.sum("alert_no").alias("alert_no")))
 
     return _each_judged_batch(samples, thresholds, output, state_dir, send_alerts, rule)
 
@@ -111,8 +111,9 @@ def status_stream(
     def upsert_status(judged: DataFrame, number: int) -> None:
         renamed = judged.withColumnsRenamed({"seq": "last_seq", "proc_ts": "last_seen", "reading": "last_reading"})
         per_sample = renamed.withColumns({"samples": F.lit(1), "alerts": F.col("alerting").cast("int")})
-        with cached(_merge_statuses(per_sample, "last_seq")) as changes:
-            status.save(_merge_statuses(after(status.recall(changes, number), changes), TURN), number)
+        changes = _merge_statuses(per_sample, "last_seq")
+        with status.recall(changes, number) as (earlier, save):
+            save(_merge_statuses(after(earlier, changes), TURN))
 
     return _each_judged_batch(samples, thresholds, output, state_dir, upsert_status, rule)
 

@@ -1,6 +1,8 @@
 """What a stream remembers about each key from one micro-batch to the next."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from metricwatch.operators.columns import key_hash
 from metricwatch.operators.sizes import fits_broadcast
+from metricwatch.sources.scratch import cached
 from metricwatch.sources.versioned import VersionedTable
 
 
@@ -22,10 +25,9 @@ class KeyedState:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
-        self._keys = keys
+        self._key_hash = key_hash(keys)
         self._base = VersionedTable(spark, f"{path}/base", schema)
         self._recent = VersionedTable(spark, f"{path}/recent", schema)
-        self._other_recent_keys: DataFrame | None = None
 
     def seed(self, rows: DataFrame) -> None:
         """Save the state that batch 0 starts from, unless there already is any."""
@@ -36,42 +38,47 @@ class KeyedState:
         """The rows of all keys, as they are now or were ``before`` a batch."""
         return self._overlay(*self._layers(before))
 
-    def recall(self, batch: DataFrame, number: int) -> DataFrame:
-        """The rows of at least the keys in a batch, which should be cached or stored."""
+    @contextmanager
+    def recall(self, batch: DataFrame, number: int) -> Iterator[tuple[DataFrame, Callable[[DataFrame], None]]]:
+        """The rows of at least the keys in a batch, and a function that saves their successors.
+
+        That function must get rows for every key that was recalled or is in the batch. The batch stays
+        cached until the end of the block.
+        """
         require_state(number, self._base, self._recent)
         base, recent = self._layers(number)
-        self._other_recent_keys = None
-        if fits_broadcast(base) or not fits_broadcast(recent) or not self._has_few_keys(batch):
-            return self._overlay(base, recent)
-        self._other_recent_keys = self._by_keys_of(recent, batch, "left_anti")
-        return self._by_keys_of(self._overlay(base, recent), batch, "left_semi")
-
-    def save(self, rows: DataFrame, number: int) -> None:
-        """Replace all the rows that ``recall`` returned. A key that has none among ``rows`` may keep its old ones."""
-        if self._other_recent_keys is None:
-            self._base.write(rows, number)
-        else:
-            others = self._other_recent_keys
-            self._recent.write(others.unionByName(rows.select(*others.columns)).hint("rebalance"), number)
-
-    def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame]:
-        """The base, and the recent changes unless a newer base has absorbed them."""
-        base_version, recent_version = self._base.latest(before), self._recent.latest(before)
-        recent = self._recent.read(before)
-        is_absorbed = recent_version is not None and recent_version <= base_version
-        return self._base.read(before), recent.limit(0) if is_absorbed else recent
-
-    def _overlay(self, base: DataFrame, recent: DataFrame) -> DataFrame:
-        return self._by_keys_of(base, recent, "left_anti").unionByName(recent)
-
-    def _has_few_keys(self, batch: DataFrame) -> bool:
+        current = self._overlay(base, recent)
+
+        def save_recent(rows: DataFrame) -> None:
+            changed = rows.select(*current.columns)
+            if recent is not None:
+                changed = changed.unionByName(self._by_keys_of(recent, batch, "left_anti"))
+            self._recent.write(changed.hint("rebalance"), version=number)
+
+        with cached(batch):
+            if not fits_broadcast(base) and (recent is None or fits_broadcast(recent)) and self._is_small(batch):
+                with cached(self._by_keys_of(current, batch, "left_semi")) as own_keys:
+                    yield own_keys, save_recent
+            else:
+                yield current, partial(self._base.write, version=number)
+
+    def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
+        """The base, and the recent changes unless there are none or a newer base has absorbed them."""
+        recent_version = self._recent.latest(before)
+        has_recent = recent_version is not None and recent_version > self._base.latest(before)
+        return self._base.read(before), self._recent.read(before) if has_recent else None
+
+    def _overlay(self, base: DataFrame, recent: DataFrame | None) -> DataFrame:
+        return base if recent is None else self._by_keys_of(base, recent, "left_anti").unionByName(recent)
+
+    def _is_small(self, batch: DataFrame) -> bool:
         # Counting fills the cache, after which Spark knows the batch's real size.
-        return batch.count() == 0 or fits_broadcast(batch.select(key_hash(self._keys)))
+        batch.count()
+        return fits_broadcast(batch.select(self._key_hash))
 
     def _by_keys_of(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         """Keys are matched by hash. Two keys with the same hash simply move between the layers together."""
-        hashes = other.select(key_hash(self._keys).alias("_key_hash"))
-        return rows.join(hashes, key_hash(self._keys) == F.col("_key_hash"), how)
+        return rows.join(other.select(self._key_hash.alias("_key_hash")), self._key_hash == F.col("_key_hash"), how)
 
 
 def require_state(number: int, *tables: VersionedTable) -> None:

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "metricwatch tests",
         {
             "spark.master": "local[4]",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -58,7 +59,7 @@ def as_if_huge(spark):
 def state_writes_fail(monkeypatch):
     """A context in which a job is cut off just as it saves its state, and must fail."""
 
-    def stop(*_):
+    def stop(*_, **__):
         raise OSError("cut off")
 
     @contextmanager

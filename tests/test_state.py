@@ -7,7 +7,6 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from metricwatch.sources.scratch import cached
 from metricwatch.sources.tables import read_batches
 from metricwatch.streaming import monitoring, notifications
 from metricwatch.streaming.state import KeyedState
@@ -23,10 +22,10 @@ def test_small_batches_save_only_their_keys_until_a_large_one_absorbs_them(spark
     state = KeyedState(spark, str(tmp_path), "key INT, total BIGINT", ["key"])
     with settings(spark, SMALL_LIMIT):
         for number, keys in enumerate([everyone, [None, 1, -1], [1, 2], everyone, [2]]):
+            batch = table(spark, "key INT, total BIGINT", [(key, 1) for key in keys])
             for _attempt in range(2):
-                with cached(table(spark, "key INT, total BIGINT", [(key, 1) for key in keys])) as batch:
-                    earlier = state.recall(batch, number)
-                    state.save(earlier.unionByName(batch).groupBy("key").agg(F.sum("total").alias("total")), number)
+                with state.recall(batch, number) as (earlier, save):
+                    save(earlier.unionByName(batch).groupBy("key").agg(F.sum("total").alias("total")))
             totals.update(keys)
             recalled.append(earlier.count())
             assert rows_of(state.read()) == Counter(totals.items())
