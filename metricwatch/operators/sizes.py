@@ -1,5 +1,7 @@
 """Choices that depend on how large Spark believes a table to be."""
 
+import sys
+
 from pyspark.sql import DataFrame
 
 # Spark gives a task at least 4 MiB of a file. For costly work, an eighth of that is worth a task.
@@ -8,7 +10,9 @@ _BYTES_WORTH_A_TASK = _SMALLEST_SPLIT_BYTES // 8
 
 
 def estimated_bytes(table: DataFrame) -> int:
-    """The size that the optimizer plans with. It is huge for a table of unknown size, as in a database."""
+    """The size that the optimizer plans with. It is huge where none is known: for a stream or a database table."""
+    if table.isStreaming:
+        return sys.maxsize
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -20,8 +24,6 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Before costly work, spread a table that is too small to occupy all cores. Others are not shuffled."""
-    if rows.isStreaming:
-        return rows
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(size // _BYTES_WORTH_A_TASK, cores)
     return rows.repartition(tasks) if tasks > size // _SMALLEST_SPLIT_BYTES + 1 else rows

@@ -28,10 +28,10 @@ def throttle(events: DataFrame, blocks: Blocks, clock: str, wait: timedelta) ->
 
     The keys and their order are those of ``throttle_blocks``, and ``clock`` is a zone-less timestamp.
 
-    Whether an event is kept depends on the last one kept, so events are folded in order, in legs of bounded size.
-    A key that is not hot is one leg. For hot keys, a walk first finds the time at which each leg may
-    keep its first event. It skips the blocks that lie inside a wait, so events that span less than
-    the wait take two steps at most. The walk reads ``events`` several times, so store them first.
+    Whether an event is kept depends on the last one kept, so events are folded in order, in legs of
+    bounded size. A key that is not hot is one leg. For hot keys, a walk first finds the time at which
+    each leg may keep its first event. It skips the blocks that lie inside a wait, so events that span
+    less than the wait take two steps at most. The walk reads ``events`` often, so store them first.
     """
     if wait <= timedelta(0):
         raise ValueError(f"the wait must be positive, not {wait}")

@@ -41,9 +41,8 @@ def test_chatty_senders_stand_out_among_more_senders_than_the_sketch_holds(spark
     named = table(spark, "sender STRING, copies INT", [*counts.items(), (None, 50_000)])
     once = spark.range(200_000 - sum(counts.values())).select(F.col("id").cast("string").alias("sender"))
     senders = named.select(F.explode(F.array_repeat("sender", "copies")).alias("sender")).unionByName(once)
-    found = chatty_senders(
-        senders.repartition(3).withColumn("proc_ts", F.lit("2025-05-05").cast("timestamp_ntz"))
-    ).collect()
+    messages = senders.repartition(3).withColumn("proc_ts", F.lit("2025-05-05").cast("timestamp_ntz"))
+    found = chatty_senders(messages).collect()
     assert {row.sender for row in found} == {"flood", "", "on the line"}
     assert all(row.day_messages == 200_000 and abs(row.messages - counts[row.sender]) <= 100 for row in found)
 

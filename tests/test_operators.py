@@ -54,9 +54,7 @@ def test_frames_reach_across_cuts(rows, events, size):
         for place, event in enumerate(group)
     )
     framed = count_window(rows, KEYS, ["seq"], ["seq", "value"], size, Blocks.plan(rows, ["host"], ["seq"]))
-    assert Counter(
-        (seq, tuple(map(tuple, frame))) for seq, frame in framed.select("seq", "frame").collect()
-    ) == expected
+    assert Counter((row.seq, tuple(map(tuple, row.frame))) for row in framed.collect()) == expected
 
 
 def test_running_totals_carry_across_cuts(rows, events):

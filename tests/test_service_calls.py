@@ -10,7 +10,14 @@ from pyspark.errors import PySparkException
 
 from metricwatch.example_services import length_service, reverse_service
 from metricwatch.operators.running import number_rows
-from metricwatch.operators.service_calls import ORDERED, UNORDERED, CallPolicy, call_in_key_order, call_service
+from metricwatch.operators.service_calls import (
+    ORDERED,
+    UNORDERED,
+    CallPolicy,
+    call_in_key_order,
+    call_service,
+    deal_out,
+)
 from metricwatch.sources.tables import append_rows
 from tests.support import Inbox, rows_of, run_once, table, values_of
 
@@ -103,9 +110,8 @@ def test_a_client_full_of_hanging_calls_is_replaced_so_that_threads_do_not_pile_
 def test_a_late_answer_is_discarded_and_waiting_for_a_slot_does_not_count(spark, tmp_path):
     service = logged_service(tmp_path / "log", lambda number: time.sleep(1.3 if number == 0 else 0.15) or "answer")
     policy = CallPolicy(capacity=1, ordered=False, timeout=1, fallback="timeout")
-    assert [
-        row.answer for row in call_service(numbers(spark, 9), service, ["id"], policy).collect()
-    ] == ["timeout"] + ["answer"] * 8
+    answered = call_service(numbers(spark, 9), service, ["id"], policy).collect()
+    assert [row.answer for row in answered] == ["timeout"] + ["answer"] * 8
 
 
 @pytest.mark.parametrize(
@@ -122,11 +128,8 @@ def test_overruns_and_errors_fail_the_job_and_still_close_the_client(spark, tmp_
 def test_a_stream_can_be_enriched(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", "text STRING")
     inbox.deliver(("abc",), ("",))
-    run_once(
-        append_rows(
-            call_service(inbox.stream, reverse_service, ["text"], ORDERED), f"{tmp_path}/out", f"{tmp_path}/state"
-        )
-    )
+    answered = call_service(deal_out(inbox.stream, "text"), reverse_service, ["text"], ORDERED)
+    run_once(append_rows(answered, f"{tmp_path}/out", f"{tmp_path}/state"))
     assert values_of(spark.read.parquet(f"{tmp_path}/out"), "answer") == ["", "cba"]
 
 

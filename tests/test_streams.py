@@ -176,9 +176,8 @@ def test_enriched_lines_follow_the_table_and_appear_once(spark, job):
 def test_the_directory_job_sees_a_person_added_while_it_runs(spark, job):
     database, inbox = Database(spark), job.inbox("broker_records")
     persons = partial(database.create("person", "name VARCHAR(50), age VARCHAR(9)", [("ada ", "7")]).read, spark)
-    query = enrichment.directory_stream(
-        topic_messages(inbox.stream, "t"), persons, "ada", job.output, job.state
-    ).start()
+    messages = topic_messages(inbox.stream, "t")
+    query = enrichment.directory_stream(messages, persons, "ada", job.output, job.state).start()
     deliver_while_running(query, inbox, ("t", 0, 1, NOON, None, None), ("other", 0, 1, NOON, None, b"x"))
     database.execute("INSERT INTO person VALUES ('ada', '1'), ('ada', '2')")
     deliver_while_running(query, inbox, ("t", 0, 2, NOON, None, b"x"))
