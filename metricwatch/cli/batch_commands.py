@@ -16,12 +16,15 @@ from metricwatch.cli.options import (
     thresholds_of,
 )
 from metricwatch.plans import alert_jobs
+from metricwatch.plans.alert_reports import daily_alert_report
 from metricwatch.plans.archive import SampleArchive
+from metricwatch.plans.early_warning import score_early_warning, train_early_warning, warning_candidates
 from metricwatch.plans.feed_quality import quarantine_messages
 from metricwatch.plans.thresholds import ThresholdTable
 from metricwatch.queries import alerts, fleet, lines, messages, samples, streams, thresholds
 from metricwatch.rule import DEFAULT_RULE, AlertRule
 from metricwatch.sources.database import find_persons
+from metricwatch.sources.scratch import materialize
 from metricwatch.sources.tables import read_table, write_table
 
 _MESSAGES = "the table of stored messages"
@@ -41,6 +44,13 @@ def register(commands) -> None:
     parser.add_argument("--first", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     parser.add_argument("--last", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
 
+    parser = add_command(commands, "daily-report", _daily_report, samples=_SAMPLES, output="the report table by day")
+    add_threshold_options(parser)
+
+    paths = {"samples": _SAMPLES, "model": "the folder of the saved model"}
+    add_threshold_options(add_command(commands, "warning-train", _warning_train, **paths))
+    add_threshold_options(add_command(commands, "warning-score", _warning_score, **paths, output="the table to write"))
+
     add_threshold_options(add_command(commands, "enrich", _enrich, messages=_MESSAGES, output="the table to write"))
 
     outputs = {"accepted": "the table for good samples", "rejected": "the table for bad messages"}
@@ -89,6 +99,28 @@ def _alert_backfill(spark: SparkSession, args: Namespace) -> None:
     alert_jobs.backfill_alerts(stored, thresholds_of(spark, args)(), args.output, args.first, args.last, rule_of(args))
 
 
+def _daily_report(spark: SparkSession, args: Namespace) -> None:
+    """Store each host's samples, breaches and alerts, in one folder per day."""
+    stored = read_table(spark, args.samples, "metric_samples")
+    report = daily_alert_report(stored, thresholds_of(spark, args)(), rule_of(args))
+    write_table(report, args.output, partition_by="proc_date")
+
+
+def _warning_train(spark: SparkSession, args: Namespace) -> None:
+    """Learn from stored samples which quiet ones precede an alert, and save the model."""
+    train_early_warning(materialize(_warning_candidates(spark, args)), args.model)
+
+
+def _warning_score(spark: SparkSession, args: Namespace) -> None:
+    """Store for every quiet sample the risk of an alert soon after it, from a saved model."""
+    write_table(score_early_warning(_warning_candidates(spark, args), args.model), args.output)
+
+
+def _warning_candidates(spark: SparkSession, args: Namespace) -> DataFrame:
+    stored = read_table(spark, args.samples, "metric_samples")
+    return warning_candidates(stored, thresholds_of(spark, args)(), rule_of(args))
+
+
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Store metric messages as samples with their host's threshold."""
     stored = read_table(spark, args.messages, "os_messages")

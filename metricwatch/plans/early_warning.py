@@ -35,15 +35,15 @@ def warning_candidates(
     described = judged.withColumns({"features": _warning_features(), "countdown": F.bitwise_not("seq")}).drop("frame")
     # In reverse order, a sample's frame holds its successors.
     ahead = count_window(described, SERIES, ["countdown"], ["alerting"], horizon + 1, blocks)
-    will_alert = F.when(F.size("frame") > horizon, F.array_contains("frame.alerting", True))
-    return ahead.where(~F.col("alerting")).select("seq", "proc_ts", "features", will_alert.alias("will_alert"))
+    will_alert = F.when(F.size("frame") > horizon, F.array_contains("frame.alerting", True)).alias("will_alert")
+    return ahead.where(~F.col("alerting")).select("seq", "proc_ts", *SERIES, "features", will_alert)
 
 
 def train_early_warning(candidates: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression to the candidates whose outcome is known, and save it."""
+    """Fit a logistic regression to the candidates whose outcome is known, and save it to a new folder."""
     known = candidates.where(F.col("will_alert").isNotNull())
     examples = _vectorized(known).withColumn("label", F.col("will_alert").cast("double"))
-    LogisticRegression(family="binomial", regParam=1e-3, maxIter=25).fit(examples).write().overwrite().save(model_path)
+    LogisticRegression(family="binomial", regParam=1e-3, maxIter=25).fit(examples).save(model_path)
 
 
 def score_early_warning(candidates: DataFrame, model_path: str) -> DataFrame:

@@ -73,6 +73,7 @@ def test_commands_that_print_lines(run, tmp_path, command, lines, text):
             "--first 2025-05-05 --last 2025-05-05 --output {out}",
             1,
         ),
+        ("daily-report --samples {metric_samples} --thresholds {host_threshold} --output {out}", 1),
         ("enrich --messages {os_messages} --thresholds {host_threshold} --output {out}", 3),
         ("quarantine --messages {os_messages} --accepted {out} --rejected {other}", 3),
         ("archive-merge --messages {os_messages} --create-from {metric_samples} --archive {out}", 2),
@@ -110,6 +111,13 @@ def test_a_warm_start_refuses_samples_without_their_arrival_order(run):
         run("alert-stream --source {os_messages} --thresholds {host_threshold} --warm-start {other} " + STREAM)
 
 
+def test_a_model_from_one_run_scores_new_samples_in_another(run, spark, odd_dir, tmp_path):
+    run("warning-train --thresholds {host_threshold} --model {other} " + f"--samples {odd_dir}/metric_samples.parquet")
+    run("warning-score --thresholds {host_threshold} --model {other} --samples {metric_samples} --output {out}")
+    scored = spark.read.parquet(f"{tmp_path}/out").where("hostname = 'h1' AND risk > 0 AND risk < 1")
+    assert values_of(scored, "seq") == [1, 2]
+
+
 def test_a_named_query_takes_parameters_and_is_shown_or_stored(run, spark, odd_dir, tmp_path, capsys):
     run(f"query count_matching --data {odd_dir} --set suffix=")
     assert "|200 " in capsys.readouterr().out
