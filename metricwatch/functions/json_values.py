@@ -34,8 +34,8 @@ def opens_object(text: Column) -> Column:
 
 
 def has_trailing_text(text: Column) -> Column:
-    """Whether anything follows a JSON value. Unlike ``is_one_json_value``, this builds no values and is cheap."""
-    return ~F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
+    """Whether anything follows a JSON value: the test of ``is_one_json_value`` with cheaper, more lenient parsers."""
+    return F.json_array_length(_in_array(text)).isNull() | F.json_object_keys(_in_object(text)).isNull()
 
 
 def is_one_json_value(text: Column) -> Column:
@@ -44,6 +44,12 @@ def is_one_json_value(text: Column) -> Column:
     Spark stops reading after the first value, so it takes ``404 not found`` for a number. Only a
     value that nothing follows parses both inside an array and inside an object.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return in_array.isNotNull() & in_object.isNotNull()
+    return F.try_parse_json(_in_array(text)).isNotNull() & F.try_parse_json(_in_object(text)).isNotNull()
+
+
+def _in_array(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
+def _in_object(text: Column) -> Column:
+    return F.concat(F.lit('{"value":'), text, F.lit("}"))

@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A service opens a client and closes it again. The client is a thread-safe function that takes a row's
 # arguments and returns the answer. Spark repeats the calls of a lost task, so they must be repeatable.
+# Closing a client must end the calls that still hang, as closing their connections does.
 Service = Callable[[], AbstractContextManager[Callable[..., str | None]]]
 
 TIMEOUT_ANSWER = "timeout"

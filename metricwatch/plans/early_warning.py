@@ -14,6 +14,7 @@ from metricwatch.plans.samples import normalize_readings
 from metricwatch.plans.thresholds import attach_thresholds
 from metricwatch.rule import DEFAULT_RULE, AlertRule
 from metricwatch.schemas import SERIES
+from metricwatch.sources.files import exists
 from metricwatch.sources.scratch import materialize
 
 # How many of a series' latest readings the model sees.
@@ -41,6 +42,8 @@ def warning_candidates(
 
 def train_early_warning(candidates: DataFrame, model_path: str) -> None:
     """Fit a logistic regression to the candidates whose outcome is known, and save it to a new folder."""
+    if exists(candidates.sparkSession, model_path):
+        raise FileExistsError(model_path)
     known = candidates.where(F.col("will_alert").isNotNull())
     examples = _vectorized(known).withColumn("label", F.col("will_alert").cast("double"))
     LogisticRegression(family="binomial", regParam=1e-3, maxIter=25).fit(examples).save(model_path)

@@ -54,8 +54,8 @@ def folder_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataS
 def replacing(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrameWriter:
     """A writer that replaces an earlier output in ``folder`` and marks the new one as complete.
 
-    A folder with anything that such a write would not have left is refused. A mistyped path therefore
-    cannot wipe other files, the batches of a stream or the versions of a table.
+    As a guard against mistyped paths, a folder is refused if it directly holds anything that such a
+    write would not have left, such as other files, numbered batches or table versions.
     """
     partitions = [partition_by] if partition_by else []
     expected = (*_OUTPUT_NAMES, *(f"{column}=" for column in partitions))

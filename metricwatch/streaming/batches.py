@@ -6,6 +6,7 @@ split hot keys, and keep their memory in a ``KeyedState``. Each batch replaces i
 so doing it again after a stop loses and doubles nothing.
 """
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -53,9 +54,10 @@ def snapshot(load: TableLoader) -> Iterator[DataFrame]:
     if fits_broadcast(table):
         yield table
     else:
-        with cached(table):
-            table.count()
-            yield table
+        # Spark shares caches between equal plans. The tag keeps other streams from reading this copy.
+        with cached(table.withColumn("_snapshot", F.lit(uuid.uuid4().hex))) as tagged:
+            tagged.count()
+            yield tagged.drop("_snapshot")
 
 
 def each_batch(stream: DataFrame, outputs: Outputs, state_dir: str, step: BatchStep) -> DataStreamWriter:

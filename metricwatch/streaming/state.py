@@ -55,8 +55,10 @@ class KeyedState:
                 changed = changed.unionByName(self._by_keys_of(recent, batch, "left_anti"))
             self._recent.write(changed.hint("rebalance"), version=number)
 
+        # A base from an earlier attempt at this batch would hide recent changes, so it has to be replaced.
+        needs_base = number in self._base.versions() or (recent is not None and not fits_broadcast(recent))
         with cached(batch):
-            if not fits_broadcast(base) and (recent is None or fits_broadcast(recent)) and self._is_small(batch):
+            if not needs_base and not fits_broadcast(base) and self._is_small(batch):
                 with cached(self._by_keys_of(current, batch, "left_semi")) as own_keys:
                     yield own_keys, save_recent
             else:
@@ -64,9 +66,13 @@ class KeyedState:
 
     def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
         """The base, and the recent changes unless there are none or a newer base has absorbed them."""
-        recent_version = self._recent.latest(before)
-        has_recent = recent_version is not None and recent_version > self._base.latest(before)
-        return self._base.read(before), self._recent.read(before) if has_recent else None
+        # Recent changes are looked up first, so that a base which is written meanwhile absorbs them.
+        recent_version, base_version = self._recent.latest(before), self._base.latest(before)
+        if recent_version is not None and base_version is None:
+            raise FileNotFoundError(f"{self._base.path} is lost")
+        if recent_version is None or recent_version <= base_version:
+            return self._base.read(before), None
+        return self._base.read(before=base_version + 1), self._recent.read(before=recent_version + 1)
 
     def _overlay(self, base: DataFrame, recent: DataFrame | None) -> DataFrame:
         return base if recent is None else self._by_keys_of(base, recent, "left_anti").unionByName(recent)

@@ -73,7 +73,8 @@ def test_filtering_on_decoded_fields_does_not_parse_again(spark, odd_dir):
 
 
 def test_validation_rejects_text_after_the_object(spark):
-    reasons = {"": None, " \n": None} | dict.fromkeys([" x", "}", "]", payload(2), f",{payload(2)}"], "not_json")
+    trailing = [" x", "}", "]", ',"a":1', payload(2), f",{payload(2)}", f",{payload(2)}]"]
+    reasons = {"": None, " \n": None} | dict.fromkeys(trailing, "not_json")
     messages = table(spark, "payload STRING, rest STRING", [(payload(1) + rest, rest) for rest in reasons])
     assert set(rows_of(validate_messages(messages), "rest", "reason")) == set(reasons.items())
 

@@ -1,4 +1,4 @@
-"""Small batches against a large state, which take the path through the table of recent changes."""
+"""What a micro-batch reads besides its rows: a large state, and snapshots of lookup tables."""
 
 import random
 from collections import Counter
@@ -7,10 +7,12 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from metricwatch.sources.tables import read_batches
+from metricwatch.operators.sizes import fits_broadcast
+from metricwatch.sources.tables import read_batches, read_table
 from metricwatch.streaming import monitoring, notifications
+from metricwatch.streaming.batches import snapshot
 from metricwatch.streaming.state import KeyedState
-from tests.support import Inbox, minutes, rows_of, run_once, sample, settings, table
+from tests.support import Database, Inbox, minutes, rows_of, run_once, sample, settings, table
 
 # Under this limit the state of a few thousand keys is too large to broadcast, and a batch of a few is not.
 SMALL_LIMIT = {"spark.sql.autoBroadcastJoinThreshold": "6k"}
@@ -33,6 +35,34 @@ def test_small_batches_save_only_their_keys_until_a_large_one_absorbs_them(spark
     assert sorted(folder.name for folder in (tmp_path / "base").iterdir()) == ["version=0", "version=3"]
 
 
+@pytest.mark.parametrize("attempts", [(5000, 1), (1, 5000)])
+def test_the_last_attempt_at_a_batch_wins_even_if_its_size_differs(spark, tmp_path, attempts):
+    state = KeyedState(spark, str(tmp_path), "key INT, total BIGINT", ["key"])
+    with settings(spark, SMALL_LIMIT):
+        for number, keys in zip([0, 1, 1], [5000, *attempts]):
+            batch = table(spark, "key INT, total BIGINT", [(key, 1) for key in range(keys)])
+            with state.recall(batch, number) as (earlier, save):
+                save(earlier.unionByName(batch).groupBy("key").agg(F.sum("total").alias("total")))
+    assert state.read().where("total = 2").count() == attempts[-1]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_one_streams_snapshot_does_not_hide_an_edit_from_another(spark, tmp_path):
+    stored = Inbox(spark, tmp_path / "thresholds", "host_threshold")
+    load = partial(read_table, spark, str(stored.folder), "host_threshold")
+    stored.deliver(("h1", 70, 1))
+    with snapshot(load) as first:
+        stored.deliver(("h1", 60, 2))
+        with snapshot(load) as second:
+            assert (first.count(), second.count()) == (1, 2)
+
+
+def test_a_snapshot_lets_a_small_database_table_be_broadcast(spark):
+    load = partial(Database(spark).create("limits", "hostname VARCHAR(9), threshold INT", [("h1", 70)]).read, spark)
+    with snapshot(load) as current:
+        assert fits_broadcast(current) and not fits_broadcast(load())
+
+
 JOBS = {
     "transitions": (notifications.transition_stream, read_batches),
     "cooldown": (notifications.cooldown_stream, read_batches),
