@@ -4,7 +4,6 @@ See Hainmueller, "Entropy Balancing for Causal Effects" (2012). The rates are ro
 Rosén, "On Sampling with Probability Proportional to Size" (1997).
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -87,9 +86,8 @@ def mix_documents(
     packed = docs.select(F.struct("*"), id_col, source_col, size).toDF("row", "doc_id", "source", "size")
     taken = assign_copies(packed, weights, F.col("size"), **options)
     numbers = F.transform(F.array_repeat(F.lit(1), "copies"), lambda one, index: one + index)
-    return taken.select("row", F.explode(numbers).alias("copy_no")).select(
-        F.col("row").withField("copy_no", F.col("copy_no")).alias("row")
-    ).select("row.*")
+    copies = taken.select("row", F.explode(numbers).alias("copy_no"))
+    return copies.withColumn("row", F.col("row").withField("copy_no", F.col("copy_no"))).select("row.*")
 
 
 def _source_key(source: str) -> Column:

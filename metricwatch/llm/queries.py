@@ -3,16 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricwatch.llm.context_mixing import score_texts, train_context_mixing
 from metricwatch.llm.decontamination import find_contamination
+from metricwatch.llm.language_id import identify_languages, learn_languages
 from metricwatch.llm.line_dedup import dedup_lines
 from metricwatch.llm.mixing import assign_copies, cyclic_weights, word_count
 from metricwatch.llm.near_dedup import near_duplicate_classes
 from metricwatch.llm.substring_dedup import dedup_substrings
+from metricwatch.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from metricwatch.llm.unigrams import unigram_scores
 from metricwatch.llm.url_filter import ALLOW, BLOCK, filter_urls
 from metricwatch.sources.scratch import materialize
 
 # Verdict, host and path of each URL rule.
-URL_RULES = [(BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/")]
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_OPTIONS = {"scale": 1.5, "max_copies": 2}
@@ -33,6 +42,33 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(corpus_table(spark, data_dir).select("doc_id", "text"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's probability by context mixing and by unigrams. Both learn from nine tenths of the documents."""
+    docs = corpus_table(spark, data_dir).select("doc_id", is_held_out(10).alias("held_out"), "text")
+    training = docs.where(~F.col("held_out"))
+    scored = unigram_scores(score_texts(docs, train_context_mixing(training)), training)
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's language and its spans, as learned from four fifths of the documents."""
+    docs = corpus_table(spark, data_dir).select("doc_id", is_held_out(5).alias("held_out"), "text", "lang")
+    return identify_languages(docs.drop("lang"), learn_languages(docs.where(~F.col("held_out")))).drop("text")
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A classifier that has learned from four fifths of the folder's labels."""
+    return train_toxicity(docs, corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out(5)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is to be toxic."""
+    docs = corpus_table(spark, data_dir).select("doc_id", is_held_out(5).alias("held_out"), "text")
+    return score_toxicity(docs, toxicity_model(docs, data_dir)).drop("text")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ``URL_RULES`` allow or block each page. Pages that no rule fits are allowed."""
     listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
