@@ -85,7 +85,7 @@ class Contexts:
         spelt = self._code.take(data).view(np.uint16)
         filled = np.flatnonzero(spelt != _NO_NIBBLE)
         at, so_far = filled >> 2, spelt.take(filled)
-        before = eight_bytes_from(np.roll(data, 8)).copy()
+        before = eight_bytes_from(np.pad(data, (8, 0))).copy()
         places, previous_word = (of_byte.take(at) for of_byte in _word_contexts(data, before))
         before = before.take(at)
 

@@ -18,7 +18,7 @@ from metricwatch.operators.sizes import spread_if_small
 from metricwatch.sources.scratch import materialize
 
 # A word is a run of ASCII letters and digits and of characters outside ASCII.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 
 _LOWER_OR_SPACE = bytes(byte if WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
 _OTHER_WORD = "\x01"

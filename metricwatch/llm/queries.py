@@ -1,4 +1,7 @@
-"""Ready-made queries that apply each corpus operator to the whole tables of a folder."""
+"""Ready-made queries that apply each corpus operator to the whole tables of a folder.
+
+Where DuckDB SQL can state a query's result, or some of its columns, the statement stands next to it.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,10 @@ URL_RULES = (
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_OPTIONS = {"scale": 1.5, "max_copies": 2}
 
+_LOWER_SQL = "translate(coalesce({}, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_TOKENS_SQL = rf"regexp_extract_all({_LOWER_SQL.format('text')}, '[^\x20\x09-\x0D]+')"
+_WORDS_SQL = rf"regexp_extract_all({_LOWER_SQL.format('text')}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``<name>.parquet`` from a folder of tables, with all the columns that it has."""
@@ -52,6 +59,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+UNIGRAM_SCORES_SQL = f"""
+WITH tokens AS (SELECT doc_id, held_out, unnest(list_append({_TOKENS_SQL}, ' end')) AS token FROM documents),
+counts AS (SELECT token, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY token)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known, (SELECT sum(n) FROM counts) AS train_tokens,
+       sum(log10((coalesce(n, 0) + 0.1) / (SELECT sum(n) + 0.1 * (count(*) + 1) FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's language and its spans, as learned from four fifths of the documents."""
     docs = corpus_table(spark, data_dir).select("doc_id", is_held_out(5).alias("held_out"), "text", "lang")
@@ -77,6 +92,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(pages, rules).drop("url")
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules (verdict, host, path) AS (VALUES {", ".join(map(str, URL_RULES))}),
+parts AS (
+    SELECT page_id, {_LOWER_SQL.format("regexp_extract(url, '://([^/?#]*)', 1)")} AS host,
+           coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages)
+SELECT page_id, p.host, p.path, r.host || r.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM parts p LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in windows of ten words of benchmark items, and of which items."""
     docs = corpus_table(spark, data_dir).select("doc_id", "text")
@@ -87,10 +113,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "matches",
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH docs AS MATERIALIZED (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item, {_WORDS_SQL} AS words, least(len(words), 10) AS size FROM benchmark),
+windows AS MATERIALIZED (
+    SELECT item, size, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS passage
+    FROM items WHERE size > 0),
+passages AS (
+    SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,
+           unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS passage
+    FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM docs)),
+hits AS (SELECT doc_id, item, unnest(range(start, start + size)) AS word FROM passages JOIN windows USING (passage))
+SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, at a similarity of 0.8 on shingles of five words."""
     return near_duplicate_classes(corpus_table(spark, data_dir))

@@ -51,6 +51,7 @@ def unigram_scores(
         frequent = _FrequentTokens(_most_frequent(counts, broadcast_tokens), smoothing)
 
         partly = per_text(frequent.score, "n_tokens BIGINT, known BIGINT, logs DOUBLE, rare ARRAY<BIGINT>", text_col)
+        # A struct cannot be empty, so one of the results is put in before the text is taken out.
         others = F.struct("*").withField("n_tokens", F.lit(0)).dropFields(f"`{text_col}`")
         numbered = spread_if_small(docs).select(F.monotonically_increasing_id(), others, partly)
         scored = store(numbered.toDF("row_no", "row", "partly").select("row_no", "row", "partly.*"))
@@ -68,7 +69,7 @@ def unigram_scores(
             .withField("train_tokens", F.lit(total).cast("long"))
             .withField("base_score", F.col("logs") + F.zeroifnull("rare_logs") - F.col("n_tokens") * log_total)
         )
-        return materialize(scored.join(rare, "row_no", "left").select(row.alias("row")).select("row.*"))
+        return materialize(scored.join(rare, "row_no", "left").select(row.alias("row"))).select("row.*")
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
