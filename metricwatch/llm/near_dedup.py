@@ -35,7 +35,7 @@ _SKETCH_SIGMAS = 4
 
 
 class Shingles(NamedTuple):
-    """The different shingles of some texts, sorted within each text, and how often each occurs there."""
+    """The different shingles of some texts, sorted within each text, and their weights."""
 
     bounds: np.ndarray
     hashes: np.ndarray
@@ -76,16 +76,19 @@ class ProbMinHash:
         return self.bands * self.band_rows
 
     def shingles(self, texts: pa.Array) -> Shingles:
-        """The weighted shingles of texts. A text that is shorter than a shingle is one shingle."""
+        """The shingles of texts. A text that is shorter than a shingle is one shingle.
+
+        One that occurs ``n`` times weighs ``1 + ln(n)``. By plain counts, a refrain would make unrelated texts alike.
+        """
         words, bounds = Words.split(*utf8_bytes(pc.utf8_lower(texts)), NOT_SPACE)
         text, position, word_hashes = owners_of(bounds), np.arange(len(words)), words.hashes()
         room, hashes = bounds[1:][text] - position, word_hashes
         for ahead in range(1, self.shingle_words):
             hashes = hashes * GOLDEN + np.roll(word_hashes, -ahead) * (room > ahead)
         keys = text.astype(np.uint64) << _SHINGLE_BITS | scramble(hashes) >> (64 - _SHINGLE_BITS)
-        keys, weights = np.unique(keys[(room >= self.shingle_words) | (position == bounds[text])], return_counts=True)
+        keys, counts = np.unique(keys[(room >= self.shingle_words) | (position == bounds[text])], return_counts=True)
         sizes = np.bincount((keys >> _SHINGLE_BITS).astype(np.int64), minlength=len(texts))
-        return Shingles(bounds_of(sizes), keys & (2**_SHINGLE_BITS - 1), weights)
+        return Shingles(bounds_of(sizes), keys & (2**_SHINGLE_BITS - 1), 1 + np.log(counts))
 
     def signatures(self, shingles: Shingles) -> np.ndarray:
         """A row of registers for each text. Two texts agree in a register as often as they are similar.
