@@ -1,6 +1,7 @@
 """In-process services that show the shape of a ``Service`` and let the enrichment jobs run without a network."""
 
 import hashlib
+import re
 import sys
 import threading
 from collections.abc import Callable, Iterator
@@ -13,6 +14,8 @@ from metricwatch.functions.formats import LABEL_PREFIX
 # Executors run this module's code without needing the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+WORD_FIELDS = "word STRING, word_length INT, took BIGINT"
+
 
 @contextmanager
 def reverse_service() -> Iterator[Callable[[str], str]]:
@@ -32,6 +35,17 @@ def label_service() -> Iterator[Callable[[str, int], str]]:
     yield lambda text, number: f"{LABEL_PREFIX}{number}"
 
 
+@contextmanager
+def word_service() -> Iterator[Callable[[str], list[tuple]]]:
+    """Answers with a record of ``WORD_FIELDS`` for each word: itself, its length and the number in a ``took=``."""
+
+    def record(word: str) -> tuple:
+        took = re.fullmatch("took=([0-9]{1,18})", word)
+        return word, len(word), took and int(took[1])
+
+    yield lambda text: [record(word) for word in re.findall("[^ \t]+", text)]
+
+
 @contextmanager
 def length_service(hangs_above: int = 1000) -> Iterator[Callable[[str], str]]:
     """Answers with the text's length, but on a long text it hangs until the client is closed."""

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 from metricwatch.operators.sizes import estimated_bytes
 from metricwatch.session import shuffle_partitions
@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A service opens a client and closes it again. The client is a thread-safe function that takes a row's
 # arguments and returns the answer. Spark repeats the calls of a lost task, so they must be repeatable.
 # Closing a client must end the calls that still hang, as closing their connections does.
-Service = Callable[[], AbstractContextManager[Callable[..., str | None]]]
+Service = Callable[[], AbstractContextManager[Callable[..., object]]]
 
 TIMEOUT_ANSWER = "timeout"
 
@@ -49,7 +49,7 @@ class CallPolicy:
     capacity: int
     ordered: bool
     timeout: float = 100.0
-    fallback: str | None = None
+    fallback: object = None
 
     def __post_init__(self) -> None:
         if self.capacity < 1 or self.timeout <= 0:
@@ -61,15 +61,19 @@ UNORDERED = CallPolicy(capacity=100, ordered=False)
 
 
 def call_service(
-    rows: DataFrame, service: Service, arguments: Sequence[str], policy: CallPolicy = UNORDERED
+    rows: DataFrame,
+    service: Service,
+    arguments: Sequence[str],
+    policy: CallPolicy = UNORDERED,
+    answer_type: DataType = StringType(),
 ) -> DataFrame:
     """Add the service's ``answer`` to every row of a table or a stream, and whether it ``timed_out``.
 
     Each task opens one client and always closes it. It opens another only when half the capacity is
     lost to calls that hang. A call that raises an error fails the job. An ordered policy keeps the
-    order within each partition.
+    order within each partition. For a service that answers with records, see ``records_of``.
     """
-    schema = StructType([*rows.schema, StructField("answer", StringType()), StructField("timed_out", BooleanType())])
+    schema = StructType([*rows.schema, StructField("answer", answer_type), StructField("timed_out", BooleanType())])
     arrow_schema = to_arrow_schema(schema)
 
     def enrich(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,6 +87,18 @@ def call_service(
     return rows.mapInArrow(enrich, schema)
 
 
+def records_of(fields: str) -> DataType:
+    """The answer type of a service that completes each call with a list of records, as tuples or dictionaries."""
+    return ArrayType(StructType.fromDDL(fields))
+
+
+def answer_records(answered: DataFrame) -> DataFrame:
+    """A row for each record of each answer, with its fields as columns and its place from 1 as ``answer_no``."""
+    others = answered.drop("answer").columns
+    records = answered.select(*others, F.posexplode("answer").alias("answer_no", "_record"))
+    return records.select(*others, (F.col("answer_no") + 1).alias("answer_no"), "_record.*")
+
+
 def deal_out(rows: DataFrame, *by: str | Column) -> DataFrame:
     """Spread rows over at least one task per core. Calls are so slow that even a small table is worth the shuffle.
 
@@ -99,26 +115,32 @@ def call_in_key_order(
     arguments: Sequence[str],
     keys: Sequence[str],
     policy: CallPolicy = ORDERED,
-    stretch_rows: int | None = 10_000,
+    answer_type: DataType = StringType(),
+    stretch_rows: int | None = None,
 ) -> DataFrame:
     """Call a service for each key's rows in the order of their ``position``, and add ``emit_no``.
 
-    ``emit_no`` is the place at which the answer came out within its key. A key with more than
-    ``stretch_rows`` rows is shared by several clients, each of which takes consecutive positions. For
-    a service that must see a whole key in order, pass None and accept that one task does the key.
+    ``emit_no`` is the place at which the answer came out within its key. Order makes a key serial: its rows
+    stream through one client, and are never held together. Where order matters only over a short range,
+    ``stretch_rows`` lets several clients share a key. Rows then get their ``stretch``, from 0, and ``emit_no``
+    counts within it, because stretches run side by side.
     """
-    stretch = F.floor((F.col("position") - 1) / stretch_rows) if stretch_rows else F.lit(0)
-    queued = deal_out(numbered, *keys, stretch).sortWithinPartitions(*keys, "position")
-    answered = call_service(queued.withColumn("_sent_no", F.monotonically_increasing_id()), service, arguments, policy)
+    position, lane = F.col("position"), list(keys)
+    if stretch_rows:
+        numbered = numbered.withColumn("stretch", F.floor((position - 1) / stretch_rows))
+        position, lane = position - F.col("stretch") * stretch_rows, [*keys, "stretch"]
+    queued = deal_out(numbered, *lane).sortWithinPartitions(*keys, "position")
+    sent = queued.withColumn("_sent_no", F.monotonically_increasing_id())
     places_lost = F.monotonically_increasing_id() - F.col("_sent_no")
-    return answered.withColumn("emit_no", F.col("position") + places_lost).drop("_sent_no")
+    answered = call_service(sent, service, arguments, policy, answer_type)
+    return answered.withColumn("emit_no", position + places_lost).drop("_sent_no")
 
 
 @dataclass(eq=False)
 class _Call:
     row: dict
     deadline: float | None = None
-    answer: str | None = None
+    answer: object = None
     error: BaseException | None = None
     in_time: bool = False
 
@@ -131,7 +153,7 @@ class _CallsInFlight:
     that a call which never returns cannot keep a worker from ending.
     """
 
-    def __init__(self, client: Callable[..., str | None], arguments: Sequence[str], policy: CallPolicy):
+    def __init__(self, client: Callable[..., object], arguments: Sequence[str], policy: CallPolicy):
         self._client = client
         self._arguments = arguments
         self._policy = policy

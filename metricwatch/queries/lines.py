@@ -4,10 +4,18 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricwatch.example_services import digest_service, length_service, reverse_service
+from metricwatch.example_services import WORD_FIELDS, digest_service, length_service, reverse_service, word_service
 from metricwatch.functions.formats import ANSWER_PREFIX
 from metricwatch.operators.running import number_rows
-from metricwatch.operators.service_calls import TIMEOUT_ANSWER, UNORDERED, call_in_key_order, call_service, deal_out
+from metricwatch.operators.service_calls import (
+    TIMEOUT_ANSWER,
+    UNORDERED,
+    answer_records,
+    call_in_key_order,
+    call_service,
+    deal_out,
+    records_of,
+)
 from metricwatch.plans import text
 from metricwatch.sources.lines import read_lines, write_lines
 from metricwatch.sources.scratch import scratch_folder
@@ -76,3 +84,16 @@ ENRICH_TIMEOUT_SQL = """
 SELECT line_id, length(line_text) > 1000 AS timed_out,
        CASE WHEN timed_out THEN 'timeout' ELSE length(line_text)::VARCHAR END AS answer
 FROM text_lines"""
+
+
+def enrich_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Have a service answer every line with a typed record for each of its words."""
+    lines = deal_out(load_table(spark, data_dir, "text_lines").drop("feed"), "line_id")
+    answered = call_service(lines, word_service, ["line_text"], answer_type=records_of(WORD_FIELDS))
+    return answer_records(answered.select("line_id", "answer"))
+
+
+ENRICH_TYPED_RECORDS_SQL = r"""
+WITH lines AS (SELECT line_id, regexp_extract_all(line_text, '[^ \t]+') AS words FROM text_lines)
+SELECT *, length(word)::INT AS word_length, try_cast(regexp_extract(word, '^took=([0-9]{1,18})$', 1) AS BIGINT) AS took
+FROM (SELECT line_id, generate_subscripts(words, 1)::INT AS answer_no, unnest(words) AS word FROM lines)"""

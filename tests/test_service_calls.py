@@ -1,7 +1,9 @@
 """Concurrency, order, time limits and failures of calls to an outside service."""
 
+import itertools
 import threading
 import time
+from collections import Counter
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -14,11 +16,14 @@ from metricwatch.operators.service_calls import (
     ORDERED,
     UNORDERED,
     CallPolicy,
+    answer_records,
     call_in_key_order,
     call_service,
     deal_out,
+    records_of,
 )
-from metricwatch.sources.tables import append_rows
+from metricwatch.sources.tables import append_rows, read_batches
+from metricwatch.streaming.enrichment import ordered_answer_stream
 from tests.support import Inbox, rows_of, run_once, table, values_of
 
 
@@ -72,12 +77,43 @@ def test_a_slow_call_holds_back_other_answers_only_when_ordered(spark, tmp_path,
 def test_answers_leave_in_key_order_although_calls_finish_in_reverse(spark, tmp_path):
     service = logged_service(tmp_path / "log", lambda number: time.sleep(0.02 * (30 - number)))
     numbered = number_rows(numbers(spark, 30).selectExpr("id", "id % 3 = 0 AS key"), ["key"], ["id"])
-    in_order = call_in_key_order(numbered, service, ["id"], ["key"], stretch_rows=8)
+    in_order = call_in_key_order(numbered, service, ["id"], ["key"])
     assert rows_of(in_order, "id", "emit_no") == rows_of(numbered, "id", "position")
     as_finished = call_in_key_order(numbered, service, ["id"], ["key"], UNORDERED)
     assert rows_of(as_finished, "id", "emit_no") != rows_of(numbered, "id", "position")
 
 
+def test_a_service_sees_a_long_feed_in_order_from_a_table_and_from_a_stream(spark, tmp_path):
+    @contextmanager
+    def service():
+        calls = itertools.count(1)
+        yield lambda _: str(next(calls))
+
+    inbox, output = Inbox(spark, tmp_path / "inbox", "id BIGINT, feed STRING"), f"{tmp_path}/out"
+    inbox.deliver(*[(number, "one feed") for number in range(40_000, 0, -1)])
+    columns = {"arguments": ["id"], "keys": ["feed"]}
+    run_once(ordered_answer_stream(inbox.stream, service, output, f"{tmp_path}/state", order=["id"], **columns))
+    numbered = number_rows(spark.read.parquet(str(inbox.folder)), ["feed"], ["id"])
+    for answered in (call_in_key_order(numbered, service, **columns), read_batches(spark, output)):
+        assert answered.where(f"emit_no = id AND abs(answer - id) < {ORDERED.capacity}").count() == 40_000
+
+
+def test_a_key_is_shared_by_clients_only_on_request_and_then_counted_by_stretch(spark, tmp_path):
+    numbered = number_rows(numbers(spark, 30).selectExpr("id", "0 AS key"), ["key"], ["id"])
+    answered = call_in_key_order(numbered, logged_service(tmp_path / "log", str), ["id"], ["key"], stretch_rows=8)
+    assert rows_of(answered, "id", "stretch", "emit_no") == Counter((n, n // 8, n % 8 + 1) for n in range(30))
+
+
+@pytest.mark.parametrize("policy", [ORDERED, UNORDERED])
+def test_a_call_on_a_stream_may_be_answered_with_any_number_of_typed_records(spark, tmp_path, policy):
+    service = logged_service(tmp_path / "log", lambda count: [{"half": n / 2, "tags": ["x"] * n} for n in range(count)])
+    inbox = Inbox(spark, tmp_path / "inbox", "count INT")
+    inbox.deliver((0,), (1,), (2,))
+    answered = call_service(inbox.stream, service, ["count"], policy, records_of("half DOUBLE, tags ARRAY<STRING>"))
+    run_once(append_rows(answer_records(answered.drop("timed_out")), f"{tmp_path}/out", f"{tmp_path}/state"))
+    assert sorted(spark.read.parquet(f"{tmp_path}/out").collect()) == [(1, 1, 0, []), (2, 1, 0, []), (2, 2, 0.5, ["x"])]
+
+
 def test_hanging_calls_get_the_fallback_and_do_not_starve_the_rest(spark):
     texts = ["x" * 1001] * 5 + ["ab"] * 20
     lines = table(spark, "text STRING", [(text,) for text in texts]).coalesce(1)
