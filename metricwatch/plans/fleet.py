@@ -1,12 +1,14 @@
 """The fleet as a whole: how large it is, and which hosts belong together."""
 
 from itertools import combinations
+from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch.operators.columns import key_hash
 from metricwatch.operators.components import connected_components
+from metricwatch.operators.frames import count_window
 from metricwatch.operators.lookup import lookup
 from metricwatch.plans.alert_reports import host_hours
 from metricwatch.rule import DEFAULT_RULE, AlertRule
@@ -15,6 +17,16 @@ from metricwatch.sources.scratch import materialize
 
 # 2 ** 15 registers give a standard error of about 0.6%.
 _SKETCH_BITS = 15
+_SKETCH_SHARDS = 64
+
+# Every hour counts as the occasion of so many further hosts, so that a group's own crowd does not discount it.
+_PRIOR_CROWD = 20
+
+# An occasion with this many times the average crowd has swept the fleet, and says nothing about two hosts.
+_FLEET_WIDE_CROWDS = 4
+
+# Of the hosts with an equal run of occasions, each is compared with so many of its neighbours.
+_NEIGHBOURS = 3
 
 
 def active_series(samples: DataFrame) -> DataFrame:
@@ -23,11 +35,15 @@ def active_series(samples: DataFrame) -> DataFrame:
     Frames never expire, so the last figure is the number of keys that the alert stream remembers.
     """
     host = F.when(F.col("hostname").isNotNull(), key_hash(["hostname"]))
-    days = samples.groupBy(F.to_date("proc_ts").alias("proc_date")).agg(
+    # Sketches are merged in two steps, so that no task receives one from every task of the scan.
+    sharded = samples.withColumn("shard", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_SHARDS)))
+    shards = sharded.groupBy(F.to_date("proc_ts").alias("proc_date"), "shard").agg(
         F.count("*").alias("samples"),
         F.hll_sketch_agg(host, _SKETCH_BITS).alias("hosts"),
         F.hll_sketch_agg(key_hash(SERIES), _SKETCH_BITS).alias("series"),
     )
+    merged = [F.hll_union_agg(name).alias(name) for name in ("hosts", "series")]
+    days = shards.groupBy("proc_date").agg(F.sum("samples").alias("samples"), *merged)
     # This window sees one fixed-size sketch per day.
     so_far = F.hll_union_agg("series").over(Window.orderBy("proc_date"))
     return days.select(
@@ -46,57 +62,94 @@ def failover_groups(samples: DataFrame, min_samples: int = 3) -> DataFrame:
     """
     reports = materialize(samples.where(F.col("hostname").isNotNull()).groupBy(*SERIES).count())
     runs = reports.where((F.col("count") >= min_samples) & (F.col("oracle_sid") != ""))
-    return _group_hosts(reports, runs.select("hostname", F.col("oracle_sid").alias("trait")))
+    # Linking each host to the first one of its instance connects the same hosts as linking all pairs would.
+    firsts = runs.groupBy("oracle_sid").agg(F.min("hostname").alias("first_host"))
+    links = lookup(runs, firsts, ["oracle_sid"], spread_by=["hostname"])
+    return _group_hosts(reports, links.select("hostname", "first_host"))
 
 
 def co_alerting_host_groups(
-    samples: DataFrame, thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE, shared: int = 3, strays: int = 2
+    samples: DataFrame, thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE, chance_links: float = 0.01
 ) -> DataFrame:
     """Group the alerting hosts that keep alerting on the same occasions. Any other is a group of its own.
 
     A spell is a host's unbroken run of reported hours with alerts. Its occasion is the hour in it when
     most hosts were alerting, so spells that start a little apart around one event get the same one.
-    Two hosts are linked if they have ``shared`` occasions in common, with at most ``strays`` other
-    spells of either in between. Links are followed through other hosts.
+    Occasions that sweep the fleet are left out.
 
-    Hosts meet on equal runs of occasions and are never compared in pairs, so a storm that sweeps the
-    whole fleet costs no more than any other hour.
+    Two hosts are linked if their whole histories overlap so much that a host would find fewer than
+    ``chance_links`` such partners in the fleet by chance. The bar thus rises with the fleet, and chance links
+    stay too rare to chain into large groups. Links are followed through other hosts. Only a few candidates
+    for each spell are compared, never all pairs.
     """
-    occasions = materialize(alert_occasions(samples, thresholds, rule))
-    in_order = Window.partitionBy("hostname").orderBy("occasion")
-    runs = [
-        F.array("occasion", *[F.lead("occasion", step).over(in_order) for step in steps])
-        for steps in combinations(range(1, shared + strays), shared - 1)
-    ]
-    complete_runs = (
-        occasions.withColumn("runs", F.array(*runs))
-        .select("hostname", F.explode("runs").alias("trait"))
-        .where(F.element_at("trait", shared).isNotNull())
+    hours = materialize(host_hours(samples, thresholds, rule))
+    occasions = materialize(alert_occasions(hours))
+    hosts, spells = occasions.agg(F.count_distinct("hostname"), F.count("*")).first()
+    calendar = hours.select("hour_start").distinct().count()
+    share = (F.count("*") + _PRIOR_CROWD) / (spells + _PRIOR_CROWD * calendar)
+    shares = materialize(occasions.groupBy("occasion").agg(share.alias("share")))
+    histories = materialize(
+        lookup(occasions, shares, ["occasion"], spread_by=["hostname"])
+        .where(F.col("share") * calendar < _FLEET_WIDE_CROWDS)
+        .groupBy("hostname")
+        .agg(F.sort_array(F.collect_list(F.struct("occasion", "share"))).alias("history"))
     )
-    return _group_hosts(occasions, complete_runs)
+    pairs = _candidate_pairs(histories).join(histories, "hostname").join(histories.toDF("other", "others"), "other")
+    links = pairs.where(_chance_of_overlap(F.col("history"), F.col("others")) * hosts < chance_links)
+    return _group_hosts(occasions, links.select("hostname", "other"))
 
 
-def alert_occasions(samples: DataFrame, thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
-    """One row per host and spell of alerting hours, with the earliest of its hours that had most hosts alerting."""
+def alert_occasions(hours: DataFrame) -> DataFrame:
+    """One row per host and spell of its ``host_hours``, with the earliest hour in it that had most hosts alerting."""
     # A host has one row per hour here, however many samples it sent.
     spell = F.count_if(~F.col("alerting")).over(Window.partitionBy("hostname").orderBy("hour_start"))
-    alert_hours = materialize(host_hours(samples, thresholds, rule).withColumn("spell", spell).where("alerting"))
-    crowds = alert_hours.groupBy("hour_start").agg(F.count("*").alias("crowd"))
+    crowds = materialize(hours.where("alerting").groupBy("hour_start").agg(F.count("*").alias("crowd")))
     return (
-        lookup(alert_hours, crowds, ["hour_start"], spread_by=["hostname"])
+        lookup(hours.withColumn("spell", spell).where("alerting"), crowds, ["hour_start"], spread_by=["hostname"])
         .groupBy("hostname", "spell")
         .agg(F.min_by("hour_start", F.struct(-F.col("crowd"), "hour_start")).alias("occasion"))
         .drop("spell")
     )
 
 
-def _group_hosts(hosts: DataFrame, traits: DataFrame) -> DataFrame:
-    """Every host's group, named by its least hostname, where hosts with an equal ``trait`` are linked.
+def _candidate_pairs(histories: DataFrame) -> DataFrame:
+    """Hosts that have three out of five consecutive occasions in common.
+
+    The hosts with one such run are ordered by their least hashes of occasions, which puts alike histories side
+    by side, and only neighbours are paired.
+    """
+    occasions = F.col("history.occasion")
+    runs = [
+        F.array(*[F.get(occasions, F.col("place") + step) for step in (0, *steps)])
+        for steps in combinations(range(1, 5), 2)
+    ]
+    sketch = F.slice(F.sort_array(F.transform(occasions, lambda occasion: F.xxhash64(occasion))), 1, 3)
+    by_run = (
+        histories.withColumn("sketch", sketch)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("history") - 1)))
+        .select("hostname", "sketch", F.explode(F.array(*runs)).alias("run"))
+        .where(F.element_at("run", -1).isNotNull())
+    )
+    framed = count_window(by_run, ["run"], ["sketch", "hostname"], ["hostname"], _NEIGHBOURS + 1)
+    return framed.select("hostname", F.explode("frame.hostname").alias("other")).where("hostname != other").distinct()
+
+
+def _chance_of_overlap(history: Column, other: Column) -> Column:
+    """A bound on the probability that two unrelated hosts with these numbers of spells share so many occasions.
 
-    Linking each host to the first one with its trait connects the same hosts as linking all pairs would.
+    For ``a`` and ``b`` out of ``n`` equally likely occasions, of which ``k`` are shared, it is
+    ``C(a, k) * C(b, k) / C(n, k)``. Each shared occasion puts one over its own share in the place of ``n``.
     """
-    firsts = traits.groupBy("trait").agg(F.min("hostname").alias("first_host"))
-    links = lookup(traits, firsts, ["trait"], spread_by=["hostname"]).select("hostname", "first_host")
+
+    def log_factor(shared: Column, earlier: Column) -> Column:
+        ways = (F.size(history) - earlier) / (earlier + 1) * (F.size(other) - earlier)
+        return F.log(ways / F.greatest(1 / shared["share"] - earlier, F.lit(1.0)))
+
+    return F.exp(F.aggregate(F.transform(F.array_intersect(history, other), log_factor), F.lit(0.0), add))
+
+
+def _group_hosts(hosts: DataFrame, links: DataFrame) -> DataFrame:
+    """Every host's group, named by its least hostname, where ``links`` lists pairs of hosts."""
     members = connected_components(links).toDF("hostname", "group_host")
     sizes = members.groupBy("group_host").agg((F.count("*") + 1).alias("group_size"))
     grouped = lookup(members, sizes, ["group_host"], spread_by=["hostname"]).unionByName(

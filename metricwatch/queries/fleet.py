@@ -52,6 +52,11 @@ def co_alerting_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.co_alerting_host_groups(*load_tables(spark, data_dir, "metric_samples", "host_threshold"))
 
 
+def co_located_guest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of virtual hosts whose common overloads suggest that they share a machine."""
+    return fleet.co_alerting_host_groups(*load_tables(spark, data_dir, "guest_samples", "host_threshold"))
+
+
 def host_load_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four clusters of hosts with a similar daily CPU shape."""
     return cpu_profiles.host_load_clusters(load_table(spark, data_dir, "metric_samples"))

@@ -28,6 +28,7 @@ SENTINEL = Sample("fallback", "xxxx-mon", CPU_METRIC, "10", "201701010000")
 TABLE_SCHEMAS = {
     "os_messages": "seq BIGINT, proc_ts TIMESTAMP_NTZ, sender STRING, payload STRING",
     "metric_samples": f"seq BIGINT, proc_ts TIMESTAMP_NTZ, {SAMPLE_SCHEMA}",
+    "guest_samples": f"seq BIGINT, proc_ts TIMESTAMP_NTZ, {SAMPLE_SCHEMA}",
     "host_threshold": "hostname STRING, threshold INT, version INT",
     "threshold_edits": (
         "edit_id BIGINT, edited_at TIMESTAMP_NTZ, hostname STRING, threshold INT, is_delete BOOLEAN"

@@ -78,6 +78,7 @@ def write_odd_tables(folder, seed=7):
         "person": [
             (rng.choice(["quorvane", "Quorvane", "quorvane ", "", None]), rng.choice(["7", None])) for _ in range(40)
         ],
+        "guest_samples": samples[::2],
     }
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rng.sample(rows, len(rows))), folder / f"{name}.parquet")
@@ -128,9 +129,11 @@ def _edit(rng, number, start):
 def _broker_records(rng, start):
     values = [None, b"", b"plain", "é\U0001f600".encode(), b"\xff\xfe", b"cut \xe2\x82", b"\xed\xa0\x80", b" padded\n"]
     topics = ["dbmetric", "dbmetric", "DBMETRIC", "dbmetric_retry"]
+    keys = [None, b"", b"h1", b"H1", b"\xff", None, b"h1"]
+    times = [start + timedelta(seconds=offset - offset * 7 % 30) for offset in range(80)]
     records = [
-        (rng.choice(topics), rng.randrange(3), 5 * offset, start + timedelta(seconds=offset), None, rng.choice(values))
-        for offset in range(80)
+        (rng.choice(topics), rng.randrange(3), 5 * offset, time, keys[offset % len(keys)], rng.choice(values))
+        for offset, time in enumerate(times)
     ]
     return records + records[::9]
 
@@ -142,6 +145,7 @@ def _line(rng):
             " ",
             "one",
             "three ",
+            f"took=007\ttook=  took={'9' * 19} Took=1",
             "THREE",
             "cafe\N{COMBINING ACUTE ACCENT}",
             "café",

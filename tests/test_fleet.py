@@ -1,14 +1,13 @@
-"""Estimates against exact counts, and host groups against comparing every pair."""
+"""Estimates against exact counts, and host groups against planted ones."""
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from metricwatch.plans.feed_quality import chatty_senders
-from metricwatch.plans.fleet import active_series, alert_occasions, co_alerting_host_groups
+from metricwatch.plans.fleet import active_series, co_alerting_host_groups
 from metricwatch.rule import AlertRule
 from tests.support import NOON, minutes, rows_of, sample, table
 
@@ -78,23 +77,28 @@ def test_hosts_with_a_shared_cause_are_grouped_despite_lag_strays_and_a_storm(sp
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_co_alerting_groups_equal_those_from_comparing_every_pair(spark):
-    rng = random.Random(5)
-    inputs = hourly_samples(
-        spark, {f"h{host:02}": set(rng.sample(range(0, 60, 3), rng.randint(1, 7))) for host in range(40)}
+def test_planted_groups_are_found_in_a_large_fleet_and_chance_makes_no_large_group(spark):
+    rng, week, surges = random.Random(5), range(168), (30, 77, 78, 140)
+    planted = [range(100 * group, 100 * group + size) for group, size in enumerate([5, 8, 12, 16, 20] * 2)]
+    causes = {host: hours for hosts in planted for hours in [rng.sample(week, 14)] for host in hosts}
+
+    def chance(host, hour):
+        return 0.9 if hour in causes.get(host, ()) else 0.6 if hour in surges else 0.04
+
+    fleet = [(str(host), [hour for hour in week if rng.random() < chance(host, hour)]) for host in range(10_000)]
+    hourly = table(spark, "hostname STRING, hours ARRAY<INT>", fleet).withColumn("seq", F.explode(F.lit(list(week))))
+    samples = hourly.selectExpr(
+        "seq",
+        "TIMESTAMP_NTZ '2025-05-05' + make_dt_interval(0, seq) AS proc_ts",
+        "'db1' AS oracle_sid",
+        "hostname",
+        "if(array_contains(hours, seq), '99', '1') AS metric_value",
     )
-    occasions = defaultdict(list)
-    for host, occasion in sorted(rows_of(alert_occasions(*inputs, EVERY_BREACH))):
-        occasions[host].append(occasion)
-
-    group_of = {host: {host} for host in occasions}
-    for pair in combinations(occasions, 2):
-        common = sorted(set(occasions[pair[0]]) & set(occasions[pair[1]]))
-        for first, third in zip(common, common[2:]):
-            if all(occasions[host].index(third) - occasions[host].index(first) <= 4 for host in pair):
-                merged = group_of[pair[0]] | group_of[pair[1]]
-                group_of.update(dict.fromkeys(merged, merged))
-
-    assert len({len(group) for group in group_of.values()}) > 2
-    expected = Counter((host, min(group), len(group)) for host, group in group_of.items())
-    assert rows_of(co_alerting_host_groups(*inputs, EVERY_BREACH)) == expected
+    groups = defaultdict(set)
+    for host, group_host, _ in rows_of(co_alerting_host_groups(samples, table(spark, "host_threshold"), EVERY_BREACH)):
+        groups[group_host].add(int(host))
+
+    for hosts in map(set, planted):
+        found = max(groups.values(), key=lambda group: len(group & hosts))
+        assert len(found & hosts) >= 0.8 * len(hosts) and len(found - hosts) <= 1
+    assert max(len(group - causes.keys()) for group in groups.values()) <= 3
