@@ -42,9 +42,15 @@ def running(
     return totals.where("_own").drop("_own") if blocks.cuts else totals
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str = "position") -> DataFrame:
-    """Add each row's place, from 1, within its key. With no keys this sorts and numbers the whole table."""
-    return running(rows.withColumn(column, F.lit(1).cast("long")), keys, order, column)
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str = "position", total: int | None = None
+) -> DataFrame:
+    """Add each row's place, from 1, within its key. With no keys this sorts and numbers the whole table.
+
+    A rough ``total`` saves counting the rows.
+    """
+    rows = rows.drop(BLOCK).withColumn(column, F.lit(1).cast("long"))
+    return running(rows, keys, order, column, blocks=Blocks.plan(rows, keys, order, total)).drop(BLOCK)
 
 
 def as_of_lookup(

@@ -1,12 +1,16 @@
 """Batch jobs that write alerts and enriched samples."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.functions.clock import midnight
+from metricwatch.operators.blocks import BLOCK, Blocks
 from metricwatch.operators.frames import last_rows
+from metricwatch.operators.running import as_of_lookup
 from metricwatch.plans.alerts import breach_alerts, encode_alerts, judge_samples
 from metricwatch.plans.decode import replace_malformed
 from metricwatch.plans.thresholds import attach_thresholds
@@ -27,6 +31,21 @@ def enrich_messages(
     return enriched.select("seq", "proc_ts", *SAMPLE_FIELDS, "threshold")
 
 
+@contextmanager
+def judged_messages(
+    messages: DataFrame, thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE, sentinel: Sample = SENTINEL
+) -> Iterator[DataFrame]:
+    """``judge_samples`` for stored messages, to be read within the block.
+
+    Decoding is the dearest step. Looking for hot hosts decodes only the few messages that it probes, and the
+    samples are cached only if a host is cut, which reads them twice.
+    """
+    decoded = replace_malformed(messages, sentinel).select("seq", "proc_ts", *SERIES, "metric_value", "metric_tm")
+    blocks = Blocks.plan(decoded, ["hostname"], ["seq"], total=messages.count())
+    with cached(decoded) if blocks.cuts else nullcontext(decoded) as samples:
+        yield judge_samples(samples, thresholds, rule, blocks=blocks).drop(BLOCK)
+
+
 def replay_alerts(
     messages: DataFrame,
     thresholds: DataFrame,
@@ -40,10 +59,7 @@ def replay_alerts(
 
     With ``records``, each line is also kept in a table there, beside the ``seq`` of its message.
     """
-    decoded = replace_malformed(messages, sentinel).select("seq", "proc_ts", *SERIES, "metric_value", "metric_tm")
-    # Looking for hot hosts reads the samples again, and decoding is the dearest step.
-    with cached(decoded) as samples:
-        judged = judge_samples(samples, thresholds, rule)
+    with judged_messages(messages, thresholds, rule, sentinel) as judged:
         alerts = encode_alerts(breach_alerts(judged, rule)).select("seq", "alert_json")
         write_lines(write_table(alerts, records) if records else alerts, "alert_json", output)
 
@@ -53,9 +69,11 @@ def alert_on_new_samples(
 ) -> None:
     """One scheduled run: add to the table in ``output`` the alerts of samples that no run has seen yet.
 
-    Each run saves the last samples of every series for the next. Saving them completes the run, and
-    their greatest ``seq`` tells the next one where to start. A run that stopped before then is simply
-    done again, and samples that are delivered twice change nothing.
+    Each run saves the last samples of every series for the next. Saving them completes the run. A run that
+    stopped before then is simply done again, and samples that are delivered twice change nothing.
+
+    Each run also saves its range of ``seq``. A delivery that comes after a later one is refused, because the
+    frames have moved on without it; ``backfill_alerts`` can recompute its days.
     """
     samples = samples.select("seq", "proc_ts", *SERIES, "metric_value")
     saved = VersionedTable(samples.sparkSession, state_dir, samples.schema)
@@ -65,8 +83,10 @@ def alert_on_new_samples(
         require_unused(samples.sparkSession, output)
         saved.write(earlier)
         run = 1
-    last_seen = earlier.agg(F.max("seq")).first()[0]
+    ranges = VersionedTable(samples.sparkSession, f"{state_dir}/ranges", "first_seq BIGINT, last_seq BIGINT")
+    last_seen, seen = earlier.agg(F.max("seq")).first()[0], ranges.read(before=run)
     is_new = F.lit(True) if last_seen is None else F.col("seq") > last_seen
+    _refuse_skipped(samples.where(~is_new).select("seq"), seen)
     if run > 1 and samples.where(is_new).isEmpty():
         return
 
@@ -74,6 +94,7 @@ def alert_on_new_samples(
     alerts = judge_samples(rows, thresholds, rule).where(F.col("alerting") & is_new)
     dated = alerts.select("seq", F.to_date("proc_ts").alias("proc_date"), *SERIES, "reading")
     write_table(dated, batch_folder(output, run))
+    ranges.write(seen.union(samples.where(is_new).agg(F.min("seq"), F.max("seq"))).dropna().coalesce(1), run)
     saved.write(last_rows(rows, SERIES, ["seq"], max(rule.window_size - 1, 1)), run)
 
 
@@ -107,6 +128,17 @@ def backfill_alerts(
                 write_table(alerts.drop("proc_date").limit(0), f"{path}/proc_date={day}")
 
 
+def _refuse_skipped(old: DataFrame, seen: DataFrame) -> None:
+    """Fail if a sample that is not new lies in the range of no earlier run."""
+    if old.isEmpty():
+        return
+    placed = as_of_lookup(old, seen, [], ["seq"], ["first_seq"], "last_seq")
+    skipped = placed.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
+    first, last = skipped.agg(F.min("seq"), F.max("seq")).first()
+    if first is not None:
+        raise ValueError(f"no run has seen the samples from seq {first} to {last}, but later ones are already judged")
+
+
 def _dated_alerts(samples: DataFrame, thresholds: DataFrame, rule: AlertRule) -> DataFrame:
     alerts = judge_samples(samples, thresholds, rule).where("alerting")
     return alerts.select("seq", F.to_date("proc_ts").alias("proc_date"), "hostname", "reading", "threshold")

@@ -134,6 +134,17 @@ def frame_values(framed: DataFrame, size: int) -> DataFrame:
     )
 
 
+def high_members(key: Column, frame: Column, high: int = 85, at_least: int = 2) -> Column:
+    """A rule for ``window_apply``: the members of a frame that read ``high`` or more, if there are enough of them."""
+
+    def described(own: Column, index: Column) -> Column:
+        slot = (index + 1).alias("frame_slot")
+        return F.struct(slot, own["seq"].alias("member_seq"), own["reading"].alias("reading"))
+
+    found = F.filter(F.transform(frame, described), lambda own: own["reading"] >= high)
+    return F.when(F.size(found) >= at_least, found)
+
+
 def per_metric_alerts(samples: DataFrame, thresholds: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """Alerts when each metric has its own frames and unreadable values are left out.
 

@@ -1,8 +1,11 @@
 """Readings of decoded samples."""
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricwatch.functions.clock import agent_time, epoch_micros, micros, midnight
 from metricwatch.functions.readings import parse_decimal, parse_integer
 from metricwatch.operators.running import number_rows
 from metricwatch.rule import DEFAULT_RULE, AlertRule
@@ -29,4 +32,34 @@ def cpu_samples(samples: DataFrame) -> DataFrame:
 def sort_values(samples: DataFrame) -> DataFrame:
     """The numeric values of all samples in ascending order, ties by ``seq``, with their ``sort_position``."""
     values = samples.select("seq", parse_decimal(F.col("metric_value")).alias("sort_value"))
-    return number_rows(values.where(F.col("sort_value").isNotNull()), [], ["sort_value", "seq"], "sort_position")
+    numeric = values.where(F.col("sort_value").isNotNull())
+    return number_rows(numeric, [], ["sort_value", "seq"], "sort_position", total=samples.count())
+
+
+def resample_cpu(samples: DataFrame, step_minutes: int = 15, max_gap_minutes: int = 180) -> DataFrame:
+    """Each host's CPU use on a regular grid of measurement times, so that hosts with different rates compare.
+
+    Of several samples for one host and time the last to arrive counts. Grid times between two of these points
+    lie on the straight line through them, unless the points are more than ``max_gap_minutes`` apart.
+    """
+    if step_minutes < 1:
+        raise ValueError(f"the step must be at least a minute, not {step_minutes}")
+    measured = (epoch_micros(agent_time(F.col("metric_tm"))) / micros(timedelta(minutes=1))).cast("long")
+    dated = cpu_samples(samples).withColumn("minute", measured).dropna(subset="minute")
+    points = dated.groupBy("hostname", "minute").agg(F.max_by("reading", "seq").alias("reading"))
+
+    # A host has one point per minute at most, however many samples it sent.
+    by_time, minute, reading = Window.partitionBy("hostname").orderBy("minute"), F.col("minute"), F.col("reading")
+    gap, rise = (value - F.lag(value).over(by_time) for value in (minute, reading))
+    bridged = points.withColumns({"gap": F.when(gap <= max_gap_minutes, gap).otherwise(1), "rise": F.zeroifnull(rise)})
+    nearest, back = F.pmod(minute, F.lit(step_minutes)), F.col("back")
+    return (
+        bridged.where(nearest < F.col("gap"))
+        .withColumn("back", F.explode(F.sequence(nearest, F.col("gap") - 1, F.lit(step_minutes))))
+        .select(
+            "hostname",
+            (midnight(date(1970, 1, 1)) + F.lit(timedelta(minutes=1)) * (minute - back)).alias("grid_ts"),
+            (reading - F.col("rise") * back / F.col("gap")).alias("cpu"),
+            F.when(back > 0, F.col("gap")).otherwise(0).cast("int").alias("gap_minutes"),
+        )
+    )

@@ -1,13 +1,16 @@
 """Queries on the values and sliding frames of stored samples."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from datetime import date, datetime, time
+
+from pyspark.sql import DataFrame, SparkSession
 
 from metricwatch.operators import frames
 from metricwatch.plans import alerts, feed_quality, samples
+from metricwatch.plans.retention import SampleHistory
 from metricwatch.queries import sql_parts as sql
 from metricwatch.rule import DEFAULT_RULE
 from metricwatch.schemas import SERIES
+from metricwatch.sources.scratch import scratch_folder
 from metricwatch.sources.tables import load_table
 
 
@@ -50,20 +53,10 @@ FROM metric_samples {sql.SERIES_WINDOW}"""
 
 def window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """A custom rule on every frame: emit its readings of 85 or more, if there are at least two."""
-
-    def high_members(key: Column, frame: Column) -> Column:
-        members = F.transform(
-            frame,
-            lambda member, index: F.struct(
-                (index + 1).alias("frame_slot"), member["seq"].alias("member_seq"), member["reading"].alias("reading")
-            ),
-        )
-        high = F.filter(members, lambda member: member["reading"] >= 85)
-        return F.when(F.size(high) >= 2, high)
-
     readings = samples.normalize_readings(load_table(spark, data_dir, "metric_samples"))
     framed = frames.count_window(readings, SERIES, ["seq"], ["seq", "reading"], DEFAULT_RULE.window_size)
-    return frames.window_apply(framed, SERIES, high_members).select("seq", "frame_slot", "member_seq", "reading")
+    emitted = frames.window_apply(framed, SERIES, alerts.high_members)
+    return emitted.select("seq", "frame_slot", "member_seq", "reading")
 
 
 WINDOW_APPLY_SQL = f"""
@@ -90,3 +83,39 @@ runs AS (
 SELECT min(seq) AS first_seq, oracle_sid, hostname, reading, count(*) AS samples,
        min_by(proc_ts, seq) AS started_at, max_by(proc_ts, seq) AS ended_at
 FROM runs GROUP BY oracle_sid, hostname, reading, run HAVING count(*) >= 4"""
+
+
+def cpu_resample(spark: SparkSession, data_dir: str, step_minutes: int = 15, max_gap_minutes: int = 180) -> DataFrame:
+    """Every host's CPU use on one regular time grid, with short gaps bridged."""
+    return samples.resample_cpu(load_table(spark, data_dir, "metric_samples"), step_minutes, max_gap_minutes)
+
+
+CPU_RESAMPLE_SQL = f"""
+WITH {sql.CPU},
+points AS (
+    SELECT hostname, {sql.VALID_TIME} AS ts, max_by(reading, seq) AS reading FROM cpu WHERE ts NOT NULL GROUP BY ALL),
+gaps AS (
+    SELECT *, date_diff('minute', ts, lead(ts) OVER host) AS gap, lead(reading) OVER host - reading AS rise
+    FROM points WINDOW host AS (PARTITION BY hostname ORDER BY ts))
+SELECT hostname, ts + to_minutes(step) AS grid_ts, reading + coalesce(rise * step / gap, 0) AS cpu,
+       CASE WHEN step > 0 THEN gap ELSE 0 END::INT AS gap_minutes
+FROM (SELECT *, unnest(range(CASE WHEN gap <= 180 THEN gap ELSE 1 END)) AS step FROM gaps)
+WHERE minute(grid_ts) % 15 = 0"""
+
+
+def sample_archive_retention(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 5, 9)) -> DataFrame:
+    """Archive all samples, replace those before a day by daily summaries, and describe what is left."""
+    archive = SampleHistory(spark, f"{scratch_folder(spark).path}/archive")
+    archive.create(load_table(spark, data_dir, "metric_samples"))
+    archive.expire(datetime.combine(cutoff, time()))
+    return archive.totals()
+
+
+SAMPLE_ARCHIVE_RETENTION_SQL = f"""
+WITH marked AS (
+    SELECT *, {sql.PARSED_VALUE} AS reading, proc_ts < '2025-05-09' AND lead(seq, 2) OVER series NOT NULL AS expired
+    FROM metric_samples {sql.SERIES_WINDOW})
+SELECT max(seq) AS last_seq, CASE WHEN expired THEN 'daily' ELSE 'raw' END AS tier, oracle_sid, hostname, metric_type,
+       proc_ts::DATE AS proc_date, count(*) AS samples, count(reading) AS parsed_samples, min(reading) AS min_reading,
+       max(reading) AS max_reading, sum(reading)::BIGINT AS sum_reading
+FROM marked GROUP BY expired, oracle_sid, hostname, metric_type, proc_date, CASE WHEN NOT expired THEN seq END"""

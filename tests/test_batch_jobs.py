@@ -17,6 +17,7 @@ from metricwatch.plans.alert_jobs import (
 )
 from metricwatch.plans.alert_reports import host_incidents
 from metricwatch.plans.archive import SampleArchive
+from metricwatch.plans.retention import SampleHistory
 from metricwatch.plans.thresholds import ThresholdTable, apply_edits
 from metricwatch.sources.tables import load_tables, read_batches
 from tests.support import NOON, lines_in, message, minutes, rows_of, sample, table, values_of
@@ -56,6 +57,33 @@ def test_scheduled_runs_carry_frames_and_survive_stops_and_repeats(spark, tmp_pa
         alert_on_new_samples(table(spark, "metric_samples"), no_thresholds, f"{tmp_path}/out", f"{tmp_path}/other")
 
 
+def test_a_delivery_that_comes_after_a_later_one_is_refused(spark, tmp_path, no_thresholds):
+    def run(*seqs):
+        delivery = table(spark, "metric_samples", [sample(seq, 99) for seq in seqs])
+        alert_on_new_samples(delivery, no_thresholds, f"{tmp_path}/out", f"{tmp_path}/state")
+
+    run(1, 2, 3)
+    run(7, 8, 9)
+    with pytest.raises(ValueError, match="from seq 4 to 6"):
+        run(3, 4, 5, 6, 10)
+    assert values_of(read_batches(spark, f"{tmp_path}/out"), "seq") == [3, 7, 8, 9]
+
+
+def test_expiry_keeps_the_frames_and_may_be_stopped_repeated_or_done_in_steps(spark, tmp_path, state_writes_fail):
+    rows = [sample(seq, value, at=minutes(seq)) for seq, value in enumerate([10, "N/A", 30, 40, 50])]
+    archive = SampleHistory(spark, str(tmp_path))
+    archive.create(table(spark, "metric_samples", [*rows, sample(9, 1, "later", minutes(2000))]))
+    with state_writes_fail():
+        archive.expire(minutes(2))
+    assert archive.samples().count() == 6
+    for cutoff in (2, 9, 9):
+        archive.expire(minutes(cutoff))
+    assert rows_of(archive.samples().where("hostname = 'h1'")) == Counter(rows[3:])
+    summary = (2, "daily", "db1", "h1", "cpu_usage", NOON.date(), 3, 2, 10, 30, 40)
+    assert rows_of(archive.totals().where("tier = 'daily'")) == Counter([summary])
+    assert [folder.parent.name for folder in tmp_path.glob("*/proc_date=2025-05-06")] == ["version=0"]
+
+
 def test_a_backfill_replaces_and_empties_only_its_own_days(spark, tmp_path, no_thresholds):
     # The sample numbered 5 arrives amid the range, but its clock puts it on a later day.
     days_and_values = [(1, 99), (2, 99), (3, 99), (10, 99), (20, 99), (10, 99), (11, 90), (20, 90)]
