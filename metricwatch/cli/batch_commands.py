@@ -3,7 +3,7 @@
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +20,9 @@ from metricwatch.plans.alert_reports import daily_alert_report
 from metricwatch.plans.archive import SampleArchive
 from metricwatch.plans.early_warning import score_early_warning, train_early_warning, warning_candidates
 from metricwatch.plans.feed_quality import quarantine_messages
+from metricwatch.plans.retention import SampleHistory
 from metricwatch.plans.thresholds import ThresholdTable
-from metricwatch.queries import alerts, fleet, lines, messages, samples, streams, thresholds
+from metricwatch.queries import alerts, fleet, lines, messages, samples, streams, thresholds, topics
 from metricwatch.rule import DEFAULT_RULE, AlertRule
 from metricwatch.sources.database import find_persons
 from metricwatch.sources.scratch import materialize
@@ -59,6 +60,11 @@ def register(commands) -> None:
     parser = add_command(commands, "archive-merge", _archive_merge, messages=_MESSAGES, archive="the sample archive")
     parser.add_argument("--create-from", metavar="PATH", help="the samples to start a new archive with")
 
+    parser = add_command(commands, "archive-expire", _archive_expire, archive="the archive of samples and summaries")
+    parser.add_argument("--before", required=True, type=datetime.fromisoformat, metavar="TIME", help="the cutoff")
+    parser.add_argument("--create-from", metavar="PATH", help="the samples to start a new archive with")
+    parser.add_argument("--window-size", type=int, default=DEFAULT_RULE.window_size, help="of the frames to keep whole")
+
     parser = add_command(commands, "threshold-merge", _threshold_merge, edits="the edit log", table="the merged table")
     parser.add_argument("--create-from", metavar="PATH", help="the thresholds to start a new table with")
     parser.add_argument("--null-threshold", type=int, default=DEFAULT_RULE.null_threshold, help="stored for a null")
@@ -75,7 +81,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made queries by name."""
     return {
         name: function
-        for module in (alerts, fleet, lines, messages, samples, streams, thresholds)
+        for module in (alerts, fleet, lines, messages, samples, streams, thresholds, topics)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -142,6 +148,14 @@ def _archive_merge(spark: SparkSession, args: Namespace) -> None:
     archive.merge(read_table(spark, args.messages, "os_messages"))
 
 
+def _archive_expire(spark: SparkSession, args: Namespace) -> None:
+    """Replace the old samples of an archive by daily summaries."""
+    archive = SampleHistory(spark, args.archive)
+    if args.create_from:
+        archive.create(read_table(spark, args.create_from, "metric_samples"))
+    archive.expire(args.before, AlertRule(window_size=args.window_size))
+
+
 def _threshold_merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a log of edits into a stored threshold table."""
     table = ThresholdTable(spark, args.table, AlertRule(null_threshold=args.null_threshold))

@@ -34,6 +34,8 @@ def add_threshold_options(parser: ArgumentParser) -> None:
     parser.add_argument("--threshold-table", default="host_threshold", help="the table's name in the database")
     parser.add_argument("--readers", type=int, default=1, metavar="N", help="connections that share the database table")
     parser.add_argument("--split-by", metavar="COLUMN", help="the integer column by which several readers share it")
+    parser.add_argument("--hash-by", nargs="+", metavar="COLUMN", help="integer columns to share it by hash instead")
+    _add_driver_option(parser)
     group = parser.add_argument_group("alert rule")
     for setting in fields(AlertRule):
         option = f"--{setting.name.replace('_', '-')}"
@@ -48,7 +50,9 @@ def rule_of(args: Namespace) -> AlertRule:
 def thresholds_of(spark: SparkSession, args: Namespace) -> TableLoader:
     """A loader for the threshold table: in a database, as ``threshold-merge`` maintains it, or plain Parquet."""
     if _is_database(args.thresholds):
-        table = _database_table(args.thresholds, args.threshold_table)
+        table = _database_table(args.thresholds, args.threshold_table, args.jdbc_driver)
+        if args.hash_by:
+            return partial(table.scan_by_hash, spark, ["*"], args.hash_by, args.readers)
         return partial(table.scan, spark, ["*"], args.split_by, args.readers)
     if complete_numbers(spark, args.thresholds, "version"):
         return ThresholdTable(spark, args.thresholds).read
@@ -60,19 +64,24 @@ def add_person_options(parser: ArgumentParser) -> None:
     parser.add_argument("--persons", required=True, metavar="PATH_OR_URL", help="a Parquet table or a JDBC URL")
     parser.add_argument("--person-table", default="person", help="the table's name in the database")
     parser.add_argument("--name", required=True, help="the name to look for")
+    _add_driver_option(parser)
 
 
 def persons_of(spark: SparkSession, args: Namespace) -> TableLoader:
     """A loader for the person table."""
     if _is_database(args.persons):
-        return partial(_database_table(args.persons, args.person_table).read, spark)
+        return partial(_database_table(args.persons, args.person_table, args.jdbc_driver).read, spark)
     return partial(read_table, spark, args.persons, "person")
 
 
+def _add_driver_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--jdbc-driver", metavar="CLASS", help="the JDBC driver, where the URL does not find it")
+
+
 def _is_database(location: str) -> bool:
     return location.startswith("jdbc:")
 
 
-def _database_table(url: str, table: str) -> DatabaseTable:
+def _database_table(url: str, table: str, driver: str | None) -> DatabaseTable:
     credentials = {option: os.environ[name] for option, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    return DatabaseTable(url, table, credentials)
+    return DatabaseTable(url, table, credentials | ({"driver": driver} if driver else {}))

@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,11 +20,15 @@ from metricwatch.cli.options import (
 )
 from metricwatch.functions.formats import ANSWER_PREFIX
 from metricwatch.operators.service_calls import UNORDERED
+from metricwatch.plans.decode import replace_malformed
 from metricwatch.schemas import TABLE_SCHEMAS
-from metricwatch.sources.broker import KEYED_ORDER, UNKEYED_ORDER, KafkaTopic, topic_messages
+from metricwatch.sources.broker import KEYED_ORDER, KafkaTopic, topic_messages
 from metricwatch.sources.lines import FEED_ORDER, stream_feeds
 from metricwatch.sources.tables import read_table, stream_table
 from metricwatch.streaming import alerts, enrichment, monitoring, notifications
+from metricwatch.streaming.batches import Stream
+from metricwatch.streaming.topic_monitor import topic_monitor_stream
+from metricwatch.streaming.topics import TopicFeed
 
 _TEXT_SOURCE = "the source holds text files with one record per line, in one subfolder per feed"
 
@@ -33,7 +38,7 @@ def register(commands) -> None:
     parser = _add_stream(commands, "alert-stream", _alert_stream, topic="osmonitor")
     add_threshold_options(parser)
     parser.add_argument("--text", action="store_true", help=_TEXT_SOURCE)
-    parser.add_argument("--unkeyed", action="store_true", help="the topic's records are not keyed by host")
+    parser.add_argument("--keyed", action="store_true", help="every host keeps to one partition, so offsets order it")
     parser.add_argument("--clock", metavar="COLUMN", help="the arrival time; default: the wall clock")
     parser.add_argument("--edits", metavar="PATH", help="a log of threshold edits to apply as of each arrival")
     parser.add_argument("--warm-start", metavar="PATH", help="a sample table to fill the first frames from")
@@ -51,27 +56,32 @@ def register(commands) -> None:
     parser.add_argument("--prefix", default=ANSWER_PREFIX)
     parser.add_argument("--timeout", type=float, default=UNORDERED.timeout, metavar="SECONDS")
 
-    add_threshold_options(_add_stream(commands, "transition-stream", _transition_stream))
-    add_threshold_options(_add_stream(commands, "status-stream", _status_stream))
+    add_threshold_options(_add_stream(commands, "transition-stream", _transition_stream, topic="osmonitor"))
+    add_threshold_options(_add_stream(commands, "status-stream", _status_stream, topic="osmonitor"))
 
-    parser = _add_stream(commands, "cooldown-stream", _cooldown_stream)
+    parser = _add_stream(commands, "cooldown-stream", _cooldown_stream, topic="osmonitor")
     add_threshold_options(parser)
     parser.add_argument("--minutes", type=float, default=120, help="the least time between two alerts of a series")
 
-    parser = _add_stream(commands, "silence-stream", _silence_stream)
+    parser = _add_stream(commands, "silence-stream", _silence_stream, topic="osmonitor")
     parser.add_argument("--minutes", type=float, default=180, help="how long a series may go without a sample")
 
-    _add_stream(commands, "dedup-stream", _dedup_stream)
+    _add_stream(commands, "dedup-stream", _dedup_stream, topic="osmonitor")
 
-    parser = _add_stream(commands, "rollup-stream", _rollup_stream)
+    parser = _add_stream(commands, "rollup-stream", _rollup_stream, topic="osmonitor")
     parser.add_argument("--set-aside", required=True, metavar="PATH", help="the table for samples that do not count")
 
+    parser = _add_stream(commands, "topic-monitor", _topic_monitor, topic="dbmetric")
+    add_threshold_options(parser)
+    parser.add_argument("--wait", type=float, default=120, metavar="MINUTES", help="between two notices of a series")
+    parser.add_argument("--silence", type=float, default=180, metavar="MINUTES", help="that a series may be quiet")
+
 
 def _alert_stream(spark: SparkSession, args: Namespace) -> None:
     """Raise JSON alerts from a stream of metric messages."""
     if args.warm_start and "seq" not in spark.read.parquet(args.warm_start).columns:
         raise ValueError(f"{args.warm_start} does not keep the arrival order, so it cannot fill frames")
-    messages, order = _messages(spark, args)
+    messages, order = (_feed(spark, args), ("seq",)) if args.brokers and not args.keyed else _messages(spark, args)
     writer = alerts.alert_stream(
         messages,
         thresholds_of(spark, args),
@@ -79,7 +89,7 @@ def _alert_stream(spark: SparkSession, args: Namespace) -> None:
         args.state,
         records=args.records,
         clock=args.clock,
-        order=UNKEYED_ORDER if args.brokers and args.unkeyed else order,
+        order=order,
         edits=partial(read_table, spark, args.edits, "threshold_edits") if args.edits else None,
         archive=read_table(spark, args.warm_start, "metric_samples") if args.warm_start else None,
         rule=rule_of(args),
@@ -96,10 +106,7 @@ def _enrich_stream(spark: SparkSession, args: Namespace) -> None:
 
 def _directory_stream(spark: SparkSession, args: Namespace) -> None:
     """Answer every message of a topic with a name from the person table, or a default."""
-    if args.brokers:
-        messages = _topic(args).stream(spark)
-    else:
-        messages = topic_messages(_files(spark, args, "broker_records"), args.topic)
+    messages = _topic(spark, args)
     _run(enrichment.directory_stream(messages, persons_of(spark, args), args.name, args.output, args.state), args)
 
 
@@ -120,43 +127,53 @@ def _line_stream(spark: SparkSession, args: Namespace) -> None:
 
 def _transition_stream(spark: SparkSession, args: Namespace) -> None:
     """Report when a series of a sample stream starts or stops alerting."""
-    samples, thresholds = _files(spark, args, "metric_samples"), thresholds_of(spark, args)
+    samples, thresholds = _samples(spark, args), thresholds_of(spark, args)
     _run(notifications.transition_stream(samples, thresholds, args.output, args.state, rule_of(args)), args)
 
 
 def _status_stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table with the current status of every series of a sample stream."""
-    samples, thresholds = _files(spark, args, "metric_samples"), thresholds_of(spark, args)
+    samples, thresholds = _samples(spark, args), thresholds_of(spark, args)
     _run(notifications.status_stream(samples, thresholds, args.output, args.state, rule_of(args)), args)
 
 
 def _cooldown_stream(spark: SparkSession, args: Namespace) -> None:
     """Send the alerts of a sample stream, with a wait between two of the same series."""
-    samples, thresholds = _files(spark, args, "metric_samples"), thresholds_of(spark, args)
+    samples, thresholds = _samples(spark, args), thresholds_of(spark, args)
     wait = timedelta(minutes=args.minutes)
     _run(notifications.cooldown_stream(samples, thresholds, args.output, args.state, rule_of(args), wait), args)
 
 
 def _silence_stream(spark: SparkSession, args: Namespace) -> None:
     """Report the series of a sample stream that fall silent."""
-    samples = _files(spark, args, "metric_samples")
+    samples = _samples(spark, args)
     _run(monitoring.silence_stream(samples, args.output, args.state, timedelta(minutes=args.minutes)), args)
 
 
 def _dedup_stream(spark: SparkSession, args: Namespace) -> None:
     """Store the samples of a message stream without those that were sent again."""
-    _run(monitoring.dedup_stream(_files(spark, args, "os_messages"), args.output, args.state), args)
+    messages, order = _messages(spark, args)
+    arrival = {"order": ("record_ts", *order), "clock": "record_ts"} if args.brokers else {}
+    _run(monitoring.dedup_stream(messages, args.output, args.state, **arrival), args)
 
 
 def _rollup_stream(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly CPU statistics per host from a sample stream."""
-    samples = _files(spark, args, "metric_samples")
+    samples = _samples(spark, args)
     _run(monitoring.cpu_rollup_stream(samples, args.output, args.set_aside, args.state), args)
 
 
+def _topic_monitor(spark: SparkSession, args: Namespace) -> None:
+    """Write the alerts, state changes, throttled notices and ended silences of a metric topic."""
+    spans = {"wait": timedelta(minutes=args.wait), "silence": timedelta(minutes=args.silence)}
+    feed, thresholds = _feed(spark, args), thresholds_of(spark, args)
+    _run(topic_monitor_stream(feed, thresholds, args.output, args.state, rule_of(args), **spans), args)
+
+
 def _add_stream(commands, name: str, run, topic: str | None = None) -> ArgumentParser:
     """Add a command that reads a growing folder or, if it has a default ``topic``, a broker instead."""
     parser = add_command(commands, name, run, output="where the results go", state="where the job keeps its state")
+    parser.set_defaults(text=False)
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", metavar="PATH", help="a folder into which Parquet files arrive")
     if topic:
@@ -164,14 +181,30 @@ def _add_stream(commands, name: str, run, topic: str | None = None) -> ArgumentP
         parser.add_argument("--topic", default=topic, help="default: %(default)s")
         parser.add_argument("--start", default="latest", help="where a new job begins: latest, earliest or offsets")
         parser.add_argument("--max-records", type=int, metavar="N", help="the most records of a topic in one batch")
+        parser.add_argument("--consumer-config", type=Path, metavar="FILE", help="consumer settings, as NAME=VALUE")
+        parser.add_argument("--partitions", type=int, default=0, metavar="N", help="wait for all N to catch up")
     parser.add_argument("--max-files", type=int, metavar="N", help="the most files in one batch, oldest first")
     parser.add_argument("--every", default="1 minute", metavar="INTERVAL", help="how often a batch starts")
     parser.add_argument("--once", action="store_true", help="process what has arrived and stop")
     return parser
 
 
-def _topic(args: Namespace) -> KafkaTopic:
-    return KafkaTopic(args.brokers, args.topic, args.start, args.max_records)
+def _topic(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The topic's messages, from the brokers or from a folder of stored broker records."""
+    if not args.brokers:
+        return topic_messages(_files(spark, args, "broker_records"), args.topic)
+    # Settings come from a file, which keeps credentials out of process listings.
+    lines = map(str.strip, args.consumer_config.read_text("utf-8").splitlines()) if args.consumer_config else []
+    consumer = dict(map(str.strip, line.split("=", 1)) for line in lines if line and not line.startswith("#"))
+    return KafkaTopic(args.brokers, args.topic, args.start, args.max_records, consumer).stream(spark)
+
+
+def _feed(spark: SparkSession, args: Namespace) -> TopicFeed:
+    return TopicFeed(_topic(spark, args), wait_for=dict.fromkeys(range(args.partitions)))
+
+
+def _samples(spark: SparkSession, args: Namespace) -> Stream:
+    return _feed(spark, args).transform(replace_malformed) if args.brokers else _files(spark, args, "metric_samples")
 
 
 def _files(spark: SparkSession, args: Namespace, layout: str) -> DataFrame:
@@ -181,7 +214,7 @@ def _files(spark: SparkSession, args: Namespace, layout: str) -> DataFrame:
 def _messages(spark: SparkSession, args: Namespace) -> tuple[DataFrame, tuple[str, ...]]:
     """The stream of metric messages and the columns that order it."""
     if args.brokers:
-        return _topic(args).stream(spark).withColumnRenamed("message", "payload"), KEYED_ORDER
+        return _topic(spark, args).withColumnRenamed("message", "payload"), KEYED_ORDER
     if args.text:
         return stream_feeds(spark, args.source, args.max_files).withColumnRenamed("line_text", "payload"), FEED_ORDER
     return _files(spark, args, "os_messages"), ("seq",)

@@ -1,112 +1,68 @@
 """Letting through at most one event per key and waiting time."""
 
-from collections import defaultdict, deque
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime, timedelta
-from functools import reduce
-from operator import and_
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from metricwatch.operators.blocks import BLOCK, Blocks, hot_key_rows
+from metricwatch.functions.clock import epoch_micros, micros
+from metricwatch.operators.blocks import hot_key_rows
+from metricwatch.operators.running import as_of_lookup, running
+from metricwatch.sources.scratch import materialize
 
-_MAX_LEG_ROWS = 500_000
 
-
-def throttle_blocks(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
-    """Blocks that are small enough to be folded in memory, however many events there are."""
-    return Blocks.plan(events, keys, order, max_rows=_MAX_LEG_ROWS)
-
-
-def throttle(events: DataFrame, blocks: Blocks, clock: str, wait: timedelta) -> DataFrame:
+def throttle(
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    clock: str,
+    wait: timedelta,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Keep each key's first event, and then each one whose ``clock`` is at least ``wait`` after the last kept.
 
-    The keys and their order are those of ``throttle_blocks``, and ``clock`` is a zone-less timestamp.
-
-    Whether an event is kept depends on the last one kept, so events are folded in order, in legs of
-    bounded size. A key that is not hot is one leg. For hot keys, a walk first finds the time at which
-    each leg may keep its first event. It skips the blocks that lie inside a wait, so events that span
-    less than the wait take two steps at most. The walk reads ``events`` often, so store them first.
+    ``clock`` is a zone-less timestamp. Only an event that is later than all before it can be kept, and those
+    candidates are ordered by their clock alone. While no key has more than ``hot_key_rows`` of them, each key's
+    are folded as one list. Otherwise the chains are followed in parallel, and no task sees a whole key.
     """
     if wait <= timedelta(0):
         raise ValueError(f"the wait must be positive, not {wait}")
-    gate = _Gate(blocks, clock, wait, events.drop(BLOCK).columns)
-    if not blocks.cuts:
-        return gate.fold(events)
-    hot = blocks.assign(events.where(blocks.is_hot))
-    return gate.fold(events.where(~blocks.is_hot)).unionByName(gate.fold_legs(hot, gate.walk(hot)))
-
-
-class _LegBlock(NamedTuple):
-    """A block of a hot key, and the time from which its leg may keep an event."""
+    event = F.struct(*order, *events.drop(*order).columns)
+    candidates = store(
+        running(events.withColumn("_latest", F.col(clock)), keys, order, "_latest", F.max)
+        .where(F.col(clock) == F.col("_latest"))
+        .groupBy(F.struct(*keys).alias("key"), epoch_micros(F.col(clock)).alias("time"))
+        .agg(F.min(event).alias("event"))
+    )
+    if candidates.groupBy("key").count().where(F.col("count") > hot_key_rows(events.sparkSession)).isEmpty():
+        kept = _fold(candidates, micros(wait))
+    else:
+        kept = _follow_chains(candidates.drop("event"), micros(wait), store)
+    return candidates.join(kept, ["key", "time"], "left_semi").select("event.*").select(*events.columns)
 
-    key: tuple
-    block: int
-    due: datetime
 
+def _fold(candidates: DataFrame, wait: int) -> DataFrame:
+    def keep_if_due(kept: Column, time: Column) -> Column:
+        return F.when(time < F.try_element_at(kept, F.lit(-1)) + wait, kept).otherwise(F.array_append(kept, time))
 
-@dataclass(frozen=True)
-class _Gate:
-    blocks: Blocks
-    clock: str
-    wait: timedelta
-    columns: list[str]
+    times = candidates.groupBy("key").agg(F.sort_array(F.collect_list("time")).alias("times"))
+    return times.select("key", F.explode(F.aggregate("times", F.slice("times", 1, 0), keep_if_due)).alias("time"))
 
-    def walk(self, hot: DataFrame) -> list[_LegBlock]:
-        """Follow all hot keys leg by leg. Only a row per block is collected, and ``Blocks`` bounds their number."""
-        keys, leg_rows = F.struct(*self.blocks.keys).alias("key"), hot_key_rows(hot.sparkSession)
-        summary = hot.groupBy(keys, BLOCK).agg(
-            F.min(self.clock).alias("earliest"), F.max(self.clock).alias("latest"), F.count("*").alias("rows")
-        )
-        ahead: dict[tuple, deque[Row]] = defaultdict(deque)
-        for block in sorted(summary.collect(), key=lambda row: row[BLOCK]):
-            ahead[block.key].append(block)
 
-        due = {key: queue[0].earliest for key, queue in ahead.items()}
-        walked: list[_LegBlock] = []
-        while legs := [block for key in ahead for block in _next_leg(key, ahead[key], due[key], leg_rows)]:
-            walked += legs
-            last_kept = self.fold_legs(hot, legs).groupBy(keys).agg(F.max(self.clock))
-            due.update((key, time + self.wait) for key, time in last_kept.collect())
-        return walked
+def _follow_chains(candidates: DataFrame, wait: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pointer doubling: every candidate jumps to the first one a wait later, and each step doubles the jumps.
 
-    def fold_legs(self, hot: DataFrame, legs: list[_LegBlock]) -> DataFrame:
-        """Throttle the given legs, each from its own due time."""
-        names = {name: f"_leg_{name}" for name in (*self.blocks.keys, BLOCK)}
-        schema = hot.select(*names, self.clock).toDF(*names.values(), "_due").schema
-        rows = [dict(zip(schema.names, (*key, block, due))) for key, block, due in legs]
-        listed = hot.sparkSession.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
-        same_block = reduce(and_, [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()])
-        events = hot.where(F.col(BLOCK).isin([leg.block for leg in legs])).join(F.broadcast(listed), same_block)
-        return self.fold(events.where(F.col(self.clock) >= F.col("_due")), "_due")
-
-    def fold(self, events: DataFrame, *leg: str) -> DataFrame:
-        """Throttle the events of each key, or of each of its legs, as one list."""
-        keys, order = self.blocks.keys, self.blocks.order
-        event = F.struct(*order, *[name for name in self.columns if name not in (*keys, *order)])
-        return (
-            events.groupBy(*keys, *leg)
-            .agg(F.sort_array(F.collect_list(event)).alias("_events"))
-            .select(*keys, F.inline(F.aggregate("_events", F.slice("_events", 1, 0), self._keep_if_due)))
-            .select(*self.columns)
-        )
-
-    def _keep_if_due(self, kept: Column, event: Column) -> Column:
-        too_soon = event[self.clock] < F.try_element_at(kept, F.lit(-1))[self.clock] + F.lit(self.wait)
-        return F.when(too_soon, kept).otherwise(F.array_append(kept, event))
-
-
-def _next_leg(key: tuple, ahead: deque[Row], due: datetime, leg_rows: int) -> list[_LegBlock]:
-    """Take a key's next blocks that hold an event which is due, until they have ``leg_rows`` rows."""
-    leg, rows = [], 0
-    while ahead and rows < leg_rows:
-        block = ahead.popleft()
-        if block.latest >= due:
-            leg.append(_LegBlock(key, block[BLOCK], due))
-            rows += block.rows
-    return leg
+    A chain of ``n`` kept events thus takes ``log2(n)`` steps: seven for a week with a wait of two hours.
+    """
+    # With time negated, the last candidate at or before a moment is the first one at or after it.
+    time = F.col("time")
+    landings = candidates.select("key", (-time).alias("at"), time.alias("jump"))
+    jumps = as_of_lookup(candidates.withColumn("due", -time - wait), landings, ["key"], ["due"], ["at"], "jump")
+    jumps = store(jumps.select("key", "time", "jump").dropna(subset="jump"))
+    kept = store(candidates.groupBy("key").agg(F.min("time").alias("time")))
+    while not jumps.isEmpty():
+        kept = store(kept.union(kept.join(jumps, ["key", "time"]).select("key", "jump")))
+        twice = jumps.toDF("key", "time", "via").join(jumps.toDF("key", "via", "jump"), ["key", "via"])
+        jumps = store(twice.drop("via"))
+    return kept

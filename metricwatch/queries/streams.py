@@ -1,6 +1,6 @@
 """Queries that replay a stored table through a streaming job and return what the job wrote.
 
-Each replay takes several micro-batches and restarts the job between them.
+Each replay takes ``deliveries`` micro-batches and restarts the job between them.
 """
 
 from functools import partial
@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricwatch.example_services import label_service, reverse_service
 from metricwatch.functions.formats import ANSWER_PREFIX
+from metricwatch.plans.alerts import high_members
+from metricwatch.plans.samples import normalize_readings
 from metricwatch.queries import sql_parts as sql
 from metricwatch.queries.alerts import CPU_ALERTS_SQL
 from metricwatch.queries.lines import ENRICH_ORDERED_SQL, LINE_SINK_SQL
-from metricwatch.queries.samples import COUNT_WINDOW_SQL
+from metricwatch.queries.samples import COUNT_WINDOW_SQL, WINDOW_APPLY_SQL
 from metricwatch.schemas import SAMPLE_FIELDS, SERIES
 from metricwatch.sources.broker import topic_messages
 from metricwatch.sources.lines import append_lines, read_lines
@@ -23,17 +25,18 @@ from metricwatch.streaming import alerts, enrichment, monitoring, notifications
 from metricwatch.streaming.batches import TableLoader
 
 
-def cpu_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def cpu_alerts_stream(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The live alert job on the stored messages. It raises the same alerts as the batch replay."""
-    return _replay_alert_stream(spark, data_dir).select("seq", "alert_json")
+    return _replay_alert_stream(spark, data_dir, deliveries).select("seq", "alert_json")
 
 
 CPU_ALERTS_STREAM_SQL = CPU_ALERTS_SQL
 
 
-def cpu_alerts_live_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def cpu_alerts_live_thresholds(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The live alert job, judging each message by the threshold that the edit log had put in force."""
-    raised = _replay_alert_stream(spark, data_dir, edits=partial(load_table, spark, data_dir, "threshold_edits"))
+    edits = partial(load_table, spark, data_dir, "threshold_edits")
+    raised = _replay_alert_stream(spark, data_dir, deliveries, edits=edits)
     return raised.select("seq", *SERIES, "reading", "threshold")
 
 
@@ -48,9 +51,9 @@ in_force AS (
 SELECT seq, oracle_sid, hostname, reading, threshold FROM {sql.judged("in_force")} WHERE alerting"""
 
 
-def cpu_alerts_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def cpu_alerts_warm_start(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The live alert job, starting with frames filled from the stored samples."""
-    raised = _replay_alert_stream(spark, data_dir, archive=load_table(spark, data_dir, "metric_samples"))
+    raised = _replay_alert_stream(spark, data_dir, deliveries, archive=load_table(spark, data_dir, "metric_samples"))
     return raised.select("seq", *SERIES, "reading", "from_history")
 
 
@@ -64,13 +67,14 @@ FROM {sql.judged(sql.with_thresholds("everything"), _HISTORY_FIRST)} {_HISTORY_F
 QUALIFY alerting AND archived = 0"""
 
 
-def stream_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_count_window(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Sliding frames on the sample stream. They equal the frames of the stored table."""
     output, state = scratch_paths(spark, "frames", "state")
     replay(
         load_table(spark, data_dir, "metric_samples"),
         "seq",
         lambda samples: alerts.frame_stream(samples, output, state),
+        deliveries,
     )
     return read_batches(spark, output)
 
@@ -78,7 +82,26 @@ def stream_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_COUNT_WINDOW_SQL = COUNT_WINDOW_SQL
 
 
-def enriched_samples_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_apply(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """A custom rule on every frame of the sample stream: emit its readings of 85 or more, if there are at least two."""
+    output, state = scratch_paths(spark, "emitted", "state")
+    frames = {"keys": SERIES, "order": ["seq"], "members": ["seq", "reading"], "size": 3}
+    columns = ["seq", "frame_slot", "member_seq", "reading"]
+    replay(
+        load_table(spark, data_dir, "metric_samples"),
+        "seq",
+        lambda samples: alerts.window_apply_stream(
+            normalize_readings(samples), high_members, output, state, columns=columns, **frames
+        ),
+        deliveries,
+    )
+    return read_batches(spark, output)
+
+
+STREAM_WINDOW_APPLY_SQL = WINDOW_APPLY_SQL
+
+
+def enriched_samples_stream(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The line that the enrichment job prints for every message."""
     lines, records, state = scratch_paths(spark, "lines", "records", "state")
     thresholds = _thresholds(spark, data_dir)
@@ -86,6 +109,7 @@ def enriched_samples_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, "os_messages"),
         "seq",
         lambda messages: enrichment.enriched_sample_stream(messages, thresholds, lines, state, records=records),
+        deliveries,
     )
     return read_batches(spark, records)
 
@@ -99,19 +123,20 @@ SELECT seq, threshold,
 FROM {sql.with_thresholds("replaced")}"""
 
 
-def kafka_text_source(spark: SparkSession, data_dir: str, topic: str = "dbmetric") -> DataFrame:
+def kafka_text_source(spark: SparkSession, data_dir: str, topic: str = "dbmetric", deliveries: int = 3) -> DataFrame:
     """One topic of the stored broker records, read as a stream of text."""
     output, state = scratch_paths(spark, "messages", "state")
     replay(
         load_table(spark, data_dir, "broker_records"),
         "log_offset",
         lambda records: append_rows(topic_messages(records, topic), output, state),
+        deliveries,
     )
     return spark.read.parquet(output)
 
 
 def constant_key_lookup(
-    spark: SparkSession, data_dir: str, topic: str = "dbmetric", name: str = "quorvane"
+    spark: SparkSession, data_dir: str, topic: str = "dbmetric", name: str = "quorvane", deliveries: int = 3
 ) -> DataFrame:
     """The directory job's answer to every message of a topic."""
     lines, records, state = scratch_paths(spark, "lines", "records", "state")
@@ -122,6 +147,7 @@ def constant_key_lookup(
         lambda stream: enrichment.directory_stream(
             topic_messages(stream, topic), persons, name, lines, state, records=records
         ),
+        deliveries,
     )
     return read_batches(spark, records)
 
@@ -131,13 +157,14 @@ SELECT partition_no, log_offset, coalesce((SELECT max(name) FROM person WHERE na
 FROM broker_records WHERE topic = 'dbmetric'"""
 
 
-def line_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_enrichment_stream(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The line job with a service that answers each line with the label of its number."""
     output, records, state = scratch_paths(spark, "lines", "records", "state")
     replay(
         load_table(spark, data_dir, "text_lines"),
         "line_id",
         lambda lines: enrichment.line_answer_stream(lines, label_service, output, state, records=records),
+        deliveries,
     )
     return read_batches(spark, records)
 
@@ -147,7 +174,7 @@ SELECT line_id, feed, 'out put: result_' || row_number() OVER (PARTITION BY feed
 FROM text_lines"""
 
 
-def enrich_ordered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_ordered_stream(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Have a service reverse every line of a stream. Each feed's answers keep their order across batches."""
     output, state = scratch_paths(spark, "answers", "state")
     replay(
@@ -156,6 +183,7 @@ def enrich_ordered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda lines: enrichment.ordered_answer_stream(
             lines, reverse_service, output, state, arguments=["line_text"], keys=["feed"], order=["line_id"]
         ),
+        deliveries,
     )
     return read_batches(spark, output).select("line_id", "feed", "answer", "emit_no")
 
@@ -163,13 +191,14 @@ def enrich_ordered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 ENRICH_ORDERED_STREAM_SQL = ENRICH_ORDERED_SQL
 
 
-def line_sink_stream(spark: SparkSession, data_dir: str, prefix: str = ANSWER_PREFIX) -> DataFrame:
+def line_sink_stream(spark: SparkSession, data_dir: str, prefix: str = ANSWER_PREFIX, deliveries: int = 3) -> DataFrame:
     """Append every line of a stream to text files behind a prefix, and return what the files hold."""
     output, state = scratch_paths(spark, "lines", "state")
     replay(
         load_table(spark, data_dir, "text_lines"),
         "line_id",
         lambda lines: append_lines(lines, "line_text", output, state, prefix),
+        deliveries,
     )
     return read_lines(spark, output).toDF("printed")
 
@@ -177,13 +206,14 @@ def line_sink_stream(spark: SparkSession, data_dir: str, prefix: str = ANSWER_PR
 LINE_SINK_STREAM_SQL = LINE_SINK_SQL
 
 
-def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_transitions(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The samples with which a series starts or stops alerting."""
     output, state = scratch_paths(spark, "transitions", "state")
     replay(
         load_table(spark, data_dir, "metric_samples"),
         "seq",
         lambda samples: notifications.transition_stream(samples, _thresholds(spark, data_dir), output, state),
+        deliveries,
     )
     return read_batches(spark, output)
 
@@ -194,13 +224,14 @@ SELECT seq, oracle_sid, hostname, reading, CASE WHEN alerting THEN 'raised' ELSE
 FROM judged {sql.SERIES_WINDOW} QUALIFY alerting <> lag(alerting, 1, false) OVER series"""
 
 
-def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_cooldown(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The alerts that are sent when a series may notify once in two hours."""
     output, state = scratch_paths(spark, "sent", "state")
     replay(
         load_table(spark, data_dir, "metric_samples"),
         "seq",
         lambda samples: notifications.cooldown_stream(samples, _thresholds(spark, data_dir), output, state),
+        deliveries,
     )
     return read_batches(spark, output)
 
@@ -219,13 +250,14 @@ sent AS (
 SELECT seq, oracle_sid, hostname, reading, suppressed_before FROM sent JOIN raised USING (series_id, alert_no)"""
 
 
-def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_status(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The status table after the last sample."""
     output, state = scratch_paths(spark, "status", "state")
     replay(
         load_table(spark, data_dir, "metric_samples"),
         "seq",
         lambda samples: notifications.status_stream(samples, _thresholds(spark, data_dir), output, state),
+        deliveries,
     )
     return notifications.status_table(spark, output).read()
 
@@ -238,13 +270,14 @@ SELECT oracle_sid, hostname, max(seq) AS last_seq, max_by(proc_ts, seq) AS last_
 FROM judged j GROUP BY oracle_sid, hostname"""
 
 
-def stream_silent_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_series(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Every time that a series went without a sample for more than three hours."""
     output, state = scratch_paths(spark, "silences", "state")
     replay(
         load_table(spark, data_dir, "metric_samples"),
         "seq",
         lambda samples: monitoring.silence_stream(samples, output, state),
+        deliveries,
     )
     return monitoring.read_silences(spark, output)
 
@@ -255,15 +288,16 @@ FROM metric_samples {sql.SERIES_WINDOW}
 QUALIFY coalesce(resumed_at, max(proc_ts) OVER ()) > proc_ts + INTERVAL 180 MINUTES"""
 
 
-def stream_dedup_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_samples(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The samples that are left when those sent again on the same day are dropped."""
     output, state = scratch_paths(spark, "samples", "state")
     replay(
         load_table(spark, data_dir, "os_messages"),
         "seq",
         lambda messages: monitoring.dedup_stream(messages, output, state),
+        deliveries,
     )
-    return monitoring.read_kept_samples(spark, output).select("seq", *SAMPLE_FIELDS)
+    return read_batches(spark, output).select("seq", *SAMPLE_FIELDS)
 
 
 STREAM_DEDUP_SAMPLES_SQL = f"""
@@ -272,13 +306,14 @@ SELECT min(seq) AS seq, oracle_sid, hostname, metric_type, metric_value, metric_
 GROUP BY oracle_sid, hostname, metric_type, metric_value, metric_tm, proc_ts::DATE"""
 
 
-def stream_cpu_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cpu_rollup(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Hourly CPU statistics per host after the last sample."""
     output, set_aside, state = scratch_paths(spark, "hours", "set_aside", "state")
     replay(
         load_table(spark, data_dir, "metric_samples"),
         "seq",
         lambda samples: monitoring.cpu_rollup_stream(samples, output, set_aside, state),
+        deliveries,
     )
     return monitoring.read_cpu_rollup(spark, output)
 
@@ -296,7 +331,11 @@ def _thresholds(spark: SparkSession, data_dir: str) -> TableLoader:
 
 
 def _replay_alert_stream(
-    spark: SparkSession, data_dir: str, edits: TableLoader | None = None, archive: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    deliveries: int,
+    edits: TableLoader | None = None,
+    archive: DataFrame | None = None,
 ) -> DataFrame:
     lines, records, state = scratch_paths(spark, "lines", "records", "state")
     thresholds = _thresholds(spark, data_dir)
@@ -306,5 +345,6 @@ def _replay_alert_stream(
         lambda messages: alerts.alert_stream(
             messages, thresholds, lines, state, records=records, clock="proc_ts", edits=edits, archive=archive
         ),
+        deliveries,
     )
     return read_batches(spark, records)

@@ -13,12 +13,24 @@ _DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+_STATE_ON_DISK = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(name: str = "metricwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master, memory and time zone are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let new streams keep Spark's own state in RocksDB and save only changes."""
+    for name, value in _STATE_ON_DISK.items():
+        setting = f"spark.sql.streaming.stateStore.{name}"
+        spark.conf.set(setting, spark.conf.get(setting, value))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -1,13 +1,13 @@
 """Topics of a Kafka broker as streams of text."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The arrival order of a topic whose producers key records by host, and of one whose producers do not.
+# The place of a record. It gives a series' order only if all its records are in one partition.
 KEYED_ORDER = ("partition_no", "log_offset")
-UNKEYED_ORDER = ("record_ts", "partition_no", "log_offset")
 
 
 @dataclass(frozen=True)
@@ -20,16 +20,19 @@ class KafkaTopic:
         start: where a new job begins: ``latest``, ``earliest`` or offsets as JSON. A restarted job
             goes on from the position in its own state.
         max_records_per_batch: a bound on micro-batches while the job catches up.
+        consumer: further settings of the Kafka consumer, such as ``group.id`` or ``security.protocol``.
     """
 
     brokers: str
     topic: str
     start: str = "latest"
     max_records_per_batch: int | None = None
+    consumer: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def options(self) -> dict[str, str]:
         """The options for Spark's Kafka source."""
-        options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.topic, "startingOffsets": self.start}
+        options = {f"kafka.{name.removeprefix('kafka.')}": value for name, value in self.consumer.items()}
+        options |= {"kafka.bootstrap.servers": self.brokers, "subscribe": self.topic, "startingOffsets": self.start}
         if self.max_records_per_batch is not None:
             options["maxOffsetsPerTrigger"] = str(self.max_records_per_batch)
         return options

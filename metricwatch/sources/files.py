@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on whichever file system a path names."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -18,6 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def starts_with(spark: SparkSession, uri: str, prefix: bytes) -> bool:
+    """Whether the file with a URL-encoded path begins with some bytes."""
+    file_system, location = _resolve(spark, spark._jvm.java.net.URI(uri))
+    with closing(file_system.open(location)) as content:
+        return content.readNBytes(len(prefix)) == prefix
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly inside a folder, which need not exist."""
     file_system, location = _resolve(spark, folder)

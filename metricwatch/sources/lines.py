@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from metricwatch.sources.files import depth, folder_stream, replacing
+from metricwatch.sources.files import depth, folder_stream, replacing, starts_with
 
 # Lines arrive in the order of their piece of a file, and within it as they are read. A stream cannot
 # count its rows, so ``read_no`` stays null until ``each_batch`` fills it in.
 READ_NO = "read_no"
 FEED_ORDER = ("origin", READ_NO)
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Read a growing folder as a stream of ``line_text``. Each file is read once, also across restarts.
 
-    Files must appear whole, for example by being moved into the folder. A byte order mark at the start
-    of a file is not part of its first line.
+    Files must appear whole, for example by being moved into the folder. Spark takes a U+FEFF at the start
+    of a file for a byte order mark and drops it. Jobs that read ``stream_feeds`` get it back.
     """
     return folder_stream(spark, max_files_per_batch).text(folder).withColumnRenamed("value", "line_text")
 
@@ -35,6 +37,20 @@ def stream_feeds(spark: SparkSession, folder: str, max_files_per_batch: int | No
     )
 
 
+def complete_lines(batch: DataFrame) -> DataFrame:
+    """Number a micro-batch of ``stream_feeds``, and give back to ``line_text`` a U+FEFF that began its file.
+
+    One row is collected for each file of the batch, as Spark's own listing does.
+    """
+    numbered = batch.withColumn(READ_NO, F.monotonically_increasing_id())
+    if "line_text" not in batch.columns:
+        return numbered
+    openings = numbered.where("origin.file_block_start = 0").groupBy("origin.file_path").agg(F.min(READ_NO)).collect()
+    marked = [first for file, first in openings if starts_with(batch.sparkSession, file, _BYTE_ORDER_MARK.encode())]
+    mark = F.when(F.col(READ_NO).isin(marked), _BYTE_ORDER_MARK).otherwise("")
+    return numbered.withColumn("line_text", F.concat(mark, "line_text"))
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All lines in a folder and its subfolders, as ``line_text``."""
     return spark.read.text(folder, recursiveFileLookup=True).withColumnRenamed("value", "line_text")

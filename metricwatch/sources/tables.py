@@ -47,6 +47,11 @@ def batch_folder(folder: str, batch: int) -> str:
     return f"{folder}/batch={batch}"
 
 
+def finished_batches(spark: SparkSession, folder: str) -> int:
+    """The number after that of the last complete batch of a growing table."""
+    return max(complete_numbers(spark, folder, "batch"), default=-1) + 1
+
+
 def read_batches(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
     """The rows of the complete batches of a growing table, optionally only those ``before`` one."""
     batches = [batch for batch in complete_numbers(spark, folder, "batch") if before is None or batch < before]
@@ -56,7 +61,7 @@ def read_batches(spark: SparkSession, folder: str, before: int | None = None) ->
 
 
 def distinct_days(rows: DataFrame, column: str) -> set[str]:
-    """The days that occur in a column, spelt as in the names of partition folders."""
+    """The days, or hours, that occur in a column, spelt as in the names of partition folders."""
     return {day for (day,) in rows.select(F.col(column).cast("string")).distinct().collect()}
 
 

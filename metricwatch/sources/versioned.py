@@ -26,6 +26,7 @@ class VersionedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
         self._own_versions: dict[int, OwnFolder] = {}
+        self._listings: dict[int, list[str]] = {}
 
     def versions(self, before: int | None = None) -> list[int]:
         """The complete versions, or those ``before`` one, oldest first."""
@@ -69,11 +70,14 @@ class VersionedTable:
         """For each partition, the last of ``versions`` that has it. None stands for the whole table."""
         if self._partition_by is None:
             return {None: versions[-1]} if versions else {}
-        return {
-            value: version
+        # Only the newest version can still be written again, so the others are listed once.
+        listings = {
+            version: self._listings.get(version)
+            or partition_values(self._spark, self._folder(version), self._partition_by)
             for version in versions
-            for value in partition_values(self._spark, self._folder(version), self._partition_by)
         }
+        self._listings = {version: listings[version] for version in versions[:-1]}
+        return {value: version for version, values in listings.items() for value in values}
 
     def _remove_replaced_versions(self) -> None:
         versions = self.versions()

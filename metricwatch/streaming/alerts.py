@@ -1,12 +1,13 @@
 """The live alert job, and the sliding frames that it is built on."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from metricwatch.operators.frames import count_window, last_rows
+from metricwatch.operators.frames import count_window, last_rows, window_apply
 from metricwatch.plans.alerts import (
     breach_alerts,
     encode_alerts,
@@ -18,11 +19,19 @@ from metricwatch.plans.decode import replace_malformed
 from metricwatch.rule import DEFAULT_RULE, AlertRule
 from metricwatch.schemas import SENTINEL, SERIES, Sample
 from metricwatch.sources.tables import batch_folder, write_table
-from metricwatch.streaming.batches import TURN, TableLoader, each_batch_with_history, is_new, print_batch, snapshot
+from metricwatch.streaming.batches import (
+    TURN,
+    Stream,
+    TableLoader,
+    each_batch_with_history,
+    is_new,
+    print_batch,
+    snapshot,
+)
 
 
 def alert_stream(
-    messages: DataFrame,
+    messages: Stream,
     thresholds: TableLoader,
     output: str,
     state_dir: str,
@@ -54,7 +63,7 @@ def alert_stream(
         sentinel: the sample that stands in for a malformed message.
     """
     arrival = F.col(clock).cast("timestamp_ntz") if clock else F.localtimestamp()
-    samples = replace_malformed(messages, sentinel).select(
+    samples = messages.transform(lambda rows: replace_malformed(rows, sentinel)).select(
         *order, *SERIES, "metric_value", "metric_tm", arrival.alias("arrived_at"), F.lit(False).alias("archived")
     )
     remembered, seed = rule.window_size - 1, None
@@ -68,8 +77,9 @@ def alert_stream(
             if edits is None:
                 print_alerts(judge_samples(rows, current, rule, **framing), number)
             else:
-                with snapshot(edits) as log:
-                    print_alerts(judge_samples_under_edits(rows, current, log, rule, **framing), number)
+                with snapshot(edits) as log, snapshot(rows.select("hostname").distinct) as hosts:
+                    own = [table.join(hosts, "hostname", "left_semi") for table in (current, log)]
+                    print_alerts(judge_samples_under_edits(rows, *own, rule, **framing), number)
 
     def print_alerts(judged: DataFrame, number: int) -> None:
         from_history = F.size(F.array_remove("frame.archived", False)).alias("from_history")
@@ -82,14 +92,48 @@ def alert_stream(
     )
 
 
-def frame_stream(samples: DataFrame, output: str, state_dir: str, size: int = 3) -> DataStreamWriter:
+def frame_stream(samples: Stream, output: str, state_dir: str, size: int = 3) -> DataStreamWriter:
     """Append every sample's sliding frame of values to a table, in the layout of ``frame_values``."""
+    lay_out = partial(frame_values, size=size)
+    return _each_frame(samples, output, state_dir, SERIES, ["seq"], ["seq", "metric_value"], size, lay_out)
 
-    def write_frames(rows: DataFrame, number: int) -> None:
-        framed = count_window(rows, SERIES, [TURN, "seq"], ["seq", "metric_value"], size).where(is_new())
-        write_table(frame_values(framed, size), batch_folder(output, number))
 
-    values = samples.select("seq", *SERIES, "metric_value")
-    return each_batch_with_history(
-        values, [output], state_dir, write_frames, keys=SERIES, order=["seq"], remembered=size - 1
-    )
+def window_apply_stream(
+    rows: Stream,
+    rule: Callable[[Column, Column], Column],
+    output: str,
+    state_dir: str,
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    members: Sequence[str],
+    size: int,
+    columns: Sequence[str],
+) -> DataStreamWriter:
+    """Append to a table the chosen ``columns`` of the rows that ``rule`` emits for every sliding frame.
+
+    The arguments mean what they do for ``count_window`` and ``window_apply``. Frames reach across batches.
+    """
+
+    def emit(framed: DataFrame) -> DataFrame:
+        return window_apply(framed, keys, rule).select(*columns)
+
+    return _each_frame(rows, output, state_dir, keys, order, members, size, emit)
+
+
+def _each_frame(
+    stream: Stream,
+    output: str,
+    state_dir: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    members: Sequence[str],
+    size: int,
+    result: Callable[[DataFrame], DataFrame],
+) -> DataStreamWriter:
+    def append(rows: DataFrame, number: int) -> None:
+        framed = count_window(rows, keys, [TURN, *order], members, size).where(is_new())
+        write_table(result(framed), batch_folder(output, number))
+
+    needed = stream.select(*dict.fromkeys([*order, *keys, *members]))
+    return each_batch_with_history(needed, [output], state_dir, append, keys=keys, order=order, remembered=size - 1)

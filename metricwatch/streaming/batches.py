@@ -18,10 +18,14 @@ from metricwatch.operators.frames import last_rows
 from metricwatch.operators.running import running
 from metricwatch.operators.sizes import fits_broadcast
 from metricwatch.sources.files import exists, require_unused
-from metricwatch.sources.lines import READ_NO, write_lines
+from metricwatch.sources.lines import READ_NO, complete_lines, write_lines
 from metricwatch.sources.scratch import cached
 from metricwatch.sources.tables import batch_folder, write_table
 from metricwatch.streaming.state import KeyedState
+from metricwatch.streaming.topics import TopicFeed
+
+# What a job reads. Jobs use only what the two have in common.
+Stream = DataFrame | TopicFeed
 
 # Called for every micro-batch, so that a running job sees edits to the table.
 TableLoader = Callable[[], DataFrame]
@@ -60,7 +64,7 @@ def snapshot(load: TableLoader) -> Iterator[DataFrame]:
             yield tagged.drop("_snapshot")
 
 
-def each_batch(stream: DataFrame, outputs: Outputs, state_dir: str, step: BatchStep) -> DataStreamWriter:
+def each_batch(stream: Stream, outputs: Outputs, state_dir: str, step: BatchStep) -> DataStreamWriter:
     """Call ``step`` with every micro-batch and its number, keeping the stream's position in ``state_dir``.
 
     A job without a position counts its batches from 0, so its state and ``outputs`` must be unused.
@@ -70,14 +74,26 @@ def each_batch(stream: DataFrame, outputs: Outputs, state_dir: str, step: BatchS
         for folder in filter(None, (state_dir, *outputs)):
             require_unused(spark, folder)
 
+    if isinstance(stream, TopicFeed):
+        stream, step = stream.records, stream.feeding(step, f"{state_dir}/topic")
+
     def process(batch: DataFrame, number: int) -> None:
-        step(batch.withColumn(READ_NO, F.monotonically_increasing_id()) if READ_NO in batch.columns else batch, number)
+        step(complete_lines(batch) if READ_NO in batch.columns else batch, number)
 
     return stream.writeStream.option("checkpointLocation", position).foreachBatch(process)
 
 
+def append_batches(stream: Stream, output: str, state_dir: str) -> DataStreamWriter:
+    """Append every row of a stream to a table, exactly once; see ``read_batches``."""
+
+    def append(batch: DataFrame, number: int) -> None:
+        write_table(batch, batch_folder(output, number))
+
+    return each_batch(stream, [output], state_dir, append)
+
+
 def each_batch_with_history(
-    stream: DataFrame,
+    stream: Stream,
     outputs: Outputs,
     state_dir: str,
     step: BatchStep,
@@ -92,7 +108,8 @@ def each_batch_with_history(
     The first batch takes its earlier rows from ``seed``, a table with a ``TURN`` column. Once saved,
     the seed is never read again.
     """
-    history = KeyedState(stream.sparkSession, f"{state_dir}/history", stream.withColumn(TURN, F.lit(0)).schema, keys)
+    schema = stream.select("*", F.lit(0).alias(TURN)).schema
+    history = KeyedState(stream.sparkSession, f"{state_dir}/history", schema, keys)
 
     def step_with_history(batch: DataFrame, number: int) -> None:
         if number == 0 and seed is not None:

@@ -1,5 +1,6 @@
 """Streams that watch the sample feed itself: silences, resends and hourly statistics."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,42 +8,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from metricwatch.functions.clock import agent_time, hour_start
-from metricwatch.operators.columns import key_hash
-from metricwatch.operators.frames import count_window, member
-from metricwatch.operators.sizes import fits_broadcast
+from metricwatch.operators.frames import count_window, last_rows, member
 from metricwatch.plans.decode import well_formed_samples
 from metricwatch.plans.samples import cpu_samples
-from metricwatch.schemas import SAMPLE_FIELDS, SAMPLE_SCHEMA, SERIES, SERIES_SCHEMA
-from metricwatch.sources.files import partition_values
+from metricwatch.schemas import SAMPLE_FIELDS, SERIES, SERIES_SCHEMA
+from metricwatch.session import keep_state_on_disk
 from metricwatch.sources.scratch import cached
-from metricwatch.sources.tables import batch_folder, distinct_days, empty_table, read_batches, write_table
+from metricwatch.sources.tables import batch_folder, distinct_days, finished_batches, read_batches, write_table
 from metricwatch.sources.versioned import VersionedTable
-from metricwatch.streaming.batches import TURN, after, each_batch
+from metricwatch.streaming.batches import TURN, Stream, after, append_batches, each_batch
 from metricwatch.streaming.state import KeyedState, require_state
 
-_LAST_SEEN_SCHEMA = f"{SERIES_SCHEMA}, seq BIGINT, proc_ts TIMESTAMP_NTZ, latest_ts TIMESTAMP_NTZ"
-_SILENCE_SCHEMA = f"last_seq BIGINT, {SERIES_SCHEMA}, silent_from TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ"
-_KEPT_SCHEMA = f"seq BIGINT, {SAMPLE_SCHEMA}, proc_date DATE, batch BIGINT"
+_LAST_SEEN_SCHEMA = f"{SERIES_SCHEMA}, seq BIGINT, proc_ts TIMESTAMP_NTZ, batch BIGINT"
 _HOURLY_SCHEMA = (
     "hostname STRING, hour_start TIMESTAMP_NTZ, samples BIGINT, reading_sum BIGINT, "
-    "max_reading INT, high_samples BIGINT, sample_date DATE"
+    "max_reading INT, high_samples BIGINT, sample_hour STRING"
 )
 
 
 def silence_stream(
-    samples: DataFrame, output: str, state_dir: str, longer_than: timedelta = timedelta(hours=3)
+    samples: Stream, output: str, state_dir: str, longer_than: timedelta = timedelta(hours=3)
 ) -> DataStreamWriter:
     """Record in ``output`` when a series goes without a sample for ``longer_than``; see ``read_silences``.
 
-    Time is the greatest ``proc_ts`` seen, not the wall clock, so a replay finds the same silences.
+    A silence is appended to ``begun`` once, when it is noticed, and to ``ended`` when samples resume. Time is
+    the greatest ``proc_ts`` seen, not the wall clock, so a replay finds the same silences.
     """
-    spark = samples.sparkSession
-    last_seen = KeyedState(spark, f"{state_dir}/last_seen", _LAST_SEEN_SCHEMA, SERIES)
-    lasting = VersionedTable(spark, f"{output}/lasting", _SILENCE_SCHEMA)
+    last_seen = KeyedState(samples.sparkSession, f"{state_dir}/last_seen", _LAST_SEEN_SCHEMA, SERIES)
+    clock = VersionedTable(samples.sparkSession, f"{state_dir}/clock", "now TIMESTAMP_NTZ")
 
     def record_silences(batch: DataFrame, number: int) -> None:
+        require_state(number, clock)
         with last_seen.recall(batch, number) as (earlier, save):
-            rows = after(earlier, batch.withColumn("latest_ts", F.col("proc_ts")))
+            rows = after(earlier, batch.withColumn("batch", F.lit(number).cast("long")))
             gaps = count_window(rows, SERIES, [TURN, "seq"], ["seq", "proc_ts"], 2).select(
                 member(1)["seq"].alias("last_seq"),
                 *SERIES,
@@ -51,67 +49,51 @@ def silence_stream(
             )
             ended = gaps.where(F.col("resumed_at") - F.col("silent_from") > F.lit(longer_than))
             write_table(ended, batch_folder(f"{output}/ended", number))
-            newest = [F.max_by(name, F.struct(TURN, "seq")).alias(name) for name in ("seq", "proc_ts")]
-            save(rows.groupBy(*SERIES).agg(*newest, F.max("latest_ts").alias("latest_ts")))
-
-        series = last_seen.read(before=number + 1)
-        now = series.agg(F.max("latest_ts")).scalar()
-        silent = (
-            series.where(now - F.col("proc_ts") > F.lit(longer_than))
-            .withColumnsRenamed({"seq": "last_seq", "proc_ts": "silent_from"})
-            .withColumn("resumed_at", F.lit(None).cast("timestamp_ntz"))
-        )
-        lasting.write(silent, number)
+            save(last_rows(rows, SERIES, [TURN, "seq"], 1))
+
+            then = clock.read(before=number)
+            now = then.union(batch.select("proc_ts")).agg(F.max("now").alias("now"))
+            overdue = F.col("proc_ts") + F.lit(longer_than)
+            was_not_silent = (F.col("batch") == number) | (overdue >= then.scalar())
+            begun = last_seen.read(before=number + 1).where((overdue < now.scalar()) & was_not_silent)
+            begun = begun.select(F.col("seq").alias("last_seq"), *SERIES, F.col("proc_ts").alias("silent_from"))
+            write_table(begun, batch_folder(f"{output}/begun", number))
+            clock.write(now, number)
 
     return each_batch(samples.select("seq", "proc_ts", *SERIES), [output], state_dir, record_silences)
 
 
 def read_silences(spark: SparkSession, output: str) -> DataFrame:
     """All silences as of the last finished batch. One that still lasts has no ``resumed_at``."""
-    lasting = VersionedTable(spark, f"{output}/lasting", _SILENCE_SCHEMA)
-    next_batch = lasting.next_version()
-    return read_batches(spark, f"{output}/ended", before=next_batch).unionByName(lasting.read(before=next_batch))
+    next_batch = finished_batches(spark, f"{output}/begun")
+    begun, ended = (read_batches(spark, f"{output}/{name}", before=next_batch) for name in ("begun", "ended"))
+    both = ended.unionByName(begun, allowMissingColumns=True)
+    return both.groupBy(*begun.columns).agg(F.max("resumed_at").alias("resumed_at"))
 
 
-def dedup_stream(messages: DataFrame, output: str, state_dir: str) -> DataStreamWriter:
-    """Append each well-formed sample to a table, unless the same one already arrived on the same day.
+def dedup_stream(
+    messages: DataFrame, output: str, state_dir: str, order: Sequence[str] = ("seq",), clock: str = "proc_ts"
+) -> DataStreamWriter:
+    """Append each well-formed sample to a table, unless the same one already arrived on the same day of ``clock``.
 
-    The table is stored by arrival day and doubles as the job's memory: a batch reads back only its own
-    days. Unlike state under a watermark, this loses nothing when the arrival clock steps back.
+    The samples seen are kept in Spark's state store, where a batch looks up only its own. There is no
+    watermark, so nothing is lost when the clock steps back, and the state grows as the table does.
     """
-
-    def keep_first_arrivals(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            stored = read_kept_samples(batch.sparkSession, output, distinct_days(batch, "proc_date"))
-            # With a batch that is small enough, only the stored samples that it may repeat are shuffled.
-            hashes = batch.select(key_hash(SAMPLE_FIELDS).alias("sample_hash"))
-            if fits_broadcast(hashes):
-                stored = stored.join(hashes, key_hash(SAMPLE_FIELDS) == F.col("sample_hash"), "left_semi")
-            first_arrivals = (
-                stored.where(F.col("batch") < number)
-                .unionByName(batch.withColumn("batch", F.lit(number)))
-                .groupBy("proc_date", *SAMPLE_FIELDS)
-                .agg(F.min("seq").alias("seq"), F.min("batch").alias("batch"))
-                .where(F.col("batch") == number)
-            )
-            writer = first_arrivals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.parquet(output, partitionBy=["proc_date", "batch"])
-
-    samples = well_formed_samples(messages).select("seq", *SAMPLE_FIELDS, F.to_date("proc_ts").alias("proc_date"))
-    return each_batch(samples, [output], state_dir, keep_first_arrivals)
-
-
-def read_kept_samples(spark: SparkSession, output: str, days: set[str] | None = None) -> DataFrame:
-    """The table of ``dedup_stream``, optionally only some arrival days of it."""
-    stored_days = partition_values(spark, output, "proc_date")
-    folders = [f"{output}/proc_date={day}" for day in stored_days if days is None or day in days]
-    if not folders:
-        return empty_table(spark, _KEPT_SCHEMA)
-    return spark.read.schema(_KEPT_SCHEMA).option("basePath", output).parquet(*folders)
+    keep_state_on_disk(messages.sparkSession)
+    # On a stream, the current time is that of the micro-batch, and the same when the batch is done again.
+    samples = well_formed_samples(messages).withColumn("batch_time", F.current_timestamp())
+    in_one_batch = F.min("batch_time") == F.max("batch_time")
+    first_arrivals = (
+        samples.groupBy(F.to_date(clock).alias("proc_date"), *SAMPLE_FIELDS)
+        .agg(F.min(F.struct(*order)).alias("first"), in_one_batch.alias("is_new"))
+        .where("is_new")
+        .select("first.*", *SAMPLE_FIELDS, "proc_date")
+    )
+    return append_batches(first_arrivals, output, state_dir).outputMode("update")
 
 
 def cpu_rollup_stream(
-    samples: DataFrame,
+    samples: Stream,
     output: str,
     set_aside: str,
     state_dir: str,
@@ -123,7 +105,7 @@ def cpu_rollup_stream(
     """Keep CPU statistics per host and hour of measurement in ``output``; see ``read_cpu_rollup``.
 
     A CPU sample counts if it was measured from ``max_delay`` before its arrival to ``max_lead`` after.
-    The others are appended to the table ``set_aside``. A batch rewrites only the days that it adds to.
+    The others are appended to the table ``set_aside``. A batch rewrites only the hours that it adds to.
     """
     hours = _hourly_table(samples.sparkSession, output)
 
@@ -132,7 +114,7 @@ def cpu_rollup_stream(
         with cached(batch):
             write_table(batch.where(~F.col("counts")).drop("counts"), batch_folder(set_aside, number))
             additions = batch.where("counts").select(
-                F.to_date("sample_ts").alias("sample_date"),
+                F.left("metric_tm", F.lit(len("yyyyMMddHH"))).alias("sample_hour"),
                 "hostname",
                 hour_start(F.col("sample_ts")).alias("hour_start"),
                 F.lit(1).alias("samples"),
@@ -140,15 +122,18 @@ def cpu_rollup_stream(
                 F.col("reading").alias("max_reading"),
                 (F.col("reading") >= high_reading).cast("int").alias("high_samples"),
             )
-            stored = hours.read(before=number, partitions=distinct_days(additions, "sample_date"))
+            stored = hours.read(before=number, partitions=distinct_days(additions, "sample_hour"))
             totals = [F.sum(name).alias(name) for name in ("samples", "reading_sum", "high_samples")]
-            merged = stored.unionByName(additions).groupBy("sample_date", "hostname", "hour_start")
-            hours.write(merged.agg(*totals, F.max("max_reading").alias("max_reading")), number)
+            merged = stored.unionByName(additions).groupBy("sample_hour", "hostname", "hour_start")
+            merged = merged.agg(*totals, F.max("max_reading").alias("max_reading"))
+            hours.write(merged.hint("rebalance", "sample_hour"), number)
+
+    def marked(rows: DataFrame) -> DataFrame:
+        dated = cpu_samples(rows).withColumn("sample_ts", agent_time(F.col("metric_tm")))
+        timely = (F.col("proc_ts") - F.col("sample_ts")).between(F.lit(-max_lead), F.lit(max_delay))
+        return dated.withColumn("counts", F.coalesce(timely, F.lit(False)))
 
-    dated = cpu_samples(samples).withColumn("sample_ts", agent_time(F.col("metric_tm")))
-    timely = (F.col("proc_ts") - F.col("sample_ts")).between(F.lit(-max_lead), F.lit(max_delay))
-    marked = dated.withColumn("counts", F.coalesce(timely, F.lit(False)))
-    return each_batch(marked, [output, set_aside], state_dir, add_to_hours)
+    return each_batch(samples.transform(marked), [output, set_aside], state_dir, add_to_hours)
 
 
 def read_cpu_rollup(spark: SparkSession, output: str) -> DataFrame:
@@ -159,4 +144,4 @@ def read_cpu_rollup(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _hourly_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, _HOURLY_SCHEMA, partition_by="sample_date")
+    return VersionedTable(spark, path, _HOURLY_SCHEMA, partition_by="sample_hour")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from metricwatch.operators.frames import count_window, last_rows, member
 from metricwatch.operators.running import running
-from metricwatch.operators.throttle import throttle, throttle_blocks
+from metricwatch.operators.throttle import throttle
 from metricwatch.plans.alerts import judge_samples
 from metricwatch.rule import DEFAULT_RULE, AlertRule
 from metricwatch.schemas import SERIES, SERIES_SCHEMA
@@ -17,6 +17,7 @@ from metricwatch.sources.tables import batch_folder, write_table
 from metricwatch.streaming.batches import (
     TURN,
     BatchStep,
+    Stream,
     TableLoader,
     after,
     each_batch_with_history,
@@ -39,13 +40,19 @@ _ORDER = (TURN, "seq")
 
 
 def transition_stream(
-    samples: DataFrame, thresholds: TableLoader, output: str, state_dir: str, rule: AlertRule = DEFAULT_RULE
+    samples: Stream, thresholds: TableLoader, output: str, state_dir: str, rule: AlertRule = DEFAULT_RULE
 ) -> DataStreamWriter:
     """Append a row whenever a series starts to alert (``raised``) or stops (``cleared``).
 
     The job remembers which series are raised, so the two alternate even when thresholds are edited.
     """
-    raised = KeyedState(samples.sparkSession, f"{state_dir}/raised", _RAISED_SCHEMA, SERIES)
+    step = transition_step(samples.sparkSession, output, state_dir)
+    return _each_judged_batch(samples, thresholds, output, state_dir, step, rule)
+
+
+def transition_step(spark: SparkSession, output: str, state_dir: str) -> BatchStep:
+    """What ``transition_stream`` does with each batch of judged samples."""
+    raised = KeyedState(spark, f"{state_dir}/raised", _RAISED_SCHEMA, SERIES)
 
     def write_transitions(judged: DataFrame, number: int) -> None:
         with raised.recall(judged, number) as (earlier, save):
@@ -60,11 +67,11 @@ def transition_stream(
             write_table(changes, batch_folder(output, number))
             save(last_rows(rows, SERIES, _ORDER, 1))
 
-    return _each_judged_batch(samples, thresholds, output, state_dir, write_transitions, rule)
+    return write_transitions
 
 
 def cooldown_stream(
-    samples: DataFrame,
+    samples: Stream,
     thresholds: TableLoader,
     output: str,
     state_dir: str,
@@ -75,16 +82,21 @@ def cooldown_stream(
 
     ``suppressed_before`` counts the alerts held back in between. They do not prolong the wait.
     """
-    waits = KeyedState(samples.sparkSession, f"{state_dir}/waits", _WAIT_SCHEMA, SERIES)
+    step = cooldown_step(samples.sparkSession, output, state_dir, wait)
+    return _each_judged_batch(samples, thresholds, output, state_dir, step, rule)
+
+
+def cooldown_step(spark: SparkSession, output: str, state_dir: str, wait: timedelta) -> BatchStep:
+    """What ``cooldown_stream`` does with each batch of judged samples."""
+    waits = KeyedState(spark, f"{state_dir}/waits", _WAIT_SCHEMA, SERIES)
 
     def send_alerts(judged: DataFrame, number: int) -> None:
         alerts = judged.where("alerting").drop("alerting").withColumn("alert_no", F.lit(1).cast("long"))
         with waits.recall(alerts, number) as (earlier, save), temporary_tables(judged.sparkSession) as store:
             rows = after(earlier, alerts)
-            blocks = throttle_blocks(rows, SERIES, _ORDER)
-            numbered = running(rows, SERIES, _ORDER, "alert_no", blocks=blocks)
+            numbered = running(rows, SERIES, _ORDER, "alert_no")
             candidates = store(numbered.withColumn("sent_no", F.coalesce("sent_no", "alert_no")).drop("alert_no"))
-            sent = store(throttle(candidates, blocks, "proc_ts", wait))
+            sent = store(throttle(candidates, SERIES, _ORDER, "proc_ts", wait, store))
 
             # A series sends once per wait at most, so its sent alerts are few enough for a plain window.
             previous_no = F.lag("sent_no", default=0).over(Window.partitionBy(*SERIES).orderBy(*_ORDER))
@@ -99,11 +111,11 @@ def cooldown_stream(
             totals = sent.unionByName(rows.select(*SERIES, "alert_no"), allowMissingColumns=True)
             save(totals.groupBy(*SERIES).agg(*last_sent, F.sum("alert_no").alias("alert_no")))
 
-    return _each_judged_batch(samples, thresholds, output, state_dir, send_alerts, rule)
+    return send_alerts
 
 
 def status_stream(
-    samples: DataFrame, thresholds: TableLoader, output: str, state_dir: str, rule: AlertRule = DEFAULT_RULE
+    samples: Stream, thresholds: TableLoader, output: str, state_dir: str, rule: AlertRule = DEFAULT_RULE
 ) -> DataStreamWriter:
     """Keep the ``status_table`` in ``output`` up to date with every series' last sample and totals."""
     status = status_table(samples.sparkSession, output)
@@ -119,7 +131,7 @@ def status_stream(
 
 
 def status_table(spark: SparkSession, path: str) -> KeyedState:
-    """The table of ``status_stream``, with one row per series."""
+    """The table of ``status_stream``, with one row per series. ``KeyedState`` describes how it is stored."""
     return KeyedState(spark, path, _STATUS_SCHEMA, SERIES)
 
 
@@ -130,7 +142,7 @@ def _merge_statuses(statuses: DataFrame, order: str) -> DataFrame:
 
 
 def _each_judged_batch(
-    samples: DataFrame, thresholds: TableLoader, output: str, state_dir: str, step: BatchStep, rule: AlertRule
+    samples: Stream, thresholds: TableLoader, output: str, state_dir: str, step: BatchStep, rule: AlertRule
 ) -> DataStreamWriter:
     """Call ``step`` with the samples of every micro-batch, each with its ``reading`` and ``alerting``."""
 

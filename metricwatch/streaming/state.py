@@ -1,27 +1,29 @@
 """What a stream remembers about each key from one micro-batch to the next."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from functools import partial
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricwatch.operators.columns import key_hash
-from metricwatch.operators.sizes import fits_broadcast
+from metricwatch.operators.sizes import estimated_bytes, fits_broadcast
 from metricwatch.sources.scratch import cached
 from metricwatch.sources.versioned import VersionedTable
 
+# The base absorbs the recent changes once they have this share of its size.
+_ABSORB_AT_SHARE = 1 / 8
+
 
 class KeyedState:
     """A few rows per key, which a batch recalls, updates and saves as a table version with its own number.
 
     Batch ``n`` sees only the versions before ``n``, so doing it again after a stop gives the same state.
 
-    A small batch must not pay for shuffling and rewriting a large state. It recalls only its own keys
-    and saves them to a small table of ``recent`` changes, which overrides the ``base``. When a batch or
-    that table is too large to broadcast, all keys are recalled and saved as a new base.
+    The stored form is the same at every size. A batch recalls only its own keys and saves them in a new version
+    of ``recent``. A key's rows are those in the newest version of ``recent``, or else those in the newest
+    of ``base``. Only when the changes have grown to a share of the base does the next batch first fold them in.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
@@ -40,51 +42,54 @@ class KeyedState:
 
     @contextmanager
     def recall(self, batch: DataFrame, number: int) -> Iterator[tuple[DataFrame, Callable[[DataFrame], None]]]:
-        """The rows of at least the keys in a batch, and a function that saves their successors.
+        """The rows of the keys in a batch, and a function that saves their successors.
 
         That function must get rows for every key that was recalled or is in the batch. The batch stays
         cached until the end of the block.
         """
         require_state(number, self._base, self._recent)
         base, recent = self._layers(number)
-        current = self._overlay(base, recent)
+        if recent is not None and estimated_bytes(recent) >= _ABSORB_AT_SHARE * estimated_bytes(base):
+            self._base.write(self._overlay(base, recent), version=number - 1)
+            base, recent = self._layers(number)
+        keys = self._keys_of(batch)
 
-        def save_recent(rows: DataFrame) -> None:
-            changed = rows.select(*current.columns)
+        def save(rows: DataFrame) -> None:
+            changed = rows.select(*base.columns)
             if recent is not None:
-                changed = changed.unionByName(self._by_keys_of(recent, batch, "left_anti"))
-            self._recent.write(changed.hint("rebalance"), version=number)
-
-        # A base from an earlier attempt at this batch would hide recent changes, so it has to be replaced.
-        needs_base = number in self._base.versions() or (recent is not None and not fits_broadcast(recent))
-        with cached(batch):
-            if not needs_base and not fits_broadcast(base) and self._is_small(batch):
-                with cached(self._by_keys_of(current, batch, "left_semi")) as own_keys:
-                    yield own_keys, save_recent
+                changed = changed.unionByName(self._by_keys(recent, keys, "left_anti"))
+            self._recent.write(changed, version=number)
+
+        with cached(batch), ExitStack() as caches:
+            current = self._overlay(base, recent)
+            if fits_broadcast(current):
+                yield self._by_keys(current, keys, "left_semi"), save
             else:
-                yield current, partial(self._base.write, version=number)
+                # Once the keys are counted Spark knows their size, and broadcasts them rather than shuffle the state.
+                caches.enter_context(cached(keys)).count()
+                yield caches.enter_context(cached(self._by_keys(current, keys, "left_semi"))), save
 
     def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
         """The base, and the recent changes unless there are none or a newer base has absorbed them."""
         # Recent changes are looked up first, so that a base which is written meanwhile absorbs them.
         recent_version, base_version = self._recent.latest(before), self._base.latest(before)
-        if recent_version is not None and base_version is None:
-            raise FileNotFoundError(f"{self._base.path} is lost")
+        if base_version is None:
+            if recent_version:
+                raise FileNotFoundError(f"{self._base.path} is lost")
+            base_version = -1
         if recent_version is None or recent_version <= base_version:
             return self._base.read(before), None
         return self._base.read(before=base_version + 1), self._recent.read(before=recent_version + 1)
 
     def _overlay(self, base: DataFrame, recent: DataFrame | None) -> DataFrame:
-        return base if recent is None else self._by_keys_of(base, recent, "left_anti").unionByName(recent)
+        return base if recent is None else self._by_keys(base, self._keys_of(recent), "left_anti").unionByName(recent)
 
-    def _is_small(self, batch: DataFrame) -> bool:
-        # Counting fills the cache, after which Spark knows the batch's real size.
-        batch.count()
-        return fits_broadcast(batch.select(self._key_hash))
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._key_hash.alias("_key_hash")).distinct()
 
-    def _by_keys_of(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    def _by_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         """Keys are matched by hash. Two keys with the same hash simply move between the layers together."""
-        return rows.join(other.select(self._key_hash.alias("_key_hash")), self._key_hash == F.col("_key_hash"), how)
+        return rows.join(keys, self._key_hash == F.col("_key_hash"), how)
 
 
 def require_state(number: int, *tables: VersionedTable) -> None:

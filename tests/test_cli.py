@@ -77,6 +77,7 @@ def test_commands_that_print_lines(run, tmp_path, command, lines, text):
         ("enrich --messages {os_messages} --thresholds {host_threshold} --output {out}", 3),
         ("quarantine --messages {os_messages} --accepted {out} --rejected {other}", 3),
         ("archive-merge --messages {os_messages} --create-from {metric_samples} --archive {out}", 2),
+        ("archive-expire --create-from {metric_samples} --before 2025-05-05T12:02 --archive {out}", 6),
         ("find-person --persons {person} --name ada --output {out}", 1),
     ],
 )

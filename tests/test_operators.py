@@ -14,7 +14,8 @@ from metricwatch.operators.frames import count_window, last_rows, window_apply
 from metricwatch.operators.lookup import lookup
 from metricwatch.operators.running import as_of_lookup, number_rows, running
 from metricwatch.operators.sizes import spread_if_small
-from metricwatch.operators.throttle import throttle, throttle_blocks
+from metricwatch.operators.throttle import throttle
+from metricwatch.operators.trailing import trailing_totals
 from tests.support import minutes, plan_of, rows_of, settings, table, values_of
 
 SCHEMA = "host STRING, sid STRING, seq BIGINT, at TIMESTAMP_NTZ, value INT"
@@ -97,7 +98,20 @@ def test_throttling_equals_walking_through_each_key(rows, events):
             if last_kept is None or event[3] >= last_kept + wait:
                 expected.append(event)
                 last_kept = event[3]
-    assert rows_of(throttle(rows, throttle_blocks(rows, KEYS, ["seq"]), "at", wait)) == Counter(expected)
+    assert rows_of(throttle(rows, KEYS, ["seq"], "at", wait)) == Counter(expected)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_trailing_totals_equal_those_from_pairing_every_row_with_every_event(spark, events):
+    span, expected = timedelta(minutes=30), Counter()
+    for _, sid, seq, at, _ in events[::5]:
+        near = [event for event in events if sid is not None and event[1] == sid and at - span <= event[3] <= at]
+        for group in by_key(near):
+            expected[seq, group[0][0], len(group), max(event[2] for event in group)] += 1
+    counted = table(spark, SCHEMA, events).withColumns({"events": F.lit(1), "last": F.col("seq")})
+    asked = table(spark, SCHEMA, events[::5]).drop("host")
+    found = trailing_totals(asked, counted, ["sid"], ["host"], "at", span, {"events": F.sum, "last": F.max})
+    assert rows_of(found, "seq", "host", "events", "last") == expected
 
 
 @pytest.mark.usefixtures("as_if_huge")

@@ -3,7 +3,7 @@
 import pytest
 
 from metricwatch.cli.batch_commands import named_queries
-from metricwatch.queries import alerts, fleet, lines, messages, samples, streams, thresholds
+from metricwatch.queries import alerts, fleet, lines, messages, samples, streams, thresholds, topics
 from tests.support import assert_matches_sql
 
 SQL_OF = {
@@ -71,6 +71,11 @@ SQL_OF = {
     fleet.learned_thresholds: fleet.LEARNED_THRESHOLDS_SQL,
     fleet.reading_anomalies: fleet.READING_ANOMALIES_SQL,
     fleet.cpu_trend_forecast: fleet.CPU_TREND_FORECAST_SQL,
+    streams.stream_window_apply: streams.STREAM_WINDOW_APPLY_SQL,
+    lines.enrich_typed_records: lines.ENRICH_TYPED_RECORDS_SQL,
+    samples.cpu_resample: samples.CPU_RESAMPLE_SQL,
+    samples.sample_archive_retention: samples.SAMPLE_ARCHIVE_RETENTION_SQL,
+    topics.topic_partition_audit: topics.TOPIC_PARTITION_AUDIT_SQL,
 }
 
 
@@ -88,11 +93,14 @@ def test_query_matches_its_sql_on_odd_rows_with_hot_keys_cut(spark, odd_dir, que
 
 def test_only_estimates_models_and_byte_decoding_go_without_sql():
     assert {name for name, query in named_queries().items() if query not in SQL_OF} == {
+        "alert_db_context",
         "alert_early_warning",
         "approx_active_series",
         "chatty_senders",
         "co_alerting_host_groups",
+        "co_located_guest_groups",
         "cpu_hourly_forecast",
         "host_load_clusters",
         "kafka_text_source",
+        "topic_monitor_stream",
     }

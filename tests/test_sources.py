@@ -14,12 +14,13 @@ from metricwatch.queries.streams import kafka_text_source
 from metricwatch.sources.broker import KafkaTopic, kafka_records, topic_messages
 from metricwatch.sources.database import DatabaseTable, find_persons
 from metricwatch.sources.files import OwnFolder
-from metricwatch.sources.lines import append_lines, stream_lines, write_lines
+from metricwatch.sources.lines import append_lines, stream_feeds, stream_lines, write_lines
 from metricwatch.sources.replay import replay
 from metricwatch.sources.scratch import scratch_folder, temporary_tables
+from metricwatch.sources.tables import read_batches
 from metricwatch.sources.versioned import VersionedTable
-from metricwatch.streaming.batches import each_batch
-from tests.support import NOON, Database, catch_up, lines_in, plan_of, rows_of, run_once, table, values_of
+from metricwatch.streaming.batches import append_batches, each_batch
+from tests.support import NOON, Database, catch_up, lines_in, plan_of, rows_of, run_once, settings, table, values_of
 
 
 def test_a_topic_is_decoded_like_python_decodes_it(spark, odd_dir):
@@ -73,6 +74,24 @@ def test_the_database_matches_a_name_as_a_value_and_spark_matches_it_exactly(spa
     plan = plan_of(find_persons(persons.read(spark), "ada"))
     assert "*EqualTo(NAME,ada)" in plan
     assert "SECRET" not in plan
+    assert "*StringStartsWith(NAME,a), *StringContains(NAME,n)" in plan_of(find_persons(persons.read(spark), "a\\n"))
+
+
+def test_long_names_in_a_large_object_column_are_filtered_by_the_database_and_compared_whole(spark):
+    names = ["ada", "ada" + " " * 40_000 + "x", "o'neil_", None]
+    persons = Database(spark).create("person", "name CLOB, age VARCHAR(9)", [(name, None) for name in names])
+    for wanted in ("ada", "o'neil_"):
+        found = find_persons(persons.read(spark), wanted, comparable=False)
+        assert values_of(found, "name") == [wanted]
+        assert "*StringStartsWith" in plan_of(found)
+
+
+def test_readers_that_share_a_skewed_table_by_hash_get_about_equal_shares(spark):
+    stored = [(60 + 5 * (row % 8), 1 if row % 7 else row) for row in range(200)] + [(None, -(2**31)), (2**31 - 1, 1)]
+    thresholds = Database(spark).create("host_threshold", "threshold INT, version INT", stored)
+    scanned = thresholds.scan_by_hash(spark, ["threshold", "version"], ["threshold", "version"], readers=4)
+    assert rows_of(scanned) == Counter(stored)
+    assert max(rows_of(scanned, F.spark_partition_id()).values()) < 2 * len(stored) / 4
 
 
 def test_connection_options_stay_out_of_logs():
@@ -104,6 +123,17 @@ def test_lines_pass_unchanged_and_once_while_files_arrive_and_the_job_restarts(s
     )
 
 
+def test_a_line_keeps_a_leading_zero_width_space_wherever_it_stands_in_its_file(spark, tmp_path):
+    marked = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    files = {"odd name+%": [f"{marked}a"] * 300, "plain": ["b", f"{marked}b"], "twice": [marked * 2], "bare": [marked]}
+    (tmp_path / "inbox").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "inbox" / name).write_text("".join(f"{line}\n" for line in lines), "utf-8")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        run_once(append_batches(stream_feeds(spark, f"{tmp_path}/inbox"), f"{tmp_path}/out", f"{tmp_path}/state"))
+    assert values_of(read_batches(spark, f"{tmp_path}/out"), "line_text") == sorted(sum(files.values(), []))
+
+
 def test_a_replay_delivers_ascending_ranges_as_separate_batches(spark, tmp_path):
     batches = []
 

@@ -18,20 +18,22 @@ from tests.support import Database, Inbox, minutes, rows_of, run_once, sample, s
 SMALL_LIMIT = {"spark.sql.autoBroadcastJoinThreshold": "6k"}
 
 
-def test_small_batches_save_only_their_keys_until_a_large_one_absorbs_them(spark, tmp_path):
-    everyone = [None, *range(5000)]
-    totals, recalled = Counter(), []
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_idle_keys_are_neither_recalled_nor_rewritten_until_the_changes_have_grown(spark, tmp_path, broadcast_limit):
+    everyone = [None, *range(20_000)]
+    totals, recalled, written = Counter(), [], []
     state = KeyedState(spark, str(tmp_path), "key INT, total BIGINT", ["key"])
-    with settings(spark, SMALL_LIMIT):
-        for number, keys in enumerate([everyone, [None, 1, -1], [1, 2], everyone, [2]]):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for number, keys in enumerate([everyone, [None, 1, -1], [1, 2] * 20_000, everyone, [2]]):
             batch = table(spark, "key INT, total BIGINT", [(key, 1) for key in keys])
             for _attempt in range(2):
                 with state.recall(batch, number) as (earlier, save):
                     save(earlier.unionByName(batch).groupBy("key").agg(F.sum("total").alias("total")))
             totals.update(keys)
             recalled.append(earlier.count())
+            written.append(spark.read.parquet(f"{tmp_path}/recent/version={number}").count())
             assert rows_of(state.read()) == Counter(totals.items())
-    assert recalled == [0, 2, 2, 5002, 1]
+    assert (recalled, written) == ([0, 2, 2, 20_001, 1], [20_001, 3, 4, 20_002, 1])
     assert sorted(folder.name for folder in (tmp_path / "base").iterdir()) == ["version=0", "version=3"]
 
 

@@ -4,10 +4,12 @@ import json
 from collections import Counter
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import functions as F
 
 from metricwatch import AlertRule
 from metricwatch.example_services import label_service, reverse_service
@@ -15,7 +17,7 @@ from metricwatch.sources.broker import KEYED_ORDER, topic_messages
 from metricwatch.sources.lines import FEED_ORDER, stream_feeds
 from metricwatch.sources.tables import read_batches
 from metricwatch.streaming import enrichment, monitoring, notifications
-from metricwatch.streaming.alerts import alert_stream, frame_stream
+from metricwatch.streaming.alerts import alert_stream, frame_stream, window_apply_stream
 from tests.support import (
     NOON,
     Database,
@@ -142,7 +144,7 @@ def test_a_late_sample_is_the_newest_and_less_than_a_frame_is_remembered(spark,
         run_once(frame_stream(inbox.stream, job.output, job.state))
     frames = rows_of(read_batches(spark, job.output), "back2_value", "back1_value", "own_value")
     assert {("6", "7", "1"), ("7", "1", "8")} < set(frames)
-    assert values_of(spark.read.parquet(f"{job.state}/history/base/version=2"), "seq") == [1, 8]
+    assert values_of(spark.read.parquet(f"{job.state}/history/recent/version=2"), "seq") == [1, 8]
 
 
 def test_a_job_refuses_anothers_output_and_does_not_go_on_without_its_state(job, tmp_path):
@@ -155,7 +157,7 @@ def test_a_job_refuses_anothers_output_and_does_not_go_on_without_its_state(job,
         monitoring.cpu_rollup_stream(inbox.stream, f"{tmp_path}/fresh_output", job.output, f"{tmp_path}/fresh_state")
     with pytest.raises(FileExistsError):
         frame_stream(inbox.stream, f"{tmp_path}/fresh_output", f"{job.state}/history")
-    (tmp_path / "state/history/base/version=0/_SUCCESS").unlink()
+    (tmp_path / "state/history/recent/version=0/_SUCCESS").unlink()
     inbox.deliver(sample(2, 1))
     with pytest.raises(Exception, match="lacks the state of batch 0"):
         run_once(frame_stream(inbox.stream, job.output, job.state))
@@ -254,7 +256,7 @@ def test_resends_are_dropped_per_day_even_after_the_clock_steps_back(spark, job)
     make_writer = partial(monitoring.dedup_stream, inbox.stream, job.output, job.state)
     job.feed_twice(inbox, make_writer, message(2, 90), message(1, 90), message(3, 90, at=NOON.replace(day=25)))
     job.feed_twice(inbox, make_writer, message(4, 90), message(5, 91))
-    assert values_of(monitoring.read_kept_samples(spark, job.output), "seq") == [1, 3, 5]
+    assert values_of(read_batches(spark, job.output), "seq") == [1, 3, 5]
 
 
 def test_the_rollup_adds_late_samples_to_their_hour_and_sets_the_rest_aside(spark, job):
@@ -267,3 +269,50 @@ def test_the_rollup_adds_late_samples_to_their_hour_and_sets_the_rest_aside(spar
     )
     assert set(rows_of(monitoring.read_cpu_rollup(spark, job.output))) == {("h1", NOON, 2, 47.5, 85, 1)}
     assert values_of(read_batches(spark, job.records), "seq") == [2, 4, 5]
+
+
+def test_a_batch_of_resends_touches_only_its_own_samples_however_many_the_day_has(spark, job):
+    inbox, touched = job.inbox("os_messages"), []
+    for seqs in (range(500), range(500, 1000), [1000, 1001]):
+        inbox.deliver(*[message(seq, seq % 1001) for seq in seqs])
+        query = monitoring.dedup_stream(inbox.stream, job.output, job.state).trigger(availableNow=True).start()
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        touched.append((state.customMetrics["rocksdbGetCount"] <= 2 * len(seqs), state.numRowsUpdated))
+    assert touched == [(True, 500), (True, 500), (True, 2)]
+    assert values_of(read_batches(spark, job.output), "seq") == list(range(1001))
+
+
+def test_the_rollup_rewrites_only_the_hours_that_a_batch_touches(spark, job):
+    inbox = job.inbox("metric_samples")
+    for hours in ([0, 1, 2], [2, 3]):
+        inbox.deliver(*[sample(1, 10, at=minutes(60 * hour), measured=f"20250505{12 + hour}00") for hour in hours])
+        run_once(monitoring.cpu_rollup_stream(inbox.stream, job.output, job.records, job.state))
+    rewritten = sorted(folder.name for folder in Path(job.output).glob("version=1/sample_hour=*"))
+    assert rewritten == ["sample_hour=2025050514", "sample_hour=2025050515"]
+    assert values_of(monitoring.read_cpu_rollup(spark, job.output), "samples") == [1, 1, 1, 2]
+
+
+def test_a_callers_rule_on_its_own_keys_and_columns_outlasts_restarts(spark, job):
+    def rises(key, frame):
+        first, last = F.element_at(frame, 1), F.element_at(frame, -1)
+        rise = F.struct(F.upper(key["disk"]).alias("name"), (last["used"] - first["used"]).alias("rise"))
+        return F.when(last["used"] > first["used"], F.array(rise))
+
+    inbox = job.inbox("tick INT, disk STRING, used DOUBLE")
+    frames = {"keys": ["disk"], "order": ["tick"], "members": ["used"], "size": 2, "columns": ["tick", "name", "rise"]}
+    make_writer = partial(window_apply_stream, inbox.stream, rises, job.output, job.state, **frames)
+    job.feed_twice(inbox, make_writer, (1, "a", 1.0), (2, "b", 5.0), (3, "a", 1.5))
+    job.feed_twice(inbox, make_writer, (4, "a", 1.0), (5, "b", 7.0))
+    assert rows_of(read_batches(spark, job.output)) == Counter([(3, "A", 0.5), (5, "B", 2.0)])
+
+
+def test_samples_get_the_threshold_that_the_database_holds_when_they_arrive(spark, job):
+    database, inbox = Database(spark), job.inbox("metric_samples")
+    thresholds = database.create("host_threshold", "hostname VARCHAR(50), threshold INT", [("h1", 70)])
+    query = enrichment.threshold_stream(inbox.stream, partial(thresholds.read, spark), job.output, job.state).start()
+    deliver_while_running(query, inbox, sample(1, 1), sample(2, 1, "unlisted"))
+    database.execute("UPDATE host_threshold SET threshold = NULL")
+    deliver_while_running(query, inbox, sample(3, 1))
+    query.stop()
+    assert rows_of(read_batches(spark, job.output), "seq", "threshold") == Counter([(1, 70), (2, 85), (3, 0)])
