@@ -5,6 +5,8 @@ and ``benchmark`` tables. All stages pass every input column on, whatever its na
 an empty one. Null and empty texts are neither duplicates nor contaminated, and the mix leaves them out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from metricwatch.llm.near_dedup import drop_near_duplicates
 from metricwatch.llm.queries import MIX_OPTIONS, SOURCE_WEIGHTS, corpus_table, toxicity_model
 from metricwatch.llm.rows import stored_steps
 from metricwatch.llm.toxicity import drop_toxic
+from metricwatch.session import build_session
 from metricwatch.sources.scratch import materialize
 
 
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--data", required=True, metavar="PATH", help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="PATH", help="the new table for the mix")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
