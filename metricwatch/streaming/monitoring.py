@@ -31,27 +31,31 @@ def silence_stream(
 ) -> DataStreamWriter:
     """Record in ``output`` when a series goes without a sample for ``longer_than``; see ``read_silences``.
 
-    A silence is appended to ``begun`` once, when it is noticed, and to ``ended`` when samples resume. Time is
-    the greatest ``proc_ts`` seen, not the wall clock, so a replay finds the same silences.
+    A silence is appended to ``begun`` once, when it is noticed, and to ``ended`` when samples resume. There it
+    is ``withdrawn`` if the next sample was merely held up. Time is the greatest ``proc_ts`` seen, not the wall
+    clock, so a replay finds the same silences.
     """
     last_seen = KeyedState(samples.sparkSession, f"{state_dir}/last_seen", _LAST_SEEN_SCHEMA, SERIES)
     clock = VersionedTable(samples.sparkSession, f"{state_dir}/clock", "now TIMESTAMP_NTZ")
 
     def record_silences(batch: DataFrame, number: int) -> None:
         require_state(number, clock)
+        then = clock.read(before=number)
         with last_seen.recall(batch, number) as (earlier, save):
             rows = after(earlier, batch.withColumn("batch", F.lit(number).cast("long")))
-            gaps = count_window(rows, SERIES, [TURN, "seq"], ["seq", "proc_ts"], 2).select(
+            was_due = member(1)["proc_ts"] + F.lit(longer_than)
+            is_late, was_reported = F.col("proc_ts") > was_due, (member(1)[TURN] < 0) & (was_due < then.scalar())
+            gaps = count_window(rows, SERIES, [TURN, "seq"], [TURN, "seq", "proc_ts"], 2)
+            ended = gaps.where(is_late | was_reported).select(
                 member(1)["seq"].alias("last_seq"),
                 *SERIES,
                 member(1)["proc_ts"].alias("silent_from"),
                 F.col("proc_ts").alias("resumed_at"),
+                (~is_late).alias("withdrawn"),
             )
-            ended = gaps.where(F.col("resumed_at") - F.col("silent_from") > F.lit(longer_than))
             write_table(ended, batch_folder(f"{output}/ended", number))
             save(last_rows(rows, SERIES, [TURN, "seq"], 1))
 
-            then = clock.read(before=number)
             now = then.union(batch.select("proc_ts")).agg(F.max("now").alias("now"))
             overdue = F.col("proc_ts") + F.lit(longer_than)
             was_not_silent = (F.col("batch") == number) | (overdue >= then.scalar())
@@ -68,7 +72,8 @@ def read_silences(spark: SparkSession, output: str) -> DataFrame:
     next_batch = finished_batches(spark, f"{output}/begun")
     begun, ended = (read_batches(spark, f"{output}/{name}", before=next_batch) for name in ("begun", "ended"))
     both = ended.unionByName(begun, allowMissingColumns=True)
-    return both.groupBy(*begun.columns).agg(F.max("resumed_at").alias("resumed_at"))
+    merged = both.groupBy(*begun.columns).agg(*[F.max(name).alias(name) for name in ("resumed_at", "withdrawn")])
+    return merged.where("withdrawn IS NOT TRUE").drop("withdrawn")
 
 
 def dedup_stream(
