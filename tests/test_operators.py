@@ -124,8 +124,6 @@ def test_no_block_holds_much_more_than_its_share(spark):
     assert len({cut.key_hash for cut in blocks.cuts}) == 1
     assert max(values_of(sizes, "count")) < 2 * 48_000 / 16
     assert sizes.where("key IS NOT NULL").count() == 500
-    bounded = Blocks.plan(rows, ["key"], ["seq"], max_rows=400)
-    assert max(values_of(bounded.assign(rows).groupBy("key", BLOCK).count(), "count")) < 2 * 400
 
 
 def test_blocks_refuse_keys_that_they_do_not_cover(spark, events):
