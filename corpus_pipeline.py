@@ -35,7 +35,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     removed = F.size("removed_lines")
     n_chars = F.when(removed > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     kept = deduplicated.where((removed == 0) | (removed < F.col("n_lines")))
-    return kept.withColumn("row", F.col("row").withField("n_chars", n_chars)).select("text", "row.*").to(docs.schema.toNullable())
+    recounted = kept.withColumn("row", F.col("row").withField("n_chars", n_chars))
+    return recounted.select("text", "row.*").to(docs.schema.toNullable())
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
