@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.llm.rows import Store, repeated
+from metricwatch.llm.rows import Store, per_key, repeated
 from metricwatch.operators.components import connected_components
 
 # A bucket is cut into tiles of about this many members, each of which may go to another task.
@@ -42,16 +42,19 @@ def similar_groups(
     contents = store(fetch(suspects))
     members = store(shared.join(suspects.select("node", "reach", "sketch"), "node"))
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def tested(pairs: DataFrame) -> DataFrame:
         for end in ("other", "node"):
             pairs = pairs.join(contents.toDF(end, f"{end}_content"), end)
-        return store(pairs.where(is_similar(F.col("node_content"), F.col("other_content"))).select("node", "other"))
+        verdict = is_similar(F.col("node_content"), F.col("other_content"))
+        return store(pairs.withColumn("similar", verdict).drop("node_content", "other_content"))
 
-    tried = store(_pairs_with_pivots(members, may_be_similar, store))
-    roots = connected_components(links(tried))
-    untried = _pairs_across_groups(store(with_roots(members, roots)), may_be_similar, store)
-    more = links(untried.subtract(tried.union(tried.select("other", "node"))))
-    return roots if more.isEmpty() else connected_components(roots.union(more))
+    first = tested(_pairs_with_pivots(members, may_be_similar))
+    roots = connected_components(first.where("similar").select("node", "other"))
+    rest = tested(_pairs_across_groups(store(with_roots(members, roots)), may_be_similar, store)).where("similar")
+    if rest.isEmpty():
+        return roots
+    merged = connected_components(rest.select("root", "other_root"))
+    return store(merged.union(with_roots(roots.toDF("member", "node"), merged).select("member", "root")))
 
 
 def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -59,9 +62,9 @@ def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots.hint("shuffle_hash"), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _pairs_with_pivots(members: DataFrame, may_be_similar: Callable[..., Column], store: Store) -> DataFrame:
+def _pairs_with_pivots(members: DataFrame, may_be_similar: Callable[..., Column]) -> DataFrame:
     """Pair a bucket's members with the one that shares the most buckets: among copies, mostly the original."""
-    pivots = store(members.groupBy("bucket").agg(F.max(F.struct("reach", "node", "sketch")).alias("pivot")))
+    pivots = per_key(members.groupBy("bucket").agg(F.max(F.struct("reach", "node", "sketch")).alias("pivot")))
     return (
         members.join(pivots, "bucket")
         .where((F.col("node") != F.col("pivot.node")) & may_be_similar(F.col("sketch"), F.col("pivot.sketch")))
@@ -72,7 +75,7 @@ def _pairs_with_pivots(members: DataFrame, may_be_similar: Callable[..., Column]
 
 def _pairs_across_groups(members: DataFrame, may_be_similar: Callable[..., Column], store: Store) -> DataFrame:
     """Pair each member outside its bucket's largest group with the likely members of the other groups."""
-    unsettled = store(
+    unsettled = per_key(
         members.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
@@ -90,6 +93,6 @@ def _pairs_across_groups(members: DataFrame, may_be_similar: Callable[..., Colum
         outsiders.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .join(tiled, ["bucket", "tile"])
         .where(comes_first & may_be_similar(F.col("sketch"), F.col("other.sketch")))
-        .select("node", F.col("other.node").alias("other"))
+        .select("node", "root", F.col("other.node").alias("other"), F.col("other.root").alias("other_root"))
         .distinct()
     )

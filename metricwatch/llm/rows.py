@@ -1,7 +1,8 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def bitwise_or(values: Iterable[Column]) -> Column:
+    """The bits that are set in any of some numbers."""
+    return reduce(lambda merged, more: merged.bitwiseOR(more), values)
+
+
 def unused_name(rows: DataFrame, name: str = "_work") -> str:
     """A name for a helper column that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}
@@ -70,15 +76,18 @@ def attach(docs: DataFrame, key: Column, findings: DataFrame) -> tuple[DataFrame
     return docs.withColumn(key_name, key).join(findings, key_name, "left").drop(key_name), name
 
 
+def per_key(totals: DataFrame) -> DataFrame:
+    """Mark an aggregate that is joined back to its rows. With a shuffle of its own, Spark may split hot keys."""
+    return totals.hint("rebalance").hint("shuffle_hash")
+
+
 def repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key another row has too. Keys are counted before the shuffle; Spark splits the join's hot ones."""
-    keys = rows.groupBy(key).count().where("count > 1").select(key)
-    return rows.join(keys.hint("rebalance").hint("shuffle_hash"), key, "left_semi")
+    """The rows whose key another row has too."""
+    return rows.join(per_key(rows.groupBy(key).count().where("count > 1").select(key)), key, "left_semi")
 
 
 def later_occurrences(rows: DataFrame, key: str, store: Store) -> DataFrame:
     """All rows but the first of each key, by the order of the other columns."""
-    place = F.struct(*rows.drop(key).columns)
-    repeats = store(repeated(rows, key))
-    firsts = store(repeats.groupBy(key).agg(F.min(place).alias("first")))
-    return repeats.join(firsts.hint("shuffle_hash"), key).where(place != F.col("first")).select(*rows.columns)
+    place, repeats = F.struct(*rows.drop(key).columns), store(repeated(rows, key))
+    firsts = per_key(repeats.groupBy(key).agg(F.min(place).alias("first")))
+    return repeats.join(firsts, key).where(place != F.col("first")).select(*rows.columns)
