@@ -8,6 +8,7 @@ Index of Probability Distributions" (2018).
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 from operator import add
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.llm.buckets import similar_groups, with_roots
-from metricwatch.llm.rows import attach, distinct_documents, document_key, stored_steps
+from metricwatch.llm.rows import attach, bitwise_or, distinct_documents, document_key, let, stored_steps
 from metricwatch.llm.tasks import per_text, readable
 from metricwatch.llm.words import GOLDEN, NOT_SPACE, Words, bounds_of, owners_of, scramble, utf8_bytes
 from metricwatch.operators.sizes import spread_if_small
@@ -28,10 +29,13 @@ _SHINGLE_BITS = 48
 _LONGEST_BURST = 32
 _SLICE_BYTES = 256 << 10
 
-# A sketch keeps four bits of each register.
-_REGISTERS_PER_LONG = 16
-_LOW_BIT_OF_EACH_REGISTER = 0x1111111111111111
+# A sketch keeps a few bits of each register, and a bitmap in which each shingle sets one bit.
+_REGISTER_BITS = 3
 _SKETCH_SIGMAS = 4
+_BITMAP_BITS_PER_SHINGLE = 6
+_MAX_BITMAP_BITS = 2**16
+
+_SUMMARY = "bands ARRAY<BIGINT>, registers ARRAY<BIGINT>, bitmap ARRAY<BIGINT>, shingles BIGINT, weight DOUBLE"
 
 
 class Shingles(NamedTuple):
@@ -113,29 +117,33 @@ class ProbMinHash:
             drawn += len(burst)
         return winners.reshape(-1, self.registers)
 
-    def summarise(self, texts: pa.Array) -> dict[str, list]:
-        """The keys of each text's ``bands``, and its signature in short as a ``sketch``. Null without words."""
+    def summarise(self, texts: pa.Array) -> dict[str, object]:
+        """The keys of each text's ``bands``, which are null without words, and the fields of its sketch."""
         shingles = self.shingles(texts)
-        signatures, has_words = self.signatures(shingles), np.diff(shingles.bounds) > 0
-        bands = scramble(signatures).reshape(len(texts), self.bands, -1).sum(axis=2)
-        nibbles = np.pad((signatures & 15).astype(np.uint8), [(0, 0), (0, -self.registers % _REGISTERS_PER_LONG)])
-        sketches = nibbles[:, ::2] << 4 | nibbles[:, 1::2]
+        signatures, sizes = self.signatures(shingles), np.diff(shingles.bounds)
+        bands = scramble(signatures).reshape(len(texts), self.bands, -1).sum(axis=2).view(np.int64)
+        low_bytes = np.pad(signatures.astype(np.uint8), [(0, 0), (0, -self.registers % 64)])
+        planes = low_bytes.reshape(len(texts), -1, 1, 64) >> np.arange(_REGISTER_BITS, dtype=np.uint8)[:, None] & 1
         return {
-            name: [row if keep else None for row, keep in zip(table.view(np.int64), has_words)]
-            for name, table in {"bands": bands, "sketch": sketches}.items()
+            "bands": [keys if size else None for keys, size in zip(bands, sizes)],
+            "registers": list(np.packbits(planes.reshape(len(texts), -1), axis=1).view(np.int64)),
+            "bitmap": _bitmaps(shingles),
+            "shingles": sizes,
+            "weight": np.bincount(owners_of(shingles.bounds), shingles.weights, len(texts)),
         }
 
     def may_be_similar(self, sketch: Column, other: Column) -> Column:
-        """Whether two sketches differ in no more registers than four deviations above a pair at the threshold."""
-        chance = (1 - self.threshold) * 15 / 16
-        limit = self.registers * chance + _SKETCH_SIGMAS * math.sqrt(self.registers * chance * (1 - chance))
+        """Whether two sketches leave room for the threshold, so that the texts are worth comparing."""
+        return self._registers_agree(sketch, other) & (similarity_bound(sketch, other) >= self.threshold - 1e-9)
 
-        def differing(index: int) -> Column:
-            bits = sketch[index].bitwiseXOR(other[index])
-            folded = reduce(lambda merged, by: merged.bitwiseOR(F.shiftright(bits, by)), (1, 2, 3), bits)
-            return F.bit_count(folded.bitwiseAND(_LOW_BIT_OF_EACH_REGISTER))
-
-        return reduce(add, map(differing, range(math.ceil(self.registers / _REGISTERS_PER_LONG)))) <= math.ceil(limit)
+    def _registers_agree(self, sketch: Column, other: Column) -> Column:
+        """Whether no more registers differ than four deviations above a pair at the threshold."""
+        chance = (1 - self.threshold) * (1 - 2**-_REGISTER_BITS)
+        limit = self.registers * chance + _SKETCH_SIGMAS * math.sqrt(self.registers * chance * (1 - chance))
+        longs = math.ceil(self.registers / 64) * _REGISTER_BITS
+        planes = [F.get(sketch["registers"], n).bitwiseXOR(F.get(other["registers"], n)) for n in range(longs)]
+        differing = [F.bit_count(bitwise_or(own)) for own in batched(planes, _REGISTER_BITS)]
+        return reduce(add, differing) <= math.ceil(limit)
 
     def similarity(self, text: Column, other: Column) -> Column:
         """The exact probability Jaccard similarity of two texts. It is 0 if either has no words."""
@@ -159,6 +167,34 @@ def probability_jaccard(keys: np.ndarray, weights: np.ndarray, other_keys: np.nd
     return float(np.sum(1 / (x_later / x + y_so_far / y)))
 
 
+def similarity_bound(sketch: Column, other: Column) -> Column:
+    """A value that the similarity of two texts cannot exceed, from their sketches.
+
+    Each bit in which the bitmaps differ is a shingle that one text lacks, and every shingle weighs at least 1.
+    If the shared ones make up parts ``p`` and ``q`` of the two weights, the similarity is at most
+    ``1 / (1 / p + 1 / q - 1)``. This spares comparing the texts that fall just short of a large group with all of it.
+    """
+    sizes = [F.size(own["bitmap"]) for own in (sketch, other)]
+    longs = F.least(*sizes)
+
+    def add_differing(total: Column, index: Column) -> Column:
+        one, two = (
+            F.get(own["bitmap"], index).bitwiseOR(F.coalesce(F.get(own["bitmap"], index + longs), F.lit(0)))
+            for own in (sketch, other)
+        )
+        return total + F.bit_count(one.bitwiseXOR(two))
+
+    differing = F.aggregate(F.sequence(F.lit(0), longs - 1), F.lit(0), add_differing)
+    lacking = F.when(F.greatest(*sizes) <= 2 * longs, differing).otherwise(0)
+
+    def bound(shared: Column) -> Column:
+        p, q = (1 - (own["shingles"] - shared) / own["weight"] for own in (sketch, other))
+        return F.zeroifnull(F.try_divide(p * q, p + q - p * q))
+
+    counts = sketch["shingles"], other["shingles"]
+    return let(F.least(*counts, (counts[0] + counts[1] - lacking) / 2), bound)
+
+
 def near_duplicate_classes(
     docs: DataFrame, method: ProbMinHash = ProbMinHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -186,7 +222,7 @@ def drop_near_duplicates(
 def _classes(docs: DataFrame, method: ProbMinHash, id_col: str, text_col: str) -> DataFrame:
     """Equal texts are one node, so a group of exact copies costs the search no more than one document."""
     texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    summary = per_text(method.summarise, "bands ARRAY<BIGINT>, sketch ARRAY<BIGINT>", "text", slice_bytes=_SLICE_BYTES)
+    summary = per_text(method.summarise, _SUMMARY, "text", slice_bytes=_SLICE_BYTES)
     node = F.when(F.col("bands").isNull(), F.xxhash64("doc")).otherwise(F.col("doc.text_hash"))
 
     def fetch(wanted: DataFrame) -> DataFrame:
@@ -196,8 +232,9 @@ def _classes(docs: DataFrame, method: ProbMinHash, id_col: str, text_col: str) -
         return method.similarity(text, other) >= method.threshold - 1e-9
 
     with stored_steps(docs.sparkSession) as store:
-        summaries = spread_if_small(texts).select("doc", summary.alias("summary")).select("doc", "summary.*")
-        signed = store(summaries.withColumn("node", node))
+        summaries = spread_if_small(texts).select("doc", summary.alias("summary"))
+        sketch = F.col("summary").dropFields("bands").alias("sketch")
+        signed = store(summaries.select("doc", "summary.bands", sketch).withColumn("node", node))
         copies = signed.groupBy("node").agg(F.min(F.struct("doc", "bands", "sketch")).alias("first"), F.count("*"))
         different = store(copies.toDF("node", "first", "copies").select("node", "copies", "first.*"))
         roots = similar_groups(different, F.col("bands"), method.may_be_similar, fetch, is_similar, store)
@@ -206,3 +243,13 @@ def _classes(docs: DataFrame, method: ProbMinHash, id_col: str, text_col: str) -
         keep = F.col("doc") == F.col("first")
         members = with_roots(signed, roots).join(classes, "root")
         return materialize(members.select("doc", F.col("first.id").alias("class_id"), "class_size", keep.alias("keep")))
+
+
+def _bitmaps(shingles: Shingles) -> list[np.ndarray]:
+    """The lengths are powers of two, so that a bitmap can be folded onto one of half its length."""
+    wanted = np.clip(np.diff(shingles.bounds) * _BITMAP_BITS_PER_SHINGLE, 64, _MAX_BITMAP_BITS)
+    lengths = 1 << np.ceil(np.log2(wanted)).astype(np.int64)
+    bounds, text = bounds_of(lengths), owners_of(shingles.bounds)
+    bits = np.zeros(bounds[-1], bool)
+    bits[bounds[text] + (shingles.hashes.view(np.int64) & (lengths - 1)[text])] = True
+    return np.split(np.packbits(bits).view(np.int64), bounds[1:-1] // 64)
