@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.llm.rows import with_fields
 from metricwatch.llm.scripts import SCRIPT_COUNT, script_tables
-from metricwatch.llm.tasks import per_text, readable, slices
+from metricwatch.llm.tasks import per_task, per_text, readable, slices
 from metricwatch.llm.words import Words, bounds_of, code_points, owners_of
 from metricwatch.operators.sizes import spread_if_small
 
@@ -76,7 +76,7 @@ def learn_languages(
         raise ValueError(f"{lang_col} has more than {max_languages} values")
 
     count = partial(_count, labels=labels, scripts=script_tables()[0], bucket_bits=bucket_bits)
-    counted = spread_if_small(examples).mapInArrow(count, "cell BIGINT, n BIGINT").groupBy("cell").sum("n").toArrow()
+    counted = per_task(spread_if_small(examples), count, "cell BIGINT, n BIGINT").groupBy("cell").sum("n").toArrow()
     counts = np.zeros((len(labels), SCRIPT_COUNT + 2**bucket_bits))
     counts.flat[counted[0].to_numpy()] = counted[1].to_numpy()
 

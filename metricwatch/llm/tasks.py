@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,9 @@ SLICE_BYTES = 2 << 20
 # What a row counts for besides its text. It keeps a slice under 2**15 rows.
 _ROW_BYTES = 128
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 4 << 20
+
 
 def readable(text: str | Column) -> Column:
     """A text as Python can decode it: null becomes empty, and invalid bytes become U+FFFD."""
@@ -52,5 +55,17 @@ def per_text(
             parts.append(pa.StructArray.from_arrays(values, fields=fields))
         return pa.concat_arrays(parts)
 
+    _bound_arrow_batches(SparkSession.active())
     # The result is deterministic. Saying otherwise keeps Spark from running it again for a filter.
     return F.arrow_udf(by_slice, result_type).asNondeterministic()(readable(text), *others)
+
+
+def per_task(rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], Iterator], schema: str) -> DataFrame:
+    """The rows that ``tally`` makes of all the batches of each task."""
+    _bound_arrow_batches(rows.sparkSession)
+    return rows.mapInArrow(tally, schema)
+
+
+def _bound_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, keep batches small. Each is held several times, outside the JVM's heap."""
+    spark.conf.set(_ARROW_BATCH_SETTING, spark.conf.get(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES)))

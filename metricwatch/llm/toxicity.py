@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.llm.rows import Store, stored_steps
-from metricwatch.llm.tasks import per_text, readable, slices
+from metricwatch.llm.tasks import per_task, per_text, readable, slices
 from metricwatch.llm.words import Words, bounds_of, code_points, owners_of
 from metricwatch.operators.sizes import spread_if_small
 
@@ -171,7 +171,7 @@ def fit(subwords: np.ndarray, bags: np.ndarray, labels: np.ndarray, training: Tr
 
 def _telling_subwords(examples: DataFrame, training: Training, store: Store) -> np.ndarray:
     """The subwords that toxic examples hold most surprisingly often."""
-    counted = examples.mapInArrow(_count_holders, "subword BIGINT, holders BIGINT, toxic BIGINT")
+    counted = per_task(examples, _count_holders, "subword BIGINT, holders BIGINT, toxic BIGINT")
     counts = store(counted.groupBy("subword").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic")))
     toxic, holders = F.col("toxic"), F.col("holders")
     # A rare subword falls to the examples by their length, and a common one by their number.

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.llm.rows import stored_steps
-from metricwatch.llm.tasks import per_text, readable, slices
+from metricwatch.llm.tasks import per_task, per_text, readable, slices
 from metricwatch.llm.words import NOT_SPACE, Words, bounds_of, utf8_bytes
 from metricwatch.operators.sizes import spread_if_small
 from metricwatch.sources.scratch import materialize
 
 _END_TOKEN = 0
-_COUNTING_SLICE_BYTES = 4 << 20
+_COUNTING_SLICE_BYTES = 5 << 20
 
 
 def unigram_scores(
@@ -45,7 +45,7 @@ def unigram_scores(
     if smoothing <= 0:
         raise ValueError("smoothing must be positive")
     with stored_steps(docs.sparkSession) as store:
-        counted = spread_if_small(training.select(readable(text_col))).mapInArrow(_count, "token BIGINT, n BIGINT")
+        counted = per_task(spread_if_small(training.select(readable(text_col))), _count, "token BIGINT, n BIGINT")
         counts = store(counted.groupBy("token").agg(F.sum("n").alias("n")))
         total, different = counts.agg(F.nvl(F.sum("n"), F.lit(0)), F.count("*")).first()
         frequent = _FrequentTokens(_most_frequent(counts, broadcast_tokens), smoothing)
