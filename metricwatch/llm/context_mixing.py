@@ -29,7 +29,7 @@ from metricwatch.llm.bit_predictors import (
     opinion_rows,
 )
 from metricwatch.llm.rows import stored_steps, with_fields
-from metricwatch.llm.tasks import per_text, readable, slices
+from metricwatch.llm.tasks import per_task, per_text, readable, slices
 from metricwatch.operators.sizes import spread_if_small
 
 # A gate is a place in the word together with how well the word so far is attested.
@@ -37,7 +37,9 @@ _PLACES = 8
 _GATES = _PLACES * CONFIDENCE_LEVELS
 
 _LEARNING_RATE = 0.1
-_STEP_NIBBLES = 6144
+
+# A mixer updates its weights in short steps while it has seen little. Longer ones cost less.
+_SHORT_STEP_NIBBLES, _LONG_STEP_NIBBLES, _SETTLED_NIBBLES = 4096, 16_384, 2**20
 
 # The map has a cell for each place and each step of log odds from -12 to 12.
 _MAP_REACH = 120
@@ -45,7 +47,7 @@ _MAP_CELLS = 2 * _MAP_REACH + 1
 _MAP_PRIOR_BITS = 200.0
 
 _BLOCK_SLOTS = 1024
-_SLICE_BYTES = 32 << 10
+_SLICE_BYTES = 64 << 10
 _MIN_TABLE_BITS = 10
 
 
@@ -79,8 +81,9 @@ class Mixer:
         places = np.minimum(events.places, _PLACES - 1)
         gates = (places * CONFIDENCE_LEVELS + predictors.confidence(events.cells[WORD_PREDICTOR])).astype(np.int64)
         map_centres = places * np.float32(_MAP_CELLS) + _MAP_REACH
-        for start in range(0, len(gates), _STEP_NIBBLES):
-            step = slice(start, start + _STEP_NIBBLES)
+        nibbles = _SHORT_STEP_NIBBLES if learn and self.uses.sum() < _SETTLED_NIBBLES else _LONG_STEP_NIBBLES
+        for start in range(0, len(gates), nibbles):
+            step = slice(start, start + nibbles)
             opinions = predictors.opinions(events.cells[:, step])
             mixed = np.einsum("pbn,pn->bn", opinions, self.weights.take(gates[step], axis=1))
             np.maximum(np.minimum(mixed, _MAP_REACH, out=mixed), -_MAP_REACH, out=mixed)
@@ -116,17 +119,10 @@ def train_context_mixing(docs: DataFrame, text_col: str = "text", max_table_bits
     contexts = Contexts(tuple(np.argsort(-byte_counts, kind="stable").tolist()), table_bits)
 
     with stored_steps(docs.sparkSession) as store:
-        blocks = texts.mapInArrow(partial(_count_contexts, contexts=contexts), "block INT, counts BINARY")
-        opinions = store(blocks.repartition("block").mapInArrow(_add_blocks, "block INT, whole BINARY, unseen BINARY"))
-        rows, unseen_rows = (_collect_rows(opinions, column, contexts.slots) for column in ("whole", "unseen"))
-
-    shared = docs.sparkSession.sparkContext.broadcast(unseen_rows)
-    weight_cells = (PREDICTORS + 1) * _GATES
-    learned = _summed(texts, partial(_run_mixer, contexts=contexts, rows=shared), weight_cells + _PLACES * _MAP_CELLS)
-    shared.destroy()
-    *weighted, uses = learned[:weight_cells].reshape(-1, _GATES)
-    weights = (np.array(weighted) + Mixer().weights) / (uses + 1)
-    return ContextMixingModel(contexts, rows, weights.astype(np.float32), map_costs(learned[weight_cells:]))
+        blocks = per_task(texts, partial(_count_contexts, contexts=contexts), "block INT, counts BINARY")
+        opinions = store(per_task(blocks.repartition("block"), _add_blocks, "block INT, whole BINARY, unseen BINARY"))
+        weights, costs = _learn_mixer(texts, contexts, _collect_rows(opinions, "unseen", contexts.slots))
+        return ContextMixingModel(contexts, _collect_rows(opinions, "whole", contexts.slots), weights, costs)
 
 
 def score_texts(docs: DataFrame, model: ContextMixingModel, text_col: str = "text") -> DataFrame:
@@ -179,7 +175,7 @@ def _summed(texts: DataFrame, tally, size: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"cell": np.arange(size), "value": tally(_text_slices(batches))})
 
-    sums = dict(texts.mapInArrow(run, "cell BIGINT, value DOUBLE").groupBy("cell").agg(F.sum("value")).collect())
+    sums = dict(per_task(texts, run, "cell BIGINT, value DOUBLE").groupBy("cell").agg(F.sum("value")).collect())
     return np.array([sums.get(cell, 0.0) for cell in range(size)])
 
 
@@ -187,6 +183,16 @@ def _count_bytes(texts: Iterator[pa.Array]) -> np.ndarray:
     return sum((np.bincount(canonical_bytes(own)[0], minlength=256) for own in texts), np.zeros(256))
 
 
+def _learn_mixer(texts: DataFrame, contexts: Contexts, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The averaged weights of all tasks' mixers, and the costs that their probability maps give together."""
+    shared, weight_cells = texts.sparkSession.sparkContext.broadcast(rows), (PREDICTORS + 1) * _GATES
+    learned = _summed(texts, partial(_run_mixer, contexts=contexts, rows=shared), weight_cells + _PLACES * _MAP_CELLS)
+    shared.destroy()
+    *weighted, uses = learned[:weight_cells].reshape(-1, _GATES)
+    weights = (np.array(weighted) + Mixer().weights) / (uses + 1)
+    return weights.astype(np.float32), map_costs(learned[weight_cells:])
+
+
 def _run_mixer(texts: Iterator[pa.Array], contexts: Contexts, rows: Broadcast) -> np.ndarray:
     mixer, predictors = Mixer(), None
     for own in texts:

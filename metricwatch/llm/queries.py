@@ -12,6 +12,7 @@ from metricwatch.llm.language_id import identify_languages, learn_languages
 from metricwatch.llm.line_dedup import dedup_lines
 from metricwatch.llm.mixing import assign_copies, cyclic_weights, word_count
 from metricwatch.llm.near_dedup import near_duplicate_classes
+from metricwatch.llm.rows import document_key
 from metricwatch.llm.substring_dedup import dedup_substrings
 from metricwatch.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from metricwatch.llm.unigrams import unigram_scores
@@ -53,10 +54,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's probability by context mixing and by unigrams. Both learn from nine tenths of the documents."""
     docs = corpus_table(spark, data_dir).select("doc_id", is_held_out(10).alias("held_out"), "text")
     training = docs.where(~F.col("held_out"))
-    scored = unigram_scores(score_texts(docs, train_context_mixing(training)), training)
-    return scored.select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
-    )
+    # Each model scans the texts by itself, so that a task runs one Python worker and not two.
+    keyed = docs.withColumn("doc", document_key("doc_id", "text"))
+    mixed = score_texts(keyed, train_context_mixing(training)).select("doc", "score", "bits_per_byte")
+    return unigram_scores(keyed, training).join(mixed.dropDuplicates(["doc"]), "doc").drop("doc")
 
 
 UNIGRAM_SCORES_SQL = f"""
