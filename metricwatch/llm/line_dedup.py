@@ -1,60 +1,84 @@
 """Removing lines that repeat earlier lines, exactly or nearly, with built-in functions only.
 
 Lines are fingerprinted by SimHash (Charikar, 2002) and meet on blocks of their fingerprints, as in Manku et
-al., "Detecting Near-Duplicates for Web Crawling" (2007).
+al., "Detecting Near-Duplicates for Web Crawling" (2007). The projection is sparse: the words are dealt by hash
+to three blocks, twice over, and vote only on the bits of their own blocks. A replaced word can thus change
+four of the six blocks at most, and by the pigeonhole principle the two lines still meet.
 """
 
+import string
 from functools import partial, reduce
-from operator import add
+from itertools import pairwise
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.llm.buckets import similar_groups, with_roots
-from metricwatch.llm.rows import attach, distinct_documents, document_key, later_occurrences, let, stored_steps
+from metricwatch.llm.rows import (
+    attach,
+    bitwise_or,
+    distinct_documents,
+    document_key,
+    later_occurrences,
+    let,
+    stored_steps,
+)
 from metricwatch.sources.scratch import materialize
 
-# A fingerprint is 4 parts of 48 bits.
-_PARTS = 4
-_PART_BITS = 48
-_LOW_BIT_OF_EACH_BYTE = 0x010101010101
+_DEALS, _BLOCKS_PER_DEAL = 2, 3
+_BLOCKS = _DEALS * _BLOCKS_PER_DEAL
+
+# A fingerprint is stored in parts, each of which holds one byte of every block.
+_LOW_BIT_OF_EACH_BYTE = sum(1 << 8 * block for block in range(_BLOCKS))
+
+# Shorter words are mostly stop words, which make unrelated lines look alike. They do not vote.
+_MIN_WORD_BYTES = 4
 
 # Unrelated lines differ in about half of their bits. Those that differ in more than this are not compared.
-_MAX_HAMMING_DISTANCE = 56
+_MAX_DIFFERING_SHARE = 0.3
+
+# An edit distance costs the square of the length, so lines are first compared in short pieces.
+_PIECE_CHARS = (128, 2048, 16_384)
 
-# The edit distance costs the line's length times the edits allowed, so few edits are tried first.
-_EDIT_LADDER = (16, 256)
-_PIECE_CHARS = 16_384
+# Something other than a space, letter or digit, and all that follows up to the next word. The plain list
+# in front spares most characters the much slower test for Unicode classes.
+_WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+_PUNCTUATION = f"[^ {string.ascii_lowercase}](?<![{_WORD_CHARACTERS}])[^{_WORD_CHARACTERS}]*"
 
 
 def dedup_lines(
-    docs: DataFrame, min_similarity: float = 0.8, blocks: int = 6, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    min_similarity: float = 0.8,
+    block_bytes: int = 4,
+    min_block_text: int = 12,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Keep only the first occurrence, by document id and line number, of each group of alike lines.
 
     Lines end at line feeds and are compared in their ``normalised`` form. Two lines are linked if their
-    192-bit fingerprints agree in one of ``blocks`` blocks and their edit similarity, one minus the edit
-    distance over the longer length, reaches ``min_similarity``. Links are transitive. By the pigeonhole
-    principle, fingerprints that differ in fewer than ``blocks`` bits always meet; those further apart meet
-    less and less often. More blocks find more, and fewer blocks suit larger corpora: chance meetings stay
-    rare while there are under ``2 ** (192 / blocks)`` different lines.
+    fingerprints agree in a block and their edit similarity, one minus the edit distance over the longer
+    length, reaches ``min_similarity``. Links are transitive, and equal lines are always linked. A block whose
+    words have fewer than ``min_block_text`` bytes in all says too little and is not used. Chance
+    meetings stay rare while there are under ``256 ** block_bytes`` different lines.
 
     Returns the documents with their remaining text, ``n_lines`` and the ``removed_lines``, numbered from 0.
     These replace input columns of the same name. Blank lines stay, null and empty texts stay as they are
     and have no lines, and a text that loses all its lines becomes empty. Null ids come first. Rows equal
     in id and text are one document and come back once.
     """
-    if not 0 < min_similarity <= 1 or blocks < 1 or _PART_BITS % blocks:
-        raise ValueError(f"min_similarity must lie in (0, 1], and blocks must divide {_PART_BITS}")
+    if not 0 < min_similarity <= 1 or min(block_bytes, min_block_text) < 1:
+        raise ValueError("min_similarity must lie in (0, 1], and the sizes of blocks must be positive")
     docs, key = distinct_documents(docs, id_col, text_col), document_key(id_col, text_col)
     texts = docs.select(key.alias("doc"), F.col(text_col).alias("text"))
     with stored_steps(docs.sparkSession) as store:
-        lines = store(fingerprint_lines(texts))
+        lines = store(fingerprint_lines(texts, block_bytes, min_block_text))
         different = lines.groupBy("node").agg(F.min(F.struct("doc", "line_no", "sketch")).alias("first"))
         roots = similar_groups(
             store(different.select("node", "first.*")),
-            _block_keys(F.col("sketch"), blocks),
-            partial(_may_be_similar, min_similarity=min_similarity),
+            _block_keys(F.col("sketch"), block_bytes),
+            partial(_may_be_similar, parts=block_bytes, min_similarity=min_similarity),
             partial(_normalised_lines, texts),
             partial(has_edit_similarity, min_similarity=min_similarity),
             store,
@@ -71,82 +95,112 @@ def dedup_lines(
 
 def normalised(line: Column) -> Column:
     """A line's words in lower case, parted by single spaces. A line without letters or digits is only trimmed."""
-    words = F.array_join(F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), " ")
-    return let(words, lambda joined: F.when(joined != "", joined).otherwise(F.btrim(line, F.lit(" \t\v\f\r"))))
+
+    def tidied(words: Column) -> Column:
+        return (
+            F.when(words == "", F.btrim(line, F.lit(" \t\v\f\r")))
+            .when(words.contains("  "), F.regexp_replace(words, " +", " "))
+            .otherwise(words)
+        )
+
+    return let(F.trim(F.regexp_replace(F.lower(line), _PUNCTUATION, " ")), tidied)
 
 
-def fingerprint_lines(texts: DataFrame) -> DataFrame:
+def fingerprint_lines(texts: DataFrame, parts: int, min_block_text: int) -> DataFrame:
     """For each non-blank line of a ``doc`` and its ``text``: ``line_no``, a hash as ``node``, and a ``sketch``.
 
-    The sketch holds the line's length and the SimHash of its different words. One sum counts the votes
-    for six bits, a byte each. In a line of thousands of words a count may carry into the next byte, which
-    blurs the fingerprint a little and does so alike for alike lines.
+    The sketch holds the line's ``length``, a bit for each ``usable`` block, and the parts of the SimHash of its
+    different words. One sum counts the votes for six bits, a byte each. In a line of thousands of words a
+    count may carry into the next byte, which blurs the fingerprint a little and does so alike for alike lines.
     """
+
+    def described(line: Column) -> Column:
+        """Made in a generator. As a plain projection, Spark would compute these again for every word."""
+        return F.struct(line.alias("line"), F.xxhash64(line).alias("node"), F.length(line).alias("length"))
+
+    # Spark aggregates faster by plain columns than by a struct. Dealt out by them, the words need no shuffle.
+    doc = texts.schema["doc"].dataType.names
     lines = (
-        texts.repartition("doc")
-        .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("doc", "line_no", F.explode(F.array(normalised(F.col("line")))).alias("line"))
+        texts.select("doc.*", "text")
+        .repartition(*doc)
+        .select(*doc, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .select(*doc, "line_no", F.inline(F.transform(F.array(normalised(F.col("line"))), described)))
         .where(F.col("line") != "")
     )
-    place = ["doc", "line_no", "node", "length"]
+    place = [*doc, "line_no", "node", "length"]
+    # The first word is kept even without a vote, so that every line gets a row.
+    size = F.octet_length("word")
+    may_vote = size >= _MIN_WORD_BYTES
+    hashes = {f"hash{part}": F.xxhash64(F.lit(part), "word") for part in range(parts)}
     words = (
-        lines.withColumns({"node": F.xxhash64("line"), "length": F.length("line")})
-        .select(*place, F.explode(F.array_distinct(F.split("line", " "))).alias("word"))
-        .select(*place, *[F.xxhash64(F.lit(part), "word").alias(f"hash{part}") for part in range(_PARTS)])
+        lines.select(*place, F.posexplode(F.array_distinct(F.split("line", " "))).alias("word_no", "word"))
+        .where(may_vote | (F.col("word_no") == 0))
+        .withColumns({"blocks": F.when(may_vote, blocks_of(F.col("word"))).otherwise(0), **hashes})
     )
     votes = [
-        F.sum(F.shiftright(f"hash{part}", bit).bitwiseAND(_LOW_BIT_OF_EACH_BYTE)).alias(f"votes{part}_{bit}")
-        for part in range(_PARTS)
+        F.sum(F.shiftright(name, bit).bitwiseAND(F.col("blocks"))).alias(f"{name}_{bit}")
+        for name in hashes
         for bit in range(8)
     ]
-    # With this added, a byte reaches 128 just if more than half of the words voted for its bit.
-    lift = (127 - F.shiftright(F.count("*"), 1)) * _LOW_BIT_OF_EACH_BYTE
+    sizes = [F.sum(F.shiftright("blocks", 8 * block).bitwiseAND(1) * size) for block in range(_BLOCKS)]
+    usable = bitwise_or(F.when(own >= min_block_text, 1 << block).otherwise(0) for block, own in enumerate(sizes))
+    lift = 127 * _LOW_BIT_OF_EACH_BYTE - F.sum("blocks")
+    tallies = words.groupBy(*place).agg(usable.alias("usable"), lift.alias("lift"), *votes)
+
+    def majority(name: str, bit: int) -> Column:
+        """A byte reaches 128 just if more than half of its block's words voted for the bit."""
+        lead = F.shiftleft(f"{name}_{bit}", 1) + F.col("lift")
+        return F.shiftright(lead, 7 - bit).bitwiseAND(_LOW_BIT_OF_EACH_BYTE << bit)
 
-    def majority(part: int, bit: int) -> Column:
-        lifted = F.col(f"votes{part}_{bit}") + F.col("lift")
-        return F.shiftright(lifted, 7 - bit).bitwiseAND(_LOW_BIT_OF_EACH_BYTE << bit)
+    bits = [bitwise_or(majority(name, bit) for bit in range(8)).alias(f"part{n}") for n, name in enumerate(hashes)]
+    sketch = F.struct("length", "usable", *bits)
+    return tallies.select(F.struct(*doc).alias("doc"), "line_no", "node", sketch.alias("sketch"))
 
-    parts = [reduce(add, [majority(part, bit) for bit in range(8)]).alias(f"part{part}") for part in range(_PARTS)]
-    tallies = words.groupBy(*place).agg(lift.alias("lift"), *votes)
-    return tallies.select("doc", "line_no", "node", F.struct("length", *parts).alias("sketch"))
+
+def blocks_of(word: Column) -> Column:
+    """A number with a 1 in the byte of each block that a word votes on."""
+    blocks = [F.pmod(F.hash(F.lit(deal), word), _BLOCKS_PER_DEAL) + deal * _BLOCKS_PER_DEAL for deal in range(_DEALS)]
+    return reduce(add, [F.call_function("shiftleft", F.lit(1).cast("long"), 8 * block) for block in blocks])
 
 
 def has_edit_similarity(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether one minus the edit distance over the longer length reaches ``min_similarity``.
 
-    Texts of over 16,384 characters are cut into equally many pieces whose distances are added. That
-    keeps the cost linear and can only overstate the distance.
+    Cutting both texts into equally many pieces and adding their distances can only overstate the distance.
+    Short pieces thus prove most links cheaply. Texts of up to 16,384 characters are at last compared whole.
     """
     longer = F.greatest(F.length(one), F.length(other))
-    allowed, pieces = _edits_allowed(longer, min_similarity), F.greatest(F.ceil(longer / _PIECE_CHARS), F.lit(1))
 
-    def piece(text: Column, number: Column) -> Column:
-        size = F.ceil(F.length(text) / pieces)
-        return F.substring(text, (number * size + 1).cast("int"), size.cast("int"))
+    def spend(left: Column, pair: Column) -> Column:
+        edits = F.call_function("levenshtein", *[F.coalesce(pair[side], F.lit("")) for side in (0, 1)], left)
+        return F.when(left.isNotNull(), let(edits, lambda found: F.when(found >= 0, left - found)))
+
+    def is_proved_by(piece_chars: int) -> Column:
+        def pieces(text: Column) -> Column:
+            size = F.greatest(F.ceil(F.try_divide(F.length(text), F.ceil(longer / piece_chars))), F.lit(1))
+            return F.regexp_extract_all(text, F.concat(F.lit("(?s).{1,"), size.cast("string"), F.lit("}")), 0)
 
-    def spend(left: Column, number: Column) -> Column:
-        limits = [F.least(left, F.lit(edits)) for edits in _EDIT_LADDER] + [left]
-        tries = [F.call_function("levenshtein", piece(one, number), piece(other, number), limit) for limit in limits]
-        return left - F.coalesce(*[let(edits, lambda found: F.when(found >= 0, found)) for edits in tries])
+        pairs = F.zip_with(pieces(one), pieces(other), lambda left, right: F.array(left, right))
+        return F.aggregate(pairs, _edits_allowed(longer, min_similarity), spend).isNotNull()
 
-    return F.aggregate(F.sequence(F.lit(0), pieces - 1), allowed, spend).isNotNull()
+    return reduce(or_, [(longer > tried) & is_proved_by(size) for tried, size in pairwise((-1, *_PIECE_CHARS))])
 
 
-def _block_keys(sketch: Column, blocks: int) -> Column:
-    """One key for each block. A block takes the same stretch of bits from every part."""
-    width = _PART_BITS // blocks
+def _block_keys(sketch: Column, parts: int) -> Column:
+    """One key for each usable block."""
 
     def key(block: int) -> Column:
-        mask = (2**width - 1) << (block * width)
-        return F.xxhash64(F.lit(block), *[sketch[f"part{part}"].bitwiseAND(mask) for part in range(_PARTS)])
+        own_bytes = [sketch[f"part{part}"].bitwiseAND(255 << 8 * block) for part in range(parts)]
+        return F.when(F.getbit(sketch["usable"], F.lit(block)) == 1, F.xxhash64(F.lit(block), *own_bytes))
 
-    return F.array(*map(key, range(blocks)))
+    return F.array_compact(F.array(*map(key, range(_BLOCKS))))
 
 
-def _may_be_similar(one: Column, other: Column, min_similarity: float) -> Column:
-    differing = [F.bit_count(one[f"part{part}"].bitwiseXOR(other[f"part{part}"])) for part in range(_PARTS)]
+def _may_be_similar(one: Column, other: Column, parts: int, min_similarity: float) -> Column:
+    differing = reduce(add, [F.bit_count(one[f"part{n}"].bitwiseXOR(other[f"part{n}"])) for n in range(parts)])
     allowed = _edits_allowed(F.greatest(one["length"], other["length"]), min_similarity)
-    return (reduce(add, differing) <= _MAX_HAMMING_DISTANCE) & (F.abs(one["length"] - other["length"]) <= allowed)
+    is_near = differing <= int(_MAX_DIFFERING_SHARE * 8 * parts * _BLOCKS)
+    return is_near & (F.abs(one["length"] - other["length"]) <= allowed)
 
 
 def _edits_allowed(length: Column, min_similarity: float) -> Column:
