@@ -28,7 +28,7 @@ def similar_groups(
 
     Args:
         items: one row per item, with a unique ``node`` number and a small ``sketch``.
-        buckets: the array of an item's buckets.
+        buckets: the array of an item's buckets. A null is no bucket.
         may_be_similar: a cheap test on two sketches that rules out most chance meetings.
         fetch: turns some rows of ``items`` into their ``node`` and ``content``.
         is_similar: the exact test on two contents.
@@ -37,7 +37,7 @@ def similar_groups(
     Returns:
         Each ``node`` with the least node of its group as ``root``. Roots and lone items get no row.
     """
-    shared = store(repeated(items.select("node", F.explode(buckets).alias("bucket")), "bucket"))
+    shared = store(repeated(items.select("node", F.explode(buckets).alias("bucket")).dropna(), "bucket"))
     suspects = store(items.join(shared.groupBy("node").agg(F.count("*").alias("reach")), "node"))
     contents = store(fetch(suspects))
     members = store(shared.join(suspects.select("node", "reach", "sketch"), "node"))

@@ -187,13 +187,13 @@ def has_edit_similarity(one: Column, other: Column, min_similarity: float) -> Co
 
 
 def _block_keys(sketch: Column, parts: int) -> Column:
-    """One key for each usable block."""
+    """One key for each usable block, and null for the others."""
 
     def key(block: int) -> Column:
         own_bytes = [sketch[f"part{part}"].bitwiseAND(255 << 8 * block) for part in range(parts)]
         return F.when(F.getbit(sketch["usable"], F.lit(block)) == 1, F.xxhash64(F.lit(block), *own_bytes))
 
-    return F.array_compact(F.array(*map(key, range(_BLOCKS))))
+    return F.array(*map(key, range(_BLOCKS)))
 
 
 def _may_be_similar(one: Column, other: Column, parts: int, min_similarity: float) -> Column:

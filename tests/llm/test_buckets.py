@@ -41,3 +41,8 @@ def test_a_large_group_of_copies_takes_one_exact_test_for_each(spark):
     counted = F.udf(lambda one, other: tests.add(1) or True, "boolean")
     assert set(roots_of(spark, [(node, 0, [1, 2, 3]) for node in range(2000)], counted).values()) == {0}
     assert tests.value == 1999
+
+
+def test_items_do_not_meet_in_a_null_bucket(spark):
+    items = [(1, 0, [None, 7]), (2, 0, [None, 8]), (3, 0, [8, None])]
+    assert roots_of(spark, items, lambda one, other: one == other) == {3: 2}
