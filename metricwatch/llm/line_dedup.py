@@ -41,6 +41,9 @@ _MAX_DIFFERING_SHARE = 0.3
 # An edit distance costs the square of the length, so lines are first compared in short pieces.
 _PIECE_CHARS = (128, 2048, 16_384)
 
+# How many words ahead an alignment looks for the end of an edit: at first, and as the edit grows.
+_FIRST_LOOKAHEAD, _MAX_LOOKAHEAD = 16, 256
+
 # Something other than a space, letter or digit, and all that follows up to the next word. The plain list
 # in front spares most characters the much slower test for Unicode classes.
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
@@ -166,8 +169,9 @@ def blocks_of(word: Column) -> Column:
 def has_edit_similarity(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether one minus the edit distance over the longer length reaches ``min_similarity``.
 
-    Cutting both texts into equally many pieces and adding their distances can only overstate the distance.
-    Short pieces thus prove most links cheaply. Texts of up to 16,384 characters are at last compared whole.
+    ``aligned_edits`` proves most links in linear time. For the others, both texts are cut into equally many
+    pieces, whose summed distances can only overstate the distance. The pieces grow, and texts of up to 16,384
+    characters are at last compared whole.
     """
     longer = F.greatest(F.length(one), F.length(other))
 
@@ -183,7 +187,46 @@ def has_edit_similarity(one: Column, other: Column, min_similarity: float) -> Co
         pairs = F.zip_with(pieces(one), pieces(other), lambda left, right: F.array(left, right))
         return F.aggregate(pairs, _edits_allowed(longer, min_similarity), spend).isNotNull()
 
-    return reduce(or_, [(longer > tried) & is_proved_by(size) for tried, size in pairwise((-1, *_PIECE_CHARS))])
+    by_pieces = [(longer > tried) & is_proved_by(size) for tried, size in pairwise((-1, *_PIECE_CHARS))]
+    return reduce(or_, by_pieces, aligned_edits(one, other) <= _edits_allowed(longer, min_similarity))
+
+
+def aligned_edits(one: Column, other: Column) -> Column:
+    """An upper bound of the edit distance, from one walk through the words of both texts.
+
+    Equal words are matched. Where the texts part, they are brought together again by the next two words in a
+    row that they share, and what lies between costs as much as its longer side has characters.
+    """
+
+    def state(passed: Column, gap: Column, edits: Column) -> Column:
+        """The other text's words up to the last match, this text's characters since, and the cost before."""
+        return F.struct(passed.alias("passed"), gap.alias("gap"), edits.alias("edits"))
+
+    # Words are read by number, since a slice within a lambda function copies the whole array.
+    def walk(own: Column, others: Column) -> Column:
+        def edits_up_to(at: Column, end: Column) -> Column:
+            skipped = F.sequence(at["passed"], end - 1)
+            chars = F.aggregate(skipped, F.lit(0), lambda total, place: total + F.length(F.get(others, place)) + 1)
+            return at["edits"] + F.greatest(at["gap"], F.when(end > at["passed"], chars))
+
+        def step(at: Column, number: Column) -> Column:
+            word, following = F.get(own, number), F.get(own, number + 1)
+
+            def is_anchor(place: Column) -> Column:
+                return (F.get(others, place) == word) & F.get(others, place + 1).eqNullSafe(following)
+
+            def moved_to(place: Column) -> Column:
+                missed = state(at["passed"], at["gap"] + F.length(word) + 1, at["edits"])
+                return F.when(place.isNull(), missed).otherwise(state(place + 1, F.lit(0), edits_up_to(at, place)))
+
+            reach = F.least(at["gap"] + _FIRST_LOOKAHEAD, F.lit(_MAX_LOOKAHEAD), F.size(others) - at["passed"])
+            anchor = F.get(F.filter(F.sequence(at["passed"], at["passed"] + reach), is_anchor), 0)
+            return let(F.when(word == F.get(others, at["passed"]), at["passed"]).otherwise(anchor), moved_to)
+
+        numbers, start = F.sequence(F.lit(0), F.size(own) - 1), state(F.lit(0), F.lit(0), F.lit(0))
+        return F.aggregate(numbers, start, step, lambda at: edits_up_to(at, F.size(others)))
+
+    return let(F.split(one, " "), lambda own: let(F.split(other, " "), lambda others: walk(own, others)))
 
 
 def _block_keys(sketch: Column, parts: int) -> Column:

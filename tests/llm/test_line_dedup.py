@@ -6,7 +6,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from metricwatch.llm.line_dedup import blocks_of, dedup_lines, fingerprint_lines, has_edit_similarity, normalised
+from metricwatch.llm.line_dedup import (
+    aligned_edits,
+    blocks_of,
+    dedup_lines,
+    fingerprint_lines,
+    has_edit_similarity,
+    normalised,
+)
 from tests.llm.corpus import DOCS, by_id, documents, edited, groups_of, prose, with_clashes
 from tests.support import plan_of, table
 
@@ -62,6 +69,25 @@ def test_edit_similarity_is_exact_even_where_pieces_are_shifted(spark):
     assert [alike for *_, alike in found] == [are_alike(one, other) for one, other, _ in found]
 
 
+def aligned(spark, pairs):
+    rows = table(spark, "one STRING, other STRING", pairs)
+    return rows.select("*", aligned_edits(F.col("one"), F.col("other"))).collect()
+
+
+def test_aligning_words_never_understates_the_edit_distance(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["", "a", "bb", "été", "漢字"], k=rng.randrange(12))) for _ in range(1000)]
+    found = aligned(spark, list(zip(texts[::2], texts[1::2])))
+    assert all(edits >= edit_distance(one, other) for one, other, edits in found)
+
+
+def test_aligning_words_charges_only_what_was_inserted_or_deleted(spark):
+    head, extra, tail = prose(1, 5000), prose(2, 10), prose(3, 5000)
+    short, long = f"{head} {tail}", f"{head} {extra} {tail}"
+    pairs = [(short, long), (long, short), (short, f"{short} {extra}"), (f"{extra} {short}", short), (long, long)]
+    assert all(edits == abs(len(one) - len(other)) for one, other, edits in aligned(spark, pairs))
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_the_lines_removed_are_those_that_comparing_every_pair_removes(spark):
     rng = random.Random(1)
