@@ -3,7 +3,8 @@
 Lines are fingerprinted by SimHash (Charikar, 2002) and meet on blocks of their fingerprints, as in Manku et
 al., "Detecting Near-Duplicates for Web Crawling" (2007). The projection is sparse: the words are dealt by hash
 to three blocks, twice over, and vote only on the bits of their own blocks. A replaced word can thus change
-four of the six blocks at most, and by the pigeonhole principle the two lines still meet.
+four of the six blocks at most, and by the pigeonhole principle the two lines still meet. Lines with more
+edits meet on their ``edit_tolerant_keys``, of which longer lines have more.
 """
 
 import string
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.llm.buckets import similar_groups, with_roots
+from metricwatch.llm.line_keys import edit_tolerant_keys
 from metricwatch.llm.rows import (
     attach,
     bitwise_or,
@@ -35,8 +37,9 @@ _LOW_BIT_OF_EACH_BYTE = sum(1 << 8 * block for block in range(_BLOCKS))
 # Shorter words are mostly stop words, which make unrelated lines look alike. They do not vote.
 _MIN_WORD_BYTES = 4
 
-# Unrelated lines differ in about half of their bits. Those that differ in more than this are not compared.
-_MAX_DIFFERING_SHARE = 0.3
+# Unrelated lines differ in about half of their bits, and lines with a quarter of their words replaced in a quarter.
+# Those that differ in more than this are not compared.
+_MAX_DIFFERING_SHARE = 0.36
 
 # An edit distance costs the square of the length, so lines are first compared in short pieces.
 _PIECE_CHARS = (128, 2048, 16_384)
@@ -61,10 +64,11 @@ def dedup_lines(
     """Keep only the first occurrence, by document id and line number, of each group of alike lines.
 
     Lines end at line feeds and are compared in their ``normalised`` form. Two lines are linked if their
-    fingerprints agree in a block and their edit similarity, one minus the edit distance over the longer
-    length, reaches ``min_similarity``. Links are transitive, and equal lines are always linked. A block whose
-    words have fewer than ``min_block_text`` bytes in all says too little and is not used. Chance
-    meetings stay rare while there are under ``256 ** block_bytes`` different lines.
+    fingerprints agree in a block, or they share one of their ``edit_tolerant_keys``, and their edit similarity,
+    one minus the edit distance over the longer length, reaches ``min_similarity``. Links are transitive, and equal
+    lines are always linked. The search is made for edits of whole words down to a similarity of 0.8, and can miss
+    lines with a typo in most words. A block has ``block_bytes`` bytes. One whose words have fewer than
+    ``min_block_text`` bytes in all says too little and is not used.
 
     Returns the documents with their remaining text, ``n_lines`` and the ``removed_lines``, numbered from 0.
     These replace input columns of the same name. Blank lines stay, null and empty texts stay as they are
@@ -77,10 +81,11 @@ def dedup_lines(
     texts = docs.select(key.alias("doc"), F.col(text_col).alias("text"))
     with stored_steps(docs.sparkSession) as store:
         lines = store(fingerprint_lines(texts, block_bytes, min_block_text))
-        different = lines.groupBy("node").agg(F.min(F.struct("doc", "line_no", "sketch")).alias("first"))
+        first = F.min(F.struct("doc", "line_no", "sketch", "least_hashes"))
+        different = lines.groupBy("node").agg(first.alias("first"))
         roots = similar_groups(
-            store(different.select("node", "first.*")),
-            _block_keys(F.col("sketch"), block_bytes),
+            edit_tolerant_keys(_with_content(texts, different.select("node", "first.*")), min_similarity, store),
+            F.concat(_block_keys(F.col("sketch"), block_bytes), "keys"),
             partial(_may_be_similar, parts=block_bytes, min_similarity=min_similarity),
             partial(_normalised_lines, texts),
             partial(has_edit_similarity, min_similarity=min_similarity),
@@ -115,6 +120,7 @@ def fingerprint_lines(texts: DataFrame, parts: int, min_block_text: int) -> Data
     The sketch holds the line's ``length``, a bit for each ``usable`` block, and the parts of the SimHash of its
     different words. One sum counts the votes for six bits, a byte each. In a line of thousands of words a
     count may carry into the next byte, which blurs the fingerprint a little and does so alike for alike lines.
+    Next to it stand the ``least_hashes`` of these words, one for every 16 bits of their hashes.
     """
 
     def described(line: Column) -> Column:
@@ -148,7 +154,9 @@ def fingerprint_lines(texts: DataFrame, parts: int, min_block_text: int) -> Data
     sizes = [F.sum(F.shiftright("blocks", 8 * block).bitwiseAND(1) * size) for block in range(_BLOCKS)]
     usable = bitwise_or(F.when(own >= min_block_text, 1 << block).otherwise(0) for block, own in enumerate(sizes))
     lift = 127 * _LOW_BIT_OF_EACH_BYTE - F.sum("blocks")
-    tallies = words.groupBy(*place).agg(usable.alias("usable"), lift.alias("lift"), *votes)
+    minima = [F.min(F.shiftright(name, bit).bitwiseAND(0xFFFF)) for name in hashes for bit in range(0, 64, 16)]
+    least = F.array(*minima).cast("array<int>").alias("least_hashes")
+    tallies = words.groupBy(*place).agg(usable.alias("usable"), lift.alias("lift"), least, *votes)
 
     def majority(name: str, bit: int) -> Column:
         """A byte reaches 128 just if more than half of its block's words voted for the bit."""
@@ -157,7 +165,7 @@ def fingerprint_lines(texts: DataFrame, parts: int, min_block_text: int) -> Data
 
     bits = [bitwise_or(majority(name, bit) for bit in range(8)).alias(f"part{n}") for n, name in enumerate(hashes)]
     sketch = F.struct("length", "usable", *bits)
-    return tallies.select(F.struct(*doc).alias("doc"), "line_no", "node", sketch.alias("sketch"))
+    return tallies.select(F.struct(*doc).alias("doc"), "line_no", "node", sketch.alias("sketch"), "least_hashes")
 
 
 def blocks_of(word: Column) -> Column:
@@ -171,7 +179,7 @@ def has_edit_similarity(one: Column, other: Column, min_similarity: float) -> Co
 
     ``aligned_edits`` proves most links in linear time. For the others, both texts are cut into equally many
     pieces, whose summed distances can only overstate the distance. The pieces grow, and texts of up to 16,384
-    characters are at last compared whole.
+    characters are at last compared whole. Texts of one short piece are so at once.
     """
     longer = F.greatest(F.length(one), F.length(other))
 
@@ -188,7 +196,9 @@ def has_edit_similarity(one: Column, other: Column, min_similarity: float) -> Co
         return F.aggregate(pairs, _edits_allowed(longer, min_similarity), spend).isNotNull()
 
     by_pieces = [(longer > tried) & is_proved_by(size) for tried, size in pairwise((-1, *_PIECE_CHARS))]
-    return reduce(or_, by_pieces, aligned_edits(one, other) <= _edits_allowed(longer, min_similarity))
+    allowed = _edits_allowed(longer, min_similarity)
+    by_steps = reduce(or_, by_pieces, aligned_edits(one, other) <= allowed)
+    return F.when(longer > _PIECE_CHARS[0], by_steps).otherwise(F.levenshtein(one, other) <= allowed)
 
 
 def aligned_edits(one: Column, other: Column) -> Column:
@@ -251,14 +261,18 @@ def _edits_allowed(length: Column, min_similarity: float) -> Column:
 
 
 def _normalised_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    return _with_content(texts, wanted.select("doc", "line_no", "node")).select("node", "content")
+
+
+def _with_content(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Read some lines again. That is cheaper than carrying every line's text through the shuffles."""
-    by_document = wanted.groupBy("doc").agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
+    by_document = wanted.groupBy("doc").agg(F.collect_list(F.struct(*wanted.drop("doc").columns)).alias("wanted"))
 
     def picked(lines: Column) -> Column:
-        return F.transform("wanted", lambda line: F.struct(line["node"], normalised(F.get(lines, line["line_no"]))))
+        return F.transform("wanted", lambda line: line.withField("content", normalised(F.get(lines, line["line_no"]))))
 
     chosen = texts.join(by_document.hint("shuffle_hash"), "doc")
-    return chosen.select(F.inline(let(F.split("text", "\n"), picked)).alias("node", "content"))
+    return chosen.select("doc", F.inline(let(F.split("text", "\n"), picked)))
 
 
 def _without_lines(text: Column, removed: Column) -> Column:

@@ -31,6 +31,12 @@ def are_alike(one, other):
     return edit_distance(one, other) * 5 <= max(len(one), len(other))
 
 
+def links_of_every_pair(docs):
+    pairs = docs.crossJoin(docs.toDF("other_id", "other")).where("doc_id < other_id")
+    links = pairs.where("5 * levenshtein(text, other) <= greatest(length(text), length(other))")
+    return set(map(tuple, links.select("doc_id", "other_id").collect()))
+
+
 def sketches(spark, lines):
     keyed = documents(spark, lines).select(F.struct("doc_id").alias("doc"), "text")
     return [row.sketch[1:] for row in fingerprint_lines(keyed, 4, 12).orderBy("doc").collect()]
@@ -100,9 +106,9 @@ def test_the_lines_removed_are_those_that_comparing_every_pair_removes(spark):
         return any(all((a ^ b) >> 8 * block & 255 == 0 for a, b in zip(one[1:], other[1:])) for block in blocks)
 
     pairs = [(a, b) for a, b in combinations(range(len(lines)), 2) if share_a_block(bits[a], bits[b])]
-    links = [(a, b) for a, b in pairs if lines[a] == lines[b] or are_alike(lines[a], lines[b])]
+    links = links_of_every_pair(documents(spark, lines))
     kept = set(groups_of(range(len(lines)), links).values())
-    assert len(kept) < len(set(lines)) and len(links) < len(pairs)
+    assert len(kept) < len(set(lines)) and set(pairs) - links
 
     starts = range(0, len(lines), 3)
     result = dedup_lines(documents(spark, ["\n".join(lines[start : start + 3]) for start in starts]))
@@ -111,6 +117,29 @@ def test_the_lines_removed_are_those_that_comparing_every_pair_removes(spark):
     assert "Python" not in plan_of(result)
 
 
+def test_lines_with_several_edits_are_found_as_by_an_unfiltered_comparison_of_every_pair(spark):
+    rng, lines = random.Random(3), []
+    for seed, size in enumerate([5, 8, 12, 18, 30, 60] * 15 + [200] * 3):
+        changed = prose(seed, size).split()
+        for place in rng.sample(range(size), round(size * rng.uniform(0.12, 0.24))):
+            changed[place] = rng.choice(["", prose(rng.random(), 1), f"{changed[place]} {prose(rng.random(), 1)}"])
+        lines += [prose(seed, size), " ".join(filter(None, changed))]
+    lines += ["maintenance", "maintainance", "page 1 of 23", "page 7 of 25"]
+    docs = documents(spark, lines)
+    groups = groups_of(range(len(lines)), links_of_every_pair(docs))
+    expected = {line for line, first in groups.items() if line != first}
+    assert len(expected) > 60
+    assert {row.doc_id for row in dedup_lines(docs).collect() if row.removed_lines} == expected
+
+
+def test_a_crowd_of_copies_with_several_edits_goes_and_lines_with_a_stock_phrase_stay(spark):
+    rng, original = random.Random(4), prose(1, 60)
+    copies = [edited(original, *rng.sample(range(60), 8)) for _ in range(100)]
+    others = [f"{prose(seed, 30)} {prose(2, 10)}" for seed in range(10, 110)]
+    found = dedup_lines(documents(spark, [original, *copies, *others])).collect()
+    assert {row.doc_id for row in found if row.removed_lines} == set(range(1, 101))
+
+
 def test_odd_rows(spark):
     long_line = prose(5, 60_000)
     rows = [(1, None), (2, ""), (3, "\n \n"), (4, "Top line\n\nown\nTOP  line!"), (None, "own"), (5, "top line")]
