@@ -1,7 +1,7 @@
 """Predicting the bits of a text from counts in hashed contexts.
 
 Each byte is spelt as one to three nibbles, frequent bytes with one, and each nibble is four binary decisions.
-A context hashes to a slot, which counts the sixteen nibbles that followed it. One lookup thus gives a
+A context has a slot of its own, which counts the sixteen nibbles that followed it. One lookup thus gives a
 predictor's opinion on four bits, which is what lets numpy do the work of a bitwise coder.
 """
 
@@ -10,6 +10,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from metricwatch.llm.words import GOLDEN, NOT_SPACE, bounds_of, eight_bytes_from, scramble
@@ -34,6 +35,7 @@ _PATHS = np.array([[2**depth - 2 + (nibble >> (4 - depth)) for depth in (1, 2, 3
 _LOWER_OR_SPACE = bytes(byte if NOT_SPACE[byte] else 0x20 for byte in range(256)).lower()
 _PRIOR_COUNT = 0.2
 _NO_NIBBLE = 0xFFFF
+_NO_KEY = np.uint64(1 << 60)
 
 
 def canonical_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,23 +66,34 @@ class Events(NamedTuple):
 
 @dataclass(frozen=True)
 class Contexts:
-    """How texts become events: all byte values from the most frequent, and the size of a predictor's table."""
+    """How texts become events: all byte values from the most frequent, and the keys of the frequent contexts.
 
-    bytes_by_frequency: tuple[int, ...]
-    table_bits: int
-
-    @property
-    def slot_bits(self) -> list[int]:
-        """The size of each predictor's table. Short contexts are too few to fill a large one."""
-        return [min(self.table_bits, 9 + 3 * order) for order in BYTE_ORDERS] + [self.table_bits] * 2
-
-    @property
-    def slots(self) -> int:
-        """The slots of all predictors."""
-        return sum(2**bits for bits in self.slot_bits)
+    A key is a 60-bit hash of a predictor and its context. The frequent keys are sorted and have the first slots.
+    """
 
-    def events(self, texts: pa.Array) -> Events:
-        """Spell texts in nibbles and hash the contexts of each."""
+    bytes_by_frequency: tuple[int, ...]
+    frequent: np.ndarray
+
+    def events(self, texts: pa.Array, slots: pd.Index | None = None) -> Events:
+        """The events of texts in the given ``slots``. Without those, all but frequent contexts get the empty slot."""
+        keyed = self.keyed_events(texts)
+        keys = (keyed.cells >> 4).ravel()
+        found = places_among(self.frequent, keys) if slots is None else slots.get_indexer(keys)
+        found[found < 0] = len(self.frequent)
+        return keyed._replace(cells=found.reshape(keyed.cells.shape) << 4 | keyed.cells.view(np.int64) & 15)
+
+    def slots(self, texts: pa.Array) -> pd.Index:
+        """The keys of all slots that texts need: the frequent ones, an empty one, and then their ``rare_keys``."""
+        return pd.Index(np.concatenate([self.frequent, [_NO_KEY], self.rare_keys(texts)]))
+
+    def rare_keys(self, texts: pa.Array) -> np.ndarray:
+        """The different keys in texts that are not frequent, sorted."""
+        keys = np.sort(self.keyed_events(texts).cells >> 4, axis=None)
+        keys = keys[run_starts(keys)]
+        return keys[places_among(self.frequent, keys) < 0]
+
+    def keyed_events(self, texts: pa.Array) -> Events:
+        """Spell texts in nibbles and hash the contexts of each. The cells hold keys in the place of slots."""
         data, lengths = canonical_bytes(texts)
         spelt = self._code.take(data).view(np.uint16)
         filled = np.flatnonzero(spelt != _NO_NIBBLE)
@@ -94,17 +107,14 @@ class Contexts:
             np.right_shift(before, 64 - 8 * order, out=row)
         cells[WORD_PREDICTOR] = _word_so_far(before, places)
         np.add(cells[WORD_PREDICTOR], previous_word, out=cells[-1])
-        begun, nibbles, first_cell = (so_far >> 4) * GOLDEN, (so_far & 15).astype(np.uint64), 0
-        for row, bits in zip(cells, self.slot_bits):
-            row += begun
+        begun, nibbles = (so_far >> 4) * PREDICTORS, (so_far & 15).astype(np.uint64)
+        for predictor, row in enumerate(cells):
+            row += (begun + predictor) * GOLDEN
             row *= GOLDEN
-            row >>= 64 - bits
-            row <<= 4
+            row &= ~np.uint64(15)
             row += nibbles
-            row += first_cell
-            first_cell += 16 << bits
         starts = np.searchsorted(at, bounds_of(lengths + len(_PADDING))[:-1])
-        return Events(cells.view(np.int64), places, starts, lengths)
+        return Events(cells, places, starts, lengths)
 
     @cached_property
     def _code(self) -> np.ndarray:
@@ -117,6 +127,19 @@ class Contexts:
         return codes.view(np.uint64).ravel()
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
+
+
+def places_among(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The first place of each key among sorted ones, or -1."""
+    if not len(known):
+        return np.full(len(keys), -1)
+    places = np.searchsorted(known, keys)
+    return np.where(known.take(places, mode="clip") == keys, places, -1)
+
+
 def opinion_rows(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
     """Turn slots of sixteen counts into rows of ``ROW_BYTES``.
 
@@ -137,6 +160,14 @@ class Predictors:
         self._paths = rows.take(_PATHS.ravel(), axis=1).view(np.int32).ravel()
         self._confidence = rows[:, -1].copy()
 
+    def put(self, first: int, rows: np.ndarray) -> None:
+        """Replace the slots from ``first`` on."""
+        end, new = first + len(rows), Predictors(rows)
+        if (lacking := end - len(self._confidence)) > 0:
+            self._paths = np.pad(self._paths, (0, 16 * lacking))
+            self._confidence = np.pad(self._confidence, (0, lacking))
+        self._paths[16 * first : 16 * end], self._confidence[first:end] = new._paths, new._confidence
+
     def opinions(self, cells: np.ndarray) -> np.ndarray:
         """By predictor, bit and nibble, the log odds of the bit that did come, in units of ``LOGIT_STEP``."""
         packed = self._paths.take(cells).view(np.int8).reshape(*cells.shape, 4)

@@ -8,7 +8,7 @@ selects and that online gradient descent has learned, and an adaptive probabilit
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +20,17 @@ from metricwatch.llm.bit_predictors import (
     CONFIDENCE_LEVELS,
     LOGIT_STEP,
     PREDICTORS,
-    ROW_BYTES,
     WORD_PREDICTOR,
     Contexts,
     Events,
     Predictors,
     canonical_bytes,
-    opinion_rows,
 )
-from metricwatch.llm.rows import stored_steps, with_fields
-from metricwatch.llm.tasks import per_task, per_text, readable, slices
+from metricwatch.llm.context_counts import ContextCounts, count_contexts, read_chunks
+from metricwatch.llm.rows import Store, attach, stored_steps, with_fields
+from metricwatch.llm.tasks import per_task, readable, slices
 from metricwatch.operators.sizes import spread_if_small
+from metricwatch.sources.scratch import materialize
 
 # A gate is a place in the word together with how well the word so far is attested.
 _PLACES = 8
@@ -46,9 +46,7 @@ _MAP_REACH = 120
 _MAP_CELLS = 2 * _MAP_REACH + 1
 _MAP_PRIOR_BITS = 200.0
 
-_BLOCK_SLOTS = 1024
 _SLICE_BYTES = 64 << 10
-_MIN_TABLE_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -57,12 +55,14 @@ class ContextMixingModel:
 
     Attributes:
         contexts: how texts are spelt and hashed.
-        rows: the predictors' opinions, a row for each slot.
+        counts: the counts of all contexts.
+        rows: the opinions of the frequent contexts, a row for each, and an empty row.
         weights: for each predictor and gate, its weight in the mix.
         costs: for each cell of the probability map, the bits that it costs to code the bit that came.
     """
 
     contexts: Contexts
+    counts: ContextCounts
     rows: np.ndarray
     weights: np.ndarray
     costs: np.ndarray
@@ -105,24 +105,24 @@ class Mixer:
 def train_context_mixing(docs: DataFrame, text_col: str = "text", max_table_bits: int = 18) -> ContextMixingModel:
     """Learn from all whole texts, in three passes.
 
-    The first counts bytes, to choose their code and the size of the tables. The second counts every context;
-    tasks add up their tables block by block. In the third, each task runs a mixer online over its texts,
-    and the weights are averaged by how much each gate was used. They thus vary a little with the partitioning.
+    The first counts bytes, to choose their code and the number of shards. The second counts every context
+    under its own key. In the third, each task runs a mixer online over its texts, and the weights are averaged
+    by how much each gate was used. They thus vary a little with the partitioning.
 
-    The tables grow with the corpus up to ``2 ** max_table_bits`` slots a predictor. At 18 bits the model takes
-    34 MB, and a task three times that. Null texts are empty, and repeated rows count again. A model of
-    no texts gives every bit even odds.
+    The most frequent contexts are broadcast, at most ``2 ** max_table_bits`` times the number of predictors. All
+    others are joined to the texts, so the setting changes the cost and not the counts. Null texts are empty, and
+    repeated rows count again. A model of no texts gives every bit even odds.
     """
-    texts = spread_if_small(docs.select(readable(text_col)))
-    byte_counts = _summed(texts, _count_bytes, 256)
-    table_bits = max(min(int(byte_counts.sum()).bit_length(), max_table_bits), _MIN_TABLE_BITS)
-    contexts = Contexts(tuple(np.argsort(-byte_counts, kind="stable").tolist()), table_bits)
-
+    texts = spread_if_small(docs.select(readable(text_col).alias("text"), F.lit(0).alias("id")))
     with stored_steps(docs.sparkSession) as store:
-        blocks = per_task(texts, partial(_count_contexts, contexts=contexts), "block INT, counts BINARY")
-        opinions = store(per_task(blocks.repartition("block"), _add_blocks, "block INT, whole BINARY, unseen BINARY"))
-        weights, costs = _learn_mixer(texts, contexts, _collect_rows(opinions, "unseen", contexts.slots))
-        return ContextMixingModel(contexts, _collect_rows(opinions, "whole", contexts.slots), weights, costs)
+        byte_counts = _summed(texts, _count_bytes, 256, store)
+        spelling = tuple(np.argsort(-byte_counts, kind="stable").tolist())
+        counts = count_contexts(texts, Contexts(spelling, np.empty(0, np.uint64)), int(byte_counts.sum()))
+        frequent = counts.most_frequent(PREDICTORS << max_table_bits)
+        contexts = Contexts(spelling, frequent.keys)
+        chunks = counts.with_opinions(texts, contexts, left_out=1, store=store)
+        weights, costs = _learn_mixer(chunks, contexts, frequent.rows(left_out=1), store)
+        return ContextMixingModel(contexts, counts, frequent.rows(left_out=0), weights, costs)
 
 
 def score_texts(docs: DataFrame, model: ContextMixingModel, text_col: str = "text") -> DataFrame:
@@ -132,9 +132,16 @@ def score_texts(docs: DataFrame, model: ContextMixingModel, text_col: str = "tex
     space between them, and an end mark, so a null or empty text has one byte. The model does not learn here:
     a score depends on its text alone, and repeated rows get the same.
     """
-    scorer = _Scorer(model.contexts, docs.sparkSession.sparkContext.broadcast(model.rows), model.weights, model.costs)
-    scores = per_text(scorer.score, "score DOUBLE, bits_per_byte DOUBLE", text_col, slice_bytes=_SLICE_BYTES)
-    return with_fields(spread_if_small(docs), scores)
+    text, rows = readable(text_col), docs.sparkSession.sparkContext.broadcast(model.rows)
+    texts = spread_if_small(docs.select(text.alias("text"), F.xxhash64(text).alias("id")))
+    score = partial(_score, contexts=model.contexts, rows=rows, weights=model.weights, costs=model.costs)
+    with stored_steps(docs.sparkSession) as store:
+        chunks = model.counts.with_opinions(texts, model.contexts, left_out=0, store=store)
+        scores = per_task(chunks, score, "id BIGINT, score DOUBLE, bits_per_byte DOUBLE").dropDuplicates(["id"])
+        scores = materialize(scores.select("id", F.struct("score", "bits_per_byte").alias("scores")))
+    rows.destroy()
+    docs, found = attach(docs, F.xxhash64(text), scores)
+    return with_fields(docs, F.col(found)).drop(found)
 
 
 def map_costs(map_counts: np.ndarray) -> np.ndarray:
@@ -147,95 +154,60 @@ def map_costs(map_counts: np.ndarray) -> np.ndarray:
     return -np.log2((came + _MAP_PRIOR_BITS * prior) / (came + came[:, ::-1] + _MAP_PRIOR_BITS)).ravel()
 
 
-@dataclass
-class _Scorer:
-    contexts: Contexts
-    rows: Broadcast
-    weights: np.ndarray
-    costs: np.ndarray
-
-    @cached_property
-    def _predictors(self) -> Predictors:
-        return Predictors(self.rows.value)
-
-    def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        events = self.contexts.events(texts)
-        steps = Mixer(self.weights).read(events, self._predictors, learn=False)
-        bits = np.add.reduceat(np.concatenate([self.costs.take(cells).sum(axis=0) for cells in steps]), events.starts)
-        return {"score": -bits * math.log10(2), "bits_per_byte": bits / events.lengths}
+def _chunk_events(
+    batches: Iterator[pa.RecordBatch], contexts: Contexts, rows: Broadcast
+) -> Iterator[tuple[pa.Array, Events, Predictors]]:
+    """Slice by slice, the ids of joined texts, their events, and the predictors that know all their contexts."""
+    predictors = None
+    for chunk, rare_rows in read_chunks(batches):
+        predictors = predictors or Predictors(rows.value)
+        predictors.put(len(rows.value), rare_rows)
+        slots = contexts.slots(chunk["text"])
+        for own in slices(chunk["text"], _SLICE_BYTES):
+            yield chunk["id"][own], contexts.events(chunk["text"][own], slots), predictors
 
 
-def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
-    return (batch[0][rows] for batch in batches for rows in slices(batch[0], _SLICE_BYTES))
+def _score(
+    batches: Iterator[pa.RecordBatch], contexts: Contexts, rows: Broadcast, weights: np.ndarray, costs: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for ids, events, predictors in _chunk_events(batches, contexts, rows):
+        steps = Mixer(weights).read(events, predictors, learn=False)
+        bits = np.add.reduceat(np.concatenate([costs.take(cells).sum(axis=0) for cells in steps]), events.starts)
+        yield pa.record_batch({"id": ids, "score": -bits * math.log10(2), "bits_per_byte": bits / events.lengths})
 
 
-def _summed(texts: DataFrame, tally, size: int) -> np.ndarray:
-    """Add up the vectors of ``size`` numbers that ``tally`` makes of each task's texts."""
+def _summed(rows: DataFrame, tally, size: int, store: Store) -> np.ndarray:
+    """Add up the vectors of ``size`` numbers that ``tally`` makes of each task's batches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"cell": np.arange(size), "value": tally(_text_slices(batches))})
+        yield pa.record_batch({"cell": np.arange(size), "value": tally(batches)})
 
-    sums = dict(per_task(texts, run, "cell BIGINT, value DOUBLE").groupBy("cell").agg(F.sum("value")).collect())
+    totals = per_task(rows, run, "cell BIGINT, value DOUBLE").groupBy("cell").agg(F.sum("value").alias("value"))
+    sums = dict(store(totals).collect())
     return np.array([sums.get(cell, 0.0) for cell in range(size)])
 
 
-def _count_bytes(texts: Iterator[pa.Array]) -> np.ndarray:
+def _count_bytes(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    texts = (batch[0][rows] for batch in batches for rows in slices(batch[0], _SLICE_BYTES))
     return sum((np.bincount(canonical_bytes(own)[0], minlength=256) for own in texts), np.zeros(256))
 
 
-def _learn_mixer(texts: DataFrame, contexts: Contexts, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _learn_mixer(
+    chunks: DataFrame, contexts: Contexts, rows: np.ndarray, store: Store
+) -> tuple[np.ndarray, np.ndarray]:
     """The averaged weights of all tasks' mixers, and the costs that their probability maps give together."""
-    shared, weight_cells = texts.sparkSession.sparkContext.broadcast(rows), (PREDICTORS + 1) * _GATES
-    learned = _summed(texts, partial(_run_mixer, contexts=contexts, rows=shared), weight_cells + _PLACES * _MAP_CELLS)
+    shared, weight_cells = chunks.sparkSession.sparkContext.broadcast(rows), (PREDICTORS + 1) * _GATES
+    run = partial(_run_mixer, contexts=contexts, rows=shared)
+    learned = _summed(chunks, run, weight_cells + _PLACES * _MAP_CELLS, store)
     shared.destroy()
     *weighted, uses = learned[:weight_cells].reshape(-1, _GATES)
     weights = (np.array(weighted) + Mixer().weights) / (uses + 1)
     return weights.astype(np.float32), map_costs(learned[weight_cells:])
 
 
-def _run_mixer(texts: Iterator[pa.Array], contexts: Contexts, rows: Broadcast) -> np.ndarray:
-    mixer, predictors = Mixer(), None
-    for own in texts:
-        predictors = predictors or Predictors(rows.value)
-        for _ in mixer.read(contexts.events(own), predictors, learn=True):
+def _run_mixer(batches: Iterator[pa.RecordBatch], contexts: Contexts, rows: Broadcast) -> np.ndarray:
+    mixer = Mixer()
+    for _, events, predictors in _chunk_events(batches, contexts, rows):
+        for _ in mixer.read(events, predictors, learn=True):
             pass
     return np.concatenate([(mixer.weights * mixer.uses).ravel(), mixer.uses, mixer.map_counts])
-
-
-def _count_contexts(batches: Iterator[pa.RecordBatch], contexts: Contexts) -> Iterator[pa.RecordBatch]:
-    """A task's counts, as compressed blocks. They are handed on before 32 bits could overflow."""
-    counts, counted = np.zeros(contexts.slots * 16, np.uint32), 0
-    for texts in _text_slices(batches):
-        cells = contexts.events(texts).cells
-        if counted + cells.shape[1] >= 2**32:
-            yield _as_blocks(counts)
-            counts[:], counted = 0, 0
-        np.add.at(counts, cells.ravel(), np.uint32(1))
-        counted += cells.shape[1]
-    if counted:
-        yield _as_blocks(counts)
-
-
-def _as_blocks(counts: np.ndarray) -> pa.RecordBatch:
-    blocks = counts.reshape(-1, _BLOCK_SLOTS * 16)
-    used = np.flatnonzero(blocks.any(axis=1)).astype(np.int32)
-    packed = [pa.compress(blocks[block].tobytes(), "zstd", asbytes=True) for block in used]
-    return pa.record_batch({"block": used, "counts": pa.array(packed, pa.binary())})
-
-
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, packed in zip(batch["block"].to_pylist(), batch["counts"]):
-            counts = np.frombuffer(pa.decompress(packed.as_buffer(), _BLOCK_SLOTS * 64, "zstd"), np.uint32)
-            totals[block] = totals.get(block, np.int64(0)) + counts.reshape(-1, 16)
-    for block, counts in totals.items():
-        whole, unseen = (opinion_rows(counts, left_out).tobytes() for left_out in (0, 1))
-        yield pa.record_batch({"block": pa.array([block], pa.int32()), "whole": [whole], "unseen": [unseen]})
-
-
-def _collect_rows(opinions: DataFrame, column: str, slots: int) -> np.ndarray:
-    rows = np.zeros((slots // _BLOCK_SLOTS, _BLOCK_SLOTS * ROW_BYTES), np.int8)
-    for block, packed in opinions.select("block", column).collect():
-        rows[block] = np.frombuffer(packed, np.int8)
-    return rows.reshape(slots, ROW_BYTES)

@@ -2,12 +2,14 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from metricwatch.llm.bit_predictors import Events, Predictors
+from metricwatch.llm.bit_predictors import Events, Predictors, opinion_rows
+from metricwatch.llm.context_counts import Shard
 from metricwatch.llm.context_mixing import Mixer, score_texts, train_context_mixing
 from metricwatch.llm.unigrams import unigram_scores
 from tests.llm.corpus import DOCS, documents, prose, with_clashes, words
@@ -54,6 +56,26 @@ def test_unseen_text_comes_near_its_entropy_and_costs_less_than_shuffled_words_o
     assert fluent.bits_per_byte == pytest.approx(-fluent.score / math.log10(2) / (len(texts[0]) + 1))
 
 
+def test_scores_are_the_same_however_many_contexts_are_broadcast(spark):
+    known = prose(1, 5000)
+    training, docs = documents(spark, [f"{known} {known}"]), documents(spark, [known, prose(2, 100)])
+    few, every = (
+        [row.bits_per_byte for row in score_texts(docs, own).orderBy("doc_id").collect()]
+        for own in (train_context_mixing(training, max_table_bits=bits) for bits in (10, 18))
+    )
+    assert few == pytest.approx(every, rel=1e-6)
+    assert few[0] < 1 < few[1]
+
+
+def test_every_context_keeps_its_own_counts(model):
+    texts = pa.array(["", "", *(" ".join(sentence(seed)) for seed in range(400))])
+    stored = Shard.summed(model.counts.table.select("cells", "counts").collect())
+    expected = Counter(model.contexts.keyed_events(texts).cells.ravel().tolist())
+    assert dict(zip(stored.cells.tolist(), stored.counts.tolist())) == expected
+    counts = np.array([[expected[16 * key + nibble] for nibble in range(16)] for key in stored.keys.tolist()])
+    assert all((stored.rows(left_out)[:-1] == opinion_rows(counts, left_out)).all() for left_out in (0, 1))
+
+
 def test_odd_rows(spark, model):
     short, long_text = " ".join(sentence(1, 2)), " ".join(sentence(2, 40_000))
     texts = [None, "", " \t\n", short, short, f" {short.upper().replace(' ', chr(9) * 2)}\r", long_text, long_text * 2]
