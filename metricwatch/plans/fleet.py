@@ -1,6 +1,7 @@
 """The fleet as a whole: how large it is, and which hosts belong together."""
 
-from itertools import combinations
+import math
+from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 
 from metricwatch.operators.columns import key_hash
 from metricwatch.operators.components import connected_components
-from metricwatch.operators.frames import count_window
 from metricwatch.operators.lookup import lookup
 from metricwatch.plans.alert_reports import host_hours
 from metricwatch.rule import DEFAULT_RULE, AlertRule
 from metricwatch.schemas import SERIES
+from metricwatch.session import shuffle_partitions
 from metricwatch.sources.scratch import materialize
 
 # 2 ** 15 registers give a standard error of about 0.6%.
@@ -25,8 +26,14 @@ _PRIOR_CROWD = 20
 # An occasion with this many times the average crowd has swept the fleet, and says nothing about two hosts.
 _FLEET_WIDE_CROWDS = 4
 
-# Of the hosts with an equal run of occasions, each is compared with so many of its neighbours.
-_NEIGHBOURS = 3
+# The hosts of an occasion are cut into tiles of about this many. Each pair of tiles may go to another task.
+_TILE_HOSTS = 512
+
+# A history's mask has a bit for each hour of so many words. Later hours wrap around.
+_MASK_WORDS = 4
+
+# Keeps rounding from ruling out a pair that lies on the bar.
+_LOG_SLACK = 1e-6
 
 
 def active_series(samples: DataFrame) -> DataFrame:
@@ -79,8 +86,8 @@ def co_alerting_host_groups(
 
     Two hosts are linked if their whole histories overlap so much that a host would find fewer than
     ``chance_links`` such partners in the fleet by chance. The bar thus rises with the fleet, and chance links
-    stay too rare to chain into large groups. Links are followed through other hosts. Only a few candidates
-    for each spell are compared, never all pairs.
+    stay too rare to chain into large groups. Links are followed through other hosts. The groups are those
+    that testing every pair would give. The search costs the square of an occasion's crowd, spread over tasks.
     """
     hours = materialize(host_hours(samples, thresholds, rule))
     occasions = materialize(alert_occasions(hours))
@@ -94,7 +101,9 @@ def co_alerting_host_groups(
         .groupBy("hostname")
         .agg(F.sort_array(F.collect_list(F.struct("occasion", "share"))).alias("history"))
     )
-    pairs = _candidate_pairs(histories).join(histories, "hostname").join(histories.toDF("other", "others"), "other")
+    log_bar = math.log(chance_links / hosts) + _LOG_SLACK if hosts and chance_links > 0 else -math.inf
+    candidates = _candidate_pairs(histories, log_bar)
+    pairs = candidates.join(histories, "hostname").join(histories.toDF("other", "others"), "other")
     links = pairs.where(_chance_of_overlap(F.col("history"), F.col("others")) * hosts < chance_links)
     return _group_hosts(occasions, links.select("hostname", "other"))
 
@@ -112,26 +121,80 @@ def alert_occasions(hours: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_pairs(histories: DataFrame) -> DataFrame:
-    """Hosts that have three out of five consecutive occasions in common.
+def _candidate_pairs(histories: DataFrame, log_bar: float) -> DataFrame:
+    """All pairs with a shared occasion whose ``_chance_of_overlap`` may have a logarithm under ``log_bar``.
 
-    The hosts with one such run are ordered by their least hashes of occasions, which puts alike histories side
-    by side, and only neighbours are paired.
+    This is prefix filtering (Chaudhuri et al., 2006): two such hosts meet on the rarest occasion that they share.
+    Their masks then bound the overlap from above, and so its chance from below, before any pair is listed.
     """
-    occasions = F.col("history.occasion")
-    runs = [
-        F.array(*[F.get(occasions, F.col("place") + step) for step in (0, *steps)])
-        for steps in combinations(range(1, 5), 2)
-    ]
-    sketch = F.slice(F.sort_array(F.transform(occasions, lambda occasion: F.xxhash64(occasion))), 1, 3)
-    by_run = (
-        histories.withColumn("sketch", sketch)
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("history") - 1)))
-        .select("hostname", "sketch", F.explode(F.array(*runs)).alias("run"))
-        .where(F.element_at("run", -1).isNotNull())
+    by_rarity = F.sort_array(F.transform("history", lambda spell: F.struct(spell["share"], spell["occasion"])))
+    ranked = histories.select("hostname", by_rarity.alias("history"), _mask(F.col("history.occasion")).alias("mask"))
+    wrapped = F.size("history") - _shared_bits(F.col("mask"), F.col("mask"))
+    host = F.struct("hostname", "mask", wrapped.alias("wrapped"), _half_chances(F.col("history")).alias("halves"))
+    described = materialize(ranked.select(host.alias("one"), _prefix(F.col("history"), log_bar).alias("prefix")))
+    members = described.select("one.hostname", "one", F.explode("prefix.occasion").alias("occasion"))
+    crowds = materialize(members.groupBy("occasion").agg(F.ceil(F.count("*") / _TILE_HOSTS).alias("tiles")))
+    members = lookup(members, crowds, ["occasion"], spread_by=["hostname"])
+
+    own, every = F.pmod(F.xxhash64("hostname"), "tiles"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    cell, tasks = ["occasion", "row", "column"], shuffle_partitions(histories.sparkSession)
+    rows = members.select("occasion", own, every, "one").toDF(*cell, "one").repartition(tasks, *cell)
+    columns = members.select("occasion", every, own, "one").toDF(*cell, "two").repartition(tasks, *cell)
+    one, two = F.col("one"), F.col("two")
+    overlap = _shared_bits(one["mask"], two["mask"]) + F.least(one["wrapped"], two["wrapped"])
+    least_chance = F.get(one["halves"], overlap - 1) + F.get(two["halves"], overlap - 1)
+    return (
+        rows.join(columns.hint("merge"), cell)
+        .where((least_chance < log_bar) & (one["hostname"] < two["hostname"]))
+        .select("one.hostname", two["hostname"].alias("other"))
+        .distinct()
     )
-    framed = count_window(by_run, ["run"], ["sketch", "hostname"], ["hostname"], _NEIGHBOURS + 1)
-    return framed.select("hostname", F.explode("frame.hostname").alias("other")).where("hostname != other").distinct()
+
+
+def _prefix(history: Column, log_bar: float) -> Column:
+    """Of a history that starts with its rarest occasion, those that can be the rarest of a large enough overlap."""
+
+    def may_be_rarest(_: Column, place: Column) -> Column:
+        shares = F.slice(history["share"], place + 1, F.size(history))
+        return F.element_at(_least_log_chances(F.size(history), shares), -1) < log_bar
+
+    return F.filter(history, may_be_rarest)
+
+
+def _half_chances(history: Column) -> Column:
+    """A host's part of a lower bound on a pair's log chance. Each of the two answers for the root of the shares."""
+    return _least_log_chances(F.size(history), F.transform(history["share"], lambda share: F.sqrt(share)))
+
+
+def _least_log_chances(spells: Column, shares: Column) -> Column:
+    """For each ``k`` from 1, the least logarithm so far of ``C(spells, k)`` times the first ``k`` shares."""
+
+    def step(so_far: Column, term: Column) -> Column:
+        total = so_far["total"] + term
+        least = F.array_append(so_far["least"], F.least(total, F.try_element_at(so_far["least"], F.lit(-1))))
+        return F.struct(total.alias("total"), least.alias("least"))
+
+    terms = F.transform(shares, lambda share, earlier: F.log((spells - earlier) / (earlier + 1) * share))
+    start = F.struct(F.lit(0.0).alias("total"), F.array().cast("array<double>").alias("least"))
+    return F.aggregate(terms, start, step)["least"]
+
+
+def _mask(occasions: Column) -> Column:
+    def bit_of(occasion: Column) -> Column:
+        return F.pmod(24 * F.unix_date(F.to_date(occasion)) + F.hour(occasion), 64 * _MASK_WORDS)
+
+    def with_bit(word: Column, bit: Column) -> Column:
+        return word.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64))
+
+    def word(number: int) -> Column:
+        own = F.filter(F.transform(occasions, bit_of), lambda bit: F.shiftright(bit, 6) == number)
+        return F.aggregate(own, F.lit(0).cast("long"), with_bit)
+
+    return F.array(*map(word, range(_MASK_WORDS)))
+
+
+def _shared_bits(mask: Column, other: Column) -> Column:
+    return reduce(add, [F.bit_count(mask[word].bitwiseAND(other[word])) for word in range(_MASK_WORDS)])
 
 
 def _chance_of_overlap(history: Column, other: Column) -> Column:

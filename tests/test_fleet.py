@@ -1,7 +1,9 @@
 """Estimates against exact counts, and host groups against planted ones."""
 
+import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,11 +48,11 @@ def test_chatty_senders_stand_out_among_more_senders_than_the_sketch_holds(spark
     assert all(row.day_messages == 200_000 and abs(row.messages - counts[row.sender]) <= 100 for row in found)
 
 
-def hourly_samples(spark, alert_hours):
+def hourly_samples(spark, alert_hours, calendar=range(60)):
     rows = [
         sample(hour, 99 if hour in hours else 1, host, minutes(60 * hour))
         for host, hours in alert_hours.items()
-        for hour in range(60)
+        for hour in calendar
     ]
     return table(spark, "metric_samples", rows), table(spark, "host_threshold")
 
@@ -76,6 +78,40 @@ def test_hosts_with_a_shared_cause_are_grouped_despite_lag_strays_and_a_storm(sp
     assert rows_of(groups) == Counter(expected)
 
 
+def groups_of_every_pair(alert_hours, calendar):
+    """Plain Python, for spells of one hour."""
+    crowds = Counter(hour for hours in alert_hours.values() for hour in hours)
+    shares = {hour: (crowd + 20) / (crowds.total() + 20 * len(calendar)) for hour, crowd in crowds.items()}
+    kept = {host: {hour for hour in hours if shares[hour] * len(calendar) < 4} for host, hours in alert_hours.items()}
+    groups = {host: {host} for host in kept}
+    for one, other in combinations(kept, 2):
+        factors = [
+            (len(kept[one]) - n) * (len(kept[other]) - n) / (n + 1) / max(1 / shares[hour] - n, 1)
+            for n, hour in enumerate(sorted(kept[one] & kept[other]))
+        ]
+        if math.prod(factors) * len(kept) < 0.01:
+            merged = groups[one] | groups[other]
+            groups.update(dict.fromkeys(merged, merged))
+    return Counter((host, min(group), len(group)) for host, group in groups.items())
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_groups_are_those_that_testing_every_pair_gives(spark, monkeypatch):
+    monkeypatch.setattr("metricwatch.plans.fleet._TILE_HOSTS", 3, raising=False)
+    rng, calendar, alert_hours = random.Random(7), range(400), {}
+    for group in range(40):
+        cause = rng.sample(calendar[::2], rng.randint(2, 12))
+        for member in range(rng.randint(1, 4)):
+            alert_hours[f"{group}-{member}"] = {*cause, *rng.sample(calendar[::2], rng.randrange(10))}
+    # Two occasions of their own lie between any two that these hosts share.
+    shared = range(0, 400, 40)
+    alert_hours["steady"] = set(shared)
+    alert_hours["restless"] = {hour + later for hour in shared for later in (0, 2, 4)}
+    expected = groups_of_every_pair(alert_hours, calendar)
+    assert expected["steady", "restless", 2] == 1
+    assert rows_of(co_alerting_host_groups(*hourly_samples(spark, alert_hours, calendar), EVERY_BREACH)) == expected
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_planted_groups_are_found_in_a_large_fleet_and_chance_makes_no_large_group(spark):
     rng, week, surges = random.Random(5), range(168), (30, 77, 78, 140)
