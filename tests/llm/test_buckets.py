@@ -43,6 +43,13 @@ def test_a_large_group_of_copies_takes_one_exact_test_for_each(spark):
     assert tests.value == 1999
 
 
+def test_a_pair_that_failed_the_exact_test_is_not_tested_again(spark):
+    tests = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda one, other: tests.add(1) or False, "boolean")
+    assert roots_of(spark, [(node, 0, [node // 2]) for node in range(40)], counted) == {}
+    assert tests.value == 20
+
+
 def test_items_do_not_meet_in_a_null_bucket(spark):
     items = [(1, 0, [None, 7]), (2, 0, [None, 8]), (3, 0, [8, None])]
     assert roots_of(spark, items, lambda one, other: one == other) == {3: 2}

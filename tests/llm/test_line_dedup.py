@@ -14,6 +14,7 @@ from metricwatch.llm.line_dedup import (
     has_edit_similarity,
     normalised,
 )
+from metricwatch.sources import scratch
 from tests.llm.corpus import DOCS, by_id, documents, edited, groups_of, prose, with_clashes
 from tests.support import plan_of, table
 
@@ -140,6 +141,22 @@ def test_a_crowd_of_copies_with_several_edits_goes_and_lines_with_a_stock_phrase
     assert {row.doc_id for row in found if row.removed_lines} == set(range(1, 101))
 
 
+def test_a_search_in_passes_finds_every_copy_and_frees_the_disk_as_it_goes(spark, tmp_path, monkeypatch):
+    sizes, write_table = [], scratch.write_table
+
+    def measured(rows, path):
+        stored = write_table(rows, path)
+        sizes.append(sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")))
+        return stored
+
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(scratch, "write_table", measured)
+    originals = [prose(seed, 30) for seed in range(2000)]
+    found = dedup_lines(documents(spark, [*originals, *(edited(line, 3, 14, 25) for line in originals[:50])]), passes=2)
+    assert {row.doc_id for row in found.collect() if row.removed_lines} == set(range(2000, 2050))
+    assert sizes[-1] < 0.6 * max(sizes)
+
+
 def test_odd_rows(spark):
     long_line = prose(5, 60_000)
     rows = [(1, None), (2, ""), (3, "\n \n"), (4, "Top line\n\nown\nTOP  line!"), (None, "own"), (5, "top line")]
