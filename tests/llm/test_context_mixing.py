@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 
 from metricwatch.llm.bit_predictors import Events, Predictors, opinion_rows
-from metricwatch.llm.context_counts import Shard
+from metricwatch.llm.context_counts import Shard, read_chunks
 from metricwatch.llm.context_mixing import Mixer, score_texts, train_context_mixing
+from metricwatch.llm.rows import stored_steps
 from metricwatch.llm.unigrams import unigram_scores
 from tests.llm.corpus import DOCS, documents, prose, with_clashes, words
 from tests.support import table
@@ -76,6 +77,20 @@ def test_every_context_keeps_its_own_counts(model):
     assert all((stored.rows(left_out)[:-1] == opinion_rows(counts, left_out)).all() for left_out in (0, 1))
 
 
+def test_a_chunk_is_sent_only_the_opinions_on_the_nibbles_that_came(spark):
+    text = prose(1, 300)
+    docs = documents(spark, [text])
+    own = train_context_mixing(docs, max_table_bits=4)
+    with stored_steps(spark) as store:
+        chunks = own.counts.with_opinions(docs.withColumnRenamed("doc_id", "id"), own.contexts, 0, store)
+        ((_, answers),) = read_chunks(chunks.toArrow().to_batches())
+    stored = Shard.summed(own.counts.table.select("cells", "counts").collect())
+    rare = stored.cells[~np.isin(stored.cells >> 4, own.contexts.frequent)]
+    cells, whole = np.searchsorted(stored.keys, rare >> 4) << 4 | rare.view(np.int64) & 15, Predictors(stored.rows(0))
+    expected = np.column_stack([whole.opinions(cells[None])[0].T, whole.confidence(cells)])
+    assert len(rare) > 1000 and sorted(answers.tolist()) == sorted(expected.tolist())
+
+
 def test_odd_rows(spark, model):
     short, long_text = " ".join(sentence(1, 2)), " ".join(sentence(2, 40_000))
     texts = [None, "", " \t\n", short, short, f" {short.upper().replace(' ', chr(9) * 2)}\r", long_text, long_text * 2]
