@@ -8,7 +8,7 @@ so doing it again after a stop loses and doubles nothing.
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,11 +102,15 @@ def each_batch_with_history(
     order: Sequence[str],
     remembered: int,
     seed: DataFrame | None = None,
+    condense: Callable[[DataFrame], AbstractContextManager[DataFrame]] = nullcontext,
 ) -> DataStreamWriter:
     """Like ``each_batch``, but ``step`` also gets the last ``remembered`` earlier rows of every key.
 
     The first batch takes its earlier rows from ``seed``, a table with a ``TURN`` column. Once saved,
     the seed is never read again.
+
+    ``condense`` may first narrow the rows to those that ``step`` needs, and add columns. It must keep the last
+    ``remembered`` rows of every key, which are then picked from its result without sorting the whole batch again.
     """
     schema = stream.select("*", F.lit(0).alias(TURN)).schema
     history = KeyedState(stream.sparkSession, f"{state_dir}/history", schema, keys)
@@ -114,8 +118,7 @@ def each_batch_with_history(
     def step_with_history(batch: DataFrame, number: int) -> None:
         if number == 0 and seed is not None:
             history.seed(after(seed, batch.limit(0)))
-        with history.recall(batch, number) as (earlier, save):
-            rows = after(earlier, batch)
+        with history.recall(batch, number) as (earlier, save), condense(after(earlier, batch)) as rows:
             step(rows, number)
             save(last_rows(rows, keys, [TURN, *order], remembered, index=TURN))
 

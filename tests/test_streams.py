@@ -221,6 +221,23 @@ def test_transitions_alternate_when_a_threshold_is_raised_in_between(spark, job)
     assert rows_of(read_batches(spark, job.output), "seq", "transition") == Counter([(3, "raised"), (5, "cleared")])
 
 
+def test_samples_that_repeat_a_verdict_are_not_sorted_a_second_time(spark, job, monkeypatch):
+    sizes, count_window = [], notifications.count_window
+
+    def measured(rows, *arguments):
+        sizes.append(rows.count())
+        return count_window(rows, *arguments)
+
+    monkeypatch.setattr(notifications, "count_window", measured)
+    inbox = job.inbox("metric_samples")
+    for seqs in (range(300), range(300, 600)):
+        inbox.deliver(*[sample(seq, 90 if 100 <= seq < 200 or 298 <= seq < 400 else 10) for seq in seqs])
+        run_once(notifications.transition_stream(inbox.stream, job.no_thresholds, job.output, job.state))
+    expected = Counter([(102, "raised"), (200, "cleared"), (300, "raised"), (400, "cleared")])
+    assert rows_of(read_batches(spark, job.output), "seq", "transition") == expected
+    assert max(sizes) < 10
+
+
 def test_a_wait_and_its_suppressed_alerts_outlast_batches(spark, job):
     inbox, rule = job.inbox("metric_samples"), AlertRule(window_size=1)
     make_writer = partial(notifications.cooldown_stream, inbox.stream, job.no_thresholds, job.output, job.state, rule)
