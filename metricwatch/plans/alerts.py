@@ -93,11 +93,17 @@ def judge_samples_under_edits(
     clock: str = "proc_ts",
     order: Sequence[str] = ("seq",),
     members: Sequence[str] = (),
+    framed: bool = False,
 ) -> DataFrame:
-    """Like ``judge_samples``, with the threshold that a log of edits had put in force at each ``clock``."""
+    """Like ``judge_samples``, with the threshold that a log of edits had put in force at each ``clock``.
+
+    Samples that are already ``framed`` keep their ``frame``, so any selection of them can be judged.
+    """
     in_force = normalize_readings(attach_thresholds_in_force(samples, thresholds, edits, rule, clock, order), rule)
-    framed = count_window(in_force, SERIES, order, ["reading", *members], rule.window_size, host_blocks(samples, order))
-    return with_verdict(framed, rule, clock).drop(BLOCK)
+    if not framed:
+        blocks = host_blocks(samples, order)
+        in_force = count_window(in_force, SERIES, order, ["reading", *members], rule.window_size, blocks)
+    return with_verdict(in_force, rule, clock).drop(BLOCK)
 
 
 def breach_count(judged: DataFrame) -> DataFrame:

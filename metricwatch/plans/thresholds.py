@@ -66,6 +66,13 @@ def attach_thresholds_in_force(
     return in_force.fillna({"threshold": rule.default_threshold})
 
 
+def lowest_thresholds(thresholds: DataFrame, edits: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """A threshold table that gives no host more than the table and its edit log give it at any time."""
+    changes = _table_as_changes(thresholds, rule).unionByName(_edits_as_changes(edits, rule))
+    lowest = F.least(F.min("threshold"), F.lit(rule.default_threshold))
+    return changes.groupBy("hostname").agg(lowest.alias("threshold"))
+
+
 def apply_edits(thresholds: DataFrame, edits: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """The threshold table after a log of edits: ``hostname``, ``threshold`` and ``last_edit_id``."""
     return _surviving(_last_changes(_table_as_changes(thresholds, rule).unionByName(_edits_as_changes(edits, rule))))

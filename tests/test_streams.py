@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from metricwatch import AlertRule
 from metricwatch.example_services import label_service, reverse_service
+from metricwatch.operators.running import as_of_lookup
 from metricwatch.sources.broker import KEYED_ORDER, topic_messages
 from metricwatch.sources.lines import FEED_ORDER, stream_feeds
 from metricwatch.sources.tables import read_batches
@@ -124,6 +125,23 @@ def test_a_running_job_takes_in_a_growing_edit_log(spark, job):
     assert alert_values(job.output) == ["65"]
 
 
+def test_only_frames_that_can_alert_are_merged_with_the_edit_log(spark, job, monkeypatch):
+    sizes = []
+
+    def measured(rows, *arguments):
+        sizes.append(rows.count())
+        return as_of_lookup(rows, *arguments)
+
+    monkeypatch.setattr("metricwatch.plans.thresholds.as_of_lookup", measured)
+    log = [(1, minutes(100), "h1", 50, False), (2, minutes(200), "h1", 99, False), (3, minutes(300), "h1", 1, True)]
+    inbox, edits = job.inbox("os_messages"), partial(table, spark, "threshold_edits", log)
+    bursts = {10: 60, 20: 86, 50: 61, 80: 90, 110: 62, 120: 87}
+    inbox.deliver(*[message(seq, bursts.get(seq // 3, 10), at=minutes(seq)) for seq in range(400)])
+    run_once(alert_stream(inbox.stream, job.no_thresholds, job.output, job.state, clock="proc_ts", edits=edits))
+    assert sorted(alert_values(job.output)) == ["61", "86", "87"]
+    assert sizes == [len(bursts)]
+
+
 def test_a_warm_start_seeds_the_frames_only_once(spark, job):
     inbox = job.inbox("os_messages")
     for seq, archived_value in [(1, 99), (2, 0), (3, 0)]:
