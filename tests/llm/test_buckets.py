@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.llm.buckets import similar_groups
 from metricwatch.llm.rows import stored_steps
+from metricwatch.sources import scratch
 from tests.llm.corpus import groups_of
 from tests.support import table
 
@@ -50,6 +51,42 @@ def test_a_pair_that_failed_the_exact_test_is_not_tested_again(spark):
     assert tests.value == 20
 
 
+def test_a_crowd_of_near_misses_keeps_every_link_without_a_row_for_each_pair(spark, monkeypatch):
+    sizes, write_table = [], scratch.write_table
+
+    def measured(rows, path):
+        stored = write_table(rows, path)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "write_table", measured)
+    rng = random.Random(5)
+    items = [(node, rng.randrange(3000), rng.sample(range(4), rng.choice([1, 3, 3]))) for node in range(400)]
+    links = [(a[0], b[0]) for a, b in combinations(items, 2) if set(a[2]) & set(b[2]) and abs(a[1] - b[1]) <= 3]
+    rows = table(spark, "node BIGINT, sketch INT, buckets ARRAY<BIGINT>", items)
+    with stored_steps(spark) as store:
+        roots = similar_groups(
+            rows,
+            F.col("buckets"),
+            lambda one, other: F.lit(True),
+            lambda wanted: wanted.select("node", "sketch"),
+            lambda one, other: F.abs(one - other) <= 3,
+            store,
+        )
+        found = dict(roots.collect())
+    assert found == {node: root for node, root in groups_of(range(400), links).items() if node != root}
+    assert len(found) > 100 and max(sizes) <= 3 * len(items)
+
+
+def test_near_misses_that_share_many_buckets_are_tested_once_beyond_their_pivots(spark):
+    tests = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda one, other: tests.add(1) or False, "boolean")
+    items = [(node, 0, [bucket for bucket in range(4) if 0 <= node - 30 * bucket < 90]) for node in range(180)]
+    pairs = sum(bool(set(a[2]) & set(b[2])) for a, b in combinations(items, 2))
+    assert roots_of(spark, items, counted) == {}
+    assert pairs <= tests.value <= pairs + 4 * 89
+
+
 def test_items_do_not_meet_in_a_null_bucket(spark):
     items = [(1, 0, [None, 7]), (2, 0, [None, 8]), (3, 0, [8, None])]
     assert roots_of(spark, items, lambda one, other: one == other) == {3: 2}
