@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from metricwatch.llm.line_dedup import (
     aligned_edits,
     blocks_of,
     dedup_lines,
+    differing_middles,
     fingerprint_lines,
     has_edit_similarity,
     normalised,
@@ -76,6 +78,28 @@ def test_edit_similarity_is_exact_even_where_pieces_are_shifted(spark):
     assert [alike for *_, alike in found] == [are_alike(one, other) for one, other, _ in found]
 
 
+def test_only_what_lies_between_a_shared_start_and_end_is_compared(spark):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("aé漢", k=rng.randrange(6))) for _ in range(600)]
+    pairs = [*zip(texts[::2], texts[1::2]), ("a" * 16_384, "a" * 16_383), ("b" + "a" * 16_383, "a" * 16_384)]
+    rows = table(spark, "one STRING, other STRING", pairs)
+    for *pair, middles in rows.select("*", differing_middles(F.col("one"), F.col("other"))).collect():
+        ends = [text[len(commonprefix(pair)) :][::-1] for text in pair]
+        assert middles == [text[len(commonprefix(ends)) :][::-1] for text in ends]
+
+
+def test_edit_similarity_is_exact_for_lines_around_one_passage(spark):
+    rng, passage = random.Random(7), prose(1, 50)
+
+    def line():
+        return f"{prose(rng.random(), rng.choice([0, 4, 9]))} {passage} {prose(rng.random(), rng.choice([0, 9, 14]))}"
+
+    rows = table(spark, "one STRING, other STRING", [(line().strip(), line().strip()) for _ in range(300)])
+    expected = F.expr("5 * levenshtein(one, other) <= greatest(length(one), length(other))")
+    found = rows.select(expected, has_edit_similarity(F.col("one"), F.col("other"), 0.8)).collect()
+    assert set(map(tuple, found)) == {(True, True), (False, False)}
+
+
 def aligned(spark, pairs):
     rows = table(spark, "one STRING, other STRING", pairs)
     return rows.select("*", aligned_edits(F.col("one"), F.col("other"))).collect()
@@ -157,6 +181,11 @@ def test_a_search_in_passes_finds_every_copy_and_frees_the_disk_as_it_goes(spark
     assert sizes[-1] < 0.6 * max(sizes)
 
 
+def test_more_passes_than_blocks_find_the_same_copies(spark):
+    docs = documents(spark, [prose(1, 30), prose(2, 30), edited(prose(1, 30), 5)])
+    assert [row.doc_id for row in dedup_lines(docs, passes=7).collect() if row.removed_lines] == [2]
+
+
 def test_odd_rows(spark):
     long_line = prose(5, 60_000)
     rows = [(1, None), (2, ""), (3, "\n \n"), (4, "Top line\n\nown\nTOP  line!"), (None, "own"), (5, "top line")]
