@@ -8,13 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from metricwatch.llm.bit_predictors import Events, Predictors, opinion_rows
-from metricwatch.llm.context_counts import Shard, read_chunks
+from metricwatch.llm.bit_predictors import Events, Predictors, cell_opinions, opinion_rows, places_among
+from metricwatch.llm.context_counts import Shard, ShardLookup, read_chunks
 from metricwatch.llm.context_mixing import Mixer, score_texts, train_context_mixing
 from metricwatch.llm.rows import stored_steps
 from metricwatch.llm.unigrams import unigram_scores
 from tests.llm.corpus import DOCS, documents, prose, with_clashes, words
-from tests.support import table
+from tests.support import plan_of, table
 
 VOCABULARY = words("vocabulary", 200)
 
@@ -91,6 +91,38 @@ def test_a_chunk_is_sent_only_the_opinions_on_the_nibbles_that_came(spark):
     assert len(rare) > 1000 and sorted(answers.tolist()) == sorted(expected.tolist())
 
 
+def test_passes_give_the_same_counts_and_scores(spark, model):
+    texts = [None, "", *(" ".join(sentence(seed)) for seed in range(400))]
+    in_passes = train_context_mixing(documents(spark, texts), max_table_bits=8, passes=3)
+    one, several = (Shard.summed(own.counts.table.select("cells", "counts").collect()) for own in (model, in_passes))
+    assert np.array_equal(one.cells, several.cells) and np.array_equal(one.counts, several.counts)
+    docs = documents(spark, [*texts[:9], texts[8], prose(1, 50)])
+    whole, dealt = (score_texts(docs, in_passes, passes=passes).orderBy("doc_id").collect() for passes in (1, 2))
+    assert whole == dealt and whole[8].bits_per_byte < 1 < whole[-1].bits_per_byte
+    with pytest.raises(ValueError):
+        score_texts(docs, in_passes, passes=0)
+
+
+def test_stored_counts_are_smaller_than_their_keys_and_are_not_shuffled_again(spark, model):
+    pieces = model.counts.table.select("cells", "counts").collect()
+    assert sum(len(cells) + len(counts) for cells, counts in pieces) < 7 * len(Shard.summed(pieces).cells)
+    texts = documents(spark, [prose(1, 50)]).withColumnRenamed("doc_id", "id")
+    with stored_steps(spark) as store:
+        plan = plan_of(model.counts.with_opinions(texts, model.contexts, 0, store))
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning(shard") == 1
+    assert not [own for own in spark.catalog.listTables() if own.name.startswith("metricwatch_")]
+
+
+@pytest.mark.parametrize("left_out", [0, 1])
+def test_a_shard_answers_for_seen_and_unseen_nibbles_and_keys_as_its_rows_do(model, left_out):
+    pieces = model.counts.table.select("cells", "counts").collect()
+    stored = Shard.summed(pieces)
+    cells = (np.append(stored.keys, stored.keys[:9] + 1)[:, None] << 4 | np.arange(16, dtype=np.uint64)).ravel()
+    expected = cell_opinions(stored.rows(left_out), places_among(stored.keys, cells >> 4), cells)
+    assert np.array_equal(ShardLookup(pieces, left_out).opinions(cells), expected)
+    assert not ShardLookup([], left_out).opinions(cells).any()
+
+
 def test_odd_rows(spark, model):
     short, long_text = " ".join(sentence(1, 2)), " ".join(sentence(2, 40_000))
     texts = [None, "", " \t\n", short, short, f" {short.upper().replace(' ', chr(9) * 2)}\r", long_text, long_text * 2]
