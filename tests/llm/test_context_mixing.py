@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from metricwatch.llm.bit_predictors import Events, Predictors, cell_opinions, opinion_rows, places_among
+from metricwatch.llm import context_counts
+from metricwatch.llm.bit_predictors import Contexts, Events, Predictors, cell_opinions, opinion_rows, places_among
 from metricwatch.llm.context_counts import Shard, ShardLookup, read_chunks
 from metricwatch.llm.context_mixing import Mixer, score_texts, train_context_mixing
 from metricwatch.llm.rows import stored_steps
@@ -91,6 +92,29 @@ def test_a_chunk_is_sent_only_the_opinions_on_the_nibbles_that_came(spark):
     assert len(rare) > 1000 and sorted(answers.tolist()) == sorted(expected.tolist())
 
 
+@pytest.mark.parametrize("size", [0, 1, 20_000])
+def test_frequent_contexts_are_found_even_among_keys_with_the_same_leading_bits(size):
+    rng = random.Random(size)
+    keys = list({0, 2**60 - 1, *range(2**40, 2**40 + 50), *(rng.getrandbits(60) for _ in range(30_000))})
+    slot_of = {key: slot for slot, key in enumerate(sorted(rng.sample(keys, size)))}
+    contexts = Contexts(tuple(range(256)), np.array(list(slot_of), np.uint64))
+    slots, rare = contexts.slots(np.array([16 * key + rng.randrange(16) for key in keys], np.uint64))
+    assert slots.tolist() == [slot_of.get(key, size) for key in keys]
+    assert rare.tolist() == [place for place, key in enumerate(keys) if key not in slot_of]
+
+
+def test_only_the_cells_of_rare_contexts_are_sorted(spark, model, monkeypatch):
+    sorted_cells, listed_cells = [], context_counts.listed_cells
+    monkeypatch.setattr(context_counts, "listed_cells", lambda cells: sorted_cells.extend(cells) or listed_cells(cells))
+    texts = pa.array([" ".join(sentence(1)), prose(1, 5)])
+    (chunk,) = context_counts._as_chunks([pa.record_batch({"text": texts, "id": [0, 1]})])
+    chunks = [pa.record_batch({"chunk": [0], "data": chunk["data"]})]
+    list(context_counts._ask(chunks, spark.sparkContext.broadcast(model.contexts), model.counts.shards))
+    cells = model.contexts.keyed_events(texts).cells.ravel()
+    rare = cells[~np.isin(cells >> 4, model.contexts.frequent)]
+    assert 0 < len(rare) < len(cells) / 2 and sorted(sorted_cells) == sorted(rare)
+
+
 def test_passes_give_the_same_counts_and_scores(spark, model):
     texts = [None, "", *(" ".join(sentence(seed)) for seed in range(400))]
     in_passes = train_context_mixing(documents(spark, texts), max_table_bits=8, passes=3)
