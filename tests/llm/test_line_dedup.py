@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from metricwatch.llm.line_dedup import (
     aligned_edits,
     blocks_of,
+    changed_end_first,
     dedup_lines,
     differing_middles,
     fingerprint_lines,
     has_edit_similarity,
     normalised,
+    replaced_edits,
 )
 from metricwatch.sources import scratch
 from tests.llm.corpus import DOCS, by_id, documents, edited, groups_of, prose, with_clashes
@@ -100,6 +102,25 @@ def test_edit_similarity_is_exact_for_lines_around_one_passage(spark):
     assert set(map(tuple, found)) == {(True, True), (False, False)}
 
 
+def test_replacing_word_by_word_never_understates_the_edit_distance(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["", "a", "bb", "été", "漢字"], k=rng.randrange(4))) for _ in range(1000)]
+    rows = table(spark, "one STRING, other STRING", [("the cat sat", "the horse sat"), *zip(texts[::2], texts[1::2])])
+    found = rows.select("*", replaced_edits(F.col("one"), F.col("other"))).collect()
+    assert ("the cat sat", "the horse sat", 5) in found
+    for one, other, edits in found:
+        assert edits >= edit_distance(one, other) if one.count(" ") == other.count(" ") else edits is None
+
+
+def test_texts_are_compared_from_the_end_at_which_they_differ_most(spark):
+    expected = {"x b c d é": ["x b c d é", "a b c d é"], "a b c ü y": ["y ü c b a", "é d c b a"]}
+    expected |= {"a b c d é": ["a b c d é"] * 2}
+    one, other = F.col("text"), F.lit("a b c d é")
+    words = F.split(one, " ")
+    turned = changed_end_first(one, other, words, F.array_except(words, F.split(other, " ")))
+    assert dict(documents(spark, expected).select("text", turned).collect()) == expected
+
+
 def aligned(spark, pairs):
     rows = table(spark, "one STRING, other STRING", pairs)
     return rows.select("*", aligned_edits(F.col("one"), F.col("other"))).collect()

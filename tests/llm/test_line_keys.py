@@ -1,8 +1,13 @@
 """The keys on which lines with several edits meet."""
 
+import random
 from collections import defaultdict
+from itertools import combinations
 
-from metricwatch.llm.line_keys import edit_tolerant_keys
+import pytest
+from pyspark.sql import functions as F
+
+from metricwatch.llm.line_keys import edit_tolerant_keys, remainders
 from metricwatch.llm.rows import stored_steps
 from tests.llm.corpus import prose
 from tests.support import table
@@ -23,3 +28,16 @@ def test_keys_come_in_parts_of_whole_buckets_and_a_crowd_gives_each_line_only_a_
     for node, bucket in whole:
         keys[node].add(bucket)
     assert len(keys) == len(texts) and max(len(keys[node]) for node in range(len(crowd))) <= 3 * 23
+
+
+@pytest.mark.parametrize("tenths", [5, 8, 10])
+def test_every_long_enough_remainder_without_up_to_two_pieces_gives_one_key(spark, tenths):
+    rng, rows = random.Random(1), []
+    for _ in range(300):
+        pieces = rng.choices(["", "a", "a ", "été ", "漢字 ", "\U0001f600", "longer "], k=rng.randrange(9))
+        cuts = [cut for size in range(3) for cut in combinations(range(len(pieces)), size)]
+        texts = ["".join(piece for place, piece in enumerate(pieces) if place not in cut) for cut in cuts]
+        rows.append((pieces, list({text.rstrip() for text in texts if 10 * len(text) >= tenths * len(texts[0])})))
+    keys = [remainders(F.col("pieces"), tenths / 10), F.transform("texts", lambda text: F.xxhash64(text))]
+    found = table(spark, "pieces ARRAY<STRING>, texts ARRAY<STRING>", rows).select(*map(F.sort_array, keys))
+    assert all(own == expected for own, expected in found.collect())
